@@ -1,59 +1,51 @@
-"""Feed dates and batch times. No expression here depends on the session's time zone."""
+"""Feed dates and batch times. No expression here depends on the session's time zone.
 
-from __future__ import annotations
+The functions take column names. Spark evaluates a repeated part of an expression only once.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import Text, string_array, trim
+from newsloom.functions.text import SPACES
 
 # English month abbreviations, as RFC 2822 writes them.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-# RFC 2822's North American zone names and their hours east of UTC.
-ZONE_HOURS = {
-    "est": -5, "edt": -4, "cst": -6, "cdt": -5, "mst": -7, "mdt": -6, "pst": -8, "pdt": -7,
-}
+# RFC 2822's North American zone names and their offsets as hhmm.
+ZONES = "est:-0500,edt:-0400,cst:-0600,cdt:-0500,mst:-0700,mdt:-0600,pst:-0800,pdt:-0700"
 
 _DAY_MS = 86_400_000
+_GAP = f"[{SPACES}]"
 _RFC_2822 = (
-    r"(?s)^(?:[a-z]*+\s*+,\s*+|(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+\s++)?"
-    r"(\d\d?)\s++([a-z]{3})\s++(\d{4}|\d\d)\s++(\d\d?):(\d\d?)(?::(\d\d?))?"
-    r"(?:(?:\s++|(?=[+-]))(\S++).*)?\z"
+    rf"(?:[a-z]*+,{_GAP}*+|(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+{_GAP}++)?"
+    rf"(\d\d?){_GAP}++([a-z]{{3}}){_GAP}++(\d{{4}}|\d\d){_GAP}++(\d\d?):(\d\d?)(?::(\d\d?))?"
+    rf"(?:(?:{_GAP}++|(?=[+-]))([^{SPACES}]++).*)?"
 )
 _ISO_8601 = (
-    r"^(\d{4})-(\d\d)-(\d\d)t(\d\d):(\d\d):(\d\d)(?:[.,](\d{1,3}+)\d*+)?"
-    r"(z|[+-]\d\d?(?::\d\d)?|[+-]\d{4})?\z"
+    r"(\d{4})-(\d\d)-(\d\d)t(\d\d):(\d\d):(\d\d)(?:[.,](\d{1,3}+)\d*+)?"
+    r"(z|[+-]\d\d?(?::\d\d)?|[+-]\d{4})?"
 )
-_LOOSE_ZONE = r"^(?:gmt|utc)?([+-]\d\d?)(?::(\d\d))?\z"
+_LOOSE_ZONE = r"r'^(?:gmt|utc)?([+-]\d\d?)(?::(\d\d))?\z'"
 
 
-def rfc_2822_ms(text: Text, loose_zones: bool = False) -> Column:
+def rfc_2822_ms(column: str, loose_zones: bool = False) -> Column:
     """An RFC 2822 date as epoch milliseconds, or null if it is anything else or impossible.
 
     A zone of a sign and digits is read as hhmm, so ``+07`` is seven minutes, and an unknown zone
     is UTC. With ``loose_zones``, ``+07``, ``+07:00`` and ``GMT+7`` all mean seven hours.
     """
+    day, month, year, hour, minute, second, zone = _groups(column, _RFC_2822, 7)
+    year = f"CASE WHEN length({year}) != 2 THEN '' WHEN {year} > '68' THEN '19' ELSE '20' END || {year}"
+    month = f"find_in_set({month}, '{','.join(MONTHS)}')"
+    clock = _clock_ms(year, month, day, hour, minute, second)
+    return F.expr(f"{clock} - {_offset_ms(zone, loose_zones)}")
 
-    def instant(day, month, year, hour, minute, second, zone) -> Column:
-        number = _number(year)
-        century = F.when(F.length(year) > 2, 0).when(number > 68, 1900).otherwise(2000)
-        month = F.array_position(string_array(MONTHS), month).cast("int")
-        clock = _clock_ms(number + century, month, day, hour, minute, second)
-        return clock - _offset_ms(zone, loose_zones)
-
-    return _parse(text, _RFC_2822, 7, instant)
 
-
-def iso_8601_ms(text: Text) -> Column:
+def iso_8601_ms(column: str) -> Column:
     """An ISO 8601 date and time as epoch milliseconds, or null. No zone means UTC."""
-
-    def instant(year, month, day, hour, minute, second, fraction, zone) -> Column:
-        clock = _clock_ms(_number(year), _number(month), day, hour, minute, second)
-        return clock + _number(F.rpad(fraction, 3, "0")) - _offset_ms(zone, loose=True)
-
-    return _parse(text, _ISO_8601, 8, instant)
+    *clock, fraction, zone = _groups(column, _ISO_8601, 8)
+    return F.expr(f"{_clock_ms(*clock)} + int(rpad({fraction}, 3, '0')) - {_offset_ms(zone, True)}")
 
 
 def utc_day(epoch_ms: str) -> Column:
@@ -68,39 +60,28 @@ def batch_id(run_at: str = "run_at") -> Column:
     return F.expr(f"concat('news_', translate(CAST({utc} AS string), ' -:', '_'))")
 
 
-def _parse(text: Text, layout: str, n_groups: int, instant: Callable[..., Column]) -> Column:
-    """Apply ``instant`` to the groups of ``layout``, which are extracted once for all uses."""
-    text = F.lower(trim(text))
-    template = " ".join(f"${group + 1}" for group in range(n_groups))
-    groups = F.split(F.regexp_replace(text, layout, template), " ")
-    parsed = F.transform(F.array(groups), lambda g: instant(*(F.get(g, i) for i in range(n_groups))))
-    return F.when(text.rlike(layout), F.get(parsed, 0))
-
-
-def _number(digits: Column) -> Column:
-    return digits.try_cast("int")
-
-
-def _clock_ms(year, month, day, hour, minute, second) -> Column:
-    seconds = F.coalesce(_number(second), F.lit(0))
-    moment = F.try_make_timestamp(
-        year, month, _number(day), _number(hour), _number(minute), seconds, F.lit("UTC")
-    )
-    return F.when((seconds < 60) & (year > 0), F.unix_millis(moment))
+def _groups(column: str, layout: str, count: int) -> list[str]:
+    """SQL for each group of ``layout`` in the lower-cased text; all empty if it does not fit."""
+    pattern = rf"(?s)^(?:{_GAP}*+{layout}{_GAP}*+\z|.*)"
+    template = " ".join(f"${group + 1}" for group in range(count))
+    groups = f"split(regexp_replace(lower({column}), r'{pattern}', '{template}'), ' ')"
+    return [f"get({groups}, {group})" for group in range(count)]
 
 
-def _offset_ms(zone: Column, loose: bool) -> Column:
-    """Milliseconds east of UTC; null for an offset of a day or more."""
-    hours = ", ".join(f"'{name}', {offset}00L" for name, offset in ZONE_HOURS.items())
-    named = F.coalesce(F.try_element_at(F.expr(f"map({hours})"), zone), F.lit(0))
-    hhmm = F.when(zone.rlike(r"^[+-]\d++\z"), _number(zone)).otherwise(named)
-    if loose:
-        minutes = F.rpad(F.regexp_extract(zone, _LOOSE_ZONE, 2), 2, "0")
-        meant = _number(F.concat(F.regexp_extract(zone, _LOOSE_ZONE, 1), minutes))
-        hhmm = F.when(zone.rlike(_LOOSE_ZONE), meant).otherwise(hhmm)
+def _clock_ms(*fields: str) -> str:
+    """SQL for a UTC time from the digits of its year to its second; null if there is none."""
+    year, *middle, second = (f"int(concat('0', {digits}))" for digits in fields)
+    moment = f"try_make_timestamp(nullif({year}, 0), {', '.join(middle)}, nullif({second}, 60), 'Z')"
+    return f"unix_millis({moment})"
 
-    def milliseconds(value: Column) -> Column:
-        offset = ((value / 100).cast("bigint") * 60 + value % 100) * 60_000
-        return F.when(F.abs(offset) < _DAY_MS, offset)
 
-    return F.get(F.transform(F.array(hhmm), milliseconds), 0)
+def _offset_ms(zone: str, loose: bool) -> str:
+    """SQL for a zone's milliseconds east of UTC; null for an offset of a day or more."""
+    hours, minutes = (f"regexp_extract({zone}, {_LOOSE_ZONE}, {group})" for group in (1, 2))
+    hhmm = rf"""try_cast(CASE
+        WHEN {loose} AND {zone} RLIKE {_LOOSE_ZONE} THEN {hours} || rpad({minutes}, 2, '0')
+        WHEN {zone} RLIKE r'^[+-]\d++\z' THEN {zone}
+        ELSE coalesce(try_element_at(str_to_map('{ZONES}'), {zone}), '0')
+    END AS int)"""
+    offset = f"({hhmm} DIV 100 * 60 + {hhmm} % 100) * 60000"
+    return f"if(abs({offset}) < {_DAY_MS}, {offset}, NULL)"

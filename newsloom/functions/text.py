@@ -75,16 +75,18 @@ def fold(text: Text) -> Column:
 
 def strip_punctuation(text: Text) -> Column:
     """One line in which each run of punctuation and white space is a single space."""
-    # Most characters are letters; ruling those out first halves the time of the long class.
-    gap = rf"\P{{L}}(?<=[{SPACES}{_MARKS}])[{SPACES}{_MARKS}]*+"
+    # Ruling out letters and lone spaces before the long class is tried halves the time.
+    gap = rf"\P{{L}}(?!(?<= )\p{{L}})(?<=[{SPACES}{_MARKS}])[{SPACES}{_MARKS}]*+"
     return F.trim(F.regexp_replace(text, gap, " "))
 
 
 def sentences(text: Text) -> Column:
     """The sentences of a text, with white space between all tokens and none at their ends."""
-    found = F.split(trim(text), f"(?<=[{escape(SENTENCE_ENDS)}])[{SPACES}]++")
+    ends = escape(SENTENCE_ENDS)
+    sentence = f"(?=[^{SPACES}])(?:[^{ends}]++|[{ends}](?![{SPACES}]))*+[{ends}]?"
     mark = rf"\p{{P}}(?<=[{_MARKS}])"
-    return F.transform(F.array_remove(found, ""), lambda s: F.trim(F.regexp_replace(s, mark, " $0 ")))
+    found = F.regexp_extract_all(trim(text), F.lit(sentence), 0)
+    return F.transform(found, lambda found: F.trim(F.regexp_replace(found, mark, " $0 ")))
 
 
 def words(text: Text) -> Column:

@@ -21,6 +21,7 @@ from newsloom.functions.vectors import as_lists, as_matrix, row_blocks, row_dots
 from newsloom.sources.scratch import Measured, checkpoint
 
 TILE_ROWS = 4096
+MAX_CELLS = 4_000_000
 MAX_PIVOT_BYTES = 64 << 20
 
 # A bound on the error of squared_distances, as a share of the vectors' squared lengths.
@@ -106,7 +107,7 @@ def compare_in_tiles(
     stays = routed.selectExpr(
         "point", "vector", "posexplode(array_prepend(visits, home)) AS (stop, cell)"
     ).where("cell IS NOT NULL")
-    # One row per cell, and MAX_PIVOT_BYTES bounds the number of cells.
+    # One short row for each of at most MAX_CELLS cells.
     slices = stays.groupBy("cell").agg(
         F.expr(f"int(ceil(count_if(stop = 0) / {TILE_ROWS})) AS n_rows"),
         F.expr(f"int(ceil(count_if(stop > 0) / {TILE_ROWS})) AS n_columns"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import join_lookup
-from newsloom.sources.scratch import checkpoint, measure
+from newsloom.sources.scratch import Measured, checkpoint, measure
 
 EDGES_PER_TASK = 2_000_000
 
@@ -30,16 +31,22 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         "node", "explode(array(a, b)) AS choice"
     )
     leader = F.expr(f"min_by(choice, xxhash64({depth}, choice)) AS leader")
-    leaders = checkpoint(choices.groupBy("node").agg(leader))
-    contracted = graph.frame
-    for end in ("a", "b"):
-        joined = join_lookup(contracted, leaders.toDF(end, "leader"), [end], spread_by=["a", "b"])
-        contracted = joined.drop(end).withColumnRenamed("leader", end)
-    above = connected_components(contracted.where("a != b"), depth + 1).toDF("leader", "component")
-    labelled = join_lookup(leaders, above, ["leader"], spread_by=["node"], how="left")
+    leaders = measure(choices.groupBy("node").agg(leader))
+    contracted = join_both_ends(graph.frame, leaders, "leader").where("leader_a != leader_b")
+    above = connected_components(contracted.selectExpr("leader_a AS a", "leader_b AS b"), depth + 1)
+    above = above.toDF("leader", "component")
+    labelled = join_lookup(leaders.frame, above, ["leader"], spread_by=["node"], how="left")
     return checkpoint(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
+def join_both_ends(edges: DataFrame, nodes: Measured, value: str) -> DataFrame:
+    """Add ``<value>_a`` and ``<value>_b`` from ``nodes``, which has ``node`` and ``value``."""
+    for end, other in (("a", "b"), ("b", "a")):
+        renamed = nodes.frame.selectExpr(f"node AS {end}", f"{value} AS {value}_{end}")
+        edges = join_lookup(edges, replace(nodes, frame=renamed), [end], spread_by=[other])
+    return edges
+
+
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Join nodes pairwise, in place. ``roots`` maps each node to the least node of its set."""
     while (apart := roots[a] != roots[b]).any():

@@ -14,19 +14,28 @@ IS_TOPIC = f"topic != {NOISE}"
 N_KEYWORDS = 10
 
 
-def highest_first(value: Column | str) -> Column:
+def highest_first(value: str) -> Column:
     """Falling order at nine decimals, so that the order of a sum's terms cannot change a rank."""
-    return F.round(value, 9).desc()
+    return F.expr(f"rint(({value}) * 1e9)").desc()
+
+
+def with_terms(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``terms``, the array of its lower-cased terms."""
+    return docs.withColumn("terms", terms(F.lower("text"))).drop("text")
 
 
 def count_terms(docs: DataFrame, *keys: str) -> DataFrame:
-    """How often each lower-cased ``term`` of ``text`` occurs per value of ``keys``, as ``n``."""
-    occurrences = docs.select(*keys, F.explode(terms(F.lower("text"))).alias("term"))
+    """How often each ``term`` occurs per value of ``keys``, as ``n``.
+
+    ``docs`` has ``text``, or has been through ``with_terms`` already.
+    """
+    listed = F.col("terms") if "terms" in docs.columns else terms(F.lower("text"))
+    occurrences = docs.select(*keys, F.explode(listed).alias("term"))
     return occurrences.groupBy(*keys, "term").agg(F.expr("count(1) AS n"))
 
 
 def weigh_terms(counts: DataFrame, group: str = "topic") -> DataFrame:
-    """Give each row of ``count_terms`` its ``score``, and the term's ``idf``.
+    """Add to each row of ``count_terms`` its ``score``, and the term's ``idf``.
 
     The score is the term's share of the group's terms times ``idf = ln(1 + A / f)``, where A is
     the mean number of terms in a group, as a whole number, and f the term's count in all groups.
@@ -34,15 +43,18 @@ def weigh_terms(counts: DataFrame, group: str = "topic") -> DataFrame:
     counts = checkpoint(counts)
     lengths = measure(counts.groupBy(group).agg(F.expr("sum(n) AS length")), "sum(length) AS total")
     mean_length = lengths.totals["total"] // lengths.rows if lengths.rows else 0
-    idf = counts.groupBy("term").agg(F.expr(f"ln(1 + {mean_length}D / sum(n)) AS idf"))
-    sized = join_lookup(counts, lengths, [group], spread_by=["term"])
-    weighted = join_lookup(sized, idf, ["term"], spread_by=[group])
-    return weighted.selectExpr(group, "term", "n / length * idf AS score", "idf")
+    frequencies = counts.groupBy("term").agg(
+        F.expr("sum(n) AS frequency"), F.expr(f"ln(1 + {mean_length}D / sum(n)) AS idf")
+    )
+    sized = join_lookup(counts, lengths, [group], spread_by=["term"], key_size="length")
+    weighted = join_lookup(sized, frequencies, ["term"], spread_by=[group], key_size="frequency")
+    return weighted.selectExpr(group, "term", "n", "n / length * idf AS score", "idf")
 
 
 def top_terms(weights: DataFrame, group: str = "topic", limit: int = N_KEYWORDS) -> DataFrame:
     """The highest scoring terms of each group, with their ``rank``."""
-    ranked = top_per_group(weights, [group], [highest_first("score"), "term"], limit)
+    scores = weights.select(group, "term", "score")
+    ranked = top_per_group(scores, [group], [highest_first("score"), "term"], limit)
     return ranked.select(group, "rank", "term", "score")
 
 

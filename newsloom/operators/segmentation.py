@@ -127,11 +127,10 @@ class Segmenter:
         return rows.join(per_row, list(key), "left")
 
 
-def token_table(docs: DataFrame, text: Text, key: Sequence[str]) -> DataFrame:
-    """Per sentence ``sent``, the array ``forms`` of its syllables and punctuation marks."""
-    split = docs.select(*key, fold(text).alias("folded")).select(
-        *key, F.posexplode(sentences("folded")).alias("sent", "sentence")
-    )
+def token_table(docs: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
+    """Per sentence ``sent`` of ``text``, the array ``forms`` of its syllables and punctuation."""
+    prepared = docs.select(*key, text.alias("prepared"))
+    split = prepared.select(*key, F.posexplode(sentences("prepared")).alias("sent", "sentence"))
     return split.select(*key, "sent", words("sentence").alias("forms"))
 
 

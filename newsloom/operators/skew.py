@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from newsloom.sources.scratch import Measured, checkpoint, measure
 
 BROADCAST_BYTES = 64 << 20
-ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 128 << 20
+ROWS_PER_TASK = 500_000
 
 _HOT_KEYS = 10_000
 _SMALL_LIMIT = 100
@@ -28,12 +29,14 @@ def join_lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    key_size: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``lookup`` that has few rows per key.
 
     A small lookup is broadcast. Otherwise each hot key's rows are split by the hash of
     ``spread_by`` into as many ways as their number calls for, and only those keys' lookup rows
-    are repeated. ``how`` is an inner or a left join of any kind.
+    are repeated. Finding the hot keys takes a pass over ``rows``, unless the lookup's column
+    ``key_size`` bounds each key's number of rows. ``how`` is an inner or any left join.
     """
     on = list(on)
     if not isinstance(lookup, Measured):
@@ -44,20 +47,23 @@ def join_lookup(
         # A stream's keys cannot be counted ahead; the size of a micro-batch bounds them instead.
         return rows.join(lookup.frame, on, how)
 
-    key = F.xxhash64(*on)
-    sizes = rows.groupBy(key.alias("_key")).count().where(f"count > {ROWS_PER_TASK}")
+    key = F.xxhash64(*on).alias("_key")
+    if key_size is None:
+        sizes = rows.groupBy(key).count()
+    else:
+        sizes = lookup.frame.select(key, F.col(key_size).alias("count"))
     # A key outside the largest _HOT_KEYS holds too small a share of the rows to need splitting.
-    largest = sizes.orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = checkpoint(largest.selectExpr("_key", f"ceil(count / {ROWS_PER_TASK}) AS _ways"))
-    ways = F.coalesce("_ways", F.lit(1))
+    largest = sizes.where(f"count > {ROWS_PER_TASK}").orderBy(F.desc("count")).limit(_HOT_KEYS)
+    ways = F.expr(f"ceil(max(count) / {ROWS_PER_TASK}) AS _ways")
+    hot = F.broadcast(checkpoint(largest.groupBy("_key").agg(ways)))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_ways")
+        return frame.select("*", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_ways")
 
-    left = salted(rows, F.pmod(F.xxhash64(*spread_by), ways))
-    right = salted(lookup.frame, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    left = salted(rows, F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_ways, 1)")))
+    right = salted(lookup.frame, F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))"))
+    # With the hash as the first join key, the sort seldom has to compare the keys themselves.
+    return left.join(right, ["_key", "_salt", *on], how).drop("_key", "_salt")
 
 
 def top_per_group(
@@ -85,12 +91,12 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     spans ranges adds the number of its rows in the earlier ones.
     """
     measured = measure(rows)
-    if measured.rows <= ROWS_PER_TASK:
+    n_ranges = math.ceil(max(measured.rows / ROWS_PER_TASK, measured.bytes / BYTES_PER_TASK))
+    if n_ranges <= 1:
         ranges = measured.frame if keys else measured.frame.coalesce(1)
         window = Window.partitionBy(*(keys or [F.spark_partition_id()])).orderBy(*order)
         return ranges.withColumn("rank", F.row_number().over(window).cast("bigint"))
 
-    n_ranges = math.ceil(measured.rows / ROWS_PER_TASK)
     ranges = measured.frame.repartitionByRange(n_ranges, *keys, *order)
     ranges = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
     piece = F.struct("_range", *keys).alias("_piece")

@@ -50,21 +50,27 @@ class Trie:
             nodes = {prefix: node for node, prefix in enumerate(prefixes)}
 
     def matches(
-        self, places: np.ndarray, steps: Iterable[tuple[np.ndarray, int]]
+        self, active: np.ndarray, steps: Sequence[tuple[np.ndarray, int]]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The matching places and their values, shortest first. A step is (symbols, offset)."""
-        nodes = None
+        """The ``active`` places at which sequences start and their values, shortest first.
+
+        Each step names an array of symbols and the offset at which to read it.
+        """
+        places = nodes = None
         for (keys, values), (symbols, offset) in zip(self.levels, steps):
-            if nodes is None:
+            if places is None:
+                # One pass over a small table of flags rules out most places.
                 first = np.full(self.radix, -1)
                 first[keys] = np.arange(len(keys))
+                places = np.flatnonzero(np.roll((first >= 0).take(symbols), -offset) & active)
                 nodes = first[symbols[places + offset]]
             else:
                 nodes = _index_in(nodes * self.radix + symbols[places + offset], keys, missing=-1)
-            alive = np.flatnonzero(nodes >= 0)
-            places, nodes = places[alive], nodes[alive]
-            complete = values[nodes] >= 0
-            yield places[complete], values[nodes[complete]]
+                alive = np.flatnonzero(nodes >= 0)
+                places, nodes = places[alive], nodes[alive]
+            if (values >= 0).any():
+                complete = np.flatnonzero(values[nodes] >= 0)
+                yield places[complete], values[nodes[complete]]
 
 
 class Tagger:
@@ -99,8 +105,8 @@ class Tagger:
     def initial_tags(self, tokens: Tokens, symbols: np.ndarray) -> np.ndarray:
         """Each token's tag after taking the longest dictionary word, from left to right."""
         longest = np.zeros(len(symbols), int)
-        steps = ((symbols, offset) for offset in range(len(self.dictionary.levels)))
-        for places, lengths in self.dictionary.matches(tokens.places, steps):
+        steps = [(symbols, offset) for offset in range(len(self.dictionary.levels))]
+        for places, lengths in self.dictionary.matches(symbols != EDGE, steps):
             longest[places] = lengths
         starts = np.flatnonzero(longest)
         ends = starts + longest[starts]
@@ -123,15 +129,15 @@ class Tagger:
         symbols = self.symbols(tokens)
         initial = self.initial_tags(tokens, symbols)
         fields = {"word": symbols, "tag": tokens.lay_out(initial), "rule": tokens.lay_out(0)}
-        moving = tokens.places
+        moving = symbols != EDGE
         for level in self.rule_levels:
             child = np.full(len(symbols), len(self.line_nos))
             for template, trie in level:
-                steps = ((fields[field], offset) for field, offset in template)
+                steps = [(fields[field], offset) for field, offset in template]
                 for places, rules in trie.matches(moving, steps):
                     child[places] = np.minimum(child[places], rules)
-            moving = np.flatnonzero(child < len(self.line_nos))
-            fields["rule"][moving] = child[moving]
+            moving = child < len(self.line_nos)
+            fields["rule"] = np.where(moving, child, fields["rule"])
         rule = fields["rule"][tokens.places]
         return initial, np.where(rule > 0, self.conclusions[rule], initial), self.line_nos[rule]
 

@@ -9,10 +9,19 @@ from newsloom.operators.pages import LACKS_BODY, bodies_for
 from newsloom.operators.skew import first_per_key, join_lookup
 from newsloom.sources.batch_folder import BatchFolder, gather
 from newsloom.sources.batch_json import ARTICLE_COLUMNS, BATCH_ID, BATCH_SUFFIX, encode_record
+from newsloom.sources.files import PathLike
 from newsloom.sources.scratch import checkpoint, measure
 from newsloom.sources.store import Table
 
 
+def open_archive(articles: DataFrame, folder: PathLike) -> Table:
+    """The stored article table in ``folder``. A new one starts as a copy of ``articles``."""
+    archive = Table(articles.sparkSession, folder, key="article_id")
+    if not archive.exists():
+        archive.replace(articles)
+    return archive
+
+
 def export_batches(articles: DataFrame, folder: BatchFolder) -> list[str]:
     """Publish one batch per ``batch_id``, replacing those batches only. Returns their names."""
     file_name = F.concat("batch_id", F.lit(BATCH_SUFFIX)).alias("file_name")

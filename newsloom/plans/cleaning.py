@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from newsloom.operators.cleaning import Cleaner
 from newsloom.operators.entries import ENTRY_LIMIT
 from newsloom.plans.crawl import crawl
-from newsloom.sources.batch_folder import BatchFolder
+from newsloom.sources.batch_folder import PART_BYTES, BatchFolder, gather
 from newsloom.sources.batch_json import (
     ARTICLE_COLUMNS,
     ARTICLE_FIELDS,
@@ -23,6 +23,8 @@ from newsloom.sources.store import Table
 BATCHES_PER_STEP = 10_000
 RECORD_KEY = ["file_name", "record_pos"]
 
+_SMALL_FILE_BYTES = 1 << 20
+
 log = logging.getLogger(__name__)
 
 
@@ -102,10 +104,27 @@ def clean_table(articles: DataFrame, processed: Table, cleaner: Cleaner) -> None
     processed.replace_partitions(cleaner.apply(articles).hint("rebalance", "batch_id"))
 
 
+def cleaned_records(
+    drop: BatchFolder, names: Sequence[str], cleaner: Cleaner, keep_members: bool = False
+) -> DataFrame:
+    """The records of the named batches with ``processed_text``, grouped by batch and in order.
+
+    Each file is cleaned by the task that reads it. Only if one file would then hold up all
+    others are the records dealt out for cleaning and brought together again.
+    """
+    records, sizes = drop.records(names, keep_members=keep_members), drop.sizes(names)
+    tasks = max(drop.spark.sparkContext.defaultParallelism, sum(sizes) // PART_BYTES)
+    if max(sizes, default=0) > max(1.5 * sum(sizes) / tasks, _SMALL_FILE_BYTES):
+        cleaned = gather(cleaner.apply(records.repartition(tasks, *RECORD_KEY), RECORD_KEY))
+    else:
+        cleaned = cleaner.apply(records, RECORD_KEY)
+    return cleaned.sortWithinPartitions(RECORD_KEY)
+
+
 def _clean(drop: BatchFolder, names: list[str], processed: BatchFolder, cleaner: Cleaner) -> None:
+    encoded = encode_record(CLEANING_FIELDS, members="members").alias("json")
     for start in range(0, len(names), BATCHES_PER_STEP):
         step = names[start : start + BATCHES_PER_STEP]
-        cleaned = cleaner.apply(drop.records(step, keep_members=True), RECORD_KEY)
-        ordered = cleaned.sortWithinPartitions(RECORD_KEY).withColumnRenamed("record_pos", "input_pos")
-        encoded = encode_record(CLEANING_FIELDS, members="members").alias("json")
-        processed.publish(ordered.select("file_name", encoded), step)
+        cleaned = cleaned_records(drop, step, cleaner, keep_members=True)
+        placed = cleaned.withColumnRenamed("record_pos", "input_pos")
+        processed.publish(placed.select("file_name", encoded), step)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import fold
+from newsloom.operators.annotation import annotate
 from newsloom.operators.rules import parse_rules
 from newsloom.operators.segmentation import Segmenter, token_table
 from newsloom.operators.skew import join_lookup
@@ -30,7 +32,7 @@ def load_segment_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def syllable_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every syllable and punctuation mark of every article, with its sentence and position."""
-    sentences = token_table(inputs.articles(Tables(spark, folder)), "text", _KEY)
+    sentences = token_table(inputs.articles(Tables(spark, folder)), fold("text"), _KEY)
     return sentences.selectExpr(*_KEY, "sent", "posexplode(forms) AS (pos, form)")
 
 
@@ -67,7 +69,7 @@ def dictionary_candidates(
     A pair must occur ``min_count`` times, and ``min_lift`` times as often as chance would have it.
     """
     tables = Tables(spark, folder)
-    sentences = token_table(inputs.articles(tables), "text", _KEY)
+    sentences = token_table(inputs.articles(tables), fold("text"), _KEY)
     adjacent = "inline(arrays_zip(forms, slice(forms, 2, size(forms)))) AS (head, tail)"
     counts = sentences.selectExpr(adjacent).groupBy("head", "tail").agg(F.expr("count(1) AS n"))
     only_letters = ~F.concat("head", "tail").rlike(r"[^\p{L}\p{M}]")
@@ -76,7 +78,7 @@ def dictionary_candidates(
     frequent = pairs.frame.where(f"n >= {min_count}")
     for side, other in (("head", "tail"), ("tail", "head")):
         totals = pairs.frame.groupBy(side).agg(F.expr(f"sum(n) AS n_{side}"))
-        frequent = join_lookup(frequent, totals, [side], spread_by=[other])
+        frequent = join_lookup(frequent, totals, [side], spread_by=[other], key_size=f"n_{side}")
     # The products outgrow 64 bits on a large corpus, and decimals keep the comparison exact.
     observed = f"CAST(n AS decimal(18)) * {pairs.totals['total']}BD"
     expected = "CAST(n_head AS decimal(16)) * CAST(n_tail AS decimal(16))"
@@ -84,3 +86,8 @@ def dictionary_candidates(
         "concat(head, ' ', tail) AS word", "n", f"ln(double({observed}) / double({expected})) AS pmi"
     )
     return candidates.join(tables.read("lexicon").distinct(), "word", "left_anti")
+
+
+def annotate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token with a coarse word class, a name tag and a dependency head, from corpus usage."""
+    return annotate(inputs.articles(Tables(spark, folder)))

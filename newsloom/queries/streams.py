@@ -19,8 +19,6 @@ from newsloom.streaming.crawl import (
 )
 from newsloom.streaming.topics import KEYWORD_SCHEMA, follow_topic_keywords, follow_topic_sizes
 
-FILES_PER_BATCH = 1000
-
 
 def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned records of every batch that lands in a watched drop folder."""
@@ -35,7 +33,7 @@ def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The fetch list: each link of the entry stream that is not stored yet, exactly once."""
     tables = Tables(spark, folder)
     fetch_list = Table(spark, scratch_folder(spark, "stream"), FETCH_LIST_SCHEMA)
-    entries = tables.stream("raw_entries", FILES_PER_BATCH)
+    entries = tables.stream("raw_entries")
     follow_new_urls(entries, tables.read("articles"), fetch_list).awaitTermination()
     return fetch_list.read()
 
@@ -45,9 +43,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     crawled = Table(spark, scratch_folder(spark, "stream"), CRAWLED_SCHEMA, partition_by="batch_id")
     # Files need not follow runs, so all that have landed are taken together to keep runs whole.
-    feeds, payloads = tables.read("feeds"), tables.stream("feed_payloads")
+    payloads = tables.stream("feed_payloads", "rss", "run_at", files_per_batch=None)
     fetches, articles = tables.spread("page_fetches"), tables.read("articles")
-    follow_payloads(feeds, payloads, fetches, articles, crawled).awaitTermination()
+    follow_payloads(tables.read("feeds"), payloads, fetches, articles, crawled).awaitTermination()
     return crawled.read()
 
 
@@ -55,8 +53,8 @@ def stream_attach_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Articles kept current from two streams, entries and pages, whichever comes first."""
     tables = Tables(spark, folder)
     by_url = Table(spark, scratch_folder(spark, "stream"), ARTICLE_SCHEMA, key="url")
-    entries = tables.stream("raw_entries", FILES_PER_BATCH)
-    fetches = tables.stream("page_fetches", FILES_PER_BATCH)
+    entries = tables.stream("raw_entries", "rss", "entry_pos")
+    fetches = tables.stream("page_fetches", "fetch_id")
     follow_entries_and_pages(tables.read("feeds"), entries, fetches, by_url).awaitTermination()
     return by_url.read()
 
@@ -64,7 +62,7 @@ def stream_attach_pages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's size, counting the streamed vectors of articles that are not filed yet."""
     tables, sizes = Tables(spark, folder), Table(spark, scratch_folder(spark, "stream"))
-    arriving, stored = tables.stream("article_vectors", FILES_PER_BATCH), tables.read("article_vectors")
+    arriving, stored = tables.stream("article_vectors"), tables.read("article_vectors")
     filed = tables.read("article_topics")
     follow_topic_sizes(arriving, stored, filed, inputs.VECTOR_DIMENSIONS, sizes).awaitTermination()
     return sizes.read()
@@ -74,6 +72,6 @@ def stream_topic_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's keywords, refreshed as articles arrive."""
     tables = Tables(spark, folder)
     keywords = Table(spark, scratch_folder(spark, "stream"), KEYWORD_SCHEMA)
-    articles = tables.stream("articles", FILES_PER_BATCH)
+    articles = tables.stream("articles", "article_id")
     follow_topic_keywords(articles, tables.read("article_topics"), keywords).awaitTermination()
     return keywords.read()

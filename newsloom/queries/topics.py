@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import utc_day
 from newsloom.functions.text import fold
 from newsloom.operators.cleaning import with_kept_lines
+from newsloom.operators.headlines import quote_headlines
 from newsloom.operators.keywords import (
     IS_TOPIC,
     count_terms,
@@ -21,16 +22,17 @@ from newsloom.operators.labels import (
     keyword_lists,
     latest_replies,
     replay_logged_reply,
+    with_keyword_label,
     with_label,
     with_representation,
 )
 from newsloom.operators.numbering import renumber
-from newsloom.operators.representatives import SAMPLE_SIZE, representatives, sample_topics
+from newsloom.operators.representatives import SAMPLE_SIZE, TopicProfiles, sample_topics
 from newsloom.operators.skew import top_per_group
 from newsloom.plans.topics import Labelling, describe_topics, label_described_topics, topic_sizes
 from newsloom.queries import inputs
 from newsloom.queries.text import remove_stopwords
-from newsloom.sources.scratch import scratch_folder
+from newsloom.sources.scratch import checkpoint, scratch_folder
 from newsloom.sources.tables import Tables
 
 
@@ -41,7 +43,7 @@ def topic_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """The class-based TF-IDF weight of every term of every topic."""
-    return weigh_terms(topic_term_counts(spark, folder)).drop("idf")
+    return weigh_terms(topic_term_counts(spark, folder)).select("topic", "term", "score")
 
 
 def topic_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +84,13 @@ def sample_per_topic(
 
 def representative_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The four articles whose terms are most like their topic's."""
-    docs = inputs.filed_articles(Tables(spark, folder))
-    return representatives(docs, weigh_terms(count_terms(docs, "topic")))
+    return TopicProfiles(inputs.filed_articles(Tables(spark, folder))).representatives()
 
 
 def diverse_docs(spark: SparkSession, folder: str, diversity: float = 0.3) -> DataFrame:
     """Four articles per topic that represent it without repeating each other."""
     docs = inputs.filed_articles(Tables(spark, folder))
-    return representatives(docs, weigh_terms(count_terms(docs, "topic")), diversity=diversity)
+    return TopicProfiles(docs).representatives(diversity=diversity)
 
 
 def topic_prompts(spark: SparkSession, folder: str, template: str = PLAIN_TEMPLATE) -> DataFrame:
@@ -128,6 +129,31 @@ def topic_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def generate_headlines(
+    spark: SparkSession, folder: str, generator: Generator | None = None, pause: float = 0.0
+) -> DataFrame:
+    """A Vietnamese headline of three to seven words for each topic, and its ``origin``.
+
+    ``generator`` is the caller's language model. Without one, and wherever it fails, the headline
+    is quoted from the topic's titles or, failing that, made of its keywords.
+    """
+    docs = inputs.filed_articles(Tables(spark, folder))
+    if generator is None:
+        topics = keyword_lists(topic_sizes(docs.where(IS_TOPIC)), topic_keywords(spark, folder))
+        topics = checkpoint(topics.selectExpr("topic", "terms", "string(NULL) AS written"))
+    else:
+        labelling = Labelling(generator, pause=pause)
+        journal = scratch_folder(spark, "replies")
+        topics = label_described_topics(describe_topics(docs, labelling), labelling, journal)
+        topics = topics.selectExpr("topic", "terms", "if(is_fallback OR label = '', NULL, label) AS written")
+    quoted = with_keyword_label(topics).join(quote_headlines(docs.where(IS_TOPIC), topics), "topic", "left")
+    return quoted.selectExpr(
+        "topic",
+        "coalesce(written, quote, label) AS headline",
+        "nvl2(written, 'model', nvl2(quote, 'titles', 'keywords')) AS origin",
+    )
+
+
 def topic_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For each topic, how many publishers carry it, which one dominates and which was first."""
     articles = _topic_articles(spark, folder).where("source IS NOT NULL")

@@ -95,15 +95,14 @@ class BatchFolder:
                 return None
 
         listing = self.spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = math.ceil(sum(sizes) / PART_BYTES)
-        if tasks > cores:
-            listing = listing.repartition(min(tasks, len(files)))
-        decoded = decode_elements(listing, load, fields, keep_members)
-        if fields and max(sizes, default=0) > 2 * PART_BYTES:
-            # A JSON array cannot be split, but the work on its records can.
-            return decoded.repartition(max(tasks, cores), "file_name", F.expr("record_pos DIV 1000"))
-        return decoded
+        tasks = min(math.ceil(sum(sizes) / PART_BYTES), len(files))
+        if tasks > self.spark.sparkContext.defaultParallelism:
+            listing = listing.repartition(tasks)
+        return decode_elements(listing, load, fields, keep_members)
+
+    def sizes(self, names: Iterable[str]) -> list[int]:
+        """The bytes in each file of the named batches."""
+        return self._files(names)[1]
 
     def records(
         self, names: Iterable[str], fields: Fields = ARTICLE_FIELDS, keep_members: bool = False

@@ -31,6 +31,8 @@ SCHEMAS = {
     "word_lists": "kind string, entry string, replacement string",
 }
 
+FILES_PER_BATCH = 1000
+
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -50,19 +52,22 @@ class Tables:
         A Parquet row group cannot be split, so a table of a few small files would keep most cores
         idle. Only such a table is shuffled, by ``keys`` if given; a large one is left as it is.
         """
-        table = self.read(name)
+        return self._spread(self.read(name), name, keys)
+
+    def stream(self, name: str, *keys: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """Follow a table as files are added to it. ``keys`` spread a small one, as in ``spread``."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source takes only folders and patterns, and a table may be a single file.
+        stream = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(stream, name, keys) if keys else stream
+
+    def _spread(self, table: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        files = table.inputFiles()
+        files = (self.read(name) if table.isStreaming else table).inputFiles()
         if len(files) >= cores:
             return table
         if sum(Location(unquote(file)).size() for file in files) >= cores * _ROW_GROUP_BYTES:
             return table
         return table.repartition(cores, *keys)
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes only folders and patterns, and a table may be a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.cleaning import Cleaner
-from newsloom.plans.cleaning import BATCHES_PER_STEP, RECORD_KEY
+from newsloom.plans.cleaning import BATCHES_PER_STEP, cleaned_records
 from newsloom.sources.batch_folder import BatchFolder
 from newsloom.sources.store import Table
 from newsloom.streaming.crawl import ARTICLE_SCHEMA
@@ -34,6 +34,6 @@ def follow_drop_folder(
         if quarantine.exists():
             rejected = rejected.join(quarantine.read(), "file_name", "left_anti")
         quarantine.append(rejected, tag)
-        processed.append(cleaner.apply(drop.records(names), RECORD_KEY), tag)
+        processed.append(cleaned_records(drop, names, cleaner), tag)
 
     return start_stream(drop.arrivals(files_per_batch), processed, commit, every)
