@@ -18,7 +18,7 @@ ZONES = "est:-0500,edt:-0400,cst:-0600,cdt:-0500,mst:-0700,mdt:-0600,pst:-0800,p
 _DAY_MS = 86_400_000
 _GAP = f"[{SPACES}]"
 _RFC_2822 = (
-    rf"(?:[a-z]*+,{_GAP}*+|(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+{_GAP}++)?"
+    rf"(?:[^,{SPACES}]*+,{_GAP}*+|(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+{_GAP}++)?"
     rf"(\d\d?){_GAP}++([a-z]{{3}}){_GAP}++(\d{{4}}|\d\d){_GAP}++(\d\d?):(\d\d?)(?::(\d\d?))?"
     rf"(?:(?:{_GAP}++|(?=[+-]))([^{SPACES}]++).*)?"
 )
@@ -36,7 +36,7 @@ def rfc_2822_ms(column: str, loose_zones: bool = False) -> Column:
     is UTC. With ``loose_zones``, ``+07``, ``+07:00`` and ``GMT+7`` all mean seven hours.
     """
     day, month, year, hour, minute, second, zone = _groups(column, _RFC_2822, 7)
-    year = f"CASE WHEN length({year}) != 2 THEN '' WHEN {year} > '68' THEN '19' ELSE '20' END || {year}"
+    year = f"if(length({year}) = 2, if({year} > '68', '19', '20'), '') || {year}"
     month = f"find_in_set({month}, '{','.join(MONTHS)}')"
     clock = _clock_ms(year, month, day, hour, minute, second)
     return F.expr(f"{clock} - {_offset_ms(zone, loose_zones)}")
@@ -71,8 +71,9 @@ def _groups(column: str, layout: str, count: int) -> list[str]:
 def _clock_ms(*fields: str) -> str:
     """SQL for a UTC time from the digits of its year to its second; null if there is none."""
     year, *middle, second = (f"int(concat('0', {digits}))" for digits in fields)
-    moment = f"try_make_timestamp(nullif({year}, 0), {', '.join(middle)}, nullif({second}, 60), 'Z')"
-    return f"unix_millis({moment})"
+    # Spark would accept a year 0 and read second 60 as the next minute.
+    checked = [f"nullif({year}, 0)", *middle, f"nullif({second}, 60)"]
+    return f"unix_millis(try_make_timestamp({', '.join(checked)}, 'Z'))"
 
 
 def _offset_ms(zone: str, loose: bool) -> str:

@@ -26,10 +26,12 @@ def annotate(docs: DataFrame) -> DataFrame:
 
     ``index`` counts a sentence's tokens from 1, and the sentence's root has ``head`` 0.
     """
-    sentences = measure(token_table(docs, compose("text"), ["article_id"]), "count_if(sent = 0) AS n")
-    tokens = sentences.frame.selectExpr("article_id", "sent", "posexplode(forms) AS (pos, form)")
-    tokens = tokens.selectExpr("article_id", "sent", "pos + 1 AS index", "form", "lower(form) AS word")
-    classes = _word_classes(tokens, sentences.totals["n"])
+    split = token_table(docs, compose("text"), ["article_id"])
+    sentences = measure(split, "count_if(sent = 0) AS n_texts")
+    tokens = sentences.frame.selectExpr("*", "posexplode(forms) AS (pos, form)").selectExpr(
+        "article_id", "sent", "pos + 1 AS index", "form", "lower(form) AS word"
+    )
+    classes = _word_classes(tokens, sentences.totals["n_texts"])
     tagged = join_lookup(tokens, classes, ["word"], spread_by=["article_id"], key_size="n")
     return _with_heads(tagged.drop("word", "n"))
 
@@ -59,10 +61,11 @@ def _with_heads(tagged: DataFrame) -> DataFrame:
     sentence = Window.partitionBy("article_id", "sent")
     forwards, backwards = sentence.orderBy("index"), sentence.orderBy(F.desc("index"))
     earlier = (Window.unboundedPreceding, -1)
+    entity = "if(pos_tag = 'NAME', if(tag_before = 'NAME', 'I-NAME', 'B-NAME'), 'O')"
     anchor = f"if({_IS_CONTENT} AND entity != 'I-NAME', index, NULL)"
     placed = (
         tagged.withColumn("tag_before", F.lag("pos_tag").over(forwards))
-        .withColumn("entity", F.expr("if(pos_tag = 'NAME', if(tag_before = 'NAME', 'I', 'B') || '-NAME', 'O')"))
+        .withColumn("entity", F.expr(entity))
         .withColumn("before", F.expr(f"max({anchor})").over(forwards.rowsBetween(*earlier)))
         .withColumn("after", F.expr(f"min({anchor})").over(backwards.rowsBetween(*earlier)))
     )

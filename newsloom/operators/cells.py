@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsloom.functions.vectors import as_lists, as_matrix, row_blocks, row_dots, squared_distances
+from newsloom.functions.vectors import as_matrix, row_blocks, row_dots, squared_distances
 from newsloom.sources.scratch import Measured, checkpoint
 
 TILE_ROWS = 4096
-MAX_CELLS = 4_000_000
+MAX_PROBES = 64
+MAX_CELLS = 2_000_000
 MAX_PIVOT_BYTES = 64 << 20
 
 # A bound on the error of squared_distances, as a share of the vectors' squared lengths.
@@ -56,12 +57,25 @@ def choose_pivots(points: Measured, seed: int = 0, separation: float = 0.0) -> P
     return Points(ids[keep], vectors[keep])
 
 
-def nearest_cells(vectors: np.ndarray, pivots: np.ndarray, probes: int) -> dict[str, pa.Array]:
-    """Each vector's ``home`` and its ``visits`` to the nearest cells, for approximate search."""
+def nearest_cells(
+    vectors: np.ndarray, pivots: np.ndarray, probes: int, crowded_within: float = 0.0
+) -> dict[str, pa.Array]:
+    """Each vector's ``home`` and its ``visits`` to the nearest cells, for approximate search.
+
+    A large clump is cut into many cells that are all about equally near. So a vector also visits
+    the pivots within ``crowded_within`` of it, up to ``MAX_PROBES`` cells in all.
+    """
     distances = squared_distances(vectors, pivots)
-    probes = min(probes, len(pivots))
-    nearest = np.argpartition(distances, [0, probes - 1], axis=1)[:, :probes].astype(np.int32)
-    return {"home": pa.array(nearest[:, 0]), "visits": as_lists(nearest)}
+    places = [min(count, len(pivots)) - 1 for count in (probes, max(probes, MAX_PROBES))]
+    least, most = np.partition(distances, places, axis=1)[:, places].T
+    visits = distances <= np.clip(crowded_within**2, least, most)[:, None]
+    return {"home": pa.array(distances.argmin(axis=1), pa.int32()), "visits": cell_lists(visits)}
+
+
+def cell_lists(visits: np.ndarray) -> pa.ListArray:
+    """For each row of a mask over the cells, the numbers of the cells that it marks."""
+    starts = np.append(0, visits.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, visits.nonzero()[1].astype(np.int32))
 
 
 def cells_in_reach(

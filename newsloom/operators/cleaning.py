@@ -88,7 +88,7 @@ def respell(rows: DataFrame, text: Text, spellings: Mapping[str, str]) -> DataFr
 
 
 def drop_stop_words(cleaned: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Add ``content_text`` (``processed_text`` without stop words), ``n_kept`` and ``n_removed``."""
+    """Add ``content_text`` (``processed_text`` less stop words), ``n_kept`` and ``n_removed``."""
     split = cleaned.withColumn("words", F.expr("array_remove(split(processed_text, ' '), '')"))
     sifted = split.withColumn("kept", F.expr(f"filter(words, w -> NOT {is_in('w', stop_words)})"))
     added = {

@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     graph = measure(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if graph.rows <= EDGES_PER_TASK:
-        return checkpoint(graph.frame.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
+        labelled = graph.frame.coalesce(1).mapInArrow(_label, "node bigint, component bigint")
+        return checkpoint(labelled)
 
     choices = graph.frame.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
         "node", "explode(array(a, b)) AS choice"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import iso_8601_ms, rfc_2822_ms
 from newsloom.functions.feeds import parse_feed
 from newsloom.functions.text import trim
-from newsloom.operators.skew import first_per_key, join_lookup, rank_all, top_per_group
+from newsloom.operators.skew import first_per_key, join_lookup, rank_all, screen, top_per_group
+from newsloom.sources.scratch import measure
 
 ENTRY_LIMIT = 15
 FETCH_KEY = ["rss", "run_at"]
@@ -102,7 +103,8 @@ def distinct_urls(rows: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The ``rows``, at most a few per URL, whose ``url`` does not occur in ``seen``."""
-    return rows.join(distinct_urls(seen), "url", "left_anti")
+    listed = measure(rows)
+    return listed.frame.join(distinct_urls(screen(seen, listed, "url")), "url", "left_anti")
 
 
 def not_in_previous_batch(listings: DataFrame, seen: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.markup import decode_entities, join_pieces, paragraph_pieces
-from newsloom.operators.skew import first_per_key
+from newsloom.operators.skew import first_per_key, screen
 from newsloom.sources.scratch import Measured, measure
 
 MIN_PARAGRAPH_CHARS = 30
-MAX_SCREENED_URLS = 2_000_000
 
 LACKS_BODY = "text IS NULL OR text = '' OR text <=> title"
 BODY_OR_TITLE = "coalesce(nullif(body, ''), title)"
@@ -26,10 +25,9 @@ def with_paragraphs(pages: DataFrame, separator: str = "") -> DataFrame:
 def fetch_bodies(fetches: DataFrame, min_chars: int = MIN_PARAGRAPH_CHARS) -> DataFrame:
     """The long paragraphs of each fetch. A failed fetch has none, and no id or time either."""
     guarded = [f"if(status < 400, {c}, NULL) AS {c}" for c in ("fetch_id", "fetched_at", "html")]
-    long = with_paragraphs(fetches.selectExpr("url", *guarded)).withColumn(
-        "paragraphs", F.expr(f"coalesce(filter(paragraphs, p -> length(p) >= {min_chars}), array())")
-    )
-    return long.select(
+    long = F.expr(f"coalesce(filter(paragraphs, p -> length(p) >= {min_chars}), array())")
+    parsed = with_paragraphs(fetches.selectExpr("url", *guarded))
+    return parsed.withColumn("paragraphs", long).select(
         "url",
         "fetch_id",
         "fetched_at",
@@ -45,19 +43,12 @@ def latest_bodies(fetches: DataFrame, min_chars: int = MIN_PARAGRAPH_CHARS) -> D
 
 
 def bodies_for(wanted: Measured, fetches: DataFrame) -> DataFrame:
-    """``url`` and ``body`` for at least the URLs in ``wanted``.
-
-    A run usually wants few of the landed pages. While the hashes of its URLs are few enough to
-    broadcast, the other pages are dropped at the scan and never parsed.
-    """
-    if wanted.rows <= MAX_SCREENED_URLS:
-        screen = F.broadcast(wanted.frame.selectExpr("xxhash64(url) AS wanted"))
-        fetches = fetches.join(screen, F.expr("xxhash64(url) = wanted"), "left_semi")
-    return latest_bodies(fetches).select("url", "body")
+    """``url`` and ``body`` for the URLs in ``wanted``. If they are few, no other page is parsed."""
+    return latest_bodies(screen(fetches, wanted, "url")).select("url", "body")
 
 
 def attach_text(listings: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Give ``listings``, at most a few per URL, their ``text``: the page's body or else the title."""
+    """Give ``listings``, at most a few per URL, their ``text``: the body or else the title."""
     wanted = measure(listings)
     joined = wanted.frame.join(bodies_for(wanted, fetches), "url", "left")
     return joined.selectExpr(*listings.columns, f"{BODY_OR_TITLE} AS text")

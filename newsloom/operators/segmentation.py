@@ -83,7 +83,8 @@ class Segmenter:
         for rule in self._rules:
             paths[rule["line_no"]] = [*paths[rule["parent_line_no"]], rule["line_no"]]
         steps = [{"decider": end, "line_no": step} for end, path in paths.items() for step in path]
-        return pa.Table.from_pylist(steps, pa.schema({"decider": pa.int64(), "line_no": pa.int64()}))
+        schema = pa.schema({"decider": pa.int64(), "line_no": pa.int64()})
+        return pa.Table.from_pylist(steps, schema)
 
     def _tag(
         self,
@@ -116,12 +117,11 @@ class Segmenter:
     def _with_found_words(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``_found``: the dictionary words among each row's runs of tokens."""
         longest = self._joined_lexicon.totals["longest"]
-        runs = f"""flatten(transform(sequence(2, {longest}), n ->
-            transform(tokens, (token, i) -> array_join(slice(tokens, i + 1, n), ' '))))"""
+        runs = f"""flatten(transform(sentences, tokens ->
+            flatten(transform(sequence(2, {longest}), n ->
+                transform(tokens, (token, i) -> array_join(slice(tokens, i + 1, n), ' '))))))"""
         tokens = rows.select(*key, F.transform("_sentences", words).alias("sentences"))
-        candidates = tokens.selectExpr(
-            *key, f"explode(array_distinct(flatten(transform(sentences, tokens -> {runs})))) AS word"
-        )
+        candidates = tokens.selectExpr(*key, f"explode(array_distinct({runs})) AS word")
         found = join_lookup(candidates, self._joined_lexicon, ["word"], key, "left_semi")
         per_row = found.groupBy(*key).agg(F.collect_list("word").alias("_found"))
         return rows.join(per_row, list(key), "left")

@@ -63,7 +63,8 @@ def merge_vocabulary(sketches: DataFrame) -> DataFrame:
 
 
 def _hash_urls(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return rows.selectExpr("*", f"pmod(xxhash64(url), {n_blocks}) AS block", "xxhash64(1, url) AS bits")
+    block = f"pmod(xxhash64(url), {n_blocks}) AS block"
+    return rows.selectExpr("*", block, "xxhash64(1, url) AS bits")
 
 
 def _bit(index: int) -> str:

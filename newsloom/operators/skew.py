@@ -17,6 +17,7 @@ from newsloom.sources.scratch import Measured, checkpoint, measure
 BROADCAST_BYTES = 64 << 20
 BYTES_PER_TASK = 128 << 20
 ROWS_PER_TASK = 500_000
+MAX_SCREENED_KEYS = 2_000_000
 
 _HOT_KEYS = 10_000
 _SMALL_LIMIT = 100
@@ -35,8 +36,8 @@ def join_lookup(
 
     A small lookup is broadcast. Otherwise each hot key's rows are split by the hash of
     ``spread_by`` into as many ways as their number calls for, and only those keys' lookup rows
-    are repeated. Finding the hot keys takes a pass over ``rows``, unless the lookup's column
-    ``key_size`` bounds each key's number of rows. ``how`` is an inner or any left join.
+    are repeated. Finding the hot keys takes a pass over ``rows``, unless ``key_size``, SQL over
+    the lookup's columns, bounds each key's number of rows. ``how`` is an inner or any left join.
     """
     on = list(on)
     if not isinstance(lookup, Measured):
@@ -51,21 +52,37 @@ def join_lookup(
     if key_size is None:
         sizes = rows.groupBy(key).count()
     else:
-        sizes = lookup.frame.select(key, F.col(key_size).alias("count"))
+        sizes = lookup.frame.select(key, F.expr(key_size).alias("count"))
     # A key outside the largest _HOT_KEYS holds too small a share of the rows to need splitting.
     largest = sizes.where(f"count > {ROWS_PER_TASK}").orderBy(F.desc("count")).limit(_HOT_KEYS)
     ways = F.expr(f"ceil(max(count) / {ROWS_PER_TASK}) AS _ways")
     hot = F.broadcast(checkpoint(largest.groupBy("_key").agg(ways)))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.select("*", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_ways")
+        marked = frame.select("*", key).join(hot, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_ways")
 
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_ways, 1)")))
     right = salted(lookup.frame, F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))"))
-    # With the hash as the first join key, the sort seldom has to compare the keys themselves.
+    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if lookup.bytes <= reducers * BROADCAST_BYTES:
+        # Each reducer's share of the lookup fits in memory, so the rows need not be sorted.
+        right = right.hint("shuffle_hash")
     return left.join(right, ["_key", "_salt", *on], how).drop("_key", "_salt")
 
 
+def screen(table: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in ``wanted``, and perhaps others.
+
+    A run touches little of what is stored. While the hashes of its keys are few enough to
+    broadcast, the rest of the table is dropped at the scan and never shuffled.
+    """
+    if wanted.rows > MAX_SCREENED_KEYS:
+        return table
+    hashes = F.broadcast(wanted.frame.selectExpr(f"xxhash64({key}) AS _wanted"))
+    return table.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -78,8 +78,8 @@ class Tagger:
 
     def __init__(self, words: Iterable[str], rules: Sequence[dict]):
         symbols = defaultdict(lambda: len(symbols), {"": EDGE, "B": BEGIN, "I": INSIDE})
-        spelled = (tuple(symbols[part] for part in word.split(" ")) for word in words if " " in word)
-        lengths = {word: len(word) for word in spelled if EDGE not in word}
+        spelled = (tuple(symbols[syllable] for syllable in word.split(" ")) for word in words)
+        lengths = {word: len(word) for word in spelled if len(word) > 1 and EDGE not in word}
 
         # Rules of one depth that test the same fields are matched together, by the tested values.
         numbers = {rule["line_no"]: number for number, rule in enumerate(rules)}

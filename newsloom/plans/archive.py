@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.pages import LACKS_BODY, bodies_for
-from newsloom.operators.skew import first_per_key, join_lookup
+from newsloom.operators.skew import first_per_key, join_lookup, screen
 from newsloom.sources.batch_folder import BatchFolder, gather
 from newsloom.sources.batch_json import ARTICLE_COLUMNS, BATCH_ID, BATCH_SUFFIX, encode_record
 from newsloom.sources.files import PathLike
@@ -51,14 +51,14 @@ def merge_records(records: DataFrame, by_url: Table, without_url: Table) -> None
     without_url.append(strays)
 
     versions = records.where("url IS NOT NULL").selectExpr(BATCH_ID, *ARTICLE_COLUMNS, "record_pos")
-    newest = first_per_key(versions, ["url"], [F.desc("batch_id"), "record_pos"])
+    newest = measure(first_per_key(versions, ["url"], [F.desc("batch_id"), "record_pos"]))
     stored = by_url.read().selectExpr("url", "struct(batch_id, record_pos, action) AS old")
-    changes = newest.join(stored, "url", "left").where(
+    changes = newest.frame.join(screen(stored, newest, "url"), "url", "left").where(
         """old IS NULL OR batch_id > old.batch_id
            OR batch_id = old.batch_id AND (old.record_pos IS NULL OR record_pos < old.record_pos)"""
     )
     action = "if(old.action IN ('kept', 'updated'), 'updated', 'inserted') AS action"
-    by_url.upsert(changes.selectExpr(*newest.columns, action))
+    by_url.upsert(changes.selectExpr(*versions.columns, action))
 
 
 def refill_bodies(archive: Table, fetches: DataFrame) -> DataFrame:

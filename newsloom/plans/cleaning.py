@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from newsloom.operators.cleaning import Cleaner
@@ -61,10 +60,10 @@ def clean_backlog(
 
 def set_bad_batches_aside(drop: BatchFolder, names: Sequence[str], quarantine: Table) -> list[str]:
     """List the unreadable ones among the named batches in ``quarantine``; return the others."""
-    rejected: pa.Table = drop.rejected(names).toArrow()
-    quarantine.replace(drop.spark.createDataFrame(rejected).coalesce(1))
+    rejected = drop.rejected(names).toArrow()
+    quarantine.replace(drop.spark.createDataFrame(rejected))
     if len(rejected):
-        log.warning("%d of %d batches rejected; see %s", len(rejected), len(names), quarantine.folder)
+        log.warning("%d batches were rejected; see %s", len(rejected), quarantine.folder)
     return sorted(set(names) - set(rejected["file_name"].to_pylist()))
 
 
@@ -112,7 +111,8 @@ def cleaned_records(
     Each file is cleaned by the task that reads it. Only if one file would then hold up all
     others are the records dealt out for cleaning and brought together again.
     """
-    records, sizes = drop.records(names, keep_members=keep_members), drop.sizes(names)
+    records = drop.records(names, keep_members=keep_members)
+    sizes = [file.size for file in drop.files(names)]
     tasks = max(drop.spark.sparkContext.defaultParallelism, sum(sizes) // PART_BYTES)
     if max(sizes, default=0) > max(1.5 * sum(sizes) / tasks, _SMALL_FILE_BYTES):
         cleaned = gather(cleaner.apply(records.repartition(tasks, *RECORD_KEY), RECORD_KEY))

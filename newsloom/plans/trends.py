@@ -38,7 +38,8 @@ def crawl_clean_and_discover(
     # Ids follow the order of the URLs, so topics of equal size are numbered by their least URL.
     ids = rank_all(articles.select("url"), [], ["url"]).withColumnRenamed("rank", "article_id")
     corpus = checkpoint(articles.join(ids, "url"))
-    docs = drop_stop_words(corpus, stop_words).selectExpr("article_id", "url", "content_text AS text")
+    content = drop_stop_words(corpus, stop_words)
+    docs = content.selectExpr("article_id", "url", "content_text AS text")
 
     batches, topics = processed.published(), TopicFolder(drop.spark, out)
     discover(docs, topics, settings, tag=f"{len(batches)}-until-{max(batches, default='')}")

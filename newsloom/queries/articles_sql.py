@@ -9,7 +9,8 @@ FROM articles WHERE url IS NOT NULL GROUP BY url
 """
 
 SOURCE_DAILY_COUNTS = f"""
-SELECT source, {utc_day("published_ms")} AS day, count(*) AS n_articles, count(DISTINCT url) AS n_urls,
+SELECT source, {utc_day("published_ms")} AS day,
+    count(*) AS n_articles, count(DISTINCT url) AS n_urls,
     count(*) FILTER (text IS NULL OR text = '' OR text = title) AS n_without_body,
     CAST(coalesce(sum(length(text)), 0) AS BIGINT) AS n_chars
 FROM articles GROUP BY ALL

@@ -18,7 +18,8 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all finished batches as typed rows. Unreadable batches are reported."""
     work = scratch_folder(spark, "batches")
     drop = inputs.restored_drop_folder(Tables(spark, folder), work)
-    return drop.records(set_bad_batches_aside(drop, drop.finished(), Table(spark, work / "rejected")))
+    readable = set_bad_batches_aside(drop, drop.finished(), Table(spark, work / "rejected"))
+    return drop.records(readable)
 
 
 def batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,7 @@ def batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seen_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The crawl's state after a restart: the URLs in the newest finished batch, if it is readable."""
+    """The crawl's state after a restart: the URLs in the newest finished batch, if any."""
     files = Tables(spark, folder).read("batch_files")
     return distinct_urls(decode_table(files.where(_is_latest(files))))
 

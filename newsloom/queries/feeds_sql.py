@@ -4,7 +4,9 @@ from newsloom.queries.common_sql import trimmed
 from newsloom.queries.pages_sql import PAGE_BODIES, decoded
 
 _XML_ENTITIES = """MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''}"""
-_RFC_2822 = r"^(?:[a-z]+,? +)?(\d\d?) +([a-z]{3}) +(\d{4}|\d\d) +(\d\d?:\d\d)(:\d\d)?(?: +(\S+).*)?$"
+_RFC_2822 = (
+    r"^(?:[a-z]+,? +)?(\d\d?) +([a-z]{3}) +(\d{4}|\d\d) +(\d\d?:\d\d)(:\d\d)?(?: +(\S+).*)?$"
+)
 _ISO_8601 = r"^(\d{4}-\d\d-\d\d)t(\d\d:\d\d:\d\d)(?:(\.\d{1,3})\d*)?(z|[+-]\d\d:?\d\d)?$"
 
 
@@ -38,7 +40,8 @@ def timed(entries: str) -> str:
             WHEN regexp_full_match(zone, '[ecmp][sd]t')
                 THEN -60 * (3 + strpos('ecmp', zone[1]) + CAST(zone[2] = 's' AS INTEGER))
             ELSE 0 END AS minutes,
-            regexp_extract(zone, '^(?:gmt|utc)?([+-])(\d\d?)(?::(\d\d))?$', ['sign', 'h', 'm']) AS loose
+            regexp_extract(zone, '^(?:gmt|utc)?([+-])(\d\d?)(?::(\d\d))?$', ['sign', 'h', 'm'])
+                AS loose
         FROM clocks)
     SELECT *, coalesce(rfc_ms - minutes * 60000, epoch_ms(run_at)) AS published_ms,
         rfc_ms IS NULL AS is_fallback,
@@ -66,7 +69,8 @@ entries AS (
     SELECT rss, run_at, generate_subscripts(entries, 1) - 1 AS entry_pos, unnest(entries) AS entry
     FROM documents)
 SELECT rss, run_at, entry_pos, {_element("title")} AS title,
-    if(entry LIKE '<item>%', {_element("link")}, {trimmed(decoded(_ATOM_LINK, _XML_ENTITIES))}) AS link,
+    if(entry LIKE '<item>%', {_element("link")}, {trimmed(decoded(_ATOM_LINK, _XML_ENTITIES))})
+        AS link,
     coalesce(nullif({_element("(?:pubDate|published)")}, ''), {_element("updated")}) AS date_text
 FROM entries
 """
@@ -93,13 +97,15 @@ FROM ({ranked(_LOGGED)}) WHERE rank <= 15
 
 ARTICLE_RECORDS = f"""
 SELECT source, link AS url, title, published_ms, coalesce(nullif(body, ''), title) AS text
-FROM ({timed(_LOGGED)}) JOIN feeds USING (rss) LEFT JOIN ({PAGE_BODIES}) AS pages ON pages.url = link
+FROM ({timed(_LOGGED)}) JOIN feeds USING (rss)
+    LEFT JOIN ({PAGE_BODIES}) AS pages ON pages.url = link
 QUALIFY row_number() OVER (
     PARTITION BY link ORDER BY run_at, feed_pos, published_ms DESC, entry_pos) = 1
 """
 
 UNSEEN_ENTRIES = f"""
-SELECT link AS url, min(run_at) AS first_run_at, count(*) AS n_entries, count(DISTINCT rss) AS n_feeds
+SELECT link AS url, min(run_at) AS first_run_at,
+    count(*) AS n_entries, count(DISTINCT rss) AS n_feeds
 FROM ({_LOGGED}) ANTI JOIN articles ON articles.url = link GROUP BY link
 """
 
@@ -119,14 +125,16 @@ WITH listed AS (SELECT rss, arg_min(source, feed_pos) AS source FROM feeds GROUP
 fetched AS (SELECT rss, count(DISTINCT run_at) AS n FROM feed_payloads GROUP BY rss)
 SELECT rss, source, coalesce(n, 0) AS n_fetches,
     coalesce(n, 0) - count(DISTINCT run_at) AS n_empty_fetches, count(entry_pos) AS n_entries,
-    count(DISTINCT link) FILTER (link != '') AS n_links, count(*) FILTER (is_fallback) AS n_bad_dates,
+    count(DISTINCT link) FILTER (link != '') AS n_links,
+        count(*) FILTER (is_fallback) AS n_bad_dates,
     max(published_ms) FILTER (NOT is_fallback) AS newest_ms
 FROM listed FULL JOIN fetched USING (rss) LEFT JOIN ({timed(FEED_ENTRIES)}) USING (rss)
 GROUP BY rss, source, n
 """
 
 SOURCE_OVERLAP = f"""
-WITH links AS (SELECT DISTINCT source, link FROM ({_LOGGED}) JOIN feeds USING (rss) WHERE link != ''),
+WITH links AS (SELECT DISTINCT source, link
+    FROM ({_LOGGED}) JOIN feeds USING (rss) WHERE link != ''),
 sized AS (SELECT *, count(*) OVER (PARTITION BY source) AS n FROM links)
 SELECT a.source AS source_a, b.source AS source_b, count(*) AS n_shared,
     count(*) / (a.n + b.n - count(*)) AS jaccard

@@ -28,7 +28,8 @@ batches AS (
     SELECT run + 1, (SELECT coalesce(list(url), []) FROM picks
                      WHERE picks.run = batches.run + 1 AND NOT list_contains(urls, url))
     FROM batches WHERE run < (SELECT max(run) FROM picks))
-SELECT {_ARTICLE} FROM picks SEMI JOIN (SELECT run, unnest(urls) AS url FROM batches) USING (run, url)
+SELECT {_ARTICLE}
+    FROM picks SEMI JOIN (SELECT run, unnest(urls) AS url FROM batches) USING (run, url)
 """
 
 INGEST_INTO_ARCHIVE = f"""
@@ -52,7 +53,8 @@ UPSERT_ARTICLES = f"""
 WITH versions AS (
     SELECT {_ARTICLE}, false AS is_record, article_id AS place FROM articles
     UNION ALL
-    SELECT {_ARTICLE}, true, record_pos FROM (SELECT *, file_name[:-6] AS batch_id FROM ({READ_BATCHES})))
+    SELECT {_ARTICLE}, true, record_pos
+        FROM (SELECT *, file_name[:-6] AS batch_id FROM ({READ_BATCHES})))
 SELECT {_ARTICLE}, CASE
     WHEN bool_and(is_record) OVER (PARTITION BY url) THEN 'inserted'
     WHEN is_record THEN 'updated' ELSE 'kept' END AS action

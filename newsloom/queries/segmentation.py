@@ -83,7 +83,9 @@ def dictionary_candidates(
     observed = f"CAST(n AS decimal(18)) * {pairs.totals['total']}BD"
     expected = "CAST(n_head AS decimal(16)) * CAST(n_tail AS decimal(16))"
     candidates = frequent.where(f"{observed} >= {min_lift} * {expected}").selectExpr(
-        "concat(head, ' ', tail) AS word", "n", f"ln(double({observed}) / double({expected})) AS pmi"
+        "concat(head, ' ', tail) AS word",
+        "n",
+        f"ln(double({observed}) / double({expected})) AS pmi",
     )
     return candidates.join(tables.read("lexicon").distinct(), "word", "left_anti")
 

@@ -15,7 +15,8 @@ tests AS (
     SELECT child.*, parent.line_no AS parent_line_no,
         unnest(range(greatest(len(child.names), 1))) AS place
     FROM lines AS child
-    ASOF LEFT JOIN lines AS parent ON parent.depth = child.depth - 1 AND child.line_no > parent.line_no)
+    ASOF LEFT JOIN lines AS parent
+        ON parent.depth = child.depth - 1 AND child.line_no > parent.line_no)
 SELECT line_no, CAST(place AS INTEGER) AS test_pos, parent_line_no, depth,
     regexp_extract(lower(names[place + 1]), 'word|tag') AS field,
     CAST(CASE
@@ -35,7 +36,8 @@ def _tokens(docs: str) -> str:
         FROM ({docs})),
     flat AS (
         SELECT *, regexp_full_match(token, '[.!?…][{SPACE}]') AS is_last
-        FROM (SELECT id, unnest(found) AS token, generate_subscripts(found, 1) AS place FROM texts)),
+        FROM (SELECT id, unnest(found) AS token, generate_subscripts(found, 1) AS place
+            FROM texts)),
     numbered AS (
         SELECT *, count(*) FILTER (is_last) OVER (PARTITION BY id ORDER BY place
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sent
@@ -54,7 +56,8 @@ def _initial_tags(docs: str) -> str:
         SELECT id, sent, n, unnest(range(len(forms) - n + 1)) AS pos, unnest(list_transform(
             range(len(forms) - n + 1), lambda i: array_to_string(forms[i + 1:i + n], ' '))) AS word
         FROM sentences, (SELECT DISTINCT len(string_split(word, ' ')) AS n FROM lexicon)),
-    longest AS (SELECT id, sent, pos, max(n) AS n FROM runs SEMI JOIN lexicon USING (word) GROUP BY ALL)
+    longest AS (SELECT id, sent, pos, max(n) AS n
+        FROM runs SEMI JOIN lexicon USING (word) GROUP BY ALL)
     SELECT id, sent, list(form ORDER BY pos) AS forms, list_reduce(
         list('B' || repeat('I', coalesce(n, 1) - 1) ORDER BY pos),
         lambda tags, word, place: if(length(tags) = place - 1, tags || word, tags)) AS tags
@@ -75,7 +78,8 @@ def _walks(docs: str) -> str:
             ['', ''] || string_split(tags, '') || ['', ''] AS tags
         FROM ({_initial_tags(docs)})),
     contexts AS MATERIALIZED (
-        SELECT id, sent, pos, forms[pos + 1:pos + 5] || tags[pos + 1:pos + 5] AS context FROM padded),
+        SELECT id, sent, pos, forms[pos + 1:pos + 5] || tags[pos + 1:pos + 5] AS context
+            FROM padded),
     walk AS (
         SELECT contexts.*, line_no FROM contexts, rules WHERE parent_line_no IS NULL
         UNION ALL

@@ -30,7 +30,8 @@ from newsloom.sources.tables import Tables
 def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's text up to its publisher's footer, without blank and repeated lines."""
     tables = Tables(spark, folder)
-    kept = with_kept_lines(inputs.articles(tables), "text", inputs.word_lists(tables).footer_markers)
+    markers = inputs.word_lists(tables).footer_markers
+    kept = with_kept_lines(inputs.articles(tables), "text", markers)
     return kept.select(
         "article_id",
         F.array_join("kept_lines", "\n").alias("clean_text"),
@@ -78,12 +79,13 @@ def mask_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def truncate_docs(spark: SparkSession, folder: str, limit: int | None = 200) -> DataFrame:
     """Each text cut to prompt size by words, by characters and by terms. None cuts nothing."""
-    cuts = (truncate("text", limit, unit).alias(f"by_{unit}") for unit in ("words", "chars", "terms"))
+    units = ("words", "chars", "terms")
+    cuts = (truncate("text", limit, unit).alias(f"by_{unit}") for unit in units)
     return inputs.articles(Tables(spark, folder)).select("article_id", *cuts)
 
 
 def footer_marker_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """Per publisher and footer marker: the articles it cuts, the lines lost, the articles emptied."""
+    """Per publisher and footer marker: the articles cut, the lines lost, the articles emptied."""
     tables = Tables(spark, folder)
     markers = inputs.word_lists(tables).footer_markers
     cuts = with_footer_start(inputs.articles(tables), title_and_body(), markers).selectExpr(

@@ -5,7 +5,9 @@ from newsloom.queries.segmentation_sql import segmented
 
 _LINE_BREAK = r"[\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}]"
 _TITLE_AND_BODY = "concat(title, '. ', text)"
-_MARKERS = "(SELECT coalesce(list(DISTINCT entry), []) AS markers FROM word_lists WHERE kind = 'footer')"
+_MARKERS = """
+(SELECT coalesce(list(DISTINCT entry), []) AS markers FROM word_lists WHERE kind = 'footer')
+"""
 _STOP_WORDS = "(SELECT entry FROM word_lists WHERE kind = 'stop')"
 _URL = f"https?://[^{SPACE}]+"
 _EMAIL = f"[^{SPACE}]+@[^{SPACE}]+"
@@ -29,7 +31,8 @@ def _cut(rows: str, text: str) -> str:
 
 def processed(records: str, key: str) -> str:
     """``records``, which are unique in ``key``, with ``processed_text``."""
-    docs = f"SELECT id, array_to_string(kept, ' ') AS text FROM ({_cut('FROM keyed', _TITLE_AND_BODY)})"
+    cut = _cut("FROM keyed", _TITLE_AND_BODY)
+    docs = f"SELECT id, array_to_string(kept, ' ') AS text FROM ({cut})"
     return f"""
     WITH keyed AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY {key}) AS id FROM ({records}))
     SELECT keyed.* EXCLUDE (id), {without_punctuation("segmented_text")} AS processed_text
@@ -67,7 +70,8 @@ texts AS (
 SELECT article_id, coalesce(array_to_string(list_transform(
         parts, lambda part: coalesce(replacements[list_position(entries, part)], part)), ''), '')
     AS mapped_text,
-    CAST(len(list_filter(parts, lambda part: list_contains(entries, part))) AS INTEGER) AS n_replaced
+    CAST(len(list_filter(parts, lambda part: list_contains(entries, part))) AS INTEGER)
+        AS n_replaced
 FROM texts
 """
 
@@ -107,7 +111,8 @@ FROM articles
 """
 
 FOOTER_MARKER_HITS = f"""
-SELECT source, marker, count(*) AS n_articles, CAST(sum(len(lines) - cut + 1) AS BIGINT) AS n_lines_cut,
+SELECT source, marker,
+    count(*) AS n_articles, CAST(sum(len(lines) - cut + 1) AS BIGINT) AS n_lines_cut,
     count(*) FILTER (cut = 1) AS n_emptied
 FROM (SELECT *, unnest(markers) AS marker FROM ({_cut("FROM articles", _TITLE_AND_BODY)}))
 WHERE contains(lines[cut], marker) GROUP BY ALL

@@ -95,8 +95,8 @@ def diverse_docs(spark: SparkSession, folder: str, diversity: float = 0.3) -> Da
 
 def topic_prompts(spark: SparkSession, folder: str, template: str = PLAIN_TEMPLATE) -> DataFrame:
     """Each topic's headline prompt: its keywords and shortened representatives in ``template``."""
-    docs = inputs.filed_articles(Tables(spark, folder))
-    return describe_topics(docs, Labelling(template=template)).select("topic", "keywords", "prompt")
+    topics = _described(Tables(spark, folder), Labelling(template=template))
+    return topics.select("topic", "keywords", "prompt")
 
 
 def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +111,9 @@ def label_topics(
     """Each topic's headline, followed by its keywords. By default the logged replies answer."""
     tables = Tables(spark, folder)
     labelling = Labelling(generator, PLAIN_TEMPLATE, pause=pause)
-    logged = latest_replies(tables.read("label_replies")).toDF("topic", "logged_reply", "logged_error")
-    topics = describe_topics(inputs.filed_articles(tables), labelling).join(logged, "topic", "left")
+    latest = latest_replies(tables.read("label_replies"))
+    logged = latest.selectExpr("topic", "reply AS logged_reply", "error AS logged_error")
+    topics = _described(tables, labelling).join(logged, "topic", "left")
     labelled = label_described_topics(topics, labelling, scratch_folder(spark, "replies"))
     entries = labelled.selectExpr("topic", "posexplode(representation) AS (pos, item)")
     return entries.select("topic", "pos", "item.*")
@@ -137,16 +138,17 @@ def generate_headlines(
     ``generator`` is the caller's language model. Without one, and wherever it fails, the headline
     is quoted from the topic's titles or, failing that, made of its keywords.
     """
-    docs = inputs.filed_articles(Tables(spark, folder))
+    tables = Tables(spark, folder)
+    filed = inputs.filed_articles(tables).where(IS_TOPIC)
     if generator is None:
-        topics = keyword_lists(topic_sizes(docs.where(IS_TOPIC)), topic_keywords(spark, folder))
-        topics = checkpoint(topics.selectExpr("topic", "terms", "string(NULL) AS written"))
+        topics = checkpoint(keyword_lists(topic_sizes(filed), topic_keywords(spark, folder)))
+        written = "string(NULL)"
     else:
-        labelling = Labelling(generator, pause=pause)
-        journal = scratch_folder(spark, "replies")
-        topics = label_described_topics(describe_topics(docs, labelling), labelling, journal)
-        topics = topics.selectExpr("topic", "terms", "if(is_fallback OR label = '', NULL, label) AS written")
-    quoted = with_keyword_label(topics).join(quote_headlines(docs.where(IS_TOPIC), topics), "topic", "left")
+        labelling, journal = Labelling(generator, pause=pause), scratch_folder(spark, "replies")
+        topics = label_described_topics(_described(tables, labelling), labelling, journal)
+        written = "if(is_fallback, NULL, nullif(label, ''))"
+    topics = with_keyword_label(topics.selectExpr("topic", "terms", f"{written} AS written"))
+    quoted = topics.join(quote_headlines(filed, topics), "topic", "left")
     return quoted.selectExpr(
         "topic",
         "coalesce(written, quote, label) AS headline",
@@ -172,11 +174,13 @@ def topic_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_top_topics(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
-    """Each UTC day's largest topics, counted in different URLs, beside their size the day before."""
-    dated = _topic_articles(spark, folder).select(utc_day("published_ms").alias("day"), "topic", "url")
+    """Each UTC day's largest topics, in different URLs, beside their size on the day before."""
+    day = utc_day("published_ms").alias("day")
+    dated = _topic_articles(spark, folder).select(day, "topic", "url")
     sizes = dated.dropna().groupBy("day", "topic").agg(F.expr("count(DISTINCT url) AS n"))
     # Each size is needed twice: on its own day, and on the next as the size of the day before.
-    uses = sizes.selectExpr("topic", "stack(2, day, n, 0L, date_add(day, 1), 0L, n) AS (day, n, before)")
+    twice = "stack(2, day, n, 0L, date_add(day, 1), 0L, n) AS (day, n, before)"
+    uses = sizes.selectExpr("topic", twice)
     days = uses.groupBy("day", "topic").agg(
         F.expr("sum(n) AS n_urls"), F.expr("sum(before) AS n_previous")
     )
@@ -184,6 +188,10 @@ def daily_top_topics(spark: SparkSession, folder: str, limit: int = 10) -> DataF
     return ranked.select("day", "rank", "topic", "n_urls", "n_previous")
 
 
+def _described(tables: Tables, labelling: Labelling) -> DataFrame:
+    return describe_topics(inputs.articles(tables), tables.read("article_topics"), labelling)
+
+
 def _topic_articles(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return tables.read("articles").join(tables.read("article_topics").where(IS_TOPIC), "article_id")

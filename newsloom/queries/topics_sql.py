@@ -8,7 +8,8 @@ _TERMS = f"unnest(regexp_extract_all(lower(text), '{TERM}')) AS term"
 
 
 def _counts(docs: str) -> str:
-    return f"SELECT topic, term, count(*) AS n FROM (SELECT topic, {_TERMS} FROM ({docs})) GROUP BY ALL"
+    return f"""
+    SELECT topic, term, count(*) AS n FROM (SELECT topic, {_TERMS} FROM ({docs})) GROUP BY ALL"""
 
 
 def _weights(docs: str) -> str:
@@ -37,7 +38,8 @@ def _with_candidates(docs: str) -> str:
         FROM (SELECT article_id, topic, {_TERMS} FROM ({docs})) JOIN weights USING (topic, term)
         WHERE topic != -1 GROUP BY topic, article_id, term, direction, idf),
     candidates AS MATERIALIZED (
-        SELECT topic, article_id, sum(weight * direction) AS similarity FROM vectors GROUP BY ALL)"""
+        SELECT topic, article_id, sum(weight * direction) AS similarity
+            FROM vectors GROUP BY ALL)"""
 
 
 def representatives(docs: str) -> str:
@@ -60,7 +62,8 @@ def _next_pick(rank: int) -> str:
                 USING (topic, term) GROUP BY own.article_id, picked.article_id)
             GROUP BY article_id) USING (article_id)
         QUALIFY row_number() OVER (PARTITION BY topic
-            ORDER BY round(0.7 * similarity - 0.3 * coalesce(likeness, 0), 9) DESC, article_id) = 1)"""
+            ORDER BY round(0.7 * similarity - 0.3 * coalesce(likeness, 0), 9) DESC,
+                article_id) = 1)"""
 
 
 TOPIC_TERM_COUNTS = _counts(_FILED)
@@ -92,7 +95,8 @@ REPRESENTATIVE_DOCS = representatives(_FILED)
 DIVERSE_DOCS = f"""{_with_candidates(_FILED)},
 picks_1 AS MATERIALIZED (
     SELECT topic, 1 AS rank, article_id, similarity FROM candidates
-    QUALIFY row_number() OVER (PARTITION BY topic ORDER BY round(similarity, 9) DESC, article_id) = 1),
+    QUALIFY row_number() OVER (PARTITION BY topic
+        ORDER BY round(similarity, 9) DESC, article_id) = 1),
 {", ".join(_next_pick(rank) for rank in (2, 3, 4))}
 SELECT * FROM picks_4
 """
@@ -102,7 +106,8 @@ SELECT topic, coalesce(listed, '') AS keywords, concat(
     'Keywords: ', listed, chr(10), 'Articles:', chr(10), documents, chr(10), 'Headline:') AS prompt
 FROM (SELECT DISTINCT topic {_FILED} WHERE topic != -1)
 LEFT JOIN (
-    SELECT topic, string_agg(term, ', ' ORDER BY rank) AS listed FROM ({TOPIC_KEYWORDS}) GROUP BY topic
+    SELECT topic, string_agg(term, ', ' ORDER BY rank) AS listed
+        FROM ({TOPIC_KEYWORDS}) GROUP BY topic
 ) USING (topic)
 LEFT JOIN (
     SELECT topic, string_agg('- ' || by_words, chr(10) ORDER BY rank) AS documents
@@ -140,7 +145,8 @@ GROUP BY topic, name
 TOPIC_SOURCE_COVERAGE = f"""
 SELECT topic, count(*) AS n_articles, count(DISTINCT source) AS n_sources,
     first(source ORDER BY n DESC, source) AS top_source, max(n) / count(*) AS top_share,
-    first(source ORDER BY published_ms, article_id) FILTER (published_ms IS NOT NULL) AS first_source,
+    first(source ORDER BY published_ms, article_id) FILTER (published_ms IS NOT NULL)
+        AS first_source,
     min(published_ms) AS first_ms
 FROM (SELECT *, count(*) OVER (PARTITION BY topic, source) AS n {_FILED}
       WHERE topic != -1 AND source IS NOT NULL)

@@ -19,13 +19,15 @@ links AS MATERIALIZED (
     SELECT a.article_id, b.article_id AS other_id, list_distance(a.vector, b.vector) AS distance
     FROM usable AS a JOIN usable AS b ON a.article_id != b.article_id WHERE distance <= 0.25),
 reached AS (
-    SELECT article_id, article_id AS origin FROM links GROUP BY ALL HAVING article_id < min(other_id)
+    SELECT article_id, article_id AS origin
+        FROM links GROUP BY ALL HAVING article_id < min(other_id)
     UNION SELECT other_id, origin FROM reached JOIN links USING (article_id)),
 members AS (SELECT article_id, min(origin) AS origin FROM reached GROUP BY article_id),
 topics AS (
     SELECT origin, row_number() OVER (ORDER BY count(*) DESC, origin) - 1 AS topic
     FROM members GROUP BY origin),
-cores AS (SELECT article_id, min(distance) AS core FROM links WHERE distance > 0 GROUP BY article_id)
+cores AS (SELECT article_id, min(distance) AS core
+    FROM links WHERE distance > 0 GROUP BY article_id)
 SELECT article_id, coalesce(topic, -1) AS topic,
     if(origin IS NULL, 0, coalesce(min(core) OVER (PARTITION BY origin) / core, 1)) AS probability
 FROM article_vectors LEFT JOIN members USING (article_id) LEFT JOIN topics USING (origin)
@@ -43,8 +45,11 @@ centres AS (
         WHERE topic != -1 GROUP BY ALL)
     GROUP BY topic HAVING bool_or(mean != 0)),
 nearest AS (
-    SELECT article_id, topic, list_cosine_similarity(vector, centre) AS similarity FROM usable, centres
-    QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY round(similarity, 9) DESC, topic) = 1)
+    SELECT article_id, topic, list_cosine_similarity(vector, centre) AS similarity
+        FROM usable, centres
+    QUALIFY row_number() OVER (PARTITION BY article_id
+        ORDER BY round(similarity, 9) DESC, topic) = 1)
 SELECT article_id, coalesce(nearest.topic, -1) AS topic, similarity
-FROM article_vectors ANTI JOIN article_topics USING (article_id) LEFT JOIN nearest USING (article_id)
+FROM article_vectors ANTI JOIN article_topics USING (article_id)
+    LEFT JOIN nearest USING (article_id)
 """

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a long-running stream would keep every checkpoint that it ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The topic jobs use several hundred generated classes, and the default keeps only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

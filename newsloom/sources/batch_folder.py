@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -34,7 +36,17 @@ from newsloom.sources.files import Location, PathLike, is_plain_name
 PART_BYTES = 32 << 20
 END_MARKER = "end.json"
 
-_FILES = pa.schema([("file_name", pa.string()), ("part", pa.string()), ("first_pos", pa.int32())])
+_PART_NAME = re.compile(r"part-(\d+)\.json")
+_FILE_SCHEMA = "file_name string, part string, first_pos int, size bigint"
+
+
+class BatchFile(NamedTuple):
+    """The one file of the batch ``file_name``, or one ``part`` of it."""
+
+    file_name: str
+    part: str | None
+    first_pos: int
+    size: int
 
 
 class BatchFolder:
@@ -56,10 +68,22 @@ class BatchFolder:
         """Names of the complete batches that ``publish`` wrote, oldest first."""
         return sorted(set(self._receipts.names()).intersection(self._complete()))
 
+    def files(self, names: Iterable[str]) -> list[BatchFile]:
+        """The files that make up the named batches."""
+        listed, files = {child.base_name: child for child in self.folder.children()}, []
+        for name in names:
+            if name not in listed or listed[name].is_file:
+                files.append(BatchFile(name, None, 0, listed[name].size if name in listed else 0))
+                continue
+            for part in (self.folder / name).children():
+                if numbered := _PART_NAME.fullmatch(part.base_name):
+                    files.append(BatchFile(name, part.base_name, int(numbered[1]), part.size))
+        return files
+
     def blank(self) -> list[str]:
         """Names of the batches that are files without a single byte."""
-        files = self.folder.children()
-        return [file.base_name for file in files if file.size == 0 and is_batch_name(file.base_name)]
+        names = (file.base_name for file in self.folder.children() if file.size == 0)
+        return list(filter(is_batch_name, names))
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """A stream of the ``file_name`` of each batch, once it is finished.
@@ -84,8 +108,7 @@ class BatchFolder:
         self, names: Iterable[str], fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
     ) -> DataFrame:
         """``decode_elements`` for the named batches. A missing batch is unreadable."""
-        folder = self.folder
-        files, sizes = self._files(names)
+        folder, files = self.folder, self.files(names)
 
         def load(file: dict) -> bytes | None:
             batch = folder / file["file_name"]
@@ -94,16 +117,14 @@ class BatchFolder:
             except FileNotFoundError:
                 return None
 
-        listing = self.spark.createDataFrame(pa.Table.from_pylist(files, _FILES))
-        tasks = min(math.ceil(sum(sizes) / PART_BYTES), len(files))
+        # Spark has no size estimate for a frame made from a list. That keeps it from taking the
+        # records to be as small as their listing, and broadcasting them.
+        listing = self.spark.createDataFrame(files, _FILE_SCHEMA)
+        tasks = min(math.ceil(sum(file.size for file in files) / PART_BYTES), len(files))
         if tasks > self.spark.sparkContext.defaultParallelism:
             listing = listing.repartition(tasks)
         return decode_elements(listing, load, fields, keep_members)
 
-    def sizes(self, names: Iterable[str]) -> list[int]:
-        """The bytes in each file of the named batches."""
-        return self._files(names)[1]
-
     def records(
         self, names: Iterable[str], fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
     ) -> DataFrame:
@@ -162,21 +183,6 @@ class BatchFolder:
             if child.is_file or (self.folder / child.base_name / END_MARKER).exists()
         ]
 
-    def _files(self, names: Iterable[str]) -> tuple[list[dict], list[int]]:
-        listed = {child.base_name: child for child in self.folder.children()}
-        files, sizes = [], []
-        for name in names:
-            if name not in listed or listed[name].is_file:
-                files.append({"file_name": name, "part": None, "first_pos": 0})
-                sizes.append(listed[name].size if name in listed else 0)
-                continue
-            for part in (self.folder / name).children():
-                if part.base_name.startswith("part-"):
-                    first = int(part.base_name.removeprefix("part-").removesuffix(".json"))
-                    files.append({"file_name": name, "part": part.base_name, "first_pos": first})
-                    sizes.append(part.size)
-        return files, sizes
-
 
 def gather(records: DataFrame) -> DataFrame:
     """Bring each batch's rows together. Spark splits a batch that is too large for one task."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ _ROW_OVERHEAD = 32
 def scratch_root(spark: SparkSession) -> Location:
     """The application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and (current is None or urlsplit(shared).path.strip("./") not in current):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="newsloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
     return Location(context.getCheckpointDir())
 
 

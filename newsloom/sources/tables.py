@@ -54,8 +54,10 @@ class Tables:
         """
         return self._spread(self.read(name), name, keys)
 
-    def stream(self, name: str, *keys: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        """Follow a table as files are added to it. ``keys`` spread a small one, as in ``spread``."""
+    def stream(
+        self, name: str, *keys: str, files_per_batch: int | None = FILES_PER_BATCH
+    ) -> DataFrame:
+        """Follow a table as files are added to it. With ``keys``, a small one is spread."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -40,7 +40,9 @@ def hdbscan_topics(vectors, min_size=2):
     """HDBSCAN from the top: cut the longest links of a cluster until it splits or runs out."""
     apart = distances(vectors, vectors)
     core = np.sort(apart, axis=1)[:, 2]
-    return numbered(stable_groups(np.maximum(apart, np.maximum.outer(core, core)), min_size), len(core))
+    return numbered(
+        stable_groups(np.maximum(apart, np.maximum.outer(core, core)), min_size), len(core)
+    )
 
 
 def stable_groups(weights, min_size=2):
@@ -67,16 +69,20 @@ def stable_groups(weights, min_size=2):
 
 def adjusted_rand_index(first, second):
     """With every noise point as a group of its own."""
-    first, second = ([t if t >= 0 else -1 - i for i, t in enumerate(side)] for side in (first, second))
+    first, second = (
+        [t if t >= 0 else -1 - i for i, t in enumerate(side)] for side in (first, second)
+    )
     both, one, other = (
-        sum(comb(n, 2) for n in Counter(labels).values()) for labels in (zip(first, second), first, second)
+        sum(comb(n, 2) for n in Counter(labels).values()) for labels in (
+            zip(first, second), first, second
+        )
     )
     chance = one * other / comb(len(first), 2)
     return (both - chance) / ((one + other) / 2 - chance)
 
 
 def tag_sentence(forms, lexicon, rules):
-    """Initial tags, final tags and deciding lines. A rule is (depth, {(field, offset): text}, tag)."""
+    """Initial tags, final tags and deciding lines. A rule is (depth, tests, conclusion)."""
     tags = []
     while len(tags) < len(forms):
         rest = forms[len(tags) :]

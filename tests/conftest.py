@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from newsloom.operators import cells, centres, components, pages, segmentation, skew, stability
+from newsloom.operators import cells, centres, components, segmentation, skew, stability
 from newsloom.session import build_session
 from newsloom.sources.tables import SCHEMAS
 from tests.support import make_frame, write_tables
@@ -53,5 +53,5 @@ def either_size(request, monkeypatch):
         monkeypatch.setattr(centres, "MAX_SHIPPED_BYTES", 0)
         monkeypatch.setattr(components, "EDGES_PER_TASK", 200)
         monkeypatch.setattr(stability, "EDGES_PER_TASK", 300)
-        monkeypatch.setattr(pages, "MAX_SCREENED_URLS", 0)
+        monkeypatch.setattr(skew, "MAX_SCREENED_KEYS", 0)
         monkeypatch.setattr(segmentation, "MAX_SHIPPED_WORDS", 1)

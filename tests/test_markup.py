@@ -18,7 +18,9 @@ def test_paragraphs(frame):
         "<script>'<!--'</script><p>a</p><!-- <script> --><p>b</p>": ["a", "b"],
         """<p title="a > b">x <a title='</p>' href=it's>y</a></p><i alt="<p>z">""": ["xy"],
         "<p>1 < 2 <3 and  a\n b</p>": ["1 < 2 <3 and  a\n b"],
-        "<p>&nbsp;&amp;lt; &#7879;&#x1EC7; &euro; R&D & &lt;b&gt;&nbsp;</p>": ["&lt; ệệ € R&D & <b>"],
+        "<p>&nbsp;&amp;lt; &#7879;&#x1EC7; &euro; R&D & &lt;b&gt;&nbsp;</p>": [
+            "&lt; ệệ € R&D & <b>"
+        ],
         "<p>&am<b></b>p;</p>": ["&amp;"],
         '<p>cut <a href="x': ["cut"],
         "<p>cut <!-- <p>x": ["cut"],
@@ -64,13 +66,15 @@ def test_feed_documents(frame):
         <item><m:title>other</m:title><source><title>other</title></source>
           <title> ệ <![CDATA[&amp; <b>]]> &amp;lt; &#7879; & &nbsp;</title>
           <a:link href="no"/><link> u?a=1&b=2 </link><pubDate> </pubDate><a:updated>d</a:updated>
-        </item><item/></channel></rss>""": [("ệ &amp; <b> &lt; ệ & &nbsp;", "u?a=1&b=2", "d"), ("", "", "")],
+        </item><item/></channel></rss>""": [
+            ("ệ &amp; <b> &lt; ệ & &nbsp;", "u?a=1&b=2", "d"),
+            ("", "", ""),
+        ],
         """<feed xmlns="http://www.w3.org/2005/Atom"><link href="site"/><entry>
           <link rel="enclosure" href="no"/><link href="yes"/><link rel="alternate" href="no"/>
           <updated>u</updated><published>p</published></entry></feed>""": [("", "yes", "p")],
-        '<!DOCTYPE rss [<!ENTITY e "x">]><rss><channel><item><title>&e;</title></item></channel></rss>': [
-            ("&e;", "", "")
-        ],
+        '<!DOCTYPE rss [<!ENTITY e "x">]>'
+        "<rss><channel><item><title>&e;</title></item></channel></rss>": [("&e;", "", "")],
         f"<rss>{item}<channel><!-- {item} <![CDATA[ --></channel></rss>": [],
         f"<rss><channel>{item}<item><tit": None,
         f"<rss><channel>{item}</channel></rss>junk": None,
@@ -79,7 +83,9 @@ def test_feed_documents(frame):
         "": None,
         None: None,
     }
-    documents = frame("xml string", [(xml,) for xml in cases]).withColumn("entries", parse_feed("xml"))
+    documents = frame("xml string", [(xml,) for xml in cases]).withColumn(
+        "entries", parse_feed("xml")
+    )
     parsed = {row.xml: row.entries and list(map(tuple, row.entries)) for row in documents.collect()}
     assert parsed == cases
 

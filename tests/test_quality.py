@@ -68,7 +68,9 @@ def assert_numbered_by_size(found, key):
 
 def test_two_subjects_give_two_named_topics(spark, folder_of):
     texts = [*TWO_SUBJECTS, "… - !", None]
-    found = jobs.discover_topics(spark, folder_of(articles=[article(*row) for row in enumerate(texts)]))
+    found = jobs.discover_topics(
+        spark, folder_of(articles=[article(*row) for row in enumerate(texts)])
+    )
     _, numbers, _, sizes, names = zip(*rows_of(found))
     assert numbers == (0,) * 6 + (1,) * 5 + (-1,) * 2 and sizes == (6,) * 6 + (5,) * 5 + (2,) * 2
     assert names[0].startswith("0_gold price") and "storm" in names[6] and names[-1] is None
@@ -77,8 +79,12 @@ def test_two_subjects_give_two_named_topics(spark, folder_of):
 def test_discovery_takes_an_encoder_and_a_generator(spark, folder_of):
     encoder = ModelEncoder(lambda: lambda texts: [[900 * ("old" in t), len(t)] for t in texts], 2)
     folder = folder_of(articles=[article(*row) for row in enumerate([*TWO_SUBJECTS, "-" * 45])])
-    found = jobs.discover_topics(spark, folder, encoder, lambda request: "Tin nóng", min_topic_size=3)
-    assert Counter((name or "")[:10] for (name,) in rows_of(found, "name")) == {"0_Tin nóng": 6, "1_Tin nóng": 5, "": 1}
+    found = jobs.discover_topics(
+        spark, folder, encoder, lambda request: "Tin nóng", min_topic_size=3
+    )
+    assert Counter((name or "")[:10] for (name,) in rows_of(found, "name")) == {
+        "0_Tin nóng": 6, "1_Tin nóng": 5, "": 1
+    }
 
 
 def test_discovered_topics_agree_with_filed_ones(spark, sample, filed):
@@ -87,22 +93,28 @@ def test_discovered_topics_agree_with_filed_ones(spark, sample, filed):
     known = found.merge(filed)
     placed = known[known.topic != -1]
     assert found.topic.nunique() <= len(found) / 4 and len(placed) >= 0.75 * len(known)
-    assert placed.groupby(["topic", "filed"]).size().groupby("topic").max().sum() >= 0.9 * len(placed)
+    agreeing = placed.groupby(["topic", "filed"]).size().groupby("topic").max().sum()
+    assert agreeing >= 0.9 * len(placed)
 
 
 def test_trends_group_similar_texts(spark, sample):
     found = jobs.feeds_to_trends(spark, sample).toPandas()
     assert_numbered_by_size(found, "url")
     placed = found[found.topic != -1]
-    assert found.url.is_unique and len(placed) >= len(found) / 2 and placed.topic_size.max() <= len(found) / 3
+    assert found.url.is_unique and len(placed) >= len(found) / 2
+    assert placed.topic_size.max() <= len(found) / 3
 
     def likeness(groups):
         pairs = [pair for texts in groups for pair in itertools.combinations(texts, 2)]
-        words = ([set(t.split()) - stop for t in pair] for pair in random.Random(0).choices(pairs, k=3000))
+        words = (
+            [set(t.split()) - stop for t in pair]
+            for pair in random.Random(0).choices(pairs, k=3000)
+        )
         return np.mean([len(a & b) / max(len(a | b), 1) for a, b in words])
 
     stop = set(inputs.word_lists(Tables(spark, sample)).stop_words)
-    assert likeness(placed.groupby("topic").processed_text.agg(list)) >= 2 * likeness([found.processed_text])
+    within = likeness(placed.groupby("topic").processed_text.agg(list))
+    assert within >= 2 * likeness([found.processed_text])
 
 
 def test_trends_resume_at_the_unfinished_stage(spark, data_dir, tmp_path, monkeypatch):
@@ -127,7 +139,8 @@ def test_embeddings_put_a_subject_together(spark, sample, filed):
 def test_the_classifier_files_held_out_articles(spark, sample, filed):
     found = vectors.topic_classifier(spark, sample).toPandas().merge(filed)
     assert (found.is_training == (found.article_id % 5 != 0)).all()
-    held_out = found[~found.is_training & (found.groupby("filed").is_training.transform("sum") >= 5)]
+    n_training = found.groupby("filed").is_training.transform("sum")
+    held_out = found[~found.is_training & (n_training >= 5)]
     assert len(held_out) >= 100 and (held_out.predicted_topic == held_out.filed).mean() >= 0.9
 
 
@@ -135,7 +148,9 @@ def test_reduction_keeps_neighbours_together(spark, sample, distinct):
     ids, points = distinct
     by_id = mapping(vectors.reduce_vectors(spark, sample), "article_id", "reduced")
     reduced = np.array([by_id[number] for number in ids])
-    before, after = (brute_force.distances(m, m) + 1e9 * np.eye(len(ids)) for m in (points, reduced))
+    before, after = (
+        brute_force.distances(m, m) + 1e9 * np.eye(len(ids)) for m in (points, reduced)
+    )
     places = (after < after[range(len(ids)), before.argmin(axis=1)][:, None]).sum(axis=1)
     assert reduced.shape[1] == 5 and (places[before.min(axis=1) <= 0.25] < 15).mean() >= 0.9
 
@@ -176,6 +191,10 @@ def test_vocabulary_sketches_are_close(spark, sample):
 
 
 def test_sketches_count_the_empty_url_and_no_nulls(spark, folder_of):
-    rows = [article(1, "aa AA b", url=""), article(2, "aa", url="", batch="news_2"), article(3, None, source=None)]
+    rows = [
+        article(1, "aa AA b", url=""),
+        article(2, "aa", url="", batch="news_2"),
+        article(3, None, source=None),
+    ]
     found = articles.approx_source_vocabulary(spark, folder_of(articles=rows))
     assert rows_of(found) == [(None, 1, 0, 0), ("daily", 2, 1, 1)]

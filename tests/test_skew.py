@@ -18,7 +18,9 @@ ROWS += [(300, None), (301, None)]
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_lookup_equals_a_plain_join(frame, either_size, how):
     rows = frame("id int, key string", ROWS)
-    lookup = frame("key string, value int", [("hot", 1), ("hot", 2), ("k1", 3), ("x", 4), (None, 5)])
+    lookup = frame(
+        "key string, value int", [("hot", 1), ("hot", 2), ("k1", 3), ("x", 4), (None, 5)]
+    )
     joined = skew.join_lookup(rows, lookup, ["key"], ["id"], how)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
@@ -57,9 +59,13 @@ def test_components_of_chains_stars_and_loops(frame, either_size):
     nodes = random.Random(1).sample(range(700), 700)
     edges = list(zip(nodes[:399], nodes[1:400])) + [(nodes[400], leaf) for leaf in nodes[401:650]]
     edges += list(zip(nodes[650:690:2], nodes[651:690:2])) * 2 + [(n, n) for n in nodes[690:]]
-    component = mapping(connected_components(frame("a bigint, b bigint", edges)), "node", "component")
+    component = mapping(
+        connected_components(frame("a bigint, b bigint", edges)), "node", "component"
+    )
 
     linked = np.zeros((700, 700), bool)
     linked[tuple(zip(*edges))] = True
     expected = brute_force.groups(linked | linked.T, nodes)
-    assert sorted([n for n in range(700) if component[n] == c] for c in set(component.values())) == expected
+    assert sorted(
+        [n for n in range(700) if component[n] == c] for c in set(component.values())
+    ) == expected

@@ -32,10 +32,14 @@ def test_upserts_replace_by_key_and_compact(spark, frame, place, monkeypatch):
         assert mapping(table.read(), "key", "value")["b"] == value
     assert rows_of(table.read()) == [("a", 0), ("b", 3), ("new 1", 1), ("new 2", 2), ("new 3", 3)]
     assert rows_of(before) == [("a", 0), ("b", 0)]
-    assert [Location(path).name for path in table.superseded()] == [f"commit={n}" for n in (1, 2, 3, 4)]
+    assert [Location(path).name for path in table.superseded()] == [
+        f"commit={n}" for n in (1, 2, 3, 4)
+    ]
 
 
-def test_a_stopped_write_is_invisible_and_a_repeated_tag_is_skipped(spark, frame, place, monkeypatch):
+def test_a_stopped_write_is_invisible_and_a_repeated_tag_is_skipped(
+    spark, frame, place, monkeypatch
+):
     table = Table(spark, place)
     stop_at_call(monkeypatch, Location, "write_atomically", 2)
     table.append(frame(PAIRS, [("a", 1)]), "first")
@@ -49,7 +53,9 @@ def test_a_stopped_write_is_invisible_and_a_repeated_tag_is_skipped(spark, frame
 
 def test_replacing_a_partition_keeps_the_others(spark, frame, place):
     table = Table(spark, place, partition_by="key")
-    table.replace_partitions(frame(PAIRS, [("007", 1), ("a/b:{c},*", 2), ("", 3), ("x", 4), ("x", 5)]))
+    table.replace_partitions(
+        frame(PAIRS, [("007", 1), ("a/b:{c},*", 2), ("", 3), ("x", 4), ("x", 5)])
+    )
     table.replace_partitions(frame(PAIRS, [("x", 6)]))
     assert rows_of(Table(spark, place).read()) == [("", 3), ("007", 1), ("a/b:{c},*", 2), ("x", 6)]
 
@@ -62,7 +68,9 @@ def test_scratch_lies_in_the_shared_folder(spark):
 
 
 def test_measuring_sees_the_size_of_nested_values(frame):
-    wide = frame("id int, texts map<string, array<string>>", [(1, {"k": ["x" * 5000] * 2}), (2, None)])
+    wide = frame(
+        "id int, texts map<string, array<string>>", [(1, {"k": ["x" * 5000] * 2}), (2, None)]
+    )
     measured = measure(wide, "sum(id) AS total")
     assert (measured.rows, measured.totals["total"]) == (2, 3)
     assert 10_000 < measured.bytes < 11_000
@@ -119,6 +127,6 @@ def test_a_large_batch_is_written_in_parts_and_appears_whole(spark, frame, place
 
     export_batches(articles, folder)
     records = folder.records(folder.finished())
-    assert len(folder.sizes(["news_1.json"])) > 10
+    assert len(folder.files(["news_1.json"])) > 10
     assert rows_of(records, "record_pos") == [(number,) for number in range(100)]
     assert rows_of(records, "text") == rows_of(articles, "text")

@@ -1,4 +1,4 @@
-"""Streams get their input in several deliveries, with a restart and one lost commit between them."""
+"""Streams get their input in several deliveries, with a restart and a lost commit in between."""
 
 import json
 import os
@@ -54,11 +54,15 @@ def test_new_urls_are_passed_on_once(spark, sample, arriving, tmp_path):
         passed_on.append(rows_of(fetch_list.read()))
     unseen = run_sql(feeds_sql.UNSEEN_ENTRIES, sample.folder.path)
     assert rows_of(fetch_list.read(), "url") == rows_of(unseen, "url")
-    assert set(passed_on[0]) < set(passed_on[1]) <= {((e[4] or "").strip(), *e[:3]) for e in entries}
+    assert set(passed_on[0]) < set(passed_on[1]) <= {
+        ((e[4] or "").strip(), *e[:3]) for e in entries
+    }
 
 
 def test_payloads_become_articles_once(spark, sample, arriving, tmp_path):
-    payloads, crawled = shuffled(sample, "feed_payloads"), Table(spark, tmp_path / "out", partition_by="batch_id")
+    payloads, crawled = shuffled(sample, "feed_payloads"), Table(
+        spark, tmp_path / "out", partition_by="batch_id"
+    )
     first_run = min(payload[1] for payload in payloads)
     feeds, fetches, articles = map(sample.read, ("feeds", "page_fetches", "articles"))
     for delivery in ([payload for payload in payloads if payload[1] == first_run], payloads):
@@ -75,7 +79,9 @@ def test_entries_and_pages_meet_in_any_order(spark, sample, arriving, tmp_path,
         land(arriving.folder.path, "raw_entries", some_entries)
         land(arriving.folder.path, "page_fetches", some_fetches)
         streams = arriving.stream("raw_entries"), arriving.stream("page_fetches")
-        run_and_forget_last_batch(follow_entries_and_pages(sample.read("feeds"), *streams, by_url), by_url)
+        run_and_forget_last_batch(
+            follow_entries_and_pages(sample.read("feeds"), *streams, by_url), by_url
+        )
     assert_same_rows(by_url.read(), run_sql(streams_sql.STREAM_ATTACH_PAGES, sample.folder.path))
 
 
@@ -93,9 +99,13 @@ def test_keywords_count_no_article_twice(spark, sample, arriving, tmp_path):
     articles, keywords = shuffled(sample, "articles"), Table(spark, tmp_path / "out")
     for delivery in (articles[:100], articles[100:]):
         land(arriving.folder.path, "articles", delivery)
-        query = follow_topic_keywords(arriving.stream("articles"), sample.read("article_topics"), keywords)
+        query = follow_topic_keywords(
+            arriving.stream("articles"), sample.read("article_topics"), keywords
+        )
         run_and_forget_last_batch(query, keywords)
-    assert_same_rows(keywords.read(), run_sql(streams_sql.STREAM_TOPIC_KEYWORDS, sample.folder.path))
+    assert_same_rows(
+        keywords.read(), run_sql(streams_sql.STREAM_TOPIC_KEYWORDS, sample.folder.path)
+    )
 
 
 def test_each_landing_batch_is_cleaned_once(spark, frame, tmp_path, monkeypatch):
@@ -108,14 +118,18 @@ def test_each_landing_batch_is_cleaned_once(spark, frame, tmp_path, monkeypatch)
             (folder / name).parent.mkdir(exist_ok=True)
             (folder / name).write_text(content)
             os.utime(folder / name, (0, 1e9))
-        run_and_forget_last_batch(follow_drop_folder(drop, processed, quarantine, Cleaner()), processed)
+        run_and_forget_last_batch(
+            follow_drop_folder(drop, processed, quarantine, Cleaner()), processed
+        )
 
     # The damaged and stray files are made up.
     good = json.dumps([1, {"text": "Late"}])
     monkeypatch.setattr(batch_folder, "PART_BYTES", 1)
     export_batches(frame("articles", [article(n, "Part", batch="news_5") for n in (1, 2)]), drop)
     monkeypatch.undo()
-    deliver({"news_6.json": "[{", "news_7.json": "", "news_8.json.tmp": good, "old/news_9.json": good})
+    deliver(
+        {"news_6.json": "[{", "news_7.json": "", "news_8.json.tmp": good, "old/news_9.json": good}
+    )
     deliver({"news_1.json": good})
     deliver({"news_2.json": ""})
     assert rows_of(processed.read(), "file_name", "record_pos", "processed_text") == [

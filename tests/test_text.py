@@ -18,7 +18,7 @@ from newsloom.operators.segmentation import Segmenter
 from tests.support import make_frame, mapping, rows_of
 
 TEXTS = "id int, text string"
-AWKWARD = "abZ5_%\\éİΣß̣̂​３📈   " + text.PUNCTUATION + text.WHITE_SPACE
+AWKWARD = "abZ5_%\\éİΣß\u0323\u0302\u200b３📈   " + text.PUNCTUATION + text.WHITE_SPACE
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -39,7 +39,9 @@ def test_text_functions_agree_with_python(spark, texts):
         assert words == raw.split()
         folded = unicodedata.normalize("NFC", raw).lower()
         assert normal == " ".join(re.sub(f"[{marks}]", " ", folded).split())
-        tokens = [re.findall(rf"[{marks}]|[^\s{marks}]+", s) for s in re.split(r"(?<=[.!?…])\s", raw)]
+        tokens = [
+            re.findall(rf"[{marks}]|[^\s{marks}]+", s) for s in re.split(r"(?<=[.!?…])\s", raw)
+        ]
         assert [sentence.split() for sentence in sentences] == [found for found in tokens if found]
         assert all(sentence == sentence.strip() for sentence in sentences)
 
@@ -75,7 +77,9 @@ def test_tone_spellings_let_the_dictionary_match(frame):
 
 
 def test_markers_are_literal_and_match_inside_trimmed_lines(frame):
-    texts = frame(TEXTS, [(1, "a\nopen (24/7) now\nb"), (2, "24/7\nxzy\nend \nnext"), (3, "x.'${y}\\")])
+    texts = frame(
+        TEXTS, [(1, "a\nopen (24/7) now\nb"), (2, "24/7\nxzy\nend \nnext"), (3, "x.'${y}\\")]
+    )
     kept = with_kept_lines(texts, "text", ["(24/7)", "x.y", "end ", "'${y}\\"])
     assert rows_of(kept, "id", "kept_lines", "was_cut") == [
         (1, ["a"], True),
@@ -106,7 +110,10 @@ def test_only_whole_stop_words_go(frame):
 
 def test_patterns(frame):
     # The address and the link are made up.
-    texts = frame(TEXTS, [(1, "See https://x.example/@7, a@b.example. @x y@ @@z 1.234,5. ３５ http:// "), (2, None)])
+    texts = frame(
+        TEXTS,
+        [(1, "See https://x.example/@7, a@b.example. @x y@ @@z 1.234,5. ３５ http:// "), (2, None)],
+    )
     assert rows_of(find_patterns(texts, ["id"]), "kind", "match_pos", "match_text") == [
         ("email", 0, "https://x.example/@7,"),
         ("email", 1, "a@b.example."),

@@ -17,11 +17,15 @@ DOCS = "article_id bigint, topic bigint, text string"
 @pytest.mark.parametrize("either_size", ["large input"], indirect=True)
 def test_the_ways_for_large_inputs_give_the_same_rows(spark, data_dir, either_size, name):
     folder = str(data_dir / "sf0.001")
-    assert_same_rows(getattr(topics, name)(spark, folder), run_sql(getattr(topics_sql, name.upper()), folder))
+    assert_same_rows(
+        getattr(topics, name)(spark, folder), run_sql(getattr(topics_sql, name.upper()), folder)
+    )
 
 
 def test_weights_by_hand(spark, folder_of):
-    articles = [article(1, "aa AA bb cc x"), article(2, "dd dd cc"), article(3, None), article(4, "aa")]
+    articles = [
+        article(1, "aa AA bb cc x"), article(2, "dd dd cc"), article(3, None), article(4, "aa")
+    ]
     folder = folder_of(articles=articles, article_topics=[(1, 0), (2, -1), (3, 5), (9, 6)])
     assert rows_of(topics.class_tfidf(spark, folder)) == [
         (-1, "cc", pytest.approx(0.305430, abs=1e-6)),
@@ -38,8 +42,12 @@ def test_weights_by_hand(spark, folder_of):
 
 
 def test_prompts_are_filled_literally(frame):
-    docs = frame(DOCS, [(1, 0, "$1 \\ [KEYWORDS]\n[DOCUMENTS] cut"), (2, 1, "- !"), (3, -1, "noise")])
-    described = describe_topics(docs, Labelling(template="[KEYWORDS]|[DOCUMENTS]|[KEYWORDS]", article_limit=4))
+    docs = frame(
+        DOCS, [(1, 0, "$1 \\ [KEYWORDS]\n[DOCUMENTS] cut"), (2, 1, "- !"), (3, -1, "noise")]
+    )
+    described = describe_topics(
+        docs, docs, Labelling(template="[KEYWORDS]|[DOCUMENTS]|[KEYWORDS]", article_limit=4)
+    )
     keywords = "cut, documents, keywords"
     assert mapping(described, "topic", "prompt") == {
         0: f"{keywords}|- $1 \\ [KEYWORDS] [DOCUMENTS]|{keywords}",
@@ -70,7 +78,7 @@ def test_each_topic_is_asked_once_and_fails_alone(frame, tmp_path):
 
     labelling = Labelling(generator, pause=0.01, callers=2)
     docs = frame(DOCS, [(1, 0, "gold"), (2, 1, "rain"), (3, 2, "snow"), (4, -1, "noise")])
-    described = describe_topics(docs, labelling)
+    described = describe_topics(docs, docs, labelling)
     for _ in range(2):
         labelled = label_described_topics(described, labelling, tmp_path / "journal")
         assert rows_of(labelled, "topic", "name", "error") == [
@@ -103,15 +111,21 @@ def test_headlines_fall_back_from_the_model_to_titles_to_keywords(spark, folder_
         article(3, "bóng đá", "Tin bóng đá mới"),
     ]
     folder = folder_of(articles=articles, article_topics=[(1, 0), (2, 1), (3, 2)])
-    offline = [(0, "Giá vàng tăng", "titles"), (1, "bão lớn", "keywords"), (2, "Tin bóng đá", "titles")]
+    offline = [
+        (0, "Giá vàng tăng", "titles"), (1, "bão lớn", "keywords"), (2, "Tin bóng đá", "titles")
+    ]
     assert rows_of(topics.generate_headlines(spark, folder)) == offline
-    asked = topics.generate_headlines(spark, folder, lambda request: {2: "Mùa giải mới"}[request["topic"]])
+    asked = topics.generate_headlines(
+        spark, folder, lambda request: {2: "Mùa giải mới"}[request["topic"]]
+    )
     assert rows_of(asked) == [*offline[:2], (2, "Mùa giải mới", "model")]
 
 
 def test_samples_are_even_and_depend_only_on_the_seed(spark, folder_of):
     folder = folder_of(article_topics=[(n, -1 if n < 3000 else 4) for n in range(3020)])
-    first, again, other = (rows_of(topics.sample_per_topic(spark, folder, seed=s)) for s in (1, 1, 2))
+    first, again, other = (
+        rows_of(topics.sample_per_topic(spark, folder, seed=s)) for s in (1, 1, 2)
+    )
     assert first == again != other
     assert Counter(row[1:] for row in first) == {(-1, 3000): 500, (4, 20): 20}
     assert 210 < sum(row[0] < 1500 for row in first) < 290
