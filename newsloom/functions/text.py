@@ -13,12 +13,13 @@ Text = Column | str
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same characters as the inside of a regular expression class.
 SPACES = r"\p{Z}\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85"
+# Those of them that end a line.
+LINE_BREAKS = r"\v\x1C-\x1E"
 # The marks that are tokens by themselves and that cleaning removes.
 PUNCTUATION = ".,;:!?\"'“”‘’()[]{}-–—…/"
 # The marks that end a sentence when white space follows.
 SENTENCE_ENDS = ".!?…"
 
-LINE_BREAK = r"[\v\x1C\x1D\x1E]"
 TERM = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -56,7 +57,8 @@ def title_and_body(title: Text = "title", body: Text = "text") -> Column:
 
 def lines(text: Text) -> Column:
     """The trimmed, non-empty lines of a text."""
-    return F.array_remove(F.transform(F.split(or_empty(text), LINE_BREAK), trim), "")
+    line = f"[^{SPACES}](?:[^{LINE_BREAKS}]*[^{SPACES}])?"
+    return F.regexp_extract_all(or_empty(text), F.lit(line), 0)
 
 
 def compose(text: Text) -> Column:
