@@ -19,19 +19,17 @@ def highest_first(value: str) -> Column:
     return F.expr(f"rint(({value}) * 1e9)").desc()
 
 
-def with_terms(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``terms``, the array of its lower-cased terms."""
-    return docs.withColumn("terms", terms(F.lower("text"))).drop("text")
+def lower_case_terms() -> Column:
+    return terms(F.lower("text"))
 
 
-def count_terms(docs: DataFrame, *keys: str) -> DataFrame:
+def count_terms(docs: DataFrame, *keys: str, listed: Column | None = None) -> DataFrame:
     """How often each ``term`` occurs per value of ``keys``, as ``n``.
 
-    ``docs`` has ``text``, or has been through ``with_terms`` already.
+    The terms are the ``lower_case_terms`` of ``text``, unless they are ``listed`` already.
     """
-    listed = F.col("terms") if "terms" in docs.columns else terms(F.lower("text"))
-    occurrences = docs.select(*keys, F.explode(listed).alias("term"))
-    return occurrences.groupBy(*keys, "term").agg(F.expr("count(1) AS n"))
+    term = F.explode(lower_case_terms() if listed is None else listed).alias("term")
+    return docs.select(*keys, term).groupBy(*keys, "term").agg(F.expr("count(1) AS n"))
 
 
 def weigh_terms(counts: DataFrame, group: str = "topic") -> DataFrame:

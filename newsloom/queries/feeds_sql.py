@@ -132,6 +132,22 @@ FROM listed FULL JOIN fetched USING (rss) LEFT JOIN ({timed(FEED_ENTRIES)}) USIN
 GROUP BY rss, source, n
 """
 
+CRAWL_FUNNEL = f"""
+WITH entries AS (
+    SELECT run_at, link, rank <= 15 AND rss IN (SELECT rss FROM feeds) AS is_picked
+    FROM ({ranked(FEED_ENTRIES)})),
+judged AS (
+    SELECT *, is_picked AND run_at = min(run_at) FILTER (is_picked) OVER (PARTITION BY link)
+        AND link NOT IN (SELECT url FROM articles WHERE url IS NOT NULL) AS is_new
+    FROM entries LEFT JOIN ({PAGE_BODIES}) ON url = link)
+SELECT run_at, n_payloads, count(link) AS n_entries, count(*) FILTER (is_picked) AS n_picked,
+    count(DISTINCT link) FILTER (is_picked) AS n_links,
+    count(DISTINCT link) FILTER (is_new) AS n_new,
+    count(DISTINCT link) FILTER (is_new AND body != '') AS n_with_body
+FROM (SELECT run_at, count(DISTINCT rss) AS n_payloads FROM feed_payloads GROUP BY run_at)
+LEFT JOIN judged USING (run_at) GROUP BY run_at, n_payloads
+"""
+
 SOURCE_OVERLAP = f"""
 WITH links AS (SELECT DISTINCT source, link
     FROM ({_LOGGED}) JOIN feeds USING (rss) WHERE link != ''),

@@ -36,20 +36,37 @@ LEFT JOIN cores USING (article_id)
 
 DENSITY_CLUSTERS = f"SELECT article_id, topic FROM ({MEMBERSHIP_STRENGTH})"
 
-ASSIGN_NEW_ARTICLES = f"""
+_NEAREST_CENTRE = f"""
 WITH usable AS MATERIALIZED ({_USABLE}),
 centres AS (
     SELECT topic, list(mean ORDER BY axis) AS centre FROM (
         SELECT topic, axis, avg(vector[axis]) AS mean
         FROM usable JOIN article_topics USING (article_id), range(1, 65) AS axes(axis)
         WHERE topic != -1 GROUP BY ALL)
-    GROUP BY topic HAVING bool_or(mean != 0)),
-nearest AS (
-    SELECT article_id, topic, list_cosine_similarity(vector, centre) AS similarity
-        FROM usable, centres
-    QUALIFY row_number() OVER (PARTITION BY article_id
-        ORDER BY round(similarity, 9) DESC, topic) = 1)
-SELECT article_id, coalesce(nearest.topic, -1) AS topic, similarity
+    GROUP BY topic HAVING bool_or(mean != 0))
+SELECT article_id, topic AS nearest_topic, list_cosine_similarity(vector, centre) AS similarity
+FROM usable, centres
+QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY round(similarity, 9) DESC, topic) = 1
+"""
+
+ASSIGN_NEW_ARTICLES = f"""
+SELECT article_id, coalesce(nearest_topic, -1) AS topic, similarity
 FROM article_vectors ANTI JOIN article_topics USING (article_id)
-    LEFT JOIN nearest USING (article_id)
+LEFT JOIN ({_NEAREST_CENTRE}) USING (article_id)
+"""
+
+MISFILED_ARTICLES = f"""
+SELECT article_id, topic, nearest_topic, similarity
+FROM article_topics JOIN ({_NEAREST_CENTRE}) USING (article_id)
+WHERE topic NOT IN (nearest_topic, -1)
+"""
+
+MATCH_TRENDS = f"""
+WITH shared AS (
+    SELECT found.topic, filed.topic AS filed_topic, count(*) AS n, count(filed.topic) AS n_shared
+    FROM ({DENSITY_CLUSTERS}) AS found
+    LEFT JOIN (FROM article_topics WHERE topic != -1) AS filed USING (article_id)
+    WHERE found.topic != -1 GROUP BY ALL)
+SELECT topic, CAST(sum(n) OVER (PARTITION BY topic) AS BIGINT) AS n_articles, filed_topic, n_shared
+FROM shared QUALIFY row_number() OVER (PARTITION BY topic ORDER BY n_shared DESC, filed_topic) = 1
 """

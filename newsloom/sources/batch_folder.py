@@ -13,6 +13,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ from newsloom.sources.files import Location, PathLike, is_plain_name
 PART_BYTES = 32 << 20
 END_MARKER = "end.json"
 
+_PARALLEL_MOVES = 32
 _PART_NAME = re.compile(r"part-(\d+)\.json")
 _FILE_SCHEMA = "file_name string, part string, first_pos int, size bigint"
 
@@ -224,6 +226,8 @@ def _install(parts: list[Row], staging: Location, target: Location) -> None:
     else:
         target.make_folder()
         firsts = itertools.accumulate((part.n for part in parts), initial=0)
-        for part, first in zip(parts, firsts):
-            (staging / part.staged).move_to(target / f"part-{first:010d}.json")
+        sources = [staging / part.staged for part in parts]
+        targets = [target / f"part-{first:010d}.json" for first in firsts]
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(Location.move_to, sources, targets))
         (target / END_MARKER).write_atomically(b"[]\n")

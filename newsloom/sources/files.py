@@ -20,6 +20,8 @@ class Location:
     """
 
     def __init__(self, where: PathLike, filesystem: fs.FileSystem | None = None):
+        if isinstance(where, Location):
+            filesystem = where._filesystem
         parts = _URI.fullmatch(str(where)) or _URI.fullmatch(f"file:{os.path.abspath(str(where))}")
         scheme, host, path = parts["scheme"], parts["host"] or "", (parts["path"] or "").rstrip("/")
         self.uri = f"{scheme}://{host}{path}"

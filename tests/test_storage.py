@@ -60,11 +60,16 @@ def test_replacing_a_partition_keeps_the_others(spark, frame, place):
     assert rows_of(Table(spark, place).read()) == [("", 3), ("007", 1), ("a/b:{c},*", 2), ("x", 6)]
 
 
-def test_scratch_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").path.startswith(spark.conf.get("spark.checkpoint.dir"))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_keeps_scratch_in_its_shared_folder_and_nowhere_else(tmp_path):
+    chosen = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_root(session)
+    session.conf["spark.checkpoint.dir"] = str(tmp_path)
+    assert scratch_folder(session, "x").parent.path == str(tmp_path)
 
 
 def test_measuring_sees_the_size_of_nested_values(frame):
