@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK_VALUES = 1 << 19
+_BLOCK_VALUES = 1 << 21
 
 
 def is_usable(dimensions: int, vector: str = "vector") -> Column:
@@ -52,13 +52,12 @@ def row_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From every row of ``left`` to every row of ``right``, up to floating-point error."""
-    distances = (-2 * left) @ right.T
-    distances += row_dots(left, left)[:, None]
-    distances += row_dots(right, right)
-    return distances
+    # Two more columns let the one matrix product add the squared lengths as well.
+    left = np.column_stack([-2 * left, row_dots(left, left), np.ones(len(left))])
+    return left @ np.column_stack([right, np.ones(len(right)), row_dots(right, right)]).T
 
 
 def row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Slices of rows few enough for their distances to ``n_columns`` others to stay in cache."""
+    """Slices of rows few enough for their distances to ``n_columns`` others to fit in memory."""
     step = max(32, _BLOCK_VALUES // max(n_columns, 1))
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import join_lookup
-from newsloom.sources.scratch import Measured, checkpoint, measure
+from newsloom.sources.scratch import Measured, checkpoint, measure, write_and_read
 
 EDGES_PER_TASK = 2_000_000
 
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     itself and its neighbours hashes lowest. That removes a fixed share of the nodes whatever the
     graph's shape, so even a long chain takes a logarithmic number of steps.
     """
-    graph = measure(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    graph = measure(undirected, store=write_and_read if depth else checkpoint)
     if graph.rows <= EDGES_PER_TASK:
         labelled = graph.frame.coalesce(1).mapInArrow(_label, "node bigint, component bigint")
         return checkpoint(labelled)

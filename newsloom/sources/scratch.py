@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -43,6 +44,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_and_read(frame: DataFrame) -> DataFrame:
+    """A ``checkpoint`` for the state of a loop, which also gives Spark the frame's true size.
+
+    A plain checkpoint keeps the size that Spark had estimated. Every join multiplies such
+    estimates, and after a few passes of a loop they have so many digits that planning stalls.
+    """
+    folder = str(scratch_folder(frame.sparkSession, "state"))
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame with its number of rows, its size in memory and any other totals."""
@@ -53,12 +65,14 @@ class Measured:
     totals: dict
 
 
-def measure(frame: DataFrame, *totals: str) -> Measured:
+def measure(
+    frame: DataFrame, *totals: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> Measured:
     """Checkpoint ``frame``, taking its size and the aggregates in ``totals`` in the same pass."""
     sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema]
     totals += ("count(1) AS n_rows", f"sum({_ROW_OVERHEAD}L + {' + '.join(sizes)}) AS n_bytes")
     observation = Observation()
-    stored = checkpoint(frame.observe(observation, *map(F.expr, totals)))
+    stored = store(frame.observe(observation, *map(F.expr, totals)))
     seen = observation.get
     return Measured(stored, seen["n_rows"], seen["n_bytes"] or 0, seen)
 

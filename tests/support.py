@@ -84,7 +84,7 @@ def run_sql(sql, folder):
 
 
 def assert_same_rows(result, expected):
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     actual, wanted = rows_of(result), rows_of(expected)
     assert len(actual) == len(wanted)
     for got, want in zip(actual, wanted):

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators import skew
+from newsloom.operators import components, skew
 from newsloom.operators.components import connected_components
 from tests import brute_force
-from tests.support import mapping, rows_of
+from tests.support import mapping, rows_of, stop_at_call
 
 # A third of the rows share the key "hot".
 ROWS = [(number, "hot" if number % 3 == 0 else f"k{number % 40}") for number in range(300)]
@@ -69,3 +69,10 @@ def test_components_of_chains_stars_and_loops(frame, either_size):
     assert sorted(
         [n for n in range(700) if component[n] == c] for c in set(component.values())
     ) == expected
+
+
+def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 200)
+    stop_at_call(monkeypatch, components, "join_both_ends", 10)
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain).groupBy("component").count(), "count") == [(20_001,)]
