@@ -85,9 +85,10 @@ def strip_punctuation(text: Text) -> Column:
 def sentences(text: Text) -> Column:
     """The sentences of a text, with white space between all tokens and none at their ends."""
     ends = escape(SENTENCE_ENDS)
-    sentence = f"(?=[^{SPACES}])(?:[^{ends}]++|[{ends}](?![{SPACES}]))*+[{ends}]?"
+    unfinished = f"(?:[^{ends}]*+[{ends}](?![{SPACES}]))*+"
+    sentence = f"(?=[^{SPACES}]){unfinished}(?:[^{ends}]*[^{SPACES}])?"
     mark = rf"\p{{P}}(?<=[{_MARKS}])"
-    found = F.regexp_extract_all(trim(text), F.lit(sentence), 0)
+    found = F.regexp_extract_all(or_empty(text), F.lit(sentence), 0)
     return F.transform(found, lambda found: F.trim(F.regexp_replace(found, mark, " $0 ")))
 
 

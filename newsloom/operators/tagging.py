@@ -37,40 +37,36 @@ class Tokens:
 
 
 class Trie:
-    """Sequences of symbols, each with a value, to be matched at many places at once."""
+    """Sequences of symbols, each with a value, to be matched against many rows at once."""
 
     def __init__(self, values: dict[tuple[int, ...], int], radix: int):
         self.radix = radix
         self.levels = []
         nodes = {(): 0}
         for depth in range(1, max(map(len, values), default=0) + 1):
-            prefixes = list({key[:depth]: None for key in values if len(key) >= depth})
+            prefixes = sorted({key[:depth] for key in values if len(key) >= depth})
             keys = np.array([nodes[prefix[:-1]] * radix + prefix[-1] for prefix in prefixes])
             self.levels.append((keys, np.array([values.get(prefix, -1) for prefix in prefixes])))
             nodes = {prefix: node for node, prefix in enumerate(prefixes)}
 
-    def matches(
-        self, active: np.ndarray, steps: Sequence[tuple[np.ndarray, int]]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ``active`` places at which sequences start and their values, shortest first.
-
-        Each step names an array of symbols and the offset at which to read it.
-        """
-        places = nodes = None
-        for (keys, values), (symbols, offset) in zip(self.levels, steps):
-            if places is None:
-                # One pass over a small table of flags rules out most places.
-                first = np.full(self.radix, -1)
-                first[keys] = np.arange(len(keys))
-                places = np.flatnonzero(np.roll((first >= 0).take(symbols), -offset) & active)
-                nodes = first[symbols[places + offset]]
+    def matches(self, columns: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows whose first ``columns`` spell a sequence, and its value; shortest first."""
+        rows = nodes = None
+        for (keys, values), column in zip(self.levels, columns):
+            # A small table of the symbols that can come next rules out most rows without hashing.
+            possible = np.zeros(self.radix, bool)
+            possible[keys % self.radix] = True
+            if rows is None:
+                rows = np.flatnonzero(possible.take(column))
+                nodes = (possible.cumsum() - 1).take(column.take(rows))
             else:
-                nodes = _index_in(nodes * self.radix + symbols[places + offset], keys, missing=-1)
-                alive = np.flatnonzero(nodes >= 0)
-                places, nodes = places[alive], nodes[alive]
+                alive = np.flatnonzero(possible.take(column.take(rows)))
+                rows = rows.take(alive)
+                nodes = _index_in(nodes.take(alive) * self.radix + column.take(rows), keys, -1)
+                rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
             if (values >= 0).any():
-                complete = np.flatnonzero(values[nodes] >= 0)
-                yield places[complete], values[nodes[complete]]
+                complete = np.flatnonzero(values.take(nodes) >= 0)
+                yield rows.take(complete), values.take(nodes.take(complete))
 
 
 class Tagger:
@@ -105,8 +101,8 @@ class Tagger:
     def initial_tags(self, tokens: Tokens, symbols: np.ndarray) -> np.ndarray:
         """Each token's tag after taking the longest dictionary word, from left to right."""
         longest = np.zeros(len(symbols), int)
-        steps = [(symbols, offset) for offset in range(len(self.dictionary.levels))]
-        for places, lengths in self.dictionary.matches(symbols != EDGE, steps):
+        onwards = [symbols[offset:] for offset in range(len(self.dictionary.levels))]
+        for places, lengths in self.dictionary.matches(onwards):
             longest[places] = lengths
         starts = np.flatnonzero(longest)
         ends = starts + longest[starts]
@@ -129,15 +125,17 @@ class Tagger:
         symbols = self.symbols(tokens)
         initial = self.initial_tags(tokens, symbols)
         fields = {"word": symbols, "tag": tokens.lay_out(initial), "rule": tokens.lay_out(0)}
-        moving = symbols != EDGE
+        moving = tokens.places
         for level in self.rule_levels:
-            child = np.full(len(symbols), len(self.line_nos))
+            tested = {slot for template, _ in level for slot in template}
+            columns = {(field, by): fields[field].take(moving + by) for field, by in tested}
+            child = np.full(len(moving), len(self.line_nos))
             for template, trie in level:
-                steps = [(fields[field], offset) for field, offset in template]
-                for places, rules in trie.matches(moving, steps):
-                    child[places] = np.minimum(child[places], rules)
-            moving = child < len(self.line_nos)
-            fields["rule"] = np.where(moving, child, fields["rule"])
+                for rows, rules in trie.matches([columns[slot] for slot in template]):
+                    child[rows] = np.minimum(child[rows], rules)
+            descends = child < len(self.line_nos)
+            moving = moving[descends]
+            fields["rule"][moving] = child[descends]
         rule = fields["rule"][tokens.places]
         return initial, np.where(rule > 0, self.conclusions[rule], initial), self.line_nos[rule]
 

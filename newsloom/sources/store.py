@@ -38,7 +38,7 @@ class Table:
 
     ``schema`` is only needed to read a table that has not been written yet, ``key`` only for
     ``upsert`` and ``partition_by`` only for ``replace_partitions``. Every change takes a ``tag``;
-    a change whose tag is already committed is skipped, which makes a replayed step harmless.
+    one that repeats the latest change's tag is skipped, which makes a replayed step harmless.
     """
 
     def __init__(
@@ -63,8 +63,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.commits())
+    def is_at(self, tag: str | None) -> bool:
+        """Whether the latest change has this tag."""
+        return [commit.tag for commit in self.commits()[-1:]] == [tag]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
@@ -109,7 +110,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, which makes reading it a plain scan again."""
-        self.replace(self.read())
+        self._write("replace", self.read(), self.commits()[-1].tag)
 
     def superseded(self) -> list[str]:
         """Commit folders that no new reader needs, for a retention policy to expire."""
@@ -120,9 +121,11 @@ class Table:
         return [str(self.folder / f"commit={number}") for number in sorted(stale)]
 
     def _commit(self, kind: str, rows: DataFrame, tag: str | None) -> None:
-        if tag is not None and self.has(tag):
-            return
-        commit = Commit(max(self._folder_numbers(), default=0) + 1, kind, tag or "-")
+        if not self.is_at(tag):
+            self._write(kind, rows, tag or "-")
+
+    def _write(self, kind: str, rows: DataFrame, tag: str) -> None:
+        commit = Commit(max(self._folder_numbers(), default=0) + 1, kind, tag)
         target = self.folder / commit.folder
         if self.partition_by is None:
             rows.write.parquet(str(target))

@@ -29,11 +29,13 @@ def follow_drop_folder(
     """
 
     def commit(arrivals: DataFrame, tag: str) -> None:
-        names = [row.file_name for row in arrivals.collect()]
-        rejected = drop.rejected({*names, *drop.blank()})
+        names = {row.file_name for row in arrivals.collect()}
+        rejected = drop.rejected(names.union(drop.blank())).toArrow()
+        unlisted = drop.spark.createDataFrame(rejected)
         if quarantine.exists():
-            rejected = rejected.join(quarantine.read(), "file_name", "left_anti")
-        quarantine.append(rejected, tag)
-        processed.append(cleaned_records(drop, names, cleaner), tag)
+            unlisted = unlisted.join(quarantine.read(), "file_name", "left_anti")
+        quarantine.append(unlisted, tag)
+        readable = sorted(names.difference(rejected["file_name"].to_pylist()))
+        processed.append(cleaned_records(drop, readable, cleaner), tag)
 
     return start_stream(drop.arrivals(files_per_batch), processed, commit, every)

@@ -94,7 +94,7 @@ def follow_entries_and_pages(
 
     def commit(rows: DataFrame, tag: str) -> None:
         # The state advances only when the rows are computed, even if the table already has them.
-        by_url.upsert(checkpoint(rows) if by_url.has(tag) else rows, tag)
+        by_url.upsert(checkpoint(rows) if by_url.is_at(tag) else rows, tag)
 
     return start_stream(articles, by_url, commit, every, mode="update")
 

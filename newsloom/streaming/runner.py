@@ -19,8 +19,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``commit(rows, tag)`` for each micro-batch.
 
-    After a stop, Spark repeats the unfinished micro-batch under the same tag, and a table skips a
-    tag that it already has. Each row thus takes effect exactly once. The checkpoint lies inside
+    After a stop, Spark repeats the unfinished micro-batch under the same tag, and a table that
+    has just taken it skips it. Each row thus takes effect exactly once. The checkpoint lies inside
     ``output``, so the two cannot be separated by accident. With an interval such as ``"1 minute"``
     in ``every`` the stream keeps running; without one it stops when it has caught up.
     """

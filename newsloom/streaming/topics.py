@@ -28,8 +28,9 @@ def follow_topic_sizes(
     ``sizes`` holds ``topic``, ``n_filed``, ``n_new`` and ``n_total``.
     """
     centres = Table(sizes.spark, sizes.folder / "_centres")
-    centres.replace(topic_centres(filed_vectors.join(filed, "article_id"), dimensions), "start")
-    sizes.replace(_add_up(filed.selectExpr("topic", "1L AS n_filed", "0L AS n_new")), "start")
+    if not sizes.exists():
+        centres.replace(topic_centres(filed_vectors.join(filed, "article_id"), dimensions))
+        sizes.replace(_add_up(filed.selectExpr("topic", "1L AS n_filed", "0L AS n_new")))
     nearest = NearestCentre(centres.read(), dimensions)
 
     def commit(rows: DataFrame, tag: str) -> None:

@@ -13,7 +13,8 @@ from tests.support import make_frame, write_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts per task so that tests can lose a worker.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

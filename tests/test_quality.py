@@ -87,6 +87,14 @@ def test_discovery_takes_an_encoder_and_a_generator(spark, folder_of):
     }
 
 
+def test_stored_topics_are_reused_only_under_the_same_settings(spark, frame, tmp_path):
+    docs = frame("article_id bigint, text string", [(1, "rain")])
+    out = topics.TopicFolder(spark, tmp_path)
+    for seed, n_commits in ((1, 1), (1, 1), (2, 2), (1, 3)):
+        topics.discover(docs, out, topics.Discovery(seed=seed), tag="today")
+        assert len(out.assignments.commits()) == len(out.topics.commits()) == n_commits
+
+
 def test_discovered_topics_agree_with_filed_ones(spark, sample, filed):
     found = jobs.discover_topics(spark, sample).toPandas()
     assert_numbered_by_size(found, "article_id")

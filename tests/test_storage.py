@@ -1,9 +1,11 @@
 """Stored tables and batch folders. The damaged files here are made up for the tests."""
 
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from newsloom.plans.archive import export_batches
 from newsloom.sources import batch_folder, store
@@ -135,3 +137,22 @@ def test_a_large_batch_is_written_in_parts_and_appears_whole(spark, frame, place
     assert len(folder.files(["news_1.json"])) > 10
     assert rows_of(records, "record_pos") == [(number,) for number in range(100)]
     assert rows_of(records, "text") == rows_of(articles, "text")
+
+
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, frame, place, monkeypatch):
+    write, written = Location.write, []
+
+    def write_then_die(location, content):
+        write(location, content)
+        written.append(location.name)
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0 and len(written) == 3:
+            os._exit(1)
+
+    monkeypatch.setattr(Location, "write", write_then_die)
+    monkeypatch.setattr(batch_folder, "PART_BYTES", 500)
+    articles = frame("articles", [article(number, f"text {number}") for number in range(100)])
+    folder = BatchFolder(spark, place)
+    export_batches(articles, folder)
+    assert len(list((place / "_staging").iterdir())) == 3
+    assert rows_of(folder.records(folder.finished()), "text") == rows_of(articles, "text")

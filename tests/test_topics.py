@@ -98,10 +98,9 @@ def test_replies_survive_the_loss_of_a_worker(frame, tmp_path):
         return "reply"
 
     requests = frame("topic bigint, prompt string", [(topic, "same") for topic in range(6)])
-    with pytest.raises(Exception, match="exited unexpectedly"):
-        ask(requests, generator, tmp_path / "journal", callers=1)
-    assert ask(requests, generator, tmp_path / "journal", callers=1).count() == 6
-    assert len((tmp_path / "calls").read_text().split()) == 7
+    for _ in range(2):
+        assert ask(requests, generator, tmp_path / "journal", callers=1).count() == 6
+        assert len((tmp_path / "calls").read_text().split()) == 7
 
 
 def test_headlines_fall_back_from_the_model_to_titles_to_keywords(spark, folder_of):
