@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, a long-running stream would keep every checkpoint that it ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default Spark starts one task per file just to list a micro-batch's files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The topic jobs use several hundred generated classes, and the default keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
