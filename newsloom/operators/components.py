@@ -45,7 +45,7 @@ def join_both_ends(edges: DataFrame, nodes: Measured, value: str) -> DataFrame:
     """Add ``<value>_a`` and ``<value>_b`` from ``nodes``, which has ``node`` and ``value``."""
     for end, other in (("a", "b"), ("b", "a")):
         renamed = nodes.frame.selectExpr(f"node AS {end}", f"{value} AS {value}_{end}")
-        edges = join_lookup(edges, replace(nodes, frame=renamed), [end], spread_by=[other])
+        edges = join_lookup(edges, replace(nodes, frame=renamed), [end], [other], "left")
     return edges
 
 

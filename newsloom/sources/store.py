@@ -37,8 +37,9 @@ class Table:
     """A stored table.
 
     ``schema`` is only needed to read a table that has not been written yet, ``key`` only for
-    ``upsert`` and ``partition_by`` only for ``replace_partitions``. Every change takes a ``tag``;
-    one that repeats the latest change's tag is skipped, which makes a replayed step harmless.
+    ``upsert`` and ``partition_by`` only for ``replace_partitions``; a table remembers all three.
+    Every change takes a ``tag``. One that repeats the latest change's tag is skipped, which makes a
+    replayed step harmless.
     """
 
     def __init__(
@@ -52,9 +53,10 @@ class Table:
         self.spark = spark
         self.folder = Location(folder)
         self.schema = schema
-        self.key = key
-        self.partition_by = partition_by
         self._markers = self.folder / "_commits"
+        stored = next((self._note(commit) for commit in self.commits()[-1:]), {})
+        self.key = key or stored.get("key")
+        self.partition_by = stored.get("partition_by", partition_by)
 
     def commits(self) -> list[Commit]:
         markers = (name.split(".", 2) for name in self._markers.names() if name[0].isdigit())
@@ -78,11 +80,10 @@ class Table:
         upserts = {commit: note for commit, note in live.items() if commit.kind == "upsert"}
         rows = self._scan([note for commit, note in live.items() if commit not in upserts], schema)
         if upserts:
-            key = upserts[max(upserts)]["key"]
             changed = self._scan(list(upserts.values()), schema)
-            rows = rows.join(changed.select(key), key, "left_anti")
+            rows = rows.join(changed.select(self.key), self.key, "left_anti")
             if len(upserts) > 1:
-                age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("commit")))
+                age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
                 changed = changed.withColumn("commit", age).where("commit = 1")
             rows = rows.unionByName(changed)
         return rows.select(*schema.names)
@@ -137,9 +138,17 @@ class Table:
                 str(target), partitionBy=copy
             )
             folders = [f"{commit.folder}/{name}" for name in target.names() if "=" in name]
-        note = {"schema": rows.schema.jsonValue(), "key": self.key, "folders": folders}
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "folders": folders,
+        }
         (self._markers.make_folder() / commit.marker).write_atomically(json.dumps(note).encode())
 
+    def _note(self, commit: Commit) -> dict:
+        return json.loads((self._markers / commit.marker).read())
+
     def _folder_numbers(self) -> list[int]:
         names = (name.partition("=") for name in self.folder.names())
         return [int(number) for prefix, _, number in names if prefix == "commit"]
@@ -148,7 +157,7 @@ class Table:
         """The commits since the last replacement, each with the folders that still count."""
         live, replaced = {}, set()
         for commit in reversed(self.commits()):
-            note = live[commit] = json.loads((self._markers / commit.marker).read())
+            note = live[commit] = self._note(commit)
             partitions = {folder.partition("/")[2]: folder for folder in note["folders"]}
             note["folders"] = [partitions[name] for name in partitions if name not in replaced]
             if commit.kind == "replace":

@@ -58,6 +58,9 @@ def test_replacing_a_partition_keeps_the_others(spark, frame, place):
     table.replace_partitions(
         frame(PAIRS, [("007", 1), ("a/b:{c},*", 2), ("", 3), ("x", 4), ("x", 5)])
     )
+    table.replace_partitions(frame(PAIRS, [("x", 0)]))
+    assert table.read().count() == 4
+    Table(spark, place).compact()
     table.replace_partitions(frame(PAIRS, [("x", 6)]))
     assert rows_of(Table(spark, place).read()) == [("", 3), ("007", 1), ("a/b:{c},*", 2), ("x", 6)]
 
