@@ -14,11 +14,11 @@ _BLOCK_VALUES = 1 << 21
 
 def is_usable(dimensions: int, vector: str = "vector") -> Column:
     """Whether a vector has exactly ``dimensions`` values, all finite and not all zero."""
-    # array_contains is null for an array that holds a null, and NaN is greater than infinity.
+    # array_contains is null for an array that holds a null.
     largest = f"greatest(array_max({vector}), -array_min({vector}))"
     return F.expr(
         f"""(size({vector}) = {dimensions} AND NOT array_contains({vector}, float('NaN'))
-             AND {largest} > 0 AND {largest} < double('Infinity')) IS TRUE"""
+             AND double({largest}) NOT IN (0D, double('Infinity'))) IS TRUE"""
     )
 
 

@@ -58,16 +58,14 @@ def _with_heads(tagged: DataFrame) -> DataFrame:
     A name's later tokens hang on its first, a function word on the next content word, and any
     other token on the content word before it. The first content word is the root.
     """
-    sentence = Window.partitionBy("article_id", "sent")
-    forwards, backwards = sentence.orderBy("index"), sentence.orderBy(F.desc("index"))
-    earlier = (Window.unboundedPreceding, -1)
+    sentence = Window.partitionBy("article_id", "sent").orderBy("index")
     entity = "if(pos_tag = 'NAME', if(tag_before = 'NAME', 'I-NAME', 'B-NAME'), 'O')"
     anchor = f"if({_IS_CONTENT} AND entity != 'I-NAME', index, NULL)"
     placed = (
-        tagged.withColumn("tag_before", F.lag("pos_tag").over(forwards))
+        tagged.withColumn("tag_before", F.lag("pos_tag").over(sentence))
         .withColumn("entity", F.expr(entity))
-        .withColumn("before", F.expr(f"max({anchor})").over(forwards.rowsBetween(*earlier)))
-        .withColumn("after", F.expr(f"min({anchor})").over(backwards.rowsBetween(*earlier)))
+        .withColumn("before", F.expr(f"lag({anchor}) IGNORE NULLS").over(sentence))
+        .withColumn("after", F.expr(f"lead({anchor}) IGNORE NULLS").over(sentence))
     )
     head = f"""CASE
         WHEN {_IS_CONTENT} THEN coalesce(before, 0)

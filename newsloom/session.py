@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, a long-running stream would keep every checkpoint that it ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default store keeps all streaming state, which includes page bodies, on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # By default Spark starts one task per file just to list a micro-batch's files.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The topic jobs use several hundred generated classes, and the default keeps only a hundred.

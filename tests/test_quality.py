@@ -19,6 +19,7 @@ from newsloom.sources.tables import Tables
 from tests import brute_force
 from tests.support import Stop, article, mapping, rows_of, run_sql, stop_at_call
 
+# Made-up headlines.
 TWO_SUBJECTS = [
     "Gold price climbs to a record on the bullion market",
     "Bullion market nervous as gold price slips",

@@ -10,6 +10,7 @@ import pytest
 from newsloom.operators.cleaning import Cleaner
 from newsloom.plans.archive import export_batches
 from newsloom.queries import feeds_sql, streams_sql
+from newsloom.queries.streams import stream_new_urls
 from newsloom.sources import batch_folder
 from newsloom.sources.batch_folder import BatchFolder
 from newsloom.sources.store import Table
@@ -59,6 +60,11 @@ def test_new_urls_are_passed_on_once(spark, sample, arriving, tmp_path):
     }
 
 
+def test_the_fetch_list_of_a_whole_table_holds_its_unseen_urls(spark, sample):
+    unseen = run_sql(feeds_sql.UNSEEN_ENTRIES, sample.folder.path)
+    assert rows_of(stream_new_urls(spark, sample.folder.path), "url") == rows_of(unseen, "url")
+
+
 def test_payloads_become_articles_once(spark, sample, arriving, tmp_path):
     payloads, crawled = shuffled(sample, "feed_payloads"), Table(
         spark, tmp_path / "out", partition_by="batch_id"

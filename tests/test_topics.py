@@ -120,6 +120,18 @@ def test_headlines_fall_back_from_the_model_to_titles_to_keywords(spark, folder_
     assert rows_of(asked) == [*offline[:2], (2, "Mùa giải mới", "model")]
 
 
+def test_every_topic_gets_a_headline_from_its_own_titles(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    sql = """SELECT topic, string_agg(lower(nfc_normalize(title)), ' | ') AS titles
+             FROM articles JOIN article_topics USING (article_id) WHERE topic != -1 GROUP BY ALL"""
+    titles = mapping(run_sql(sql, folder), "topic", "titles")
+    headlines = mapping(topics.generate_headlines(spark, folder), "topic", "headline")
+    assert headlines.keys() == titles.keys()
+    for topic, headline in headlines.items():
+        assert 3 <= len(headline.split()) <= 7
+        assert headline.lower() in " ".join(titles[topic].split())
+
+
 def test_samples_are_even_and_depend_only_on_the_seed(spark, folder_of):
     folder = folder_of(article_topics=[(n, -1 if n < 3000 else 4) for n in range(3020)])
     first, again, other = (
