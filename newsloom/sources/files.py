@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import re
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
+_BUFFER_BYTES = 1 << 20
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 
 # Hadoop's spellings of the schemes that Arrow knows under another name.
@@ -16,19 +17,26 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 class Location:
     """A file or folder, given as a URI or as the path of a mounted file system.
 
-    ``str(location)`` is a qualified URI, so Spark and Arrow resolve it to the same place.
+    ``str(location)`` is a qualified URI, so Spark and Arrow resolve it to the same place. Arrow
+    connects on first use, so a location that is only handed to Spark may have any scheme.
     """
 
     def __init__(self, where: PathLike, filesystem: fs.FileSystem | None = None):
         if isinstance(where, Location):
-            filesystem = where._filesystem
+            filesystem = where._connection
         parts = _URI.fullmatch(str(where)) or _URI.fullmatch(f"file:{os.path.abspath(str(where))}")
         scheme, host, path = parts["scheme"], parts["host"] or "", (parts["path"] or "").rstrip("/")
         self.uri = f"{scheme}://{host}{path}"
         self.path = path
         self.name = path.rpartition("/")[2]
         self._key = path if scheme in ("file", "hdfs", "viewfs") else host.split("@")[0] + path
-        self._filesystem = filesystem or _connect(scheme, host)
+        self._server = scheme, host
+        self._connection = filesystem
+
+    @property
+    def _filesystem(self) -> fs.FileSystem:
+        self._connection = self._connection or _connect(*self._server)
+        return self._connection
 
     def __str__(self) -> str:
         return self.uri
@@ -36,11 +44,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         if not is_plain_name(name):
             raise ValueError(f"{name!r} cannot be the name of a file in {self}")
-        return Location(f"{self.uri}/{name}", self._filesystem)
+        return Location(f"{self.uri}/{name}", self._connection)
 
     @property
     def parent(self) -> Location:
-        return Location(self.uri.rpartition("/")[0], self._filesystem)
+        return Location(self.uri.rpartition("/")[0], self._connection)
 
     def exists(self) -> bool:
         return self._filesystem.get_file_info(self._key).type != fs.FileType.NotFound
@@ -60,6 +68,9 @@ class Location:
         self._filesystem.create_dir(self._key)
         return self
 
+    def open(self) -> NativeFile:
+        return self._filesystem.open_input_stream(self._key, None, buffer_size=_BUFFER_BYTES)
+
     def read(self) -> bytes:
         with self._filesystem.open_input_stream(self._key, compression=None) as stream:
             return stream.read()
