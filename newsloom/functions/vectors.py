@@ -22,6 +22,13 @@ def is_usable(dimensions: int, vector: str = "vector") -> Column:
     )
 
 
+def unit(vector: str) -> Column:
+    """A vector column, of which no value is all zero, scaled to length 1 in double precision."""
+    length = f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))"
+    scaled = f"transform(array({length}), n -> transform({vector}, x -> x / n))[0]"
+    return F.expr(scaled).alias(vector)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length, at least one of them and none null, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -8,7 +8,7 @@ tiles, so no task gets more than about ``TILE_ROWS`` members and as many visitor
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsloom.functions.vectors import as_matrix, row_blocks, row_dots, squared_distances
+from newsloom.operators.skew import join_lookup
 from newsloom.sources.scratch import Measured, checkpoint
 
 TILE_ROWS = 4096
-MAX_PROBES = 64
-MAX_CELLS = 2_000_000
 MAX_PIVOT_BYTES = 64 << 20
+# How much farther than its nearest pivot another pivot of the same clump may be from a point.
+CLUMP_MARGIN = 1.35
 
 # A bound on the error of squared_distances, as a share of the vectors' squared lengths.
 DISTANCE_ERROR = 1e-12
@@ -58,17 +59,20 @@ def choose_pivots(points: Measured, seed: int = 0, separation: float = 0.0) -> P
 
 
 def nearest_cells(
-    vectors: np.ndarray, pivots: np.ndarray, probes: int, crowded_within: float = 0.0
+    vectors: np.ndarray, pivots: np.ndarray, probes: int, clump_within: float | None = None
 ) -> dict[str, pa.Array]:
     """Each vector's ``home`` and its ``visits`` to the nearest cells, for approximate search.
 
-    A large clump is cut into many cells that are all about equally near. So a vector also visits
-    the pivots within ``crowded_within`` of it, up to ``MAX_PROBES`` cells in all.
+    A large clump is cut into many cells that are all about equally near. So a vector visits, beyond
+    its ``probes``, every pivot that is nearly as close as its nearest and lies in its own clump:
+    within ``clump_within``, or by default within half the distance of the farthest pivot.
     """
     distances = squared_distances(vectors, pivots)
-    places = [min(count, len(pivots)) - 1 for count in (probes, max(probes, MAX_PROBES))]
-    least, most = np.partition(distances, places, axis=1)[:, places].T
-    visits = distances <= np.clip(crowded_within**2, least, most)[:, None]
+    # A pivot is its own nearest, so the margin is measured from the second nearest.
+    places = [min(count, len(pivots)) - 1 for count in (2, probes)]
+    near, probed = np.partition(distances, places, axis=1)[:, places].T
+    clump = distances.max(axis=1) / 4 if clump_within is None else clump_within**2
+    visits = distances <= np.maximum(probed, np.minimum(CLUMP_MARGIN**2 * near, clump))[:, None]
     return {"home": pa.array(distances.argmin(axis=1), pa.int32()), "visits": cell_lists(visits)}
 
 
@@ -96,18 +100,20 @@ def cells_in_reach(
 
 def route(
     points: DataFrame,
-    place: Callable[[np.ndarray], dict[str, pa.Array]],
+    place: Callable[..., dict[str, pa.Array]],
     n_pivots: int,
     schema: str = "home int, visits array<int>",
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns that ``place`` computes from a matrix of the points' vectors."""
+    """Add the columns that ``place`` computes from a matrix of the vectors and any ``others``."""
 
-    def place_all(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors)
-        placed = (place(matrix[rows]) for rows in row_blocks(len(matrix), n_pivots))
+    def place_all(vectors: pa.Array, *columns: pa.Array) -> pa.Array:
+        given = [as_matrix(vectors), *map(np.asarray, columns)]
+        blocks = row_blocks(len(vectors), n_pivots)
+        placed = (place(*(values[rows] for values in given)) for rows in blocks)
         return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in placed])
 
-    placed = points.withColumn("placed", F.arrow_udf(place_all, schema)("vector"))
+    placed = points.withColumn("placed", F.arrow_udf(place_all, schema)("vector", *others))
     return checkpoint(placed.select(*points.columns, "placed.*"))
 
 
@@ -121,12 +127,13 @@ def compare_in_tiles(
     stays = routed.selectExpr(
         "point", "vector", "posexplode(array_prepend(visits, home)) AS (stop, cell)"
     ).where("cell IS NOT NULL")
-    # One short row for each of at most MAX_CELLS cells.
     slices = stays.groupBy("cell").agg(
         F.expr(f"int(ceil(count_if(stop = 0) / {TILE_ROWS})) AS n_rows"),
         F.expr(f"int(ceil(count_if(stop > 0) / {TILE_ROWS})) AS n_columns"),
     )
-    sliced = stays.join(F.broadcast(slices.where("n_rows > 0 AND n_columns > 0")), "cell")
+    busy = slices.where("n_rows > 0 AND n_columns > 0")
+    most_stays = f"{TILE_ROWS}L * (n_rows + n_columns)"
+    sliced = join_lookup(stays, busy, ["cell"], spread_by=["point"], key_size=most_stays)
     # A member fills one row of its cell's grid of tiles, and a visitor one column.
     tiled = sliced.selectExpr(
         "*", "explode(sequence(0, if(stop = 0, n_columns, n_rows) - 1)) AS along"
