@@ -35,11 +35,16 @@ def rfc_2822_ms(column: str, loose_zones: bool = False) -> Column:
     A zone of a sign and digits is read as hhmm, so ``+07`` is seven minutes, and an unknown zone
     is UTC. With ``loose_zones``, ``+07``, ``+07:00`` and ``GMT+7`` all mean seven hours.
     """
+    return F.expr(rfc_2822_sql(column, loose_zones))
+
+
+def rfc_2822_sql(column: str, loose_zones: bool = False) -> str:
+    """``rfc_2822_ms`` as SQL, for use inside a lambda."""
     day, month, year, hour, minute, second, zone = _groups(column, _RFC_2822, 7)
     year = f"if(length({year}) = 2, if({year} > '68', '19', '20'), '') || {year}"
     month = f"find_in_set({month}, '{','.join(MONTHS)}')"
     clock = _clock_ms(year, month, day, hour, minute, second)
-    return F.expr(f"{clock} - {_offset_ms(zone, loose_zones)}")
+    return f"{clock} - {_offset_ms(zone, loose_zones)}"
 
 
 def iso_8601_ms(column: str) -> Column:

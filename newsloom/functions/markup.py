@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import html
+import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from newsloom.functions.text import Text, trim
+from newsloom.functions.text import Text, or_empty, trim
 
 # The HTML elements whose start or end closes an open paragraph.
 BLOCK_ELEMENTS = """
@@ -18,6 +20,9 @@ BLOCK_ELEMENTS = """
     pre search section summary table tbody td tfoot th thead tr ul
 """.split()
 
+# The elements that have no end tag.
+VOID_ELEMENTS = "area base br col embed hr img input link meta source track wbr".split()
+
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _COMMENT = r"<!--(?:-?>|.*?(?:-->|\z))"
@@ -30,6 +35,13 @@ _BLOCK_TAG = rf"</?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END}"
 _CONTENT = rf"(?:[^<]++|(?!{_BLOCK_TAG})(?:{_MARKUP}|<))*+"
 # Markup between paragraphs is matched too, so that a p tag inside it is never mistaken for one.
 _PARAGRAPH_OR_MARKUP = rf"(?is)(<p{_NAME_END}{_TAG_REST}>{_CONTENT})|{_MARKUP}"
+# An end tag inside a paragraph that does not plainly close an element of that paragraph.
+_PLAIN_ELEMENT = rf"<([a-z]++){_NAME_END}{_TAG_REST}>[^<]*+</\1>"
+_LONE_END_TAG = (
+    rf"(?is)<p{_NAME_END}{_TAG_REST}>(?:[^<]++|(?!</[a-z]|{_BLOCK_TAG})"
+    rf"(?:{_PLAIN_ELEMENT}|{_MARKUP}|<))*+(?!{_BLOCK_TAG})</[a-z]"
+)
+_PIECES = ArrayType(ArrayType(StringType()))
 
 
 def paragraph_pieces(page: Text) -> Column:
@@ -45,10 +57,20 @@ def decode_entities(pieces: Column) -> Column:
     only the pages whose paragraphs hold an ampersand.
     """
     encoded = F.when(F.exists(F.flatten(pieces), lambda piece: piece.contains("&")), pieces)
-    unescape = F.arrow_udf(_unescape_pages, ArrayType(ArrayType(StringType())))
+    unescape = F.arrow_udf(_unescape_pages, _PIECES)
     return F.coalesce(unescape(encoded), pieces)
 
 
+def pieces_within_parents(page: Text) -> Column:
+    """Decoded ``paragraph_pieces`` in which an unclosed paragraph also ends with an inline parent.
+
+    That takes a count of the open elements, which a regular expression cannot keep. So Python does
+    it, for the rare pages that might have such a paragraph; the result is null for all others.
+    """
+    doubtful = F.when(F.rlike(page, F.lit(_LONE_END_TAG)), or_empty(page))
+    return F.arrow_udf(_nested_pages, _PIECES)(doubtful)
+
+
 def join_pieces(pieces: Column, separator: str = "") -> Column:
     """The text of each paragraph: its pieces trimmed and joined."""
     return F.transform(
@@ -56,6 +78,36 @@ def join_pieces(pieces: Column, separator: str = "") -> Column:
     )
 
 
+def _nested_pages(pages: pa.Array) -> pa.Array:
+    found = [None if page is None else _nested_pieces(page) for page in pages.to_pylist()]
+    return pa.array(found, pa.list_(pa.list_(pa.string())))
+
+
+def _nested_pieces(page: str) -> list[list[str]]:
+    paragraphs, pieces, parent_end = [], None, None
+    outer, inner = Counter(), Counter()
+    parts = re.split(f"(?is)({_MARKUP})".replace(r"\z", r"\Z"), page)
+    # The end of the page acts as one more end tag of a block.
+    for markup, text in zip([*parts[1::2], "</html>"], [*parts[2::2], ""]):
+        is_end, name = re.match(r"<(/?)([^\s/>]*)", markup.lower()).groups()
+        if pieces is not None and name in BLOCK_ELEMENTS:
+            paragraphs.append(pieces if (is_end, name) == ("/", "p") else pieces[:parent_end])
+            pieces, parent_end, inner = None, None, Counter()
+        if name == "p":
+            pieces = [] if markup.endswith(">") and not is_end else None
+        elif not is_end:
+            (outer if pieces is None else inner)[name] += name not in VOID_ELEMENTS
+        elif inner[name]:
+            inner[name] -= 1
+        elif outer[name]:
+            outer[name] -= 1
+            if pieces is not None and parent_end is None:
+                parent_end, inner = len(pieces), outer
+        if pieces is not None and text:
+            pieces.append(_unescape(text))
+    return paragraphs
+
+
 def _unescape_pages(pages: pa.Array) -> pa.Array:
     decoded = [
         page and [[_unescape(piece) for piece in paragraph] for paragraph in page]

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import iso_8601_ms, rfc_2822_ms
-from newsloom.functions.feeds import parse_feed
+from newsloom.functions.dates import iso_8601_ms, rfc_2822_ms, rfc_2822_sql
+from newsloom.functions.feeds import with_entries
 from newsloom.functions.text import trim
 from newsloom.operators.skew import first_per_key, join_lookup, rank_all, screen, top_per_group
 from newsloom.sources.scratch import measure
@@ -22,21 +22,21 @@ FETCH_KEY = ["rss", "run_at"]
 ENTRY_KEY = ["rss", "run_at", "entry_pos"]
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, tolerant: bool = False) -> DataFrame:
     """One row per fetch of a feed, with its ``entries``; null if the payload is not a feed."""
-    parsed = payloads.select(*FETCH_KEY, parse_feed("xml").alias("entries"))
-    return parsed.dropDuplicates(FETCH_KEY)
+    return with_entries(payloads.select(*FETCH_KEY, "xml"), tolerant).dropDuplicates(FETCH_KEY)
 
 
 def payload_entries(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The entries of ``parse_payloads``. ``keep_empty`` gives a fetch without any a null entry."""
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return parsed.select(*FETCH_KEY, explode("entries").alias("entry_pos", "entry")).selectExpr(
+    return parsed.select("*", explode("entries").alias("entry_pos", "entry")).selectExpr(
         *FETCH_KEY,
         "CAST(entry_pos AS bigint) AS entry_pos",
         "entry.title",
         "entry.link AS url",
         "entry.date_text",
+        *parsed.drop(*FETCH_KEY, "entries").columns,
     )
 
 
@@ -85,13 +85,23 @@ def tag_sources(entries: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def picked_entries(
-    feeds: DataFrame, payloads: DataFrame, limit: int | None = ENTRY_LIMIT
+    feeds: DataFrame, payloads: DataFrame, limit: int | None = ENTRY_LIMIT, tolerant: bool = False
 ) -> DataFrame:
     """What a crawl looks at: the newest entries of every fetch of a registered feed."""
-    timed = with_publish_time(payload_entries(parse_payloads(payloads)))
+    timed = with_publish_time(payload_entries(parse_payloads(payloads, tolerant)))
     return tag_sources(newest_per_fetch(timed.drop("date_text", "is_fallback"), limit), feeds)
 
 
+def newest_of_documents(payloads: DataFrame, limit: int | None = ENTRY_LIMIT) -> DataFrame:
+    """The newest entries of each payload, ranked inside its row so that a stream can do it."""
+    time = f"coalesce({rfc_2822_sql('entry.date_text')}, unix_millis(run_at))"
+    listed = f"struct(-{time} AS age, bigint(place) AS entry_pos, entry.title, entry.link AS url)"
+    ranked = f"sort_array(transform(entries, (entry, place) -> {listed}))"
+    newest = ranked if limit is None else f"slice({ranked}, 1, {limit})"
+    picks = with_entries(payloads).selectExpr(*FETCH_KEY, f"inline({newest})")
+    return picks.selectExpr(*ENTRY_KEY, "title", "url", "-age AS published_ms")
+
+
 def first_listing(tagged: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
     """The entry that a crawl meets first: by run, then feed order, then newest first."""
     return first_per_key(tagged, keys, ["run_at", "feed_pos", F.desc("published_ms"), "entry_pos"])

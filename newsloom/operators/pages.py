@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.markup import decode_entities, join_pieces, paragraph_pieces
+from newsloom.functions.markup import (
+    decode_entities,
+    join_pieces,
+    paragraph_pieces,
+    pieces_within_parents,
+)
 from newsloom.operators.skew import first_per_key, screen
 from newsloom.sources.scratch import Measured, measure
 
@@ -18,7 +23,8 @@ BODY_OR_TITLE = "coalesce(nullif(body, ''), title)"
 def with_paragraphs(pages: DataFrame, separator: str = "") -> DataFrame:
     """Replace ``html`` by ``paragraphs``. ``separator`` goes where an inline tag cut the text."""
     pieces = pages.withColumn("pieces", paragraph_pieces("html"))
-    paragraphs = join_pieces(decode_entities(F.col("pieces")), separator)
+    decoded = F.coalesce(pieces_within_parents("html"), decode_entities(F.col("pieces")))
+    paragraphs = join_pieces(decoded, separator)
     return pieces.withColumn("paragraphs", paragraphs).drop("html", "pieces")
 
 

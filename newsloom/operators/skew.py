@@ -22,6 +22,7 @@ MAX_SCREENED_KEYS = 2_000_000
 _HOT_KEYS = 10_000
 _SMALL_LIMIT = 100
 _SALTS = 256
+_STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -45,8 +46,10 @@ def join_lookup(
     if lookup.bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.frame), on, how)
     if rows.isStreaming:
-        # A stream's keys cannot be counted ahead; the size of a micro-batch bounds them instead.
-        return rows.join(lookup.frame, on, how)
+        # A stream's keys cannot be counted ahead, so all are split the same few ways.
+        left = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_STREAM_SALTS)))
+        right = lookup.frame.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
+        return left.join(right, [*on, "_salt"], how).drop("_salt")
 
     key = F.xxhash64(*on).alias("_key")
     if key_size is None:

@@ -22,10 +22,10 @@ def open_archive(articles: DataFrame, folder: PathLike) -> Table:
     return archive
 
 
-def export_batches(articles: DataFrame, folder: BatchFolder) -> list[str]:
-    """Publish one batch per ``batch_id``, replacing those batches only. Returns their names."""
+def export_batches(articles: DataFrame, folder: BatchFolder) -> None:
+    """Publish one batch per ``batch_id``, replacing those batches only."""
     file_name = F.concat("batch_id", F.lit(BATCH_SUFFIX)).alias("file_name")
-    return folder.publish(gather(articles.select(file_name, encode_record().alias("json"))))
+    folder.publish(gather(articles.select(file_name, encode_record().alias("json"))))
 
 
 def start_url_table(articles: DataFrame, by_url: Table) -> None:

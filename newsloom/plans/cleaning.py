@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.operators.cleaning import Cleaner
 from newsloom.operators.entries import ENTRY_LIMIT
 from newsloom.plans.crawl import crawl
-from newsloom.sources.batch_folder import PART_BYTES, BatchFolder, gather
+from newsloom.sources.batch_folder import OUTCOMES, BatchFolder, gather, sized
 from newsloom.sources.batch_json import (
-    ARTICLE_COLUMNS,
     ARTICLE_FIELDS,
     CLEANING_FIELDS,
+    IS_PROBLEM,
     encode_record,
+    only_records,
 )
-from newsloom.sources.store import Table
+from newsloom.sources.scratch import Measured
+from newsloom.sources.store import Table, empty_frame
 
-BATCHES_PER_STEP = 10_000
 RECORD_KEY = ["file_name", "record_pos"]
 
 _SMALL_FILE_BYTES = 1 << 20
+_RECORDS_DEALT_TOGETHER = 64
 
 log = logging.getLogger(__name__)
 
@@ -36,35 +38,31 @@ def clean_one_batch(
 ) -> str:
     """Clean the named batch, by default the newest, and return its name. A rerun replaces it."""
     name = name or drop.latest()
-    if name is None or not (drop.folder / name).exists():
+    if name is None or not drop.holds(name):
         raise BatchError(f"{drop.folder} holds no {name or 'finished batch'}")
-    if rejected := drop.rejected([name]).first():
-        raise BatchError(f"{name} is not a JSON array: {rejected.reason}")
-    _clean(drop, [name], processed, cleaner)
+    if reason := _clean(drop, drop.files([name]), processed, cleaner).first().reason:
+        raise BatchError(f"{name} is not a JSON array: {reason}")
     return name
 
 
 def clean_backlog(
     drop: BatchFolder, processed: BatchFolder, cleaner: Cleaner, quarantine: Table
-) -> list[str]:
-    """Clean every finished batch that ``processed`` lacks, and return their names.
+) -> DataFrame:
+    """Clean every finished batch that ``processed`` lacks, and return each one's ``file_name``.
 
     ``quarantine`` lists the files that cannot be read, with the reason. They are tried again by
-    the next run, in case they have been repaired.
+    the next run, in case they have been repaired. Every file is read and decoded once.
     """
-    pending = sorted(set(drop.finished()) - set(processed.published()))
-    readable = set_bad_batches_aside(drop, pending, quarantine)
-    _clean(drop, readable, processed, cleaner)
-    return readable
+    outcomes = _clean(drop, _pending(drop.files(), processed), processed, cleaner)
+    set_aside(outcomes.where("reason IS NOT NULL"), quarantine)
+    return outcomes.where("reason IS NULL").select("file_name")
 
 
-def set_bad_batches_aside(drop: BatchFolder, names: Sequence[str], quarantine: Table) -> list[str]:
-    """List the unreadable ones among the named batches in ``quarantine``; return the others."""
-    rejected = drop.rejected(names).toArrow()
-    quarantine.replace(drop.spark.createDataFrame(rejected))
-    if len(rejected):
-        log.warning("%d batches were rejected; see %s", len(rejected), quarantine.folder)
-    return sorted(set(names) - set(rejected["file_name"].to_pylist()))
+def set_aside(rejected: DataFrame, quarantine: Table) -> None:
+    """Make ``quarantine`` the list of the ``rejected`` batches' ``file_name`` and ``reason``."""
+    quarantine.replace(rejected)
+    if count := rejected.count():
+        log.warning("%d batches were rejected; see %s", count, quarantine.folder)
 
 
 def crawl_and_clean(
@@ -75,24 +73,21 @@ def crawl_and_clean(
     processed: BatchFolder,
     cleaner: Cleaner,
     limit: int | None = ENTRY_LIMIT,
-) -> list[str]:
+    tolerant: bool = False,
+) -> None:
     """Crawl the new runs, then clean every batch of the crawl that is not processed yet.
 
     The stages meet only in ``drop``, so a restart cleans a published batch without crawling it
-    again. Returns the names of the batches that were cleaned.
+    again.
     """
-    crawl(feeds, payloads, fetches, drop, limit)
-    pending = sorted(set(drop.published()) - set(processed.published()))
-    _clean(drop, pending, processed, cleaner)
-    return pending
+    crawl(feeds, payloads, fetches, drop, limit, tolerant)
+    _clean(drop, _pending(drop.published(), processed), processed, cleaner)
 
 
 def read_processed(processed: BatchFolder) -> DataFrame:
     """All records of a processed folder, each at its ``record_pos`` in the batch it came from."""
-    records = processed.records(processed.published(), ARTICLE_FIELDS + CLEANING_FIELDS)
-    return records.selectExpr(
-        "file_name", "int(input_pos) AS record_pos", *ARTICLE_COLUMNS, "processed_text"
-    )
+    files = sized(processed.published())
+    return only_records(processed.elements(files, ARTICLE_FIELDS + CLEANING_FIELDS))
 
 
 def clean_table(articles: DataFrame, processed: Table, cleaner: Cleaner) -> None:
@@ -103,28 +98,34 @@ def clean_table(articles: DataFrame, processed: Table, cleaner: Cleaner) -> None
     processed.replace_partitions(cleaner.apply(articles).hint("rebalance", "batch_id"))
 
 
-def cleaned_records(
-    drop: BatchFolder, names: Sequence[str], cleaner: Cleaner, keep_members: bool = False
+def cleaned_elements(
+    drop: BatchFolder, files: Measured, cleaner: Cleaner, keep_members: bool = False
 ) -> DataFrame:
-    """The records of the named batches with ``processed_text``, grouped by batch and in order.
+    """The records of ``files`` with ``processed_text``, grouped by batch and in order.
 
-    Each file is cleaned by the task that reads it. Only if one file would then hold up all
-    others are the records dealt out for cleaning and brought together again.
+    The rows that stand for a whole file or a skipped element stay. Each file is cleaned by the
+    task that reads it. Only if one file would then hold up all others are the records dealt out
+    for cleaning and brought together again.
     """
-    records = drop.records(names, keep_members=keep_members)
-    sizes = [file.size for file in drop.files(names)]
-    tasks = max(drop.spark.sparkContext.defaultParallelism, sum(sizes) // PART_BYTES)
-    if max(sizes, default=0) > max(1.5 * sum(sizes) / tasks, _SMALL_FILE_BYTES):
-        cleaned = gather(cleaner.apply(records.repartition(tasks, *RECORD_KEY), RECORD_KEY))
-    else:
-        cleaned = cleaner.apply(records, RECORD_KEY)
-    return cleaned.sortWithinPartitions(RECORD_KEY)
-
-
-def _clean(drop: BatchFolder, names: list[str], processed: BatchFolder, cleaner: Cleaner) -> None:
-    encoded = encode_record(CLEANING_FIELDS, members="members").alias("json")
-    for start in range(0, len(names), BATCHES_PER_STEP):
-        step = names[start : start + BATCHES_PER_STEP]
-        cleaned = cleaned_records(drop, step, cleaner, keep_members=True)
-        placed = cleaned.withColumnRenamed("record_pos", "input_pos")
-        processed.publish(placed.select("file_name", encoded), step)
+    elements, tasks = drop.elements(files, keep_members=keep_members), drop.tasks_for(files)
+    if files.totals["largest"] > max(1.5 * files.totals["total"] / tasks, _SMALL_FILE_BYTES):
+        stretch = F.expr(f"record_pos DIV {_RECORDS_DEALT_TOGETHER}")
+        dealt = elements.repartition(tasks, "file_name", stretch)
+        return gather(cleaner.apply(dealt, RECORD_KEY)).sortWithinPartitions(RECORD_KEY)
+    return cleaner.apply(elements, RECORD_KEY).sortWithinPartitions(RECORD_KEY)
+
+
+def _pending(files: DataFrame, processed: BatchFolder) -> DataFrame:
+    if not processed.folder.exists():
+        return files
+    return files.join(processed.published(), "file_name", "left_anti")
+
+
+def _clean(drop: BatchFolder, files: DataFrame, out: BatchFolder, cleaner: Cleaner) -> DataFrame:
+    """Publish the readable batches in ``out``; give every ``file_name`` and any ``reason``."""
+    if not (files := sized(files)).rows:
+        return empty_frame(drop.spark, OUTCOMES)
+    cleaned = cleaned_elements(drop, files, cleaner, keep_members=True)
+    encoded = F.when(F.col("kind") == "record", encode_record(CLEANING_FIELDS, members="members"))
+    reason = F.expr(f"if({IS_PROBLEM}, kind, NULL) AS reason")
+    return out.publish(cleaned.select(*RECORD_KEY, encoded.alias("json"), reason))

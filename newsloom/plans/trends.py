@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,8 @@ def crawl_clean_and_discover(
     content = drop_stop_words(corpus, stop_words)
     docs = content.selectExpr("article_id", "url", "content_text AS text")
 
-    batches, topics = processed.published(), TopicFolder(drop.spark, out)
-    discover(docs, topics, settings, tag=f"{len(batches)}-until-{max(batches, default='')}")
+    topics = TopicFolder(drop.spark, out)
+    (versions,) = processed.published().selectExpr("bit_xor(xxhash64(file_name, part))").first()
+    left_out = zlib.crc32(" ".join(sorted(stop_words)).encode())
+    discover(docs, topics, settings, tag=f"{versions}-without-{left_out:08x}")
     return corpus.join(topics.named_assignments(), ["article_id", "url"])

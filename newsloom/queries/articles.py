@@ -9,6 +9,7 @@ from newsloom.functions.dates import utc_day
 from newsloom.operators.pages import LACKS_BODY
 from newsloom.operators.sketches import merge_vocabulary, sketch_vocabulary
 from newsloom.queries import inputs
+from newsloom.sources.files import PathLike
 from newsloom.sources.scratch import scratch_folder
 from newsloom.sources.store import Table
 from newsloom.sources.tables import Tables
@@ -43,8 +44,13 @@ def source_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_source_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publisher's number of different URLs and terms, from stored sketches of each batch."""
-    sketches = Table(spark, scratch_folder(spark, "vocabulary"))
-    sketches.append(sketch_vocabulary(inputs.articles(Tables(spark, folder))))
+def approx_source_vocabulary(
+    spark: SparkSession, folder: str, state: PathLike | None = None
+) -> DataFrame:
+    """Each publisher's number of different URLs and terms, from sketches of each batch.
+
+    The sketches are kept in ``state``. Those of the folder's batches are replaced, and others stay.
+    """
+    sketches = Table(spark, state or scratch_folder(spark, "vocabulary"), partition_by="batch_id")
+    sketches.replace_partitions(sketch_vocabulary(inputs.articles(Tables(spark, folder))))
     return merge_vocabulary(sketches.read())

@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.entries import distinct_urls
-from newsloom.plans.cleaning import set_bad_batches_aside
+from newsloom.plans.cleaning import set_aside
 from newsloom.queries import inputs
-from newsloom.sources.batch_json import decode_table, file_status, names_a_batch
-from newsloom.sources.scratch import scratch_folder
+from newsloom.sources.batch_folder import sized
+from newsloom.sources.batch_json import (
+    decode_table,
+    file_status,
+    names_a_batch,
+    only_records,
+    rejections,
+)
+from newsloom.sources.scratch import checkpoint, scratch_folder
 from newsloom.sources.store import Table
 from newsloom.sources.tables import Tables
 
@@ -18,8 +25,9 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all finished batches as typed rows. Unreadable batches are reported."""
     work = scratch_folder(spark, "batches")
     drop = inputs.restored_drop_folder(Tables(spark, folder), work)
-    readable = set_bad_batches_aside(drop, drop.finished(), Table(spark, work / "rejected"))
-    return drop.records(readable)
+    elements = checkpoint(drop.elements(sized(drop.files())))
+    set_aside(rejections(elements), Table(spark, work / "rejected"))
+    return only_records(elements)
 
 
 def batch_file_audit(spark: SparkSession, folder: str) -> DataFrame:

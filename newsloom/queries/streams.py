@@ -34,7 +34,7 @@ def stream_new_urls(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     fetch_list = Table(spark, scratch_folder(spark, "stream"), FETCH_LIST_SCHEMA)
     entries = tables.stream("raw_entries")
-    follow_new_urls(entries, tables.read("articles"), fetch_list).awaitTermination()
+    follow_new_urls(entries, tables.arrivals("articles"), fetch_list).awaitTermination()
     return fetch_list.read()
 
 
@@ -43,8 +43,8 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     crawled = Table(spark, scratch_folder(spark, "stream"), CRAWLED_SCHEMA, partition_by="batch_id")
     # Files need not follow runs, so all that have landed are taken together to keep runs whole.
-    payloads = tables.stream("feed_payloads", "rss", "run_at", files_per_batch=None)
-    fetches, articles = tables.spread("page_fetches"), tables.read("articles")
+    payloads = tables.arrivals("feed_payloads", "rss", "run_at")
+    fetches, articles = tables.arrivals("page_fetches", "fetch_id"), tables.arrivals("articles")
     follow_payloads(tables.read("feeds"), payloads, fetches, articles, crawled).awaitTermination()
     return crawled.read()
 

@@ -1,24 +1,29 @@
 """A folder of named JSON batches, through which jobs hand articles to each other.
 
-A batch is one file that holds a JSON array. A batch too large for one task is instead a folder of
-that name with several such files. Each part is named after the position of its first record, and
-an empty array in ``end.json`` marks the folder as complete. Tasks read and write all content; the
-application handles only file names.
+A published batch of any size is a folder. Its ``manifest.json`` lists the parts, at least one, and
+each part is a JSON array. Replacing the manifest is the one step that makes a new version visible.
+Other programs' batches, which are single files, are read as well.
+
+Tasks list, read and write the batches. Wherever names are asked for, they may be a list, a frame
+of ``file_name``, or None for all finished batches.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 import math
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyarrow.fs import FileInfo
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsloom.functions.text import escape
 from newsloom.sources.batch_json import (
@@ -27,28 +32,27 @@ from newsloom.sources.batch_json import (
     BATCH_SUFFIX,
     Fields,
     decode_elements,
-    file_status,
     is_batch_name,
     names_a_batch,
     only_records,
 )
 from newsloom.sources.files import Location, PathLike, is_plain_name
+from newsloom.sources.scratch import Measured, checkpoint, measure
 
 PART_BYTES = 32 << 20
-END_MARKER = "end.json"
-
-_PARALLEL_MOVES = 32
-_PART_NAME = re.compile(r"part-(\d+)\.json")
-_FILE_SCHEMA = "file_name string, part string, first_pos int, size bigint"
-
+MANIFEST = "manifest.json"
+OUTCOMES = "file_name string, reason string"
 
-class BatchFile(NamedTuple):
-    """The one file of the batch ``file_name``, or one ``part`` of it."""
+Names = Iterable[str] | DataFrame | None
 
-    file_name: str
-    part: str | None
-    first_pos: int
-    size: int
+_PARALLEL_REQUESTS = 32
+_ROWS_PER_ARROW_BATCH = 4096
+_BYTES_PER_ARROW_BATCH = 4 << 20
+_NAME = {"file_name": pa.string()}
+_SPANS = pa.list_(pa.list_(pa.int32()))
+_FILES = pa.schema({**_NAME, "part": pa.string(), "size": pa.int64(), "positions": _SPANS})
+_CONTENTS = pa.schema({**_NAME, "content": pa.binary(), "positions": pa.list_(pa.int32())})
+_STAGED = pa.schema([*_FILES, ("n_records", pa.int64()), ("reason", pa.string())])
 
 
 class BatchFolder:
@@ -57,110 +61,123 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, folder: PathLike):
         self.spark = spark
         self.folder = Location(folder)
-        self._receipts = self.folder / "_published"
-
-    def finished(self) -> list[str]:
-        """Names of the complete batches, oldest first. Temporary and stray files are not."""
-        return [name for name in self._complete() if is_batch_name(name)]
-
-    def latest(self) -> str | None:
-        return max(self.finished(), default=None)
-
-    def published(self) -> list[str]:
-        """Names of the complete batches that ``publish`` wrote, oldest first."""
-        return sorted(set(self._receipts.names()).intersection(self._complete()))
-
-    def files(self, names: Iterable[str]) -> list[BatchFile]:
-        """The files that make up the named batches."""
-        listed, files = {child.base_name: child for child in self.folder.children()}, []
-        for name in names:
-            if name not in listed or listed[name].is_file:
-                files.append(BatchFile(name, None, 0, listed[name].size if name in listed else 0))
-                continue
-            for part in (self.folder / name).children():
-                if numbered := _PART_NAME.fullmatch(part.base_name):
-                    files.append(BatchFile(name, part.base_name, int(numbered[1]), part.size))
-        return files
-
-    def blank(self) -> list[str]:
-        """Names of the batches that are files without a single byte."""
-        names = (file.base_name for file in self.folder.children() if file.size == 0)
-        return list(filter(is_batch_name, names))
+
+    def latest(self, only_published: bool = False) -> str | None:
+        """The last name of a complete batch. Temporary and stray files are no batches."""
+        children = reversed(self.folder.children())
+        names = (child.base_name for child in children if not (only_published and child.is_file))
+        return next((name for name in names if is_batch_name(name) and self.holds(name)), None)
+
+    def holds(self, name: str) -> bool:
+        """Whether a complete batch has this name."""
+        batch = self.folder / name
+        return (batch / MANIFEST if batch.is_folder() else batch).exists()
+
+    def files(self, names: Names = None) -> DataFrame:
+        """The files of complete batches: ``file_name``, ``part``, ``size`` and ``positions``.
+
+        ``part`` is null for a batch that is a single file, and ``size`` for a missing batch.
+        ``positions`` are the spans of the places that a part's records have in their batch.
+        """
+        folder = self.folder
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            given = [name for batch in batches for name in batch["file_name"].to_pylist()]
+            if given == [None]:
+                given = [child.base_name for child in folder.children() if _may_be_batch(child)]
+            with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+                files = itertools.chain.from_iterable(pool.map(_files, (folder / n for n in given)))
+                for rows in itertools.batched(files, _ROWS_PER_ARROW_BATCH):
+                    yield pa.RecordBatch.from_pylist(rows, _FILES)
+
+        if not isinstance(names, DataFrame):
+            # Spark has no size estimate for a frame made from a list. That keeps it from taking
+            # the records to be as small as their names, and broadcasting them.
+            listed = [(None,)] if names is None else [(name,) for name in names]
+            names = self.spark.createDataFrame(listed, "file_name string")
+        return names.select("file_name").mapInArrow(expand, from_arrow_schema(_FILES))
+
+    def published(self) -> DataFrame:
+        """The ``files`` of the batches that ``publish`` wrote."""
+        return self.files().where("part IS NOT NULL")
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """A stream of the ``file_name`` of each batch, once it is finished.
 
-        Spark's file source passes over empty files; ``blank`` lists those.
+        Spark's file source passes over empty files; ``files`` lists those too.
         """
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("recursiveFileLookup", True)
-            .option("pathGlobFilter", f"{{{BATCH_PREFIX}*{BATCH_SUFFIX},{END_MARKER}}}")
+            .option("pathGlobFilter", f"{{{BATCH_PREFIX}*{BATCH_SUFFIX},{MANIFEST}}}")
             .option("maxFilesPerTrigger", files_per_batch)
             # By default, a file that is moved in with an old modification time would be ignored.
             .option("maxFileAge", "36500d")
             .load(str(self.folder.make_folder()))
         )
-        name = f"^[^/]*(?://[^/]*)?{escape(self.folder.path)}/([^/]+)(?:/{END_MARKER})?$"
+        name = f"^[^/]*(?://[^/]*)?{escape(self.folder.path)}/([^/]+)(?:/{MANIFEST})?$"
         names = files.select(F.regexp_extract("path", name, 1).alias("file_name"))
         return names.where(names_a_batch(F.col("file_name")))
 
     def elements(
-        self, names: Iterable[str], fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
-    ) -> DataFrame:
-        """``decode_elements`` for the named batches. A missing batch is unreadable."""
-        folder, files = self.folder, self.files(names)
-
-        def load(file: dict) -> bytes | None:
-            batch = folder / file["file_name"]
-            try:
-                return (batch / file["part"] if file["part"] else batch).read()
-            except FileNotFoundError:
-                return None
-
-        # Spark has no size estimate for a frame made from a list. That keeps it from taking the
-        # records to be as small as their listing, and broadcasting them.
-        listing = self.spark.createDataFrame(files, _FILE_SCHEMA)
-        tasks = min(math.ceil(sum(file.size for file in files) / PART_BYTES), len(files))
-        if tasks > self.spark.sparkContext.defaultParallelism:
-            listing = listing.repartition(tasks)
-        return decode_elements(listing, load, fields, keep_members)
-
-    def records(
-        self, names: Iterable[str], fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
+        self, files: Measured, fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
     ) -> DataFrame:
+        """``decode_elements`` for the ``sized`` files. A missing one is unreadable."""
+        folder = self.folder
+
+        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                rows.append(_load(folder, **file))
+                size += file["size"] or 0
+                if size >= _BYTES_PER_ARROW_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+
+        dealt = files.frame.repartition(max(1, min(files.rows, self.tasks_for(files))))
+        contents = dealt.mapInArrow(load, from_arrow_schema(_CONTENTS))
+        return decode_elements(contents, fields, keep_members)
+
+    def records(self, names: Names = None, fields: Fields = ARTICLE_FIELDS) -> DataFrame:
         """The objects in the named batches: ``file_name``, ``record_pos`` and the ``fields``."""
-        return only_records(self.elements(names, fields, keep_members))
+        return only_records(self.elements(sized(self.files(names)), fields))
 
-    def rejected(self, names: Iterable[str]) -> DataFrame:
-        """``file_name`` and ``reason`` of the named batches that are not a valid JSON array."""
-        status = file_status(self.elements(names, fields=()))
-        return status.where("status != 'ok'").selectExpr("file_name", "status AS reason")
+    def tasks_for(self, files: Measured) -> int:
+        """Enough tasks for the ``sized`` files to use every core and give each about one part."""
+        parts = math.ceil(files.totals["total"] / PART_BYTES)
+        return max(self.spark.sparkContext.defaultParallelism, parts)
 
-    def publish(self, records: DataFrame, names: Iterable[str] = ()) -> list[str]:
-        """Write rows of ``file_name`` and ``json`` as batches and return their names.
+    def publish(self, records: DataFrame, in_order: bool = False) -> DataFrame:
+        """Write rows of ``file_name`` and ``json`` as batches, each of which appears whole.
 
-        Every name in ``names`` gets a batch, if need be an empty one. Rows should arrive grouped
-        by batch, as from ``records`` or ``gather``, or else batches fall into many small parts.
-        Batches appear in the order of their names, each one whole. An older batch of the same
-        name is moved to ``_replaced``.
+        A row with null ``json`` only ensures that its batch exists. An optional ``record_pos`` is
+        kept in the manifest. A batch in which any row has a ``reason`` is not published. Returns
+        each ``file_name`` with its ``reason``.
+
+        Rows should arrive grouped by batch, as from ``records`` or ``gather``, or else batches
+        fall into many small parts. With ``in_order``, which suits few batches, they appear in the
+        order of their names. An older version's parts stay where they are, and a single file of
+        the same name is moved to ``_replaced``.
         """
-        attempt = uuid.uuid4().hex
-        staging = (self.folder / "_staging").make_folder()
-        parts = {name: [] for name in names}
-        for part in _stage(records, staging, PART_BYTES):
-            parts.setdefault(part.file_name, []).append(part)
-        self._receipts.make_folder()
-        for name in sorted(parts):
-            target = self.folder / name
-            if target.exists():
-                target.move_to((self.folder / "_replaced" / attempt).make_folder() / name)
-            # The receipt comes first and counts only beside its batch, so no stop can leave a
-            # published batch looking like somebody else's.
-            (self._receipts / name).write(b"")
-            _install(parts[name], staging, target)
-        return sorted(parts)
+        folder, version, part_bytes = self.folder, uuid.uuid4().hex, PART_BYTES
+
+        def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, rows in _by_batch(batches):
+                parts = _stage(rows, folder / "_staging", part_bytes)
+                yield pa.RecordBatch.from_pylist([dict(p, file_name=name) for p in parts], _STAGED)
+
+        def install(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, parts in _by_batch(batches):
+                reason = pa.array([_install(list(parts), folder / name, version)], pa.string())
+                yield pa.record_batch({"file_name": [name], "reason": reason})
+
+        # Only the parts of successful tasks are in the checkpoint, and a retry finds the same ones.
+        staged = checkpoint(records.mapInArrow(stage, from_arrow_schema(_STAGED)))
+        dealt = staged.repartition(1) if in_order else staged.repartition("file_name")
+        ordered = dealt.sortWithinPartitions("file_name", "positions", "part")
+        return checkpoint(ordered.mapInArrow(install, OUTCOMES))
 
     def restore(self, batch_files: DataFrame) -> BatchFolder:
         """Fill the folder from a table of ``file_name`` and ``content``; null is an empty file."""
@@ -178,12 +195,10 @@ class BatchFolder:
         written.write.format("noop").mode("append").save()
         return self
 
-    def _complete(self) -> list[str]:
-        return [
-            child.base_name
-            for child in self.folder.children()
-            if child.is_file or (self.folder / child.base_name / END_MARKER).exists()
-        ]
+
+def sized(files: DataFrame) -> Measured:
+    """Rows of ``BatchFolder.files``, fixed as they are now, with their total and largest size."""
+    return measure(files, "coalesce(sum(size), 0) AS total", "coalesce(max(size), 0) AS largest")
 
 
 def gather(records: DataFrame) -> DataFrame:
@@ -191,43 +206,87 @@ def gather(records: DataFrame) -> DataFrame:
     return records.hint("rebalance", "file_name").sortWithinPartitions("file_name")
 
 
-def _stage(records: DataFrame, staging: Location, part_bytes: int) -> list[Row]:
-    """Write the parts under random names. Only those of successful tasks are reported back."""
-
-    def write_part(name: str, encoded: list[bytes]) -> pa.RecordBatch:
-        part = staging / uuid.uuid4().hex
-        part.write(b"[\n" + b",\n".join(encoded) + b"\n]\n")
-        return pa.record_batch({"file_name": [name], "staged": [part.name], "n": [len(encoded)]})
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(
-            zip(batch["file_name"].to_pylist(), batch["json"].cast(pa.binary()).to_pylist())
-            for batch in batches
-        )
-        for name, group in itertools.groupby(rows, key=lambda row: row[0]):
-            encoded, size = [], 0
-            for _, record in group:
-                if size >= part_bytes:
-                    yield write_part(name, encoded)
-                    encoded, size = [], 0
-                encoded.append(record)
-                size += len(record)
-            yield write_part(name, encoded)
-
-    rows = records.select("file_name", "json")
-    return rows.mapInArrow(write, "file_name string, staged string, n bigint").collect()
-
-
-def _install(parts: list[Row], staging: Location, target: Location) -> None:
-    if not parts:
-        target.write_atomically(b"[]\n")
-    elif len(parts) == 1:
-        (staging / parts[0].staged).move_to(target)
-    else:
-        target.make_folder()
-        firsts = itertools.accumulate((part.n for part in parts), initial=0)
-        sources = [staging / part.staged for part in parts]
-        targets = [target / f"part-{first:010d}.json" for first in firsts]
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(Location.move_to, sources, targets))
-        (target / END_MARKER).write_atomically(b"[]\n")
+def _may_be_batch(child: FileInfo) -> bool:
+    """An exported batch is named after its id, which need not have the usual prefix."""
+    name = child.base_name
+    return is_batch_name(name) if child.is_file else name.endswith(BATCH_SUFFIX)
+
+
+def _files(batch: Location) -> list[dict]:
+    if not batch.is_folder():
+        return [{"file_name": batch.name, "size": batch.size() if batch.exists() else None}]
+    if not (batch / MANIFEST).exists():
+        return []
+    return [dict(part, file_name=batch.name) for part in json.loads((batch / MANIFEST).read())]
+
+
+def _load(folder: Location, file_name: str, part: str | None, size: int, positions: list) -> dict:
+    file = Location(f"{folder / file_name}/{part or ''}")
+    places = positions and np.concatenate([np.arange(*span, dtype=np.int32) for span in positions])
+    return {"file_name": file_name, "content": file.read() if size else None, "positions": places}
+
+
+def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[dict]]]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return itertools.groupby(rows, itemgetter("file_name"))
+
+
+def _stage(rows: Iterator[dict], staging: Location, part_bytes: int) -> Iterator[dict]:
+    """Write one batch's rows as parts with random names, and describe them."""
+
+    def write(records: list[bytes], places: list[int | None]) -> dict:
+        part = staging.make_folder() / uuid.uuid4().hex
+        content = b"[\n%b\n]\n" % b",\n".join(records)
+        part.write(content)
+        spans = None if places[0] is None else _spans(np.array(places))
+        return dict(part=part.name, size=len(content), n_records=len(records), positions=spans)
+
+    records, places, size = [], [], 0
+    for row in rows:
+        if row["json"] is None:
+            yield {"reason": row.get("reason")}
+            continue
+        records.append(row["json"].encode())
+        places.append(row.get("record_pos"))
+        size += len(records[-1])
+        if size >= part_bytes:
+            yield write(records, places)
+            records, places, size = [], [], 0
+    if records:
+        yield write(records, places)
+
+
+def _spans(places: np.ndarray) -> list[list[int]]:
+    runs = np.split(places, np.flatnonzero(np.diff(places) != 1) + 1)
+    return [[int(run[0]), int(run[-1]) + 1] for run in runs]
+
+
+def _install(staged: list[dict], batch: Location, version: str) -> str | None:
+    """Move the parts into a new version's folder and then switch the manifest. May be repeated."""
+    if reasons := [row["reason"] for row in staged if row["reason"]]:
+        return max(reasons)
+    staging = batch.parent / "_staging"
+    # A single file of this name stays readable until the folder that replaces it is complete.
+    substitute = staging / f"{version}-{batch.name}"
+    replaces_file = substitute.exists() or (batch.exists() and not batch.is_folder())
+    home = substitute if replaces_file else batch
+    parts = (home / version).make_folder()
+
+    manifest, moves, first = [], [], 0
+    for number, row in enumerate(row for row in staged if row["part"]):
+        name, stop = f"part-{number:05d}.json", first + row["n_records"]
+        spans, first = row["positions"] or [[first, stop]], stop
+        manifest.append({"part": f"{version}/{name}", "size": row["size"], "positions": spans})
+        moves.append((staging / row["part"], parts / name))
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        list(pool.map(lambda move: move[1].exists() or move[0].move_to(move[1]), moves))
+    if not manifest:
+        (parts / "part-00000.json").write(b"[]\n")
+        manifest.append({"part": f"{version}/part-00000.json", "size": 3, "positions": []})
+    (home / MANIFEST).write_atomically(json.dumps(manifest).encode())
+
+    if replaces_file:
+        if batch.exists():
+            batch.move_to((batch.parent / "_replaced" / version).make_folder() / batch.name)
+        substitute.move_to(batch)
+    return None

@@ -1,21 +1,21 @@
 """The batch format: a JSON array with one object per article.
 
-Files are decoded with Python's ``json`` inside tasks. Spark's JSON readers accept text after the
-array, refuse or lose repeated keys and respell numbers, so they can neither tell a damaged batch
-from a good one nor hand unknown fields on unchanged.
+Spark decodes a file as a variant. Python's ``json`` decides on the few files that Spark refuses,
+such as those with a repeated key, and it decodes when a record's own text must be handed on,
+because Spark respells numbers.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
-import sys
-from collections.abc import Callable, Iterator
+import re
+import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 BATCH_PREFIX, BATCH_SUFFIX = "news_", ".json"
 BATCH_ID = f"left(file_name, length(file_name) - {len(BATCH_SUFFIX)}) AS batch_id"
@@ -28,16 +28,17 @@ ARTICLE_FIELDS = (
     ("published_ms", "timestamp", pa.int64()),
     ("text", "text", pa.string()),
 )
-# What cleaning adds to a record: the text, and the record's place in the batch it came from.
-CLEANING_FIELDS = (
-    ("processed_text", "processed_text", pa.string()),
-    ("input_pos", "_record_pos", pa.int64()),
-)
+# What cleaning adds to a record.
+CLEANING_FIELDS = (("processed_text", "processed_text", pa.string()),)
 ARTICLE_COLUMNS = [column for column, _, _ in ARTICLE_FIELDS]
 
 Fields = tuple[tuple[str, str, pa.DataType], ...]
 
-_ROWS_PER_ARROW_BATCH = 4096
+IS_PROBLEM = "kind IN ('not_array', 'unreadable')"
+
+_SPACES = " \t\n\r"
+_MARK = re.compile(f"[{_SPACES}]*(.?)[{_SPACES}]*")
+_VARIANT_TYPES = {pa.string(): "STRING", pa.int64(): "BIGINT"}
 
 
 def is_batch_name(name: str) -> bool:
@@ -49,58 +50,55 @@ def names_a_batch(name: Column) -> Column:
 
 
 def decode_elements(
-    files: DataFrame,
-    load: Callable[[dict], str | bytes | None],
-    fields: Fields = ARTICLE_FIELDS,
-    keep_members: bool = False,
+    files: DataFrame, fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
 ) -> DataFrame:
     """One row per array element of each file, and one row for each file without elements.
 
-    ``load`` gives the content for a row of ``files``, which has ``file_name`` and may have
-    ``first_pos``, the position of the file's first element. ``kind`` is ``record`` or ``skipped``
-    for an element and ``empty``, ``not_array`` or ``unreadable`` for a file. A missing or wrongly
-    typed field is null. ``keep_members`` adds ``members``: all of the record's own fields as JSON.
+    ``files`` has ``file_name``, ``content`` and perhaps ``positions``, its elements' places in
+    their batch. ``kind`` is ``record`` or ``skipped`` for an element and ``empty``, ``not_array``
+    or ``unreadable`` for a file. A missing or wrongly typed field is null. ``keep_members`` adds
+    ``members``: all of the record's own fields, exactly as they were written.
     """
-    columns = [("file_name", pa.string()), ("kind", pa.string()), ("record_pos", pa.int32())]
-    columns += [(column, kind) for column, _, kind in fields]
-    schema = pa.schema(columns + ([("members", pa.string())] if keep_members else []))
-
-    def rows_of(file: dict) -> Iterator[dict]:
-        elements, problem = _parse_array(load(file))
-        if not elements:
-            yield {"file_name": file["file_name"], "kind": problem or "empty"}
-        for position, element in enumerate(elements, file.get("first_pos", 0)):
-            row = {"file_name": file["file_name"], "kind": "skipped", "record_pos": position}
-            if isinstance(element, dict):
-                row["kind"] = "record"
-                for column, field, kind in fields:
-                    row[column] = _typed(element.get(field), kind)
-                if keep_members:
-                    row["members"] = _own_members(element)
-            yield row
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
-        while chunk := list(itertools.islice(rows, _ROWS_PER_ARROW_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return files.mapInArrow(decode, from_arrow_schema(schema))
+    values = {column: kind for column, _, kind in fields}
+    values |= {"members": pa.string()} if keep_members else {}
+    listed = pa.list_(pa.struct({"kind": pa.string(), **values}))
+
+    @F.arrow_udf(from_arrow_type(listed))
+    def in_python(contents: pa.Array) -> pa.Array:
+        return pa.array([_decode(c, fields, keep_members) for c in contents.to_pylist()], listed)
+
+    positions = "positions" if "positions" in files.columns else "array(0) AS positions"
+    files = files.selectExpr("file_name", positions, "binary(content) AS content")
+    if keep_members:
+        decoded = in_python("content")
+    else:
+        files = _with_spark_elements(files, fields)
+        decoded = F.coalesce("elements", in_python(F.expr("if(elements IS NULL, content, NULL)")))
+    rows = files.select("file_name", "positions", F.posexplode(decoded).alias("index", "element"))
+    place = "if(element.kind IN ('record', 'skipped'), nvl(get(positions, index), index), NULL)"
+    return rows.selectExpr(
+        "file_name", "element.kind", f"{place} AS record_pos", *(f"element.{v}" for v in values)
+    )
 
 
 def decode_table(batch_files: DataFrame, fields: Fields = ARTICLE_FIELDS) -> DataFrame:
     """``decode_elements`` for the finished batches in a table of ``file_name`` and ``content``."""
-    finished = batch_files.where(names_a_batch(batch_files["file_name"]))
-    return decode_elements(finished, lambda file: file["content"], fields)
+    return decode_elements(batch_files.where(names_a_batch(batch_files["file_name"])), fields)
 
 
 def only_records(elements: DataFrame) -> DataFrame:
     return elements.where("kind = 'record'").drop("kind")
 
 
+def rejections(elements: DataFrame) -> DataFrame:
+    """``file_name`` and ``reason`` of the batches that are not a valid JSON array."""
+    return elements.where(IS_PROBLEM).groupBy("file_name").agg(F.expr("max(kind) AS reason"))
+
+
 def file_status(elements: DataFrame) -> DataFrame:
     """Per file, ``status`` (ok, not_array or unreadable) and what an ok file holds."""
     counts = elements.groupBy("file_name").agg(
-        F.expr("max(kind) FILTER (WHERE kind IN ('not_array', 'unreadable')) AS problem"),
+        F.expr(f"max(kind) FILTER (WHERE {IS_PROBLEM}) AS problem"),
         F.expr("count_if(kind = 'record') AS n_records"),
         F.expr("count_if(kind = 'skipped') AS n_skipped"),
     )
@@ -122,24 +120,64 @@ def encode_record(fields: Fields = ARTICLE_FIELDS, members: str | None = None) -
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), rest))
 
 
-def _parse_array(content: str | bytes | None) -> tuple[list, str | None]:
+def _with_spark_elements(files: DataFrame, fields: Fields) -> DataFrame:
+    """Add the decoded ``elements``, which are null if Spark refuses the ``content``."""
+    # Spark stops reading after one value, so the content must be followed by a known last element.
+    last = uuid.uuid4().hex
+    wrapped = f"""try_parse_json('[' || try_validate_utf8(string(content)) || ',"{last}"]')"""
+    is_whole = f"size(pair) = 2 AND try_cast(get(pair, 1) AS string) = '{last}'"
+    record = {"kind": "if(try_cast(e AS map<string, variant>) IS NULL, 'skipped', 'record')"}
+    for column, field, kind in fields:
+        value, name = f"try_variant_get(e, '$.{field}')", _VARIANT_TYPES[kind]
+        record[column] = f"if(schema_of_variant({value}) = '{name}', CAST({value} AS {name}), NULL)"
+    nothing = dict.fromkeys(record, "NULL") | {"kind": "if(items IS NULL, 'not_array', 'empty')"}
+    each, none = (", ".join(f"{row[name]} AS {name}" for name in row) for row in (record, nothing))
+    elements = f"if(size(items) > 0, transform(items, e -> struct({each})), array(struct({none})))"
+    return (
+        files.withColumn("pair", F.expr(f"CAST({wrapped} AS array<variant>)"))
+        .withColumn("items", F.expr("try_cast(get(pair, 0) AS array<variant>)"))
+        .selectExpr(*files.columns, f"if({is_whole}, {elements}, NULL) AS elements")
+    )
+
+
+def _decode(content: bytes | None, fields: Fields, keep_members: bool) -> list[dict]:
+    decoder, rows = json.JSONDecoder(parse_constant=_refuse), []
     try:
-        text = content.decode() if isinstance(content, bytes) else content or ""
-        value = json.loads(text, parse_constant=_refuse, parse_float=_finite)
+        text = (content or b"").decode().strip(_SPACES)
+        if not text.startswith("["):
+            decoder.decode(text)
+            return [{"kind": "not_array"}]
+        for element, written in _values(text, decoder):
+            row = {"kind": "record" if isinstance(element, dict) else "skipped"}
+            if isinstance(element, dict):
+                row |= {column: _typed(element.get(field), kind) for column, field, kind in fields}
+                row["members"] = keep_members and _own_members(element, written, decoder)
+            rows.append(row)
     except (ValueError, RecursionError):
-        return [], "unreadable"
-    return (value, None) if isinstance(value, list) else ([], "not_array")
+        return [{"kind": "unreadable"}]
+    return rows or [{"kind": "empty"}]
+
+
+def _values(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[object, str]]:
+    """The elements of an array, or an object's keys and values in turn, each with its own text."""
+    separators, closing = ((",",), "]") if text[0] == "[" else ((",", ":"), "}")
+    mark = _MARK.match(text)
+    if text[mark.end() :] == closing:
+        return
+    while True:
+        value, end = decoder.raw_decode(text, mark.end())
+        yield value, text[mark.end() : end]
+        mark = _MARK.match(text, end)
+        if mark[1] == closing and mark.end() == len(text):
+            return
+        if mark[1] not in separators:
+            raise ValueError(f"unexpected {mark[1]!r} at {end}")
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _finite(number: str) -> float:
-    """Keep a number such as 1e999 finite, since JSON has no way to write infinity back."""
-    return max(-sys.float_info.max, min(float(number), sys.float_info.max))
-
-
 def _typed(value: object, kind: pa.DataType) -> bytes | int | None:
     if type(value) is str and kind == pa.string():
         return value.encode(errors="replace")
@@ -148,8 +186,11 @@ def _typed(value: object, kind: pa.DataType) -> bytes | int | None:
     return None
 
 
-def _own_members(record: dict) -> bytes:
-    stale = [field for _, field, _ in CLEANING_FIELDS]
-    own = {field: value for field, value in record.items() if field not in stale}
-    members = json.dumps(own, ensure_ascii=False, separators=(",", ":"))[1:-1]
-    return members.encode(errors="backslashreplace")
+def _own_members(record: dict, written: str, decoder: json.JSONDecoder) -> str:
+    """The text between a record's braces, without what an earlier cleaning added."""
+    stale = {field for _, field, _ in CLEANING_FIELDS}
+    if stale.isdisjoint(record):
+        return written[1:-1].strip(_SPACES)
+    parts = _values(written, decoder)
+    kept = (f"{key}:{value}" for (name, key), (_, value) in zip(parts, parts) if name not in stale)
+    return ",".join(kept)

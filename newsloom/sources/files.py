@@ -53,6 +53,9 @@ class Location:
     def exists(self) -> bool:
         return self._filesystem.get_file_info(self._key).type != fs.FileType.NotFound
 
+    def is_folder(self) -> bool:
+        return self._filesystem.get_file_info(self._key).type == fs.FileType.Directory
+
     def children(self) -> list[fs.FileInfo]:
         """What the folder holds, sorted by name. A missing folder holds nothing."""
         listing = self._filesystem.get_file_info(fs.FileSelector(self._key, allow_not_found=True))
@@ -64,6 +67,11 @@ class Location:
     def size(self) -> int:
         return self._filesystem.get_file_info(self._key).size or 0
 
+    def total_size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        listing = self._filesystem.get_file_info(fs.FileSelector(self._key, recursive=True))
+        return sum(file.size for file in listing if file.is_file)
+
     def make_folder(self) -> Location:
         self._filesystem.create_dir(self._key)
         return self

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from newsloom.sources.files import Location, PathLike
 
-MAX_UPSERTS = 16
+# A keyed table is rewritten when its upserts have grown to this share of its other bytes. Each
+# byte is thus written a bounded number of times, however small the single upserts are.
+MAX_UPSERT_SHARE = 1.0
 
 
 class Commit(NamedTuple):
@@ -54,6 +56,7 @@ class Table:
         self.folder = Location(folder)
         self.schema = schema
         self._markers = self.folder / "_commits"
+        self._notes: dict[Commit, dict] = {}
         stored = next((self._note(commit) for commit in self.commits()[-1:]), {})
         self.key = key or stored.get("key")
         self.partition_by = stored.get("partition_by", partition_by)
@@ -106,7 +109,9 @@ class Table:
         if self.key is None:
             raise ValueError("upsert needs a table with a key")
         self._commit("upsert", rows, tag)
-        if sum(commit.kind == "upsert" for commit in self._live()) > MAX_UPSERTS:
+        sizes = {commit: note.get("bytes", 0) for commit, note in self._live().items()}
+        changed = sum(sizes[commit] for commit in sorted(sizes)[1:] if commit.kind == "upsert")
+        if changed > MAX_UPSERT_SHARE * (sum(sizes.values()) - changed):
             self.compact()
 
     def compact(self) -> None:
@@ -143,11 +148,14 @@ class Table:
             "key": self.key,
             "partition_by": self.partition_by,
             "folders": folders,
+            "bytes": target.total_size(),
         }
         (self._markers.make_folder() / commit.marker).write_atomically(json.dumps(note).encode())
 
     def _note(self, commit: Commit) -> dict:
-        return json.loads((self._markers / commit.marker).read())
+        if commit not in self._notes:
+            self._notes[commit] = json.loads((self._markers / commit.marker).read())
+        return dict(self._notes[commit])
 
     def _folder_numbers(self) -> list[int]:
         names = (name.partition("=") for name in self.folder.names())

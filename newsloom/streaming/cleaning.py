@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.cleaning import Cleaner
-from newsloom.plans.cleaning import BATCHES_PER_STEP, cleaned_records
-from newsloom.sources.batch_folder import BatchFolder
+from newsloom.plans.cleaning import cleaned_elements
+from newsloom.sources.batch_folder import BatchFolder, sized
+from newsloom.sources.batch_json import IS_PROBLEM, only_records, rejections
+from newsloom.sources.scratch import measure
 from newsloom.sources.store import Table
 from newsloom.streaming.crawl import ARTICLE_SCHEMA
 from newsloom.streaming.runner import start_stream
 
+BATCHES_PER_ROUND = 10_000
 PROCESSED_SCHEMA = f"file_name string, record_pos int, {ARTICLE_SCHEMA}, processed_text string"
 
 
@@ -20,22 +23,26 @@ def follow_drop_folder(
     processed: Table,
     quarantine: Table,
     cleaner: Cleaner,
-    files_per_batch: int = BATCHES_PER_STEP,
+    files_per_batch: int = BATCHES_PER_ROUND,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each finished batch's cleaned records to ``processed``, exactly once.
 
-    Files that are not a JSON array are appended to ``quarantine`` with the reason.
+    Files that are not a JSON array are appended to ``quarantine`` with the reason. A round opens
+    only the files that arrived. Spark announces no empty files, so those are set aside at a start.
     """
 
-    def commit(arrivals: DataFrame, tag: str) -> None:
-        names = {row.file_name for row in arrivals.collect()}
-        rejected = drop.rejected(names.union(drop.blank())).toArrow()
-        unlisted = drop.spark.createDataFrame(rejected)
+    def set_aside(rejected: DataFrame) -> None:
         if quarantine.exists():
-            unlisted = unlisted.join(quarantine.read(), "file_name", "left_anti")
-        quarantine.append(unlisted, tag)
-        readable = sorted(names.difference(rejected["file_name"].to_pylist()))
-        processed.append(cleaned_records(drop, readable, cleaner), tag)
+            rejected = rejected.join(quarantine.read(), "file_name", "left_anti")
+        quarantine.append(rejected)
+
+    def commit(arrivals: DataFrame, tag: str) -> None:
+        elements = cleaned_elements(drop, sized(drop.files(arrivals)), cleaner)
+        cleaned = measure(elements, f"count_if({IS_PROBLEM}) AS n_rejected")
+        if cleaned.totals["n_rejected"]:
+            set_aside(rejections(cleaned.frame))
+        processed.append(only_records(cleaned.frame), tag)
 
+    set_aside(drop.files().where("size = 0").selectExpr("file_name", "'unreadable' AS reason"))
     return start_stream(drop.arrivals(files_per_batch), processed, commit, every)

@@ -1,45 +1,50 @@
-"""The crawl as streams. No row is ever dropped for being late, so there are no watermarks."""
+"""The crawl as streams. No row is ever dropped for being late, so there are no watermarks.
+
+Everything that a job must remember about a URL is in keyed streaming state. Stored articles and
+landed pages enter that state as streams too, so each is read once, and a round costs what arrived
+in it. Spark commits the state and the offsets together, and replays a round with the same result.
+"""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsloom.functions.dates import batch_id
 from newsloom.operators.entries import (
     ENTRY_KEY,
     ENTRY_LIMIT,
     logged_entries,
-    picked_entries,
+    newest_of_documents,
     tag_sources,
-    unseen,
     with_publish_time,
 )
-from newsloom.operators.pages import BODY_OR_TITLE, attach_text, fetch_bodies
-from newsloom.operators.skew import first_per_key
-from newsloom.plans.crawl import new_listings
+from newsloom.operators.pages import BODY_OR_TITLE, fetch_bodies
 from newsloom.sources.scratch import checkpoint
 from newsloom.sources.store import Table
-from newsloom.streaming.runner import start_stream
+from newsloom.streaming.runner import Commit, start_stream
 
 FETCH_LIST_SCHEMA = "url string, rss string, run_at timestamp, entry_pos bigint"
 ARTICLE_SCHEMA = "source string, url string, title string, published_ms bigint, text string"
 CRAWLED_SCHEMA = f"batch_id string, {ARTICLE_SCHEMA}"
 
+_ARTICLE = ("source", "url", "title", "-age AS published_ms", f"{BODY_OR_TITLE} AS text")
+_FIRST_LISTING, _LATEST_PAGE = "min(listing) AS listing", "max(page) AS page"
+
 
 def follow_new_urls(
     raw_entries: DataFrame, articles: DataFrame, fetch_list: Table, every: str | None = None
 ) -> StreamingQuery:
     """Append each URL that ``articles`` lacks to ``fetch_list``, once, when it is first listed.
 
-    The fetch list is itself the memory of what was passed on, so the two cannot disagree.
+    Both inputs are streams, and ``articles`` delivers all that is stored in its first round.
     """
-
-    def commit(rows: DataFrame, tag: str) -> None:
-        first = first_per_key(logged_entries(rows).select("url", *ENTRY_KEY), ["url"], ENTRY_KEY)
-        fetch_list.append(unseen(first, _known_urls(articles, fetch_list)), tag)
-
-    return start_stream(raw_entries, fetch_list, commit, every)
+    listings = logged_entries(raw_entries).select("url", F.struct(*ENTRY_KEY).alias("listing"))
+    new = _newly_listed(listings, articles).select("url", "listing.*")
+    return _start(new, fetch_list, fetch_list.append, every)
 
 
 def follow_payloads(
@@ -53,14 +58,13 @@ def follow_payloads(
 ) -> StreamingQuery:
     """Append to ``crawled`` an article for each picked URL that neither it nor ``articles`` has.
 
-    ``payloads`` is the stream. It should deliver whole runs, in the order of their times.
+    All inputs but ``feeds`` are streams. ``payloads`` should deliver whole runs in the order of
+    their times, and the other two all that has landed. A page is parsed once, when it arrives.
     """
-
-    def commit(rows: DataFrame, tag: str) -> None:
-        listings = new_listings(picked_entries(feeds, rows, limit), _known_urls(articles, crawled))
-        crawled.append(attach_text(listings, fetches), tag)
-
-    return start_stream(payloads, crawled, commit, every)
+    listings = _listings(newest_of_documents(payloads, limit), feeds)
+    new = _newly_listed(listings, articles, _pages(fetches)).select("url", "listing.*", "page.body")
+    rows = new.select(batch_id().alias("batch_id"), *map(F.expr, _ARTICLE))
+    return _start(rows, crawled, crawled.append, every)
 
 
 def follow_entries_and_pages(
@@ -75,30 +79,47 @@ def follow_entries_and_pages(
     Both streams feed one aggregation. Its state holds one listing and one page per URL, including
     pages that still wait for a listing, and each micro-batch writes only the URLs that it touched.
     """
-    listings = tag_sources(with_publish_time(logged_entries(raw_entries)), feeds).selectExpr(
-        "url", "struct(run_at, feed_pos, -published_ms AS age, entry_pos, source, title) AS listing"
-    )
-    pages = fetch_bodies(fetches.where("status < 400")).selectExpr(
-        "url", "struct(fetched_at, fetch_id, body) AS page"
-    )
-    state = (
-        listings.unionByName(pages, allowMissingColumns=True)
-        .groupBy("url")
-        .agg(F.expr("min(listing) AS listing"), F.expr("max(page) AS page"))
-    )
-    articles = (
-        state.where("listing IS NOT NULL")
-        .select("url", "listing.*", "page.body")
-        .selectExpr("source", "url", "title", "-age AS published_ms", f"{BODY_OR_TITLE} AS text")
-    )
-
-    def commit(rows: DataFrame, tag: str) -> None:
-        # The state advances only when the rows are computed, even if the table already has them.
-        by_url.upsert(checkpoint(rows) if by_url.is_at(tag) else rows, tag)
+    listings = _listings(with_publish_time(logged_entries(raw_entries)), feeds)
+    state = _by_url([listings, _pages(fetches)], _FIRST_LISTING, _LATEST_PAGE)
+    listed = state.where("listing IS NOT NULL").select("url", "listing.*", "page.body")
+    return _start(listed.selectExpr(*_ARTICLE), by_url, by_url.upsert, every)
+
 
-    return start_stream(articles, by_url, commit, every, mode="update")
+def _listings(timed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each entry as a struct whose least value is the one that a crawl meets first."""
+    listing = "struct(run_at, feed_pos, -published_ms AS age, entry_pos, source, title) AS listing"
+    return tag_sources(timed, feeds).selectExpr("url", listing)
 
 
-def _known_urls(articles: DataFrame, output: Table) -> DataFrame:
-    known = articles.select("url")
-    return known.union(output.read().select("url")) if output.exists() else known
+def _pages(fetches: DataFrame) -> DataFrame:
+    bodies = fetch_bodies(fetches.where("status < 400"))
+    return bodies.selectExpr("url", "struct(fetched_at, fetch_id, body) AS page")
+
+
+def _by_url(streams: list[DataFrame], *remembered: str) -> DataFrame:
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    return events.groupBy("url").agg(*map(F.expr, remembered))
+
+
+def _newly_listed(
+    listings: DataFrame, articles: DataFrame, pages: DataFrame | None = None
+) -> DataFrame:
+    """The state of the URLs that this round lists, that no other round did and no article has."""
+    # In a stream, the current time is that of the round's start, also when it is replayed.
+    stamped = listings.withColumn("listed_at", F.current_timestamp())
+    stored = articles.where("url IS NOT NULL").selectExpr("url", "true AS is_stored")
+    rounds = "min(listed_at) AS first_at", "max(listed_at) AS last_at"
+    remembered = *rounds, "max(is_stored) AS is_stored", _FIRST_LISTING
+    if pages is None:
+        state = _by_url([stamped, stored], *remembered)
+    else:
+        state = _by_url([stamped, stored, pages], *remembered, _LATEST_PAGE)
+    return state.where("is_stored IS NULL AND first_at = last_at AND last_at = current_timestamp()")
+
+
+def _start(rows: DataFrame, output: Table, write: Commit, every: str | None) -> StreamingQuery:
+    def commit(changed: DataFrame, tag: str) -> None:
+        # The state advances only when the rows are computed, even if the table already has them.
+        write(checkpoint(changed) if output.is_at(tag) else changed, tag)
+
+    return start_stream(rows, output, commit, every, mode="update")

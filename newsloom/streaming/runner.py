@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources.store import Table
 
+Commit = Callable[[DataFrame, str], None]
+
 
 def start_stream(
     stream: DataFrame,
     output: Table,
-    commit: Callable[[DataFrame, str], None],
+    commit: Commit,
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:

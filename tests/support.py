@@ -1,5 +1,6 @@
 """Builders and comparisons that the tests share. All articles, feeds and URLs are made up."""
 
+import json
 import math
 import uuid
 from datetime import UTC, datetime, timedelta
@@ -63,6 +64,17 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def published_records(batch):
+    """The records of a published batch, read the way another program would."""
+    manifest = json.loads((Path(batch) / "manifest.json").read_text())
+    parts = (json.loads((Path(batch) / entry["part"]).read_text()) for entry in manifest)
+    return [record for part in parts for record in part]
+
+
+def names_of(files):
+    return sorted({name for (name,) in rows_of(files, "file_name")})
+
+
 def rows_of(result, *columns):
     """The rows of a Spark or Arrow result as tuples, in a fixed order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -1,11 +1,32 @@
 """Feeds and pages. The damaged documents here are made up for the tests."""
 
-from newsloom.functions.feeds import parse_feed
+import random
+import re
+
+import pyarrow.parquet as pq
+
+from newsloom.functions import feeds, markup
+from newsloom.functions.feeds import with_entries
+from newsloom.functions.odd_feeds import read_entries, recover_entries
 from newsloom.operators.pages import latest_bodies, with_paragraphs
 from newsloom.plans.crawl import read_feeds
 from newsloom.sources.store import Table
 from tests.support import hour, mapping, rows_of, rss
 
+ORDINARY_FEEDS = [
+    '<?xml version="1.0" encoding="UTF-8"?>\n<rss xmlns:m="urn:m"><channel><title>c</title><item>'
+    "<title> a <![CDATA[ & <b> ]]> &lt; </title><link>u?a&b</link><m:t>x</m:t></item>"
+    "<item><pubDate>d</pubDate><description>e</description></item></channel></rss>",
+    '<feed xmlns="urn:a"><entry><title type="text">a</title><link rel="self" href="s"/>'
+    '<link href="u"/><updated>d</updated></entry><entry><published>p</published></entry></feed>',
+]
+
+
+def parsed(frame, documents, tolerant=False):
+    table = frame("key string, xml string", [(xml, xml) for xml in documents])
+    rows = with_entries(table, tolerant)
+    return {row.key: row.entries and list(map(tuple, row.entries)) for row in rows.collect()}
+
 
 def test_paragraphs(frame):
     cases = {
@@ -25,9 +46,16 @@ def test_paragraphs(frame):
         '<p>cut <a href="x': ["cut"],
         "<p>cut <!-- <p>x": ["cut"],
         "<p>cut <script><p>x": ["cut"],
+        '<a href="x"><p>teaser</a>menu text': ["teaser"],
+        "<noscript><p>enable &amp; js</NOSCRIPT>Login<p>next": ["enable & js", "next"],
+        "<span><p>a<span><b>b</b></span>c</span>d": ["abc"],
+        "<i>x</i><p>stray</i>end<b><p>closed</b>later</p>": ["strayend", "closedlater"],
         "": [],
         None: None,
     }
+    for page in filter(None, cases):
+        counted = ["".join(map(str.strip, pieces)) for pieces in markup._nested_pieces(page)]
+        assert counted == cases[page]
     pages = frame("page string, html string", [(page, page) for page in cases])
     assert mapping(with_paragraphs(pages), "page", "paragraphs") == cases
     spaced = with_paragraphs(frame("html string", [("<p>one <b>two</b> <i>3</i>",)]), separator=" ")
@@ -83,11 +111,66 @@ def test_feed_documents(frame):
         "": None,
         None: None,
     }
-    documents = frame("xml string", [(xml,) for xml in cases]).withColumn(
-        "entries", parse_feed("xml")
-    )
-    parsed = {row.xml: row.entries and list(map(tuple, row.entries)) for row in documents.collect()}
-    assert parsed == cases
+    assert parsed(frame, cases) == cases
+
+
+def test_ordinary_feeds_need_no_python(frame, data_dir, monkeypatch):
+    landed = pq.read_table(data_dir / "sf0.01" / "feed_payloads.parquet")["xml"].drop_null()
+    expected = {xml: read_entries(xml) for xml in [*landed.to_pylist(), *ORDINARY_FEEDS]}
+    monkeypatch.setattr(feeds, "read_entries", lambda document: None)
+    assert parsed(frame, expected) == expected
+
+
+def test_spark_reads_altered_feeds_like_the_standard_parser(frame):
+    chance = random.Random(0)
+    pieces = """& &#0; &#x1F600; &nbsp; < > ]]> <![CDATA[ <b> </b> <b/> <x:y/> <m:t/> \x01 \r \xa0 "
+        <!--c--> <?p?> <title>2</title> <title/> <link/> <item/> <entry/> </rss> <rss> <channel/>
+        <Title>T</Title> <end>1</end> </doc> <_href>h</_href> null""".split(" ")
+    pieces += [" ", ' a="b"', ' x:a="b"', ' xmlns="u"', ' rel=""', " rel=' alternate'"]
+    altered = set()
+    for _ in range(6000):
+        parts = re.split("(?=[<>])|(?<=>)", chance.choice(ORDINARY_FEEDS))
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(parts))
+            parts[place : place + chance.choice([0, 0, 0, 1, 5])] = [chance.choice(pieces)]
+        altered.add("".join(parts))
+    assert parsed(frame, altered) == {xml: read_entries(xml) for xml in altered}
+
+
+def test_damaged_feeds_are_recovered(frame):
+    def feed(content):
+        return f"<rss><channel><item>{content}</item></channel></rss>"
+
+    one = [("t", "", "")]
+    cases = {
+        f'Warning: <b>x</b>\n<?xml version="1.0"?>{feed("<title>t</title>")}<p>junk': one,
+        feed("<title>\x08t&#11;</title>"): one,
+        feed("<media:title>no</media:title><title x:y='1'>t</title><atom:link>no</atom:link>"): one,
+        feed("<description><p>a<br></b><title>no</title></description><title>t</title>"): one,
+        feed("<summary><![CDATA[<item>]]><!-- <item> --></summary><title>t</title>")[:-9]: one,
+        "<rss><channel><item><title>t</title><link>http://cut": one,
+        "<rss><channel><item><title>t</title></item><item": one,
+        "<rss><channel><item><title><![CDATA[a</title></item><item>": [("", "", "")],
+        '<feed xmlns="urn:a"><entry><link href="http://a"/><updated>20': [("", "http://a", "")],
+        '<rdf:RDF xmlns="urn:r"><channel><item/></channel><item rdf:about="u"><title>t</title>'
+        "<link>u</link><dc:date>d</dc:date></item></rdf:RDF>": [("t", "u", "d")],
+        feed("<title>a<b></title>"): None,
+        "<rss><channel><b><item/></channel></rss>": None,
+        f"<html>{feed('<title>t</title>')}": None,
+        "": None,
+        None: None,
+    }
+    assert parsed(frame, cases, tolerant=True) == cases
+
+
+def test_no_cut_leaves_partial_text():
+    for whole in ORDINARY_FEEDS:
+        entries = read_entries(whole)
+        for length in range(len(whole)):
+            recovered = recover_entries(whole[:length]) or []
+            assert len(recovered) == len(re.findall("<(?:item|entry)>", whole[:length]))
+            for got, full in zip(recovered, entries):
+                assert got[0] in ("", full[0]) and got[1] in ("", full[1])
 
 
 def test_unreadable_payloads_are_reported(spark, frame, tmp_path):

@@ -1,19 +1,20 @@
 """Stored tables and batch folders. The damaged files here are made up for the tests."""
 
-import json
 import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from newsloom.plans.archive import export_batches
-from newsloom.sources import batch_folder, store
-from newsloom.sources.batch_folder import BatchFolder
+from newsloom.sources import batch_folder, batch_json, store
+from newsloom.sources.batch_folder import BatchFolder, sized
+from newsloom.sources.batch_json import rejections
 from newsloom.sources.files import Location
 from newsloom.sources.scratch import measure, scratch_folder, scratch_root
 from newsloom.sources.store import Table
-from tests.support import Stop, article, mapping, rows_of, stop_at_call
+from tests.support import Stop, article, mapping, published_records, rows_of, stop_at_call
 
 PAIRS = "key string, value int"
 
@@ -24,7 +25,7 @@ def place(tmp_path):
 
 
 def test_upserts_replace_by_key_and_compact(spark, frame, place, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(store, "MAX_UPSERT_SHARE", 2.5)
     table = Table(spark, place, PAIRS, key="key")
     assert rows_of(table.read()) == []
     table.replace(frame(PAIRS, [("a", 0), ("b", 0)]))
@@ -39,6 +40,17 @@ def test_upserts_replace_by_key_and_compact(spark, frame, place, monkeypatch):
     ]
 
 
+def test_small_upserts_rewrite_nothing_and_reopen_no_marker(spark, frame, place, monkeypatch):
+    table, opened, read = Table(spark, place, key="key"), [], Location.read
+    monkeypatch.setattr(Location, "read", lambda file: opened.append(file.name) or read(file))
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    for value in range(20):
+        table.upsert(frame(PAIRS, [("a", value)]))
+    assert [commit.kind for commit in table.commits()] == ["replace"] + ["upsert"] * 20
+    assert len(opened) == len(set(opened))
+    assert rows_of(table.read().where("value > 0")) == [("a", 19)]
+
+
 def test_a_stopped_write_is_invisible_and_a_repeated_tag_is_skipped(
     spark, frame, place, monkeypatch
 ):
@@ -99,8 +111,9 @@ def test_only_valid_arrays_give_records(spark, frame, place):
 
     assert drop.latest() == "news_zero.json"
     assert not (place.parent / "news_1.json").exists()
-    assert [reason for _, reason in rows_of(drop.rejected(drop.finished()))] == list(bad.values())
-    assert rows_of(drop.records(drop.finished()).drop("file_name")) == [
+    rejected = rejections(drop.elements(sized(drop.files())))
+    assert [reason for _, reason in rows_of(rejected)] == list(bad.values())
+    assert rows_of(drop.records().drop("file_name")) == [
         (0, None, "b", None, 5, None),
         (5, None, None, None, None, " ệ?"),
         (6, None, None, None, None, None),
@@ -108,6 +121,25 @@ def test_only_valid_arrays_give_records(spark, frame, place):
     ]
 
 
+def test_spark_decodes_ordinary_files_alone_and_like_python(frame, monkeypatch):
+    ordinary = [
+        '[{"url": "a", "title": 7, "timestamp": -5, "more": {"text": "x"}}, 3, null, [{}], "{}"]',
+        '[{"timestamp": 1.0}, {"timestamp": 1e3}, {"timestamp": "5"}, {"timestamp": true}]',
+        '[{"timestamp": 9223372036854775808, "text": " \\u1ec7\\ud800", "url": null}]',
+        *(" [ ]\n", "{}", "null", '"[]"'),
+    ]
+    others = ["[1] [2]", "[1],[2]", '[1], "x"]', "[1,]", "[01]", "\ufeff[]", "[1:2]", "['a']", " "]
+
+    def decoded(contents, keep_members=False):
+        files = frame("batch_files", [(content, content) for content in contents])
+        return rows_of(batch_json.decode_elements(files, keep_members=keep_members).drop("members"))
+
+    assert {row[1] for row in decoded(others)} == {"unreadable"}
+    by_python = decoded(ordinary, keep_members=True)
+    monkeypatch.setattr(batch_json, "_decode", lambda *_: None)
+    assert decoded(ordinary) == by_python
+
+
 def test_export_keeps_every_value_and_replaces_only_its_batches(spark, frame, place):
     awkward = ' "q" \\ \0\x1f\r\n  é📈 '
     first = [article(1, awkward, "", ms=-(2**63)), article(2, None), article(3, None)]
@@ -115,10 +147,10 @@ def test_export_keeps_every_value_and_replaces_only_its_batches(spark, frame, pl
     export_batches(frame("articles", [*first, article(4, "old", batch="news_2")]), folder)
     export_batches(frame("articles", [article(5, "new", batch="news_2")]), folder)
 
-    written = json.loads((place / "news_1.json").read_text())
+    written = published_records(place / "news_1.json")
     record = {"source": "daily", "url": None, "title": "", "timestamp": -(2**63), "text": awkward}
     assert len(written) == 3 and record in written
-    assert rows_of(folder.records(folder.published()), "file_name", "text") == [
+    assert rows_of(folder.records(), "file_name", "text") == [
         ("news_1.json", None),
         ("news_1.json", None),
         ("news_1.json", awkward),
@@ -131,17 +163,43 @@ def test_a_large_batch_is_written_in_parts_and_appears_whole(spark, frame, place
     articles = frame("articles", [article(number, f"text {number}") for number in range(100)])
     folder = BatchFolder(spark, place)
     with monkeypatch.context() as stopping:
-        stopping.setattr(batch_folder, "END_MARKER", "never-finished")
+        stopping.setattr(batch_folder, "MANIFEST", "never-finished")
         export_batches(articles, folder)
-    assert folder.finished() == folder.published() == []
+    assert folder.latest() is None and folder.files().count() == 0
 
     export_batches(articles, folder)
-    records = folder.records(folder.finished())
-    assert len(folder.files(["news_1.json"])) > 10
+    records = folder.records()
+    assert folder.files(["news_1.json"]).count() > 10
     assert rows_of(records, "record_pos") == [(number,) for number in range(100)]
     assert rows_of(records, "text") == rows_of(articles, "text")
 
 
+def test_batches_of_every_size_have_one_layout(spark, frame, place, monkeypatch):
+    monkeypatch.setattr(batch_folder, "PART_BYTES", 20)
+    rows = [("news_0.json", None), ("news_1.json", "{}"), *[("news_50.json", "{}")] * 50]
+    BatchFolder(spark, place).publish(frame("file_name string, json string", rows))
+    for size in (0, 1, 50):
+        assert published_records(place / f"news_{size}.json") == [{}] * size
+        assert list((place / f"news_{size}.json").glob("*/part-00000.json"))
+
+
+@pytest.mark.parametrize("is_foreign", [False, True])
+def test_a_stop_while_republishing_leaves_the_old_batch(
+    spark, frame, place, monkeypatch, is_foreign
+):
+    folder = BatchFolder(spark, place)
+    if is_foreign:
+        (folder.folder.make_folder() / "news_1.json").write(b'[{"text": "old"}]')
+    else:
+        export_batches(frame("articles", [article(1, "old")]), folder)
+    with monkeypatch.context() as stopping, pytest.raises(PythonException):
+        stopping.setattr(Location, "write_atomically", lambda *_: 1 / 0)
+        export_batches(frame("articles", [article(1, "new")]), folder)
+    assert rows_of(folder.records(), "text") == [("old",)]
+    export_batches(frame("articles", [article(1, "new")]), folder)
+    assert rows_of(folder.records(), "text") == [("new",)]
+
+
 def test_a_task_that_dies_while_writing_leaves_no_trace(spark, frame, place, monkeypatch):
     write, written = Location.write, []
 
@@ -158,4 +216,4 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, frame, place, mon
     folder = BatchFolder(spark, place)
     export_batches(articles, folder)
     assert len(list((place / "_staging").iterdir())) == 3
-    assert rows_of(folder.records(folder.finished()), "text") == rows_of(articles, "text")
+    assert rows_of(folder.records(), "text") == rows_of(articles, "text")

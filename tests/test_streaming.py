@@ -18,7 +18,7 @@ from newsloom.sources.tables import Tables
 from newsloom.streaming.cleaning import follow_drop_folder
 from newsloom.streaming.crawl import follow_entries_and_pages, follow_new_urls, follow_payloads
 from newsloom.streaming.topics import follow_topic_keywords, follow_topic_sizes
-from tests.support import article, assert_same_rows, land, rows_of, run_sql
+from tests.support import article, assert_same_rows, hour, land, rows_of, rss, run_sql
 
 
 @pytest.fixture
@@ -50,8 +50,8 @@ def test_new_urls_are_passed_on_once(spark, sample, arriving, tmp_path):
     passed_on = []
     for delivery in (entries[:60], entries[40:]):
         land(arriving.folder.path, "raw_entries", delivery)
-        query = follow_new_urls(arriving.stream("raw_entries"), sample.read("articles"), fetch_list)
-        run_and_forget_last_batch(query, fetch_list)
+        streams = arriving.stream("raw_entries"), sample.arrivals("articles")
+        run_and_forget_last_batch(follow_new_urls(*streams, fetch_list), fetch_list)
         passed_on.append(rows_of(fetch_list.read()))
     unseen = run_sql(feeds_sql.UNSEEN_ENTRIES, sample.folder.path)
     assert rows_of(fetch_list.read(), "url") == rows_of(unseen, "url")
@@ -70,7 +70,8 @@ def test_payloads_become_articles_once(spark, sample, arriving, tmp_path):
         spark, tmp_path / "out", partition_by="batch_id"
     )
     first_run = min(payload[1] for payload in payloads)
-    feeds, fetches, articles = map(sample.read, ("feeds", "page_fetches", "articles"))
+    feeds = sample.read("feeds")
+    fetches, articles = map(sample.arrivals, ("page_fetches", "articles"))
     for delivery in ([payload for payload in payloads if payload[1] == first_run], payloads):
         land(arriving.folder.path, "feed_payloads", delivery)
         query = follow_payloads(feeds, arriving.stream("feed_payloads"), fetches, articles, crawled)
@@ -78,6 +79,25 @@ def test_payloads_become_articles_once(spark, sample, arriving, tmp_path):
     assert_same_rows(crawled.read(), run_sql(streams_sql.STREAM_INGEST, sample.folder.path))
 
 
+def test_a_round_reads_and_touches_only_what_arrived(spark, frame, arriving, tmp_path, monkeypatch):
+    body, folder = "A paragraph that is long enough to be kept.", arriving.folder.path
+    land(folder, "articles", [article(n, "", url=f"old{n}") for n in range(500)])
+    land(folder, "page_fetches", [(n, f"u{n}", hour(0), 200, f"<p>{body}") for n in range(500)])
+    for run in range(20):
+        land(folder, "feed_payloads", [("feed", hour(run), rss(f"u{run}", "u99", f"old{run}"))])
+    crawled = Table(spark, tmp_path / "out")
+    streams = [arriving.stream("feed_payloads", files_per_batch=1)]
+    streams += map(arriving.arrivals, ("page_fetches", "articles"))
+    with monkeypatch.context() as no_history:
+        no_history.delattr(Table, "read")
+        query = follow_payloads(frame("feeds", [(1, "daily", "feed")]), *streams, crawled)
+        query.awaitTermination()
+    work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
+    assert work == [(1001, 1000)] + [(1, 3)] * 19
+    expected = sorted((f"u{n}", body) for n in [*range(20), 99])
+    assert rows_of(crawled.read(), "url", "text") == expected
+
+
 def test_entries_and_pages_meet_in_any_order(spark, sample, arriving, tmp_path, either_size):
     entries, fetches = shuffled(sample, "raw_entries"), shuffled(sample, "page_fetches")
     by_url = Table(spark, tmp_path / "out", key="url")
