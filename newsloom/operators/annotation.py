@@ -1,80 +1,122 @@
-"""Coarse word classes, names and dependency heads, learned from the corpus itself.
+"""Word classes, names and dependency heads for segmented sentences.
 
-No treebank is needed, and none is imitated: a form's class follows from how the whole corpus uses
-it. Forms that are capitalised inside sentences are names, and forms that turn up in a large share
-of the texts are function words. Nouns, verbs and adjectives are not told apart.
+A caller's trained tagger gives real ones. Without one they are induced from the corpus: words
+fall into the same class if the same frequent words stand to their left and right, which is how
+nouns, verbs and particles differ. The classes have numbers instead of a grammar's names.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import compose
-from newsloom.operators.segmentation import token_table
+from newsloom.functions.text import string_array
+from newsloom.operators.entities import IS_CAPITALISED, IS_NAME, TaggerLoader, name_type, tagged_by
 from newsloom.operators.skew import join_lookup
-from newsloom.sources.scratch import measure
+from newsloom.sources.scratch import checkpoint, measure
 
-NAME_SHARE = 0.7
+N_CLASSES = 12
+N_CONTEXT_WORDS = 48
+MIN_OCCURRENCES = 10
 FUNCTION_SHARE = 0.2
 
-_IS_CONTENT = "pos_tag IN ('CONTENT', 'NAME', 'NUM')"
+_SENTENCE = ["article_id", "sent"]
+_TAG = "struct<pos_tag: string, entity: string, head: int, relation: string>"
 
 
-def annotate(docs: DataFrame) -> DataFrame:
-    """One row per token of each ``text``, with ``pos_tag``, ``entity``, ``head`` and ``relation``.
+def annotate(sentences: DataFrame, load_tagger: TaggerLoader | None = None) -> DataFrame:
+    """One row per word of ``forms``, with its ``pos_tag``, ``entity``, ``head`` and ``relation``.
 
-    ``index`` counts a sentence's tokens from 1, and the sentence's root has ``head`` 0.
+    ``index`` counts a sentence's words from 1, and the sentence's root has ``head`` 0. A tagger
+    gives each form a tuple of the four values. Induced tags are ``PUNCT``, ``NUM``, ``SYM``,
+    ``NAME``, or a class number after ``F`` for a function word and ``C`` for a content word.
     """
-    split = token_table(docs, compose("text"), ["article_id"])
-    sentences = measure(split, "count_if(sent = 0) AS n_texts")
-    tokens = sentences.frame.selectExpr("*", "posexplode(forms) AS (pos, form)").selectExpr(
-        "article_id", "sent", "pos + 1 AS index", "form", "lower(form) AS word"
-    )
-    classes = _word_classes(tokens, sentences.totals["n_texts"])
-    tagged = join_lookup(tokens, classes, ["word"], spread_by=["article_id"], key_size="n")
-    return _with_heads(tagged.drop("word", "n"))
+    if load_tagger is not None:
+        tagged = sentences.withColumn("tags", tagged_by(load_tagger, _TAG))
+        words = tagged.selectExpr(*_SENTENCE, "posexplode(arrays_zip(forms, tags)) AS (pos, word)")
+        return words.selectExpr(*_SENTENCE, "pos + 1 AS index", "word.forms AS form", "word.tags.*")
+
+    sentences = measure(sentences, "count_if(sent = 0) AS n_texts")
+    in_context = """inline(transform(forms, (form, pos) -> named_struct(
+        'pos', pos, 'form', form, 'word', lower(form),
+        'sides', array(lower(get(forms, pos - 1)), lower(get(forms, pos + 1))))))"""
+    words = sentences.frame.selectExpr(*_SENTENCE, in_context)
+    tags = _word_tags(words, sentences.totals["n_texts"])
+    tagged = join_lookup(words, tags, ["word"], spread_by=["article_id"], key_size="n")
+    pos_tag = f"if(is_name AND {IS_CAPITALISED}, 'NAME', pos_tag) AS pos_tag"
+    return _with_heads(tagged.selectExpr(*_SENTENCE, "pos + 1 AS index", "form", pos_tag))
 
 
-def _word_classes(tokens: DataFrame, n_texts: int) -> DataFrame:
-    usage = tokens.groupBy("word").agg(
+def _word_tags(words: DataFrame, n_texts: int) -> DataFrame:
+    usage = words.groupBy("word").agg(
         F.expr("count(1) AS n"),
         F.expr("count(DISTINCT article_id) AS n_texts"),
-        F.expr("avg(if(index > 1, int(form != word), NULL)) AS capitalised"),
+        F.expr(f"{IS_NAME} AS is_name"),
     )
+    usage = checkpoint(usage)
     pos_tag = rf"""CASE
         WHEN word RLIKE r'^\p{{P}}+$' THEN 'PUNCT'
         WHEN word NOT RLIKE r'\p{{L}}' THEN if(word RLIKE r'\p{{N}}', 'NUM', 'SYM')
-        WHEN capitalised >= {NAME_SHARE} THEN 'NAME'
-        WHEN n_texts >= {max(FUNCTION_SHARE * n_texts, 3)} THEN 'FUNCTION'
-        ELSE 'CONTENT'
+        ELSE if(n_texts >= {max(FUNCTION_SHARE * n_texts, 3)}, 'F', 'C') || prediction
     END AS pos_tag"""
-    return usage.selectExpr("word", "n", pos_tag)
+    frequent = [row.word for row in usage.orderBy(F.desc("n"), "word").take(N_CONTEXT_WORDS)]
+    classes = _induce_classes(words.where(r"word RLIKE r'\p{L}'"), frequent)
+    return usage.join(classes, "word", "left").selectExpr("word", "n", "is_name", pos_tag)
+
+
+def _induce_classes(words: DataFrame, frequent: list[str]) -> DataFrame:
+    """Each word's class as ``prediction``: k-means over the roots of its neighbours' shares."""
+    # On each side: any other word, the sentence's edge, and then the frequent words.
+    n_places = len(frequent) + 2
+    sides = words.select("word", F.posexplode("sides").alias("side", "neighbour"))
+    place = F.array_position(string_array(["", *frequent]), F.expr("coalesce(neighbour, '')"))
+    counts = sides.groupBy("word", (F.col("side") * n_places + place).alias("place")).count()
+    profiles = counts.groupBy("word").agg(
+        F.expr("map_from_entries(collect_list(struct(place, count))) AS seen"),
+        F.expr("sum(count) / 2 AS n"),
+    )
+    shares = f"transform(sequence(0L, {2 * n_places - 1}), p -> sqrt(coalesce(seen[p], 0) / n))"
+    profiles = profiles.select("word", "n", array_to_vector(F.expr(shares)).alias("features"))
+    profiles = measure(profiles, f"count_if(n >= {MIN_OCCURRENCES}) AS n_common")
+    if not profiles.totals["n_common"]:
+        return profiles.frame.selectExpr("word", "0 AS prediction")
+    common = profiles.frame.where(f"n >= {MIN_OCCURRENCES}")
+    model = KMeans(k=N_CLASSES, maxIter=10, seed=0).fit(common)
+    return model.transform(profiles.frame).select("word", "prediction")
 
 
 def _with_heads(tagged: DataFrame) -> DataFrame:
-    """Attach tokens as a head-first language such as Vietnamese mostly does.
+    """Attach words as a head-first language such as Vietnamese mostly does.
 
-    A name's later tokens hang on its first, a function word on the next content word, and any
-    other token on the content word before it. The first content word is the root.
+    A phrase is a run of content words, and they hang on its first. Phrases hang on the sentence's
+    first phrase, a function word on the phrase that it introduces, and a mark on the one before.
     """
-    sentence = Window.partitionBy("article_id", "sent").orderBy("index")
-    entity = "if(pos_tag = 'NAME', if(tag_before = 'NAME', 'I-NAME', 'B-NAME'), 'O')"
-    anchor = f"if({_IS_CONTENT} AND entity != 'I-NAME', index, NULL)"
-    placed = (
-        tagged.withColumn("tag_before", F.lag("pos_tag").over(sentence))
-        .withColumn("entity", F.expr(entity))
-        .withColumn("before", F.expr(f"lag({anchor}) IGNORE NULLS").over(sentence))
-        .withColumn("after", F.expr(f"lead({anchor}) IGNORE NULLS").over(sentence))
+    sentence = Window.partitionBy(*_SENTENCE).orderBy("index")
+    is_content = "{0} IN ('NAME', 'NUM') OR {0} LIKE 'C%'".format
+    opens = f"({is_content('pos_tag')}) AND ({is_content('tag_before')}) IS NOT TRUE"
+    continues_name = "pos_tag = 'NAME' AND tag_before <=> 'NAME'"
+    own_type = name_type("form", "size(split(form, '_'))")
+    name = f"if({continues_name}, NULL, struct(index, {own_type} AS kind))"
+    placed = tagged.withColumn("tag_before", F.lag("pos_tag").over(sentence)).withColumns(
+        {
+            "root": F.expr(f"min(if({opens}, index, NULL))").over(sentence),
+            "phrase": F.expr(f"max(if({opens}, index, NULL))").over(sentence),
+            "next_phrase": F.expr(f"lead(if({opens}, index, NULL)) IGNORE NULLS").over(sentence),
+            "name": F.expr(f"last({name}, true)").over(sentence),
+        }
     )
     head = f"""CASE
-        WHEN {_IS_CONTENT} THEN coalesce(before, 0)
-        WHEN pos_tag = 'FUNCTION' AND after IS NOT NULL THEN after
-        ELSE coalesce(before, after, least(index - 1, 1))
+        WHEN {continues_name} THEN name.index
+        WHEN index = phrase THEN if(index = root, 0, root)
+        WHEN pos_tag LIKE 'F%' AND next_phrase IS NOT NULL THEN next_phrase
+        ELSE coalesce(phrase, next_phrase, least(index - 1, 1))
     END"""
-    relation = """CASE
-        WHEN head = 0 THEN 'root' WHEN entity = 'I-NAME' THEN 'flat'
-        WHEN pos_tag = 'PUNCT' THEN 'punct' WHEN pos_tag = 'FUNCTION' THEN 'mark' ELSE 'dep'
+    relation = f"""CASE
+        WHEN head = 0 THEN 'root' WHEN {continues_name} THEN 'flat' WHEN index = phrase THEN 'dep'
+        WHEN pos_tag = 'PUNCT' THEN 'punct' WHEN pos_tag LIKE 'F%' THEN 'mark' ELSE 'mod'
     END AS relation"""
+    entity = f"if(pos_tag = 'NAME', if({continues_name}, 'I-', 'B-') || name.kind, 'O') AS entity"
     headed = placed.withColumn("head", F.expr(head))
-    return headed.selectExpr(*tagged.columns, "entity", "head", relation)
+    return headed.selectExpr(*tagged.columns, entity, "head", relation)

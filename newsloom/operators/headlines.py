@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import PUNCTUATION, compose, escape, words
@@ -10,6 +10,19 @@ from newsloom.operators.keywords import highest_first
 from newsloom.operators.skew import first_per_key, join_lookup
 
 MIN_WORDS, MAX_WORDS = 3, 7
+# "Top news": three words that open a headline whose keywords are too few by themselves.
+OPENING = "Tin nổi bật"
+
+
+def has_headline_length(text: Column | str) -> Column:
+    return F.size(words(text)).between(MIN_WORDS, MAX_WORDS)
+
+
+def keyword_headline() -> Column:
+    """A headline of three to seven words from the leading keywords in ``terms``, however few."""
+    leading = words(F.translate(F.array_join(F.slice("terms.term", 1, 5), " "), "_", " "))
+    opening = F.when(F.size(leading) < MIN_WORDS, OPENING)
+    return F.concat_ws(" ", opening, F.slice(leading, 1, MAX_WORDS))
 
 
 def quote_headlines(titles: DataFrame, topics: DataFrame) -> DataFrame:

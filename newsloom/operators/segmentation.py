@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import Text, fold, sentences, words
+from newsloom.functions.text import Text, compose, fold, sentences, words
 from newsloom.operators.rules import parse_rules
 from newsloom.operators.skew import join_lookup
 from newsloom.operators.tagging import INSIDE, Tagger, Tokens
@@ -50,6 +50,17 @@ class Segmenter:
         rows, result = self._tag(docs, text, key, _join_words, "segmented_text string, n_words int")
         return rows.withColumn("_words", result).select(*docs, "_words.*")
 
+    def sentence_words(self, docs: DataFrame, text: Text, key: Sequence[str]) -> DataFrame:
+        """Per sentence ``sent``, the ``forms`` of its words in the text's own letter case."""
+        rows, tags = self._tag(docs, text, key, _spell_final_tags, "array<string>")
+        both = rows.select(*key, compose(text).alias("composed"), tags.alias("tags"))
+        zipped = F.arrays_zip(sentences("composed").alias("written"), "tags")
+        split = both.select(*key, F.posexplode(zipped).alias("sent", "sentence"))
+        # A sentence's first token begins a word whatever its tag.
+        gaps = F.split(F.translate(F.overlay("sentence.tags", F.lit("B"), 1), "BI", " _"), "")
+        glued = F.zip_with(gaps, words("sentence.written"), lambda gap, form: F.concat(gap, form))
+        return split.select(*key, "sent", words(F.array_join(glued, "")).alias("forms"))
+
     def dictionary_tags(self, docs: DataFrame, text: Text, key: Sequence[str]) -> DataFrame:
         """Per sentence ``sent``, the ``tags`` that the dictionary alone gives."""
         rows, result = self._tag(docs, text, key, _spell_tags, "array<string>")
@@ -150,6 +161,11 @@ def _spell_tags(tagger: Tagger, tokens: Tokens) -> pa.Array:
     return _lists(tokens.first_sentences, _join(tokens.sentence_starts, letters, ""))
 
 
+def _spell_final_tags(tagger: Tagger, tokens: Tokens) -> pa.Array:
+    letters = pa.array(["B", "I"]).take((tagger.tag(tokens)[1] == INSIDE).astype(np.int8))
+    return _lists(tokens.first_sentences, _join(tokens.sentence_starts, letters, ""))
+
+
 def _list_corrections(tagger: Tagger, tokens: Tokens) -> pa.Array:
     initial, final, line_no = tagger.tag(tokens)
     changed = np.flatnonzero(initial != final)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from newsloom.functions.text import title_and_body
 from newsloom.operators.cleaning import Cleaner
+from newsloom.operators.encoders import Encoder
 from newsloom.operators.segmentation import Segmenter
+from newsloom.operators.word_vectors import WordVectorEncoder
 from newsloom.sources.batch_folder import BatchFolder
 from newsloom.sources.files import Location
 from newsloom.sources.tables import Tables
@@ -32,6 +35,14 @@ def articles(tables: Tables) -> DataFrame:
     return tables.spread("articles", "article_id")
 
 
+def topic_texts(tables: Tables, encoder: Encoder | None) -> DataFrame:
+    """Each article's title and body as ``text``, cleaned if the encoder knows cleaned words."""
+    if isinstance(encoder, WordVectorEncoder):
+        cleaned = cleaner(tables).apply(articles(tables))
+        return cleaned.selectExpr("article_id", "processed_text AS text")
+    return articles(tables).select("article_id", title_and_body().alias("text"))
+
+
 def filed_articles(tables: Tables) -> DataFrame:
     """The articles that ``article_topics`` files, with their ``topic``."""
     return articles(tables).join(tables.read("article_topics"), "article_id")

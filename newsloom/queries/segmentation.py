@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import fold
+from newsloom.functions.text import compose, fold
 from newsloom.operators.annotation import annotate
+from newsloom.operators.entities import TaggerLoader, find_mentions, name_index
 from newsloom.operators.rules import parse_rules
 from newsloom.operators.segmentation import Segmenter, token_table
 from newsloom.operators.skew import join_lookup
 from newsloom.queries import inputs
-from newsloom.sources.scratch import measure
+from newsloom.sources.files import Location, PathLike
+from newsloom.sources.scratch import measure, scratch_folder
+from newsloom.sources.store import Table
 from newsloom.sources.tables import Tables
 
 _KEY = ["article_id"]
@@ -90,6 +93,25 @@ def dictionary_candidates(
     return candidates.join(tables.read("lexicon").distinct(), "word", "left_anti")
 
 
-def annotate_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every token with a coarse word class, a name tag and a dependency head, from corpus usage."""
-    return annotate(inputs.articles(Tables(spark, folder)))
+def annotate_articles(
+    spark: SparkSession, folder: str, load_tagger: TaggerLoader | None = None
+) -> DataFrame:
+    """Every segmented word with its class, name tag and head: induced, or a caller's tagger's."""
+    tables = Tables(spark, folder)
+    sentences = inputs.segmenter(tables).sentence_words(inputs.articles(tables), "text", _KEY)
+    return annotate(sentences, load_tagger)
+
+
+def entity_mentions(
+    spark: SparkSession,
+    folder: str,
+    load_tagger: TaggerLoader | None = None,
+    state: PathLike | None = None,
+) -> DataFrame:
+    """Every mention of a proper name. ``state`` gets the ``mentions`` and an index of ``names``."""
+    state = Location(state or scratch_folder(spark, "entities"))
+    sentences = token_table(inputs.articles(Tables(spark, folder)), compose("text"), _KEY)
+    mentions = Table(spark, state / "mentions")
+    mentions.replace(find_mentions(sentences, load_tagger))
+    Table(spark, state / "names").replace(name_index(mentions.read()))
+    return mentions.read()

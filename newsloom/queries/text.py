@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.dates import utc_day
 from newsloom.functions.text import (
     compose,
     or_empty,
@@ -22,6 +23,7 @@ from newsloom.operators.cleaning import (
     with_kept_lines,
     with_masks,
 )
+from newsloom.operators.rising import find_rising_words
 from newsloom.operators.skew import join_lookup
 from newsloom.queries import inputs
 from newsloom.sources.tables import Tables
@@ -137,3 +139,13 @@ def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("count(DISTINCT source) AS n_sources"),
     )
     return counts.withColumn("is_stop", F.expr(is_in("word", lists.stop_words)))
+
+
+def rising_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each UTC day's words that are three times as widespread as in the week before."""
+    tables = Tables(spark, folder)
+    lists = inputs.word_lists(tables)
+    dated = inputs.articles(tables).where("url IS NOT NULL AND published_ms IS NOT NULL")
+    content = drop_stop_words(inputs.cleaner(tables, lists).apply(dated), lists.stop_words)
+    words = F.expr("array_remove(split(content_text, ' '), '') AS words")
+    return find_rising_words(content.select(utc_day("published_ms").alias("day"), "url", words))

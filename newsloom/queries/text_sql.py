@@ -1,6 +1,6 @@
 """The text queries in DuckDB's SQL."""
 
-from newsloom.queries.common_sql import SPACE, TERM, trimmed, without_punctuation
+from newsloom.queries.common_sql import SPACE, TERM, trimmed, utc_day, without_punctuation
 from newsloom.queries.segmentation_sql import segmented
 
 _LINE_BREAK = r"[\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}]"
@@ -131,3 +131,22 @@ SELECT word, count(*) AS n_occurrences, count(DISTINCT article_id) AS n_articles
     count(DISTINCT source) AS n_sources, is_stop
 FROM ({_PROCESSED_WORDS}) GROUP BY word, is_stop
 """
+
+RISING_WORDS = f"""
+WITH dated AS (
+    SELECT article_id, url, {utc_day("published_ms")} AS day FROM articles
+    WHERE url IS NOT NULL AND published_ms IS NOT NULL),
+days AS (SELECT day, count(DISTINCT url) AS n FROM dated GROUP BY day),
+words AS MATERIALIZED (
+    SELECT day, word, count(DISTINCT url) AS n_urls
+    FROM dated JOIN ({_PROCESSED_WORDS}) USING (article_id) WHERE NOT is_stop GROUP BY ALL),
+compared AS (
+    SELECT own.*, n,
+        (SELECT coalesce(sum(n_urls), 0) FROM words
+         WHERE word = own.word AND own.day - day BETWEEN 1 AND 7) AS n_before,
+        (SELECT coalesce(sum(n), 0) FROM days WHERE own.day - day BETWEEN 1 AND 7) AS all_before
+    FROM words AS own JOIN days USING (day) WHERE n_urls >= 5)
+SELECT day, word, n_urls, CAST(n_before AS BIGINT) AS n_before,
+    n_urls * (all_before + 1) / (n * (n_before + 1)) AS lift
+FROM compared WHERE n_urls * (all_before + 1) >= 3 * n * (n_before + 1)
+"""

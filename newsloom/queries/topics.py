@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_day
 from newsloom.functions.text import fold
-from newsloom.operators.cleaning import with_kept_lines
-from newsloom.operators.headlines import quote_headlines
+from newsloom.operators.cleaning import drop_stop_words, with_kept_lines
+from newsloom.operators.coherence import keyword_coherence
+from newsloom.operators.headlines import has_headline_length, keyword_headline, quote_headlines
 from newsloom.operators.keywords import (
     IS_TOPIC,
     count_terms,
@@ -22,7 +23,6 @@ from newsloom.operators.labels import (
     keyword_lists,
     latest_replies,
     replay_logged_reply,
-    with_keyword_label,
     with_label,
     with_representation,
 )
@@ -31,7 +31,7 @@ from newsloom.operators.representatives import SAMPLE_SIZE, TopicProfiles, sampl
 from newsloom.operators.skew import top_per_group
 from newsloom.plans.topics import Labelling, describe_topics, label_described_topics, topic_sizes
 from newsloom.queries import inputs
-from newsloom.queries.text import remove_stopwords
+from newsloom.sources.files import PathLike
 from newsloom.sources.scratch import checkpoint, scratch_folder
 from newsloom.sources.tables import Tables
 
@@ -53,9 +53,17 @@ def topic_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def segmented_topic_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's keywords as whole words, from cleaned and segmented text without stop words."""
-    content = remove_stopwords(spark, folder).selectExpr("article_id", "content_text AS text")
-    filed = content.join(Tables(spark, folder).read("article_topics"), "article_id")
-    return keywords_of_topics(count_terms(filed, "topic"))
+    tables = Tables(spark, folder)
+    lists = inputs.word_lists(tables)
+    cleaned = inputs.cleaner(tables, lists).apply(inputs.filed_articles(tables))
+    content = drop_stop_words(cleaned, lists.stop_words).selectExpr("topic", "content_text AS text")
+    return keywords_of_topics(count_terms(content, "topic"))
+
+
+def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each topic's keywords go together in the corpus, and how many are only its own."""
+    docs = inputs.filed_articles(Tables(spark, folder))
+    return keyword_coherence(docs, topic_keywords(spark, folder))
 
 
 def source_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,15 +114,22 @@ def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_topics(
-    spark: SparkSession, folder: str, generator: Generator = replay_logged_reply, pause: float = 0.0
+    spark: SparkSession,
+    folder: str,
+    generator: Generator = replay_logged_reply,
+    pause: float = 0.0,
+    state: PathLike | None = None,
 ) -> DataFrame:
-    """Each topic's headline, followed by its keywords. By default the logged replies answer."""
-    tables = Tables(spark, folder)
+    """Each topic's headline, followed by its keywords. By default the logged replies answer.
+
+    The replies are kept in ``state``, and a question that has one there is not asked again.
+    """
+    tables, journal = Tables(spark, folder), state or scratch_folder(spark, "replies")
     labelling = Labelling(generator, PLAIN_TEMPLATE, pause=pause)
     latest = latest_replies(tables.read("label_replies"))
     logged = latest.selectExpr("topic", "reply AS logged_reply", "error AS logged_error")
     topics = _described(tables, labelling).join(logged, "topic", "left")
-    labelled = label_described_topics(topics, labelling, scratch_folder(spark, "replies"))
+    labelled = label_described_topics(topics, labelling, journal)
     entries = labelled.selectExpr("topic", "posexplode(representation) AS (pos, item)")
     return entries.select("topic", "pos", "item.*")
 
@@ -135,19 +150,19 @@ def generate_headlines(
 ) -> DataFrame:
     """A Vietnamese headline of three to seven words for each topic, and its ``origin``.
 
-    ``generator`` is the caller's language model. Without one, and wherever it fails, the headline
-    is quoted from the topic's titles or, failing that, made of its keywords.
+    ``generator`` is the caller's language model. Without one, and wherever it fails or answers at
+    another length, the headline is quoted from the topic's titles or else made of its keywords.
     """
     tables = Tables(spark, folder)
     filed = inputs.filed_articles(tables).where(IS_TOPIC)
     if generator is None:
         topics = checkpoint(keyword_lists(topic_sizes(filed), topic_keywords(spark, folder)))
-        written = "string(NULL)"
+        written = F.expr("string(NULL)")
     else:
         labelling, journal = Labelling(generator, pause=pause), scratch_folder(spark, "replies")
         topics = label_described_topics(_described(tables, labelling), labelling, journal)
-        written = "if(is_fallback, NULL, nullif(label, ''))"
-    topics = with_keyword_label(topics.selectExpr("topic", "terms", f"{written} AS written"))
+        written = F.when(~F.col("is_fallback") & has_headline_length("label"), F.col("label"))
+    topics = topics.withColumns({"written": written, "label": keyword_headline()})
     quoted = topics.join(quote_headlines(filed, topics), "topic", "left")
     return quoted.selectExpr(
         "topic",

@@ -164,3 +164,22 @@ FROM sizes AS today
 LEFT JOIN sizes AS earlier ON earlier.topic = today.topic AND earlier.day = today.day - 1
 QUALIFY rank <= 10
 """
+
+TOPIC_COHERENCE = f"""
+WITH chosen AS MATERIALIZED (
+    SELECT topic, term, count(*) OVER (PARTITION BY term) AS n_topics FROM ({TOPIC_KEYWORDS})),
+held AS MATERIALIZED (
+    SELECT term, list(DISTINCT article_id) AS ids
+    FROM (SELECT article_id, {_TERMS} {_FILED}) SEMI JOIN chosen USING (term) GROUP BY term),
+pairs AS (
+    SELECT topic, len(list_intersect(x.ids, y.ids)) / n AS p, len(x.ids) * len(y.ids) / n / n AS q
+    FROM (FROM chosen JOIN held USING (term)) AS x
+    JOIN (FROM chosen JOIN held USING (term)) AS y USING (topic), (SELECT count(*) AS n {_FILED})
+    WHERE x.term < y.term),
+means AS (
+    SELECT topic, avg(CASE p WHEN 0 THEN -1 WHEN 1 THEN 1 ELSE ln(p / q) / -ln(p) END) AS coherence
+    FROM pairs GROUP BY topic)
+SELECT topic, CAST(count(*) AS INTEGER) AS n_keywords, coherence,
+    CAST(count(*) FILTER (n_topics = 1) AS INTEGER) AS n_exclusive
+FROM chosen LEFT JOIN means USING (topic) GROUP BY topic, coherence
+"""

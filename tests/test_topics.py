@@ -108,16 +108,21 @@ def test_headlines_fall_back_from_the_model_to_titles_to_keywords(spark, folder_
         article(1, "giá vàng tăng", "Sáng nay, giá vàng tăng 5 lần liền"),
         article(2, "bão lớn", "Bão"),
         article(3, "bóng đá", "Tin bóng đá mới"),
+        article(4, None),
+        article(5, "a_b_c_d_e_f_g_h"),
     ]
-    folder = folder_of(articles=articles, article_topics=[(1, 0), (2, 1), (3, 2)])
+    folder = folder_of(articles=articles, article_topics=[(n + 1, n) for n in range(5)])
     offline = [
-        (0, "Giá vàng tăng", "titles"), (1, "bão lớn", "keywords"), (2, "Tin bóng đá", "titles")
+        (0, "Giá vàng tăng", "titles"),
+        (1, "Tin nổi bật bão lớn", "keywords"),
+        (2, "Tin bóng đá", "titles"),
+        (3, "Tin nổi bật", "keywords"),
+        (4, "a b c d e f g", "keywords"),
     ]
     assert rows_of(topics.generate_headlines(spark, folder)) == offline
-    asked = topics.generate_headlines(
-        spark, folder, lambda request: {2: "Mùa giải mới"}[request["topic"]]
-    )
-    assert rows_of(asked) == [*offline[:2], (2, "Mùa giải mới", "model")]
+    replies = {0: "Quá ngắn", 1: "dài " * 8, 2: "Mùa giải mới"}
+    asked = topics.generate_headlines(spark, folder, lambda request: replies[request["topic"]])
+    assert rows_of(asked) == [*offline[:2], (2, "Mùa giải mới", "model"), *offline[3:]]
 
 
 def test_every_topic_gets_a_headline_from_its_own_titles(spark, data_dir):
