@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.frames import limit_batches, store, store_measured, text_or_empty
+from newsloom.llm.frames import store, store_measured, struct_function, text_or_empty, with_fields
+from newsloom.llm.words import Words, run_hashes
 
 MAX_ROWS_PER_LABEL = 4000
 
@@ -19,12 +21,11 @@ _CALIBRATING_ONE_IN = 3
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_label: int) -> DataFrame:
     """At most ``max_rows_per_label`` texts of each ``label``, 0 or 1, chosen by their id's hash.
 
-    ``weight`` is the number of labelled documents that a row stands for. A third of the rows have
-    ``calibrates`` set, and copies of a text are on the same side of that split. Null ids and
+    ``weight`` is the number of labelled documents that a row stands for. Copies and most near
+    copies share a ``family``, and a third of the families have ``calibrates`` set. Null ids and
     labels are ignored, a document with both labels counts for both, and of the rows that share a
     ``doc_id`` the least text is taken.
     """
-    limit_batches(docs.sparkSession)
     known = labels.selectExpr("doc_id", "CAST(label AS int)").where("label IN (0, 1)")
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     known = store_measured(known, "count_if(label = 0) AS `0`", "count_if(label = 1) AS `1`")
@@ -39,8 +40,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_label: int)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     rows = texts.join(F.broadcast(chosen(0).union(chosen(1))), "doc_id")
     rows = rows.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATING_ONE_IN)) == 0
-    return store(rows.withColumn("calibrates", calibrates))
+    rows = with_fields(rows, struct_function(_families, "family bigint")("text"))
+    return store(rows.withColumn("calibrates", F.col("family") % _CALIBRATING_ONE_IN == 0))
 
 
 def compressed_sizes(
@@ -60,3 +61,10 @@ def compressed_sizes(
     primed.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=primed, compression_params=parameters).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64)
+
+
+def _families(texts: pa.Array) -> list[list[int]]:
+    """Each text's least hash of three consecutive words, which an edit seldom changes."""
+    words = Words.lower_case(texts)
+    runs = (run_hashes(h, min(3, len(h))) for h in np.split(words.hashes(), words.offsets[1:-1]))
+    return [[int(hashes.min()) >> 1 if len(hashes) else 0 for hashes in runs]]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.blocks import buffered, run_starts
 from newsloom.llm.frames import attach, limit_batches, pieces
-from newsloom.llm.words import Words, combine
+from newsloom.llm.words import Words, combine, run_hashes
 
 WINDOW = 50
 
@@ -86,7 +86,7 @@ def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
         counts = np.repeat(words.counts, words.counts)
         fits = (counts >= window) & (positions + length <= counts)
         starts = np.flatnonzero(in_cover[positions % period] & fits)
-        return starts, _run_hashes(words.hashes(), length)[starts], np.zeros_like(starts)
+        return starts, run_hashes(words.hashes(), length)[starts], np.zeros_like(starts)
 
     found = _occurrences(texts, anchors).drop("second_hash")
     same = Window.partitionBy("hash", "is_later")
@@ -104,7 +104,7 @@ def _later_windows(suspects: DataFrame, window: int) -> DataFrame:
             inside = edge.to_numpy().clip(0, words.counts[rows] - window + 1)
             np.add.at(steps, words.offsets[rows] + inside, step)
         starts, hashes = np.flatnonzero(steps.cumsum()), words.hashes()
-        return starts, *(_run_hashes(combine(hashes, seed), window)[starts] for seed in (1, 2))
+        return starts, *(run_hashes(combine(hashes, seed), window)[starts] for seed in (1, 2))
 
     earliest = F.min("doc_id").over(Window.partitionBy("hash", "second_hash", "is_later"))
     is_later = F.col("is_later") | (earliest < F.col("doc_id"))
@@ -160,16 +160,6 @@ def _settle(records: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` consecutive values, by doubling shorter runs."""
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = combine(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
-
-
 def _having(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("holds", condition).where("holds")
 

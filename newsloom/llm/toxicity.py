@@ -105,7 +105,10 @@ def _worst_stretch(excess: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
 
 
 def _document_counts(sample: DataFrame) -> DataFrame:
-    """In how many different texts of each label a ``word`` occurs. The null word is in all."""
+    """In how many families of each label a ``word`` occurs. The null word is in all.
+
+    Counting texts instead would make every rare word of a much copied toxic text look toxic.
+    """
 
     def codes(texts: pa.Array) -> list[pa.Array]:
         words = Words.alphanumeric(texts)
@@ -114,7 +117,7 @@ def _document_counts(sample: DataFrame) -> DataFrame:
 
     words = F.array_distinct(struct_function(codes, "words array<bigint>")("text")["words"])
     word = F.explode(F.array_append(words, F.lit(None).cast("bigint"))).alias("word")
-    texts = sample.select("text", "label", "calibrates").distinct()
+    texts = sample.groupBy("family", "label", "calibrates").agg(F.min("text").alias("text"))
     counts = (F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1))
     occurrences = texts.select("label", "calibrates", word)
     return store(occurrences.groupBy("word", "calibrates").agg(*counts))

@@ -87,3 +87,13 @@ def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
         mixed ^= mixed >> shift
         mixed *= factor
     return mixed ^ (mixed >> 31)
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` consecutive values, by doubling shorter runs."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = combine(hashes[:-step], hashes[step:])
+        covered += step
+    return hashes

@@ -68,6 +68,18 @@ def test_toxicity_of_unseen_texts(frame, toxicity):
     assert max(scores(frame, toxicity, [prose(seed, seed) for seed in range(1000, 1100)])) < 0.5
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, frame):
+    harmless = " ".join(f"rare{number}" for number in range(100))
+
+    def text_of(n, toxic):
+        copied = f"{insulting(0)} {harmless} copy{n}"
+        return (copied if n % 8 else insulting(n)) if toxic else prose(n, 150)
+
+    model = ToxicityClassifier.fit(*labelled(spark, text_of))
+    tainted, toxic = scores(frame, model, [harmless, insulting(999)])
+    assert tainted < 0.5 < toxic
+
+
 def test_a_toxic_passage_counts_anywhere_in_a_long_text(frame, toxicity):
     long = prose(1, 100_000)
     texts = [f"{long} {insulting(2).upper()}", long, "", None]
