@@ -23,7 +23,9 @@ from newsloom.llm.frames import struct_function, with_fields
 THRESHOLD = 0.3
 
 _PIECE_BYTES = 512
-_DICTIONARY_BYTES = 16 << 10
+_DICTIONARY_BYTES = 4 << 10
+# Short segments make a dictionary hold its class's style, and not passages that many texts share.
+_SEGMENT_BYTES = 16
 _TRAINING_PIECES = 4096
 _LEVEL = 3
 # Added to both sizes, so that a byte or two says little about a very short text.
@@ -80,7 +82,7 @@ class QualityClassifier:
             sizes = (compressed_sizes(cut, known, level=_LEVEL) for known in self.dictionaries)
             bad, good = (np.bincount(rows, size, len(texts)) + _SMOOTHING_BYTES for size in sizes)
             difference = (bad - good) / (bad + good)
-            ratio = np.minimum(bad, good) / (lengths + 2 * _SMOOTHING_BYTES)
+            ratio = lengths / np.minimum(bad, good)
             odds = self.weights[0] + self.weights[1] * difference + self.weights[2] * ratio
             return [difference, ratio, _sigmoid(odds) * (lengths > 0)]
 
@@ -99,8 +101,8 @@ def _train(texts: DataFrame) -> bytes:
     examples = [bytes(row.piece) for row in drawn]
     if sum(map(len, examples)) <= _DICTIONARY_BYTES:
         return b"\n".join([b" " * 8, *examples])
-    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=6, level=_LEVEL)
-    return trained.as_bytes()
+    settings = {"k": _SEGMENT_BYTES, "d": 6, "level": _LEVEL}
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, **settings).as_bytes()
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
