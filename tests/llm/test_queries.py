@@ -5,12 +5,13 @@ import html
 import re
 import zlib
 
+import duckdb
 import pytest
 
-from newsloom.llm import queries
+from newsloom.llm import queries, queries_sql
 from tests.llm import corpus
 from tests.llm.corpus import read_rows, words_of, write_corpus
-from tests.support import mapping, rows_of
+from tests.support import assert_same_rows, mapping, rows_of
 
 QUERIES = [
     queries.substring_dedup,
@@ -45,6 +46,16 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.substring_dedup, queries.benchmark_contamination])
+def test_query_equals_its_sql(spark, data_dir, folder, query):
+    folder = str(data_dir / "odd") if (data_dir / "odd").exists() else folder
+    with duckdb.connect() as connection:
+        for name in corpus.SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = connection.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table()
+    assert_same_rows(query(spark, folder), expected)
+
+
 def test_substring_dedup(spark, folder, docs):
     assert rows_of(queries.substring_dedup(spark, folder)) == [
         (doc_id, len(words_of(text)), len(words_of(text)) - len(kept), sha256(" ".join(kept)))
