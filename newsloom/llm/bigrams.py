@@ -16,12 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.blocks import BLOCKS, buffered, matrix_of, pack, scatter, unpack
+from newsloom.llm.blocks import BLOCKS, buffered, matrix_of, pack, run_starts, scatter, unpack
 from newsloom.llm.frames import limit_batches, pieces, store, store_measured
 from newsloom.llm.words import Words, combine
 
 HEAD_WORDS = 1 << 19
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 1_500_000
 TAIL = 1 << 62
 
 # Ends every text, and is the context of its first word.
@@ -94,7 +94,7 @@ def count_words(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
         return pa.array(vocabulary.codes(hashes.to_numpy()))
 
     # A word that occurs once is never in the head, so its hash is its code.
-    repeated = words.frame.where("count > 1").withColumn("word", code("word"))
+    repeated = store(words.frame.where("count > 1").withColumn("word", code("word")))
     return vocabulary, repeated.unionByName(words.frame.where("count = 1"))
 
 
@@ -151,7 +151,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _add_up(counts: np.ndarray) -> np.ndarray:
     """Sum the counts of equal pairs. The result is ordered by context, which compresses well."""
-    table = pa.table(list(counts), ["context", "word", "n"])
-    sums = table.group_by(["context", "word"], use_threads=False).aggregate([("n", "sum")])
-    counts = matrix_of(sums.select(["context", "word", "n_sum"]))
-    return counts.take(np.argsort(counts[0]), axis=1)
+    counts = counts.take(np.argsort(combine(counts[0], counts[1])), axis=1)
+    starts = run_starts(counts[:2])
+    counts[2, starts] = np.add.reduceat(counts[2], starts)
+    return counts.take(starts[np.argsort(counts[0, starts])], axis=1)

@@ -28,8 +28,8 @@ def buffered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         held.append(matrix)
         records += matrix.shape[1]
         if records >= BUFFER_RECORDS:
-            yield np.hstack(held)
-            held, records = [], 0
+            matrix, held, records = np.hstack(held), [], 0
+            yield matrix
     if records:
         yield np.hstack(held)
 

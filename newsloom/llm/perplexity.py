@@ -7,6 +7,7 @@ document, so that a hot pair makes no hot task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -22,23 +23,27 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.bigrams import TAIL, Vocabulary, most_frequent
 from newsloom.llm.blocks import BLOCKS, buffered, matrix_of, run_starts, scatter, unpack
-from newsloom.llm.frames import attach, pieces
+from newsloom.llm.frames import attach, pieces, store
 from newsloom.llm.pitman_yor import LanguageModel, Sampling
 from newsloom.llm.words import combine
 
 HEAD_PAIRS = 1 << 14
+PASSES = 2
 
-_WORDS, _PAIRS, _SINGLE_PAIRS, _TOKENS = range(4)
+_WORDS, _PAIRS, _SINGLES, _TOKENS = range(4)
 _SUMS = ("n_ends", "n_tokens", "n_known", "base_score", "score")
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES) -> DataFrame:
     """Add the ``score`` and ``perplexity`` of each ``text``, with a unigram baseline.
 
     ``score`` is the text's log10 probability, each token's being averaged over the model's
     samples. ``n_tokens`` includes the end token, which is all that an empty text has, and
     ``n_known`` counts the tokens seen in training. ``base_score`` is the log10 probability under
     unigram counts with a half added. ``doc_id`` only spreads the work; it may be null or repeat.
+
+    The shards are scored in ``passes``. Each reads all texts, but holds only its own share of the
+    shuffle on disk.
     """
     identity = {"id": F.expr("coalesce(CAST(doc_id AS bigint), 0)"), "variant": F.hash("text")}
     texts = docs.select("text", *(value.alias(name) for name, value in identity.items()))
@@ -52,19 +57,26 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     visits = texts.mapInArrow(scorer.tail_pairs, "context bigint, word bigint").distinct()
     hosted = visits.join(tail, "word").select("context", *tail.columns)
     hosted = hosted.union(tail.select(F.col("word").alias("context"), "*"))
-    parts = {
-        _WORDS: _as_blocks(hosted, lambda r: scatter(r[1:], vocabulary.word_shards(r[0]))),
-        _PAIRS: _as_blocks(model.pairs, lambda r: scatter(r, vocabulary.pair_shards(r[0], r[1]))),
-        _SINGLE_PAIRS: model.single_pairs,
-        _TOKENS: texts.mapInArrow(scorer.tokens, BLOCKS),
-    }
-    blocks = reduce(DataFrame.union, (parts[k].withColumn("kind", F.lit(k)) for k in parts))
-    shards = blocks.repartitionById(vocabulary.n_shards, "shard")
+    word_blocks = _as_blocks(hosted, lambda r: scatter(r[1:], vocabulary.word_shards(r[0])))
+    pair_blocks = _as_blocks(model.pairs, lambda r: scatter(r, vocabulary.pair_shards(r[0], r[1])))
+    stored = {_WORDS: store(word_blocks), _PAIRS: store(pair_blocks), _SINGLES: model.single_pairs}
     schema = ", ".join(["id bigint, variant int", *(f"{name} double" for name in _SUMS)])
-    partial = shards.sortWithinPartitions("shard", "kind").mapInArrow(scorer.score, schema)
 
+    def add_up(partial: DataFrame) -> DataFrame:
+        return partial.groupBy(*identity).sum(*_SUMS).toDF(*identity, *_SUMS)
+
+    def score_shards(shards: range) -> DataFrame:
+        tokens = texts.mapInArrow(lambda batches: scorer.tokens(batches, shards), BLOCKS)
+        parts = {**stored, _TOKENS: tokens}
+        blocks = reduce(DataFrame.union, (parts[k].withColumn("kind", F.lit(k)) for k in parts))
+        chosen = blocks.where(F.col("shard").between(shards[0], shards[-1]))
+        dealt = chosen.repartitionById(len(shards), "shard").sortWithinPartitions("shard", "kind")
+        return store(add_up(dealt.mapInArrow(scorer.score, schema)))
+
+    every, step = range(vocabulary.n_shards), math.ceil(vocabulary.n_shards / passes)
+    results = [score_shards(every[first : first + step]) for first in every[::step]]
+    sums = add_up(reduce(DataFrame.union, results))
     # Repeated rows were summed together, and their number is that of the end tokens.
-    sums = partial.groupBy(*identity).sum(*_SUMS).toDF(*identity, *_SUMS)
     scores = sums.selectExpr(
         *identity,
         "CAST(n_tokens / n_ends AS bigint) AS n_tokens",
@@ -118,14 +130,15 @@ class _Scorer:
             both = (contexts >= TAIL) & (words >= TAIL)
             yield pa.record_batch({"context": contexts[both], "word": words[both]})
 
-    def tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens(self, batches: Iterator[pa.RecordBatch], wanted: range) -> Iterator[pa.RecordBatch]:
         everywhere = pd.Index(combine(*self.head_pairs.value[:2]))
         for records in buffered(self._records(batches)):
             contexts, words, ids, _ = records
             shards = self.vocabulary.pair_shards(contexts, words)
             free = everywhere.get_indexer(combine(contexts, words)) >= 0
             shards[free] = self.vocabulary.word_shards(ids[free])
-            yield scatter(records, shards)
+            sent = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+            yield scatter(records.take(sent, axis=1), shards[sent])
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
