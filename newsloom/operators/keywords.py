@@ -23,12 +23,9 @@ def lower_case_terms() -> Column:
     return terms(F.lower("text"))
 
 
-def count_terms(docs: DataFrame, *keys: str, listed: Column | None = None) -> DataFrame:
-    """How often each ``term`` occurs per value of ``keys``, as ``n``.
-
-    The terms are the ``lower_case_terms`` of ``text``, unless they are ``listed`` already.
-    """
-    term = F.explode(lower_case_terms() if listed is None else listed).alias("term")
+def count_terms(docs: DataFrame, *keys: str) -> DataFrame:
+    """How often each lower-case ``term`` of ``text`` occurs per value of ``keys``, as ``n``."""
+    term = F.explode(lower_case_terms()).alias("term")
     return docs.select(*keys, term).groupBy(*keys, "term").agg(F.expr("count(1) AS n"))
 
 

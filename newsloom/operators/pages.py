@@ -44,13 +44,22 @@ def fetch_bodies(fetches: DataFrame, min_chars: int = MIN_PARAGRAPH_CHARS) -> Da
 
 def latest_bodies(fetches: DataFrame, min_chars: int = MIN_PARAGRAPH_CHARS) -> DataFrame:
     """Per URL, the body of its latest successful fetch."""
-    latest_first = [F.desc_nulls_last("fetched_at"), F.desc("fetch_id")]
-    return first_per_key(fetch_bodies(fetches, min_chars), ["url"], latest_first).drop("fetched_at")
+    return _latest(fetch_bodies(fetches, min_chars)).drop("fetched_at")
 
 
 def bodies_for(wanted: Measured, fetches: DataFrame) -> DataFrame:
-    """``url`` and ``body`` for the URLs in ``wanted``. If they are few, no other page is parsed."""
-    return latest_bodies(screen(fetches, wanted, "url")).select("url", "body")
+    """``url`` and ``body`` for the URLs in ``wanted`` that have a successful fetch.
+
+    The winning fetches are chosen from the narrow columns. Only the range of their ids is then
+    read with its pages, and if they are few, no other page is parsed.
+    """
+    successes = fetches.where("status < 400")
+    narrow = screen(successes.select("url", "fetched_at", "fetch_id"), wanted, "url")
+    ids = _latest(narrow).select("fetch_id")
+    winners = measure(ids, "min(fetch_id) AS low", "max(fetch_id) AS high")
+    in_range = F.col("fetch_id").between(winners.totals["low"], winners.totals["high"])
+    pages = screen(successes.where(in_range), winners, "fetch_id")
+    return latest_bodies(pages).select("url", "body")
 
 
 def attach_text(listings: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -58,3 +67,7 @@ def attach_text(listings: DataFrame, fetches: DataFrame) -> DataFrame:
     wanted = measure(listings)
     joined = wanted.frame.join(bodies_for(wanted, fetches), "url", "left")
     return joined.selectExpr(*listings.columns, f"{BODY_OR_TITLE} AS text")
+
+
+def _latest(fetches: DataFrame) -> DataFrame:
+    return first_per_key(fetches, ["url"], [F.desc_nulls_last("fetched_at"), F.desc("fetch_id")])

@@ -16,7 +16,8 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from operator import itemgetter
+from functools import reduce
+from operator import itemgetter, truediv
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +48,8 @@ Names = Iterable[str] | DataFrame | None
 
 _PARALLEL_REQUESTS = 32
 _ROWS_PER_ARROW_BATCH = 4096
-_BYTES_PER_ARROW_BATCH = 4 << 20
-_NAME = {"file_name": pa.string()}
 _SPANS = pa.list_(pa.list_(pa.int32()))
-_FILES = pa.schema({**_NAME, "part": pa.string(), "size": pa.int64(), "positions": _SPANS})
-_CONTENTS = pa.schema({**_NAME, "content": pa.binary(), "positions": pa.list_(pa.int32())})
+_FILES = pa.schema({"file_name": "string", "part": "string", "size": "int64", "positions": _SPANS})
 _STAGED = pa.schema([*_FILES, ("n_records", pa.int64()), ("reason", pa.string())])
 
 
@@ -126,18 +124,14 @@ class BatchFolder:
         """``decode_elements`` for the ``sized`` files. A missing one is unreadable."""
         folder = self.folder
 
-        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, size = [], 0
-            for file in (file for batch in batches for file in batch.to_pylist()):
-                rows.append(_load(folder, **file))
-                size += file["size"] or 0
-                if size >= _BYTES_PER_ARROW_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+        @F.arrow_udf("binary")
+        def load(paths: pa.Array) -> pa.Array:
+            return pa.array([path and _read(folder, path) for path in paths.to_pylist()], "binary")
 
+        path = F.expr("if(size > 0, concat_ws('/', file_name, part), NULL)")
+        positions = F.expr("flatten(transform(positions, span -> sequence(span[0], span[1] - 1)))")
         dealt = files.frame.repartition(max(1, min(files.rows, self.tasks_for(files))))
-        contents = dealt.mapInArrow(load, from_arrow_schema(_CONTENTS))
+        contents = dealt.withColumns({"content": load(path), "positions": positions})
         return decode_elements(contents, fields, keep_members)
 
     def records(self, names: Names = None, fields: Fields = ARTICLE_FIELDS) -> DataFrame:
@@ -220,10 +214,8 @@ def _files(batch: Location) -> list[dict]:
     return [dict(part, file_name=batch.name) for part in json.loads((batch / MANIFEST).read())]
 
 
-def _load(folder: Location, file_name: str, part: str | None, size: int, positions: list) -> dict:
-    file = Location(f"{folder / file_name}/{part or ''}")
-    places = positions and np.concatenate([np.arange(*span, dtype=np.int32) for span in positions])
-    return {"file_name": file_name, "content": file.read() if size else None, "positions": places}
+def _read(folder: Location, path: str) -> bytes:
+    return reduce(truediv, path.split("/"), folder).read()
 
 
 def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[dict]]]:

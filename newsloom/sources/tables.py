@@ -66,7 +66,7 @@ class Tables:
         return self._spread(stream, name, keys) if keys else stream
 
     def arrivals(self, name: str, *keys: str) -> DataFrame:
-        """A ``stream`` of which every round takes all the files that have landed."""
+        """A ``stream`` of which every micro-batch takes all the files that have landed."""
         return self.stream(name, *keys, files_per_batch=None)
 
     def _spread(self, table: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:

@@ -14,7 +14,7 @@ from newsloom.sources.store import Table
 from newsloom.streaming.crawl import ARTICLE_SCHEMA
 from newsloom.streaming.runner import start_stream
 
-BATCHES_PER_ROUND = 10_000
+FILES_PER_BATCH = 10_000
 PROCESSED_SCHEMA = f"file_name string, record_pos int, {ARTICLE_SCHEMA}, processed_text string"
 
 
@@ -23,13 +23,13 @@ def follow_drop_folder(
     processed: Table,
     quarantine: Table,
     cleaner: Cleaner,
-    files_per_batch: int = BATCHES_PER_ROUND,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each finished batch's cleaned records to ``processed``, exactly once.
 
-    Files that are not a JSON array are appended to ``quarantine`` with the reason. A round opens
-    only the files that arrived. Spark announces no empty files, so those are set aside at a start.
+    Files that are not a JSON array are appended to ``quarantine`` with the reason. Each file is
+    opened once, when it arrives. Spark announces no empty files, so those are set aside at a start.
     """
 
     def set_aside(rejected: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """The crawl as streams. No row is ever dropped for being late, so there are no watermarks.
 
 Everything that a job must remember about a URL is in keyed streaming state. Stored articles and
-landed pages enter that state as streams too, so each is read once, and a round costs what arrived
-in it. Spark commits the state and the offsets together, and replays a round with the same result.
+landed pages enter that state as streams too, so each is read once, and a micro-batch costs what
+arrived in it. After a stop, Spark replays the unfinished one from the same state, to the same rows.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def follow_new_urls(
 ) -> StreamingQuery:
     """Append each URL that ``articles`` lacks to ``fetch_list``, once, when it is first listed.
 
-    Both inputs are streams, and ``articles`` delivers all that is stored in its first round.
+    Both inputs are streams, and ``articles`` delivers all that is stored at once.
     """
     listings = logged_entries(raw_entries).select("url", F.struct(*ENTRY_KEY).alias("listing"))
     new = _newly_listed(listings, articles).select("url", "listing.*")
@@ -104,12 +104,12 @@ def _by_url(streams: list[DataFrame], *remembered: str) -> DataFrame:
 def _newly_listed(
     listings: DataFrame, articles: DataFrame, pages: DataFrame | None = None
 ) -> DataFrame:
-    """The state of the URLs that this round lists, that no other round did and no article has."""
-    # In a stream, the current time is that of the round's start, also when it is replayed.
+    """The state of the URLs that no article has and that only this micro-batch lists."""
+    # In a stream, the current time is that of the micro-batch's start, also when it is replayed.
     stamped = listings.withColumn("listed_at", F.current_timestamp())
     stored = articles.where("url IS NOT NULL").selectExpr("url", "true AS is_stored")
-    rounds = "min(listed_at) AS first_at", "max(listed_at) AS last_at"
-    remembered = *rounds, "max(is_stored) AS is_stored", _FIRST_LISTING
+    times = "min(listed_at) AS first_at", "max(listed_at) AS last_at"
+    remembered = *times, "max(is_stored) AS is_stored", _FIRST_LISTING
     if pages is None:
         state = _by_url([stamped, stored], *remembered)
     else:

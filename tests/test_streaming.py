@@ -79,7 +79,7 @@ def test_payloads_become_articles_once(spark, sample, arriving, tmp_path):
     assert_same_rows(crawled.read(), run_sql(streams_sql.STREAM_INGEST, sample.folder.path))
 
 
-def test_a_round_reads_and_touches_only_what_arrived(spark, frame, arriving, tmp_path, monkeypatch):
+def test_a_micro_batch_touches_only_what_arrived(spark, frame, arriving, tmp_path, monkeypatch):
     body, folder = "A paragraph that is long enough to be kept.", arriving.folder.path
     land(folder, "articles", [article(n, "", url=f"old{n}") for n in range(500)])
     land(folder, "page_fetches", [(n, f"u{n}", hour(0), 200, f"<p>{body}") for n in range(500)])
