@@ -15,15 +15,13 @@ from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from itertools import accumulate, pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.frames import limit_batches, struct_function, text_or_empty
+from newsloom.llm.frames import limit_batches, spare_name, struct_function
 
 _SECTION_SIZE = 8
-_RANGES_PER_PARTITION = 4
 _PARAGRAPH = re.compile(r"[^\n]+[\r\n]*|[\r\n]+")
 _SENTENCE = re.compile(r"[^.!?]+[.!?]*\s*|[.!?]+\s*")
 _LEVELS = (b"sentence", b"paragraph", b"section", b"document")
@@ -62,35 +60,20 @@ def compare_trees(old: Column, new: Column) -> Column:
     return struct_function(compare, schema)(old["nodes"], new["nodes"])
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the ``next_text`` by ``doc_id``; the first follows the last.
+def with_fingerprints(docs: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
+    """Add the ``tree`` of ``text`` and its root, the ``fingerprint``.
 
-    Null texts become empty. Rows with the same ``doc_id`` follow each other by text, and a row
-    without one is followed by an empty text. The ids are cut into ranges of about equal size,
-    whose first rows also visit the range before, so no task orders the whole table.
+    ``versions`` names other text columns. Each is fingerprinted too, in ``<name>_fingerprint``,
+    and ``<name>_changes`` holds what ``compare_trees`` finds between ``text`` and it.
     """
-    spark = docs.sparkSession
-    limit_batches(spark)
-    n_ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select("doc_id").dropna().repartitionByRange(n_ranges, "doc_id")
-    least = ids.groupBy(F.spark_partition_id()).min("doc_id").collect()
-    firsts = np.array(sorted(row[1] for row in least) or [0])
-
-    @F.arrow_udf("array<int>")
-    def ranges_of(ids: pa.Array, hashes: pa.Array) -> pa.Array:
-        values, is_named = ids.fill_null(0).to_numpy(), np.array(ids.is_valid())
-        own = np.where(is_named, firsts.searchsorted(values, "right") - 1, hashes) % len(firsts)
-        visits = np.stack([np.ones_like(is_named), is_named & (firsts[own] == values)], axis=1)
-        both = np.stack([own, (own - 1) % len(firsts)], axis=1).astype(np.int32)
-        offsets = np.append(0, visits.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, both[visits])
-
-    visits = F.posexplode(ranges_of("doc_id", F.hash("text"))).alias("is_visit", "range")
-    placed = docs.select("doc_id", text_or_empty().alias("text"), visits)
-    order = Window.partitionBy("range").orderBy("is_visit", "doc_id", "text")
-    following = F.when(F.isnull("doc_id"), "").otherwise(F.lead("text").over(order))
-    paired = placed.withColumn("next_text", following).where("is_visit = 0")
-    return paired.select("doc_id", "text", "next_text")
+    limit_batches(docs.sparkSession)
+    spare = {name: spare_name(docs) + name for name in versions}
+    trees = {"tree": merkle_tree("text"), **{spare[name]: merkle_tree(name) for name in versions}}
+    added = {"fingerprint": F.col("tree.root")}
+    for name in versions:
+        added[f"{name}_fingerprint"] = F.col(spare[name])["root"]
+        added[f"{name}_changes"] = compare_trees(F.col("tree"), F.col(spare[name]))
+    return docs.withColumns(trees).withColumns(added).drop(*spare.values())
 
 
 def _tree(text: str) -> tuple[str, bytes]:

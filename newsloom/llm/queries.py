@@ -14,7 +14,6 @@ from newsloom.llm import mixing, quality, toxicity
 from newsloom.llm.capture_index import capture_index
 from newsloom.llm.decontamination import with_benchmark_hits
 from newsloom.llm.frames import text_or_empty
-from newsloom.llm.merkle import compare_trees, merkle_tree, with_next_text
 from newsloom.llm.perplexity import with_perplexity
 from newsloom.llm.pitman_yor import train_language_model
 from newsloom.llm.simhash import near_duplicate_groups
@@ -59,34 +58,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(1), *counts, "base_score", "score", "perplexity")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's Merkle root, and its likeness to the next document and to an edited copy.
-
-    The edit replaces the last quarter by the start of the next document. Together the two
-    likenesses show how well fingerprints tell a revision from another text.
-    """
-    quarter = "CAST(length(text) DIV 4 AS int)"
-    edit = f"left(text, length(text) - {quarter}) || left(next_text, {quarter})"
-    texts = with_next_text(_texts(spark, folder)).withColumn("edited_text", F.expr(edit))
-    trees = texts.select(
-        "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        *(merkle_tree(f"{kind}text").alias(f"{kind}tree") for kind in ("", "edited_", "next_")),
-    )
-    changes = {k: compare_trees(F.col("tree"), F.col(f"{k}_tree")) for k in ("edited", "next")}
-    return trees.withColumns(changes).selectExpr(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "tree.root AS fingerprint",
-        "edited_tree.root AS edited_fingerprint",
-        "edited.likeness AS near_edited",
-        "next.likeness AS near_next",
-        "get(edited.removed, 0).start AS first_edit_at",
-    )
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, learned from the labels outside fold 0."""
     docs = _texts(spark, folder)

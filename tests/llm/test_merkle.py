@@ -1,22 +1,17 @@
-import random
-
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from newsloom.llm import merkle
-from newsloom.llm.merkle import compare_trees, merkle_tree, with_next_text
-from tests.llm.corpus import DOCS, prose
+from newsloom.llm.merkle import with_fingerprints
+from tests.llm.corpus import prose
 
 TEXTS = st.text("ab.!\n\r é\U0001f600", max_size=12)
 
 
 def compared(frame, pairs):
-    trees = frame("old string, new string", pairs).select(
-        merkle_tree("old").alias("old"), merkle_tree("new").alias("new")
-    )
-    return [row[0] for row in trees.select(compare_trees(F.col("old"), F.col("new"))).collect()]
+    versions = with_fingerprints(frame("text string, new string", pairs), ["new"])
+    return [row.new_changes for row in versions.collect()]
 
 
 @given(TEXTS, TEXTS)
@@ -56,11 +51,9 @@ def test_an_insertion_into_a_long_text_opens_few_branches(monkeypatch):
     assert len(opened) <= 6
 
 
-@pytest.mark.parametrize("n_docs", [0, 1, 2, 500])
-def test_every_document_is_followed_by_the_next(frame, n_docs):
-    chance = random.Random(n_docs)
-    ids = sorted(chance.getrandbits(64) - 2**63 for _ in range(n_docs))
-    docs = sorted([(doc_id, f"text {doc_id}") for doc_id in ids] + [(i, "again") for i in ids[::3]])
-    expected = [(*doc, docs[(place + 1) % len(docs)][1]) for place, doc in enumerate(docs)]
-    rows = with_next_text(frame(DOCS, [*chance.sample(docs, len(docs)), (None, None)])).collect()
-    assert sorted(map(tuple, rows), key=str) == sorted([*expected, (None, "", "")], key=str)
+def test_equal_texts_have_equal_fingerprints_and_no_rows_give_none(frame):
+    long = prose(1, 100_000)
+    texts = frame("text string", [(None,), ("",), (long,), (long,), (long + " ",)])
+    roots = [row.fingerprint for row in with_fingerprints(texts).collect()]
+    assert [roots.index(root) for root in roots] == [0, 0, 2, 2, 4]
+    assert compared(frame, []) == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from newsloom.llm.decontamination import with_benchmark_hits
 from newsloom.llm.frames import store
-from newsloom.llm.merkle import with_next_text
+from newsloom.llm.merkle import with_fingerprints
 from newsloom.llm.substrings import remove_repeated_passages
 from newsloom.llm.toxicity import ToxicityClassifier
 from newsloom.llm.warc import write_archives
@@ -88,11 +88,11 @@ def test_operators_replace_only_their_own_columns(frame, tmp_path):
     results = [
         (remove_repeated_passages(rows), {"removed", "n_removed"}),
         (with_benchmark_hits(rows, benchmark), {"items", "hit_words", "n_words"}),
+        (with_fingerprints(rows, ["html"]), {"fingerprint", "tree"}),
         (toxicity.score(rows), {"score"}),
         (with_main_text(rows, induce_wrappers(rows)), set()),
     ]
     for result, own in results:
         first, second = result.collect()
         assert first == second and {name for name in CLASHING if first[name] != "mine"} == own
-    assert with_next_text(rows).count() == 2
     assert sum(row.n_records for row in write_archives(rows, tmp_path).collect()) == 2

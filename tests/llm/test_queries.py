@@ -16,7 +16,6 @@ from tests.support import assert_same_rows, mapping, rows_of
 QUERIES = [
     queries.substring_dedup,
     queries.language_model_scores,
-    queries.document_fingerprints,
     queries.quality_scores,
     queries.toxicity_scores,
     queries.warc_captures,
@@ -71,18 +70,6 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, folder,
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-def test_document_fingerprints(spark, folder, docs):
-    rows = sorted(queries.document_fingerprints(spark, folder).collect())
-    texts = [text for _, text in docs]
-    for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        assert (row.n_chars, row.edited_sha256) == (len(text), sha256(edited))
-        assert (row.fingerprint == row.edited_fingerprint) == (text == edited)
-    roots = [row.fingerprint for row in rows]
-    assert len(set(roots)) == len(set(texts)) == len(set(zip(roots, texts)))
-    assert sum(row.near_edited > row.near_next for row in rows) > 0.95 * len(rows)
-
-
 @pytest.mark.parametrize(
     ("query", "label", "accuracy"),
     [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)],

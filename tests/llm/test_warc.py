@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import os
 from datetime import UTC, datetime
 from itertools import accumulate, chain
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -65,6 +67,19 @@ def test_small_payloads_can_be_exempt_and_rewriting_adds_no_files(frame, tmp_pat
     assert len(list(tmp_path.iterdir())) == archives.count()
 
 
+def test_a_task_that_dies_after_publishing_repeats_no_record(frame, tmp_path, monkeypatch):
+    publish = warc._publish
+
+    def publish_then_die(folder, members):
+        listed = publish(folder, members)
+        return listed if TaskContext.get().attemptNumber() else os._exit(1)
+
+    monkeypatch.setattr(warc, "_publish", publish_then_die)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1000)
+    archives = write_archives(frame(PAGES, [(n, "u", str(n)) for n in range(40)]), tmp_path)
+    assert sorted(row.page_id for row in read_archives(archives).collect()) == list(range(40))
+
+
 def test_damage_is_noticed(frame, tmp_path):
     (listed,) = write_archives(frame(PAGES, [(1, "u", "<p>right</p>")]), tmp_path).collect()
     # Both kinds of damage are made up for the test.
