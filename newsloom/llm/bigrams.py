@@ -16,7 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.blocks import BLOCKS, buffered, matrix_of, pack, run_starts, scatter, unpack
+from newsloom.llm.blocks import (
+    BLOCKS,
+    as_rows,
+    buffered,
+    matrices_of,
+    matrix_of,
+    pack,
+    run_starts,
+    scatter,
+)
 from newsloom.llm.frames import limit_batches, pieces, store, store_measured
 from newsloom.llm.words import Words, combine
 
@@ -111,21 +120,15 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Da
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         counts = np.empty((3, 0), np.int64)
-        arrived = (unpack(block) for batch in batches for block in batch["block"].to_pylist())
-        for more in buffered(arrived):
+        for more in buffered(matrices_of(batches)):
             counts = _add_up(np.hstack([counts, more]))
         once = counts[2] == 1
         packed = {"once": [pack(counts[:2, once])], "often": [pack(counts[:, ~once])]}
         yield pa.record_batch({"shard": pa.array(key), **packed})
 
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch["often"].to_pylist():
-                yield pa.record_batch(list(unpack(block)), ["context", "word", "customers"])
-
     by_shard = texts.mapInArrow(count, BLOCKS).groupBy("shard")
     shards = store(by_shard.applyInArrow(merge, "shard int, once binary, often binary"))
-    often = shards.select("often").mapInArrow(as_rows, "context long, word long, customers long")
+    often = as_rows(shards.selectExpr("often AS block"), "context", "word", "customers")
     return shards.selectExpr("shard", "once AS block"), often
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 BUFFER_RECORDS = 500_000
 BLOCKS = "shard int, block binary"
@@ -72,3 +73,16 @@ def scatter(matrix: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     packed = [pack(matrix.take(records, axis=1)) for records in np.split(order, starts)[1:]]
     numbers = shards[order[starts]].astype(np.int32)
     return pa.record_batch({"shard": numbers, "block": pa.array(packed, pa.binary())})
+
+
+def matrices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (unpack(block) for batch in batches for block in batch["block"].to_pylist())
+
+
+def as_rows(blocks: DataFrame, *names: str) -> DataFrame:
+    """The records of every ``block`` as rows."""
+
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(matrix), list(names)) for matrix in matrices_of(batches))
+
+    return blocks.select("block").mapInArrow(unpack_all, ", ".join(f"{n} bigint" for n in names))

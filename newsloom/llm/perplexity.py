@@ -1,8 +1,8 @@
 """Scoring of texts under a sharded Pitman-Yor language model.
 
 Tokens travel in blocks to the shard of their word pair. A task holds one shard of the model and
-streams the tokens past it. The most frequent pairs are known to every shard and are spread by
-document, so that a hot pair makes no hot task.
+streams the tokens past it, and each document's partial sums travel back in blocks. The most
+frequent pairs are known to every shard and are spread by document, so that none makes a hot task.
 """
 
 from __future__ import annotations
@@ -22,16 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.bigrams import TAIL, Vocabulary, most_frequent
-from newsloom.llm.blocks import BLOCKS, buffered, matrix_of, run_starts, scatter, unpack
+from newsloom.llm.blocks import (
+    BLOCKS,
+    as_rows,
+    buffered,
+    matrices_of,
+    matrix_of,
+    run_starts,
+    scatter,
+    unpack,
+)
 from newsloom.llm.frames import attach, pieces, store
 from newsloom.llm.pitman_yor import LanguageModel, Sampling
 from newsloom.llm.words import combine
 
 HEAD_PAIRS = 1 << 14
-PASSES = 2
+PASSES = 3
 
-_WORDS, _PAIRS, _SINGLES, _TOKENS = range(4)
+_WORDS, _PAIRS, _SINGLES, _TOKENS, _TAIL_PAIRS = range(5)
 _SUMS = ("n_ends", "n_tokens", "n_known", "base_score", "score")
+_SUM_ROWS = ", ".join(["id bigint, variant bigint", *(f"{name} double" for name in _SUMS)])
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES) -> DataFrame:
@@ -42,8 +52,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
     ``n_known`` counts the tokens seen in training. ``base_score`` is the log10 probability under
     unigram counts with a half added. ``doc_id`` only spreads the work; it may be null or repeat.
 
-    The shards are scored in ``passes``. Each reads all texts, but holds only its own share of the
-    shuffle on disk.
+    The shards are scored in ``passes``. Each holds only its own share of the shuffle on disk.
     """
     identity = {"id": F.expr("coalesce(CAST(doc_id AS bigint), 0)"), "variant": F.hash("text")}
     texts = docs.select("text", *(value.alias(name) for name, value in identity.items()))
@@ -51,31 +60,27 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
     samples = (F.col("kept")[i].alias(f"kept_{i}") for i in range(3 * model.sampling.samples))
     words = model.words.select("word", "count", *samples)
     scorer = _Scorer.of(model, words)
+    tokens = store(texts.mapInArrow(scorer.tokens, f"{BLOCKS}, kind int"))
 
     # A pair of two tail words lives with its context, so its word's counts must go there too.
     tail = words.where(F.col("word") >= TAIL)
-    visits = texts.mapInArrow(scorer.tail_pairs, "context bigint, word bigint").distinct()
+    visits = as_rows(tokens.where(F.col("kind") == _TAIL_PAIRS), "context", "word").distinct()
     hosted = visits.join(tail, "word").select("context", *tail.columns)
     hosted = hosted.union(tail.select(F.col("word").alias("context"), "*"))
     word_blocks = _as_blocks(hosted, lambda r: scatter(r[1:], vocabulary.word_shards(r[0])))
     pair_blocks = _as_blocks(model.pairs, lambda r: scatter(r, vocabulary.pair_shards(r[0], r[1])))
-    stored = {_WORDS: store(word_blocks), _PAIRS: store(pair_blocks), _SINGLES: model.single_pairs}
-    schema = ", ".join(["id bigint, variant int", *(f"{name} double" for name in _SUMS)])
-
-    def add_up(partial: DataFrame) -> DataFrame:
-        return partial.groupBy(*identity).sum(*_SUMS).toDF(*identity, *_SUMS)
+    parts = {_WORDS: store(word_blocks), _PAIRS: store(pair_blocks), _SINGLES: model.single_pairs}
+    blocks = reduce(DataFrame.union, (parts[k].withColumn("kind", F.lit(k)) for k in parts), tokens)
 
     def score_shards(shards: range) -> DataFrame:
-        tokens = texts.mapInArrow(lambda batches: scorer.tokens(batches, shards), BLOCKS)
-        parts = {**stored, _TOKENS: tokens}
-        blocks = reduce(DataFrame.union, (parts[k].withColumn("kind", F.lit(k)) for k in parts))
         chosen = blocks.where(F.col("shard").between(shards[0], shards[-1]))
         dealt = chosen.repartitionById(len(shards), "shard").sortWithinPartitions("shard", "kind")
-        return store(add_up(dealt.mapInArrow(scorer.score, schema)))
+        partial = dealt.mapInArrow(lambda batches: scorer.score(batches, len(shards)), BLOCKS)
+        return store(partial.repartitionById(len(shards), "shard").mapInArrow(_add_up, _SUM_ROWS))
 
     every, step = range(vocabulary.n_shards), math.ceil(vocabulary.n_shards / passes)
     results = [score_shards(every[first : first + step]) for first in every[::step]]
-    sums = add_up(reduce(DataFrame.union, results))
+    sums = reduce(DataFrame.union, results).groupBy(*identity).sum(*_SUMS).toDF(*identity, *_SUMS)
     # Repeated rows were summed together, and their number is that of the end tokens.
     scores = sums.selectExpr(
         *identity,
@@ -92,6 +97,15 @@ def _as_blocks(rows: DataFrame, route: Callable[[np.ndarray], pa.RecordBatch]) -
     return rows.mapInArrow(lambda batches: map(route, buffered(map(matrix_of, batches))), BLOCKS)
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of partial sums as ``_SUM_ROWS``. The last two fields are the bits of doubles."""
+    for records in buffered(matrices_of(batches)):
+        columns = [*records[:2], *records[2:-2].astype(float), *records[-2:].view(float)]
+        by_text = pa.table(columns, ["id", "variant", *_SUMS]).group_by(["id", "variant"], False)
+        sums = by_text.aggregate([(name, "sum") for name in _SUMS])
+        yield from sums.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()
+
+
 class _Lookup:
     """Values by key, with ``default`` for an unknown key. Repeated keys have equal values."""
 
@@ -125,22 +139,22 @@ class _Scorer:
             ship(matrix_of(most_frequent(in_head, "customers", HEAD_PAIRS))),
         )
 
-    def tail_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contexts, words, *_ in self._records(batches):
-            both = (contexts >= TAIL) & (words >= TAIL)
-            yield pa.record_batch({"context": contexts[both], "word": words[both]})
-
-    def tokens(self, batches: Iterator[pa.RecordBatch], wanted: range) -> Iterator[pa.RecordBatch]:
+    def tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's tokens, and under shard -1 the pairs of two tail words among them."""
         everywhere = pd.Index(combine(*self.head_pairs.value[:2]))
         for records in buffered(self._records(batches)):
             contexts, words, ids, _ = records
             shards = self.vocabulary.pair_shards(contexts, words)
             free = everywhere.get_indexer(combine(contexts, words)) >= 0
             shards[free] = self.vocabulary.word_shards(ids[free])
-            sent = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-            yield scatter(records.take(sent, axis=1), shards[sent])
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            both = records[:2, (contexts >= TAIL) & (words >= TAIL)]
+            outputs = {_TOKENS: (records, shards), _TAIL_PAIRS: (both, np.full(both.shape[1], -1))}
+            for kind, output in outputs.items():
+                blocks = scatter(*output)
+                yield blocks.append_column("kind", pa.array([kind] * len(blocks), pa.int32()))
+
+    def score(self, batches: Iterator[pa.RecordBatch], n_returns: int) -> Iterator[pa.RecordBatch]:
+        """From blocks sorted by shard and kind, blocks of partial sums, dealt by document."""
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, shard in groupby(rows, itemgetter("shard")):
             words = [np.empty((len(self.head_words.value) + 1, 0), np.int64)]
@@ -150,7 +164,8 @@ class _Scorer:
                 if kind == _WORDS:
                     words.extend(matrices)
                 elif kind == _TOKENS:
-                    yield from self._score_shard(np.hstack(words), pairs, matrices)
+                    for sums in buffered(self._score_shard(np.hstack(words), pairs, matrices)):
+                        yield scatter(sums, combine(sums[0], sums[1]) % n_returns)
                 else:
                     pairs.extend(self._masses(*matrix) for matrix in matrices)
 
@@ -167,7 +182,7 @@ class _Scorer:
 
     def _score_shard(
         self, tail: np.ndarray, pairs: list[tuple], tokens: Iterator[np.ndarray]
-    ) -> Iterator[pa.RecordBatch]:
+    ) -> Iterator[np.ndarray]:
         discount, strength = self.sampling.discount, self.sampling.strength
         head, n_symbols = self.head_words.value, self.vocabulary.n_words + 1
         masses = _Lookup(*map(np.concatenate, zip(*pairs)), default=np.zeros(1))
@@ -189,9 +204,8 @@ class _Scorer:
             passed_on = sum(b[context] * p[word] for b, p in zip(backoff, in_parent)) / len(backoff)
             predicted = np.log10((own + passed_on) / (strength + counts[context]))
 
-            ends, every = self.vocabulary.is_end(records[1]), np.ones(len(word))
-            values = zip(_SUMS, (ends, every, counts[word] > 0, unigram[word], predicted))
             starts = run_starts(records[2:])
-            sums = {name: np.add.reduceat(value, starts, dtype=float) for name, value in values}
-            identity = {"id": records[2, starts], "variant": records[3, starts].astype(np.int32)}
-            yield pa.record_batch({**identity, **sums})
+            counted = self.vocabulary.is_end(records[1]), np.ones(len(word), bool), counts[word] > 0
+            tallies = [np.add.reduceat(flags, starts, dtype=np.int64) for flags in counted]
+            logs = [np.add.reduceat(terms, starts) for terms in (unigram[word], predicted)]
+            yield np.vstack([records[2:, starts], *tallies, np.array(logs).view(np.int64)])

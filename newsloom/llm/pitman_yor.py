@@ -72,10 +72,12 @@ def train_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> La
     single_pairs, pairs = count_pairs(texts, vocabulary)
     pairs = store(pairs).withColumn("kept", F.lit(0).cast("bigint"))
 
-    # The chain starts with every customer of a context at a table of their own.
-    words = counts.where("count > 1").selectExpr(
-        "*", "CAST(array() AS array<bigint>) AS kept", "count AS own_tables", "count AS customers"
-    )
+    # The chain starts with all customers of a dish at one table.
+    sharing = _sums_by_word(pairs, "customers - 1")
+    words = counts.where("count > 1").join(sharing, "word", "left")
+    least = "struct(count - nvl(as_context, 0) AS own_tables, count - nvl(as_dish, 0) AS customers)"
+    words = words.selectExpr("word", "count", "array_repeat(0L, 0) AS kept", f"{least} AS least")
+    words = words.select("*", "least.*")
     state = _reseat_parent(words, vocabulary, vocabulary.n_words, sampling, sweep=0)
     words, parent = state.frame, []
     for sweep in range(1, sampling.burn_in + sampling.samples + 1):
@@ -159,16 +161,20 @@ def _reseat_contexts(
 
 
 def _recount(words: DataFrame, seated: DataFrame) -> DataFrame:
-    """Each word's ``own_tables`` and parent ``customers``: its count less those sharing a table."""
-    sharing = seated.where("tables < customers").selectExpr(
-        "stack(2, context, customers - tables, 0L, word, 0L, customers - tables) "
-        "AS (word, as_context, as_dish)"
-    )
-    sums = sharing.groupBy("word").sum("as_context", "as_dish").toDF(*sharing.columns)
-    return words.join(sums, "word", "left").selectExpr(
+    """Each word's ``own_tables`` and parent ``customers``: the ``least`` and all further tables."""
+    further = _sums_by_word(seated.where("tables > 1"), "tables - 1")
+    return words.join(further, "word", "left").selectExpr(
         "word",
         "count",
         "kept",
-        "count - coalesce(as_context, 0) AS own_tables",
-        "count - coalesce(as_dish, 0) AS customers",
+        "least",
+        "least.own_tables + coalesce(as_context, 0) AS own_tables",
+        "least.customers + coalesce(as_dish, 0) AS customers",
     )
+
+
+def _sums_by_word(pairs: DataFrame, value: str) -> DataFrame:
+    """The sum of ``value`` over the pairs that have a ``word`` ``as_context`` and ``as_dish``."""
+    sides = f"stack(2, context, {value}, 0L, word, 0L, {value}) AS (word, as_context, as_dish)"
+    both = pairs.selectExpr(sides)
+    return both.groupBy("word").sum("as_context", "as_dish").toDF(*both.columns)

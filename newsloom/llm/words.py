@@ -38,8 +38,10 @@ class Words:
         """Split at ASCII white space."""
         parts = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         is_word = pc.binary_length(parts.values).to_numpy() > 0
-        offsets = np.append(0, is_word.cumsum())[parts.offsets.to_numpy()]
-        return cls(parts.values.filter(is_word), offsets)
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        if is_word.all():
+            return cls(parts.values, offsets)
+        return cls(parts.values.filter(is_word), np.append(0, is_word.cumsum())[offsets])
 
     @classmethod
     def lower_case(cls, texts: pa.Array) -> Words:
