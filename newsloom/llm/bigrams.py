@@ -11,21 +11,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.blocks import (
-    BLOCKS,
-    as_rows,
-    buffered,
-    matrices_of,
-    matrix_of,
-    pack,
-    run_starts,
-    scatter,
-)
+from newsloom.llm.blocks import BLOCKS, as_rows, buffered, matrices_of, matrix_of, pack, scatter
 from newsloom.llm.frames import limit_batches, pieces, store, store_measured
 from newsloom.llm.words import Words, combine
 
@@ -122,8 +114,11 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Da
         counts = np.empty((3, 0), np.int64)
         for more in buffered(matrices_of(batches)):
             counts = _add_up(np.hstack([counts, more]))
-        once = counts[2] == 1
-        packed = {"once": [pack(counts[:2, once])], "often": [pack(counts[:, ~once])]}
+        # Pairs compress better in the order of their contexts.
+        order = np.argsort(counts[0])
+        is_single = counts[2, order] == 1
+        once, often = counts[:2].take(order[is_single], 1), counts.take(order[~is_single], 1)
+        packed = {"once": [pack(once)], "often": [pack(often)]}
         yield pa.record_batch({"shard": pa.array(key), **packed})
 
     by_shard = texts.mapInArrow(count, BLOCKS).groupBy("shard")
@@ -147,14 +142,14 @@ def most_frequent(rows: DataFrame, count: str, limit: int) -> pa.Table:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different tokens' hashes, which of them each token is, and each text's length."""
     words = Words.lower_case(texts)
-    hashes, which = words.distinct_hashes()
+    which, hashes = pd.factorize(words.hashes(), size_hint=1 << 16)
     which = np.insert(which, words.offsets[1:], len(hashes))
     return np.append((hashes >> 2).view(np.int64) | TAIL, _BOUNDARY), which, words.counts + 1
 
 
 def _add_up(counts: np.ndarray) -> np.ndarray:
-    """Sum the counts of equal pairs. The result is ordered by context, which compresses well."""
-    counts = counts.take(np.argsort(combine(counts[0], counts[1])), axis=1)
-    starts = run_starts(counts[:2])
-    counts[2, starts] = np.add.reduceat(counts[2], starts)
-    return counts.take(starts[np.argsort(counts[0, starts])], axis=1)
+    """Sum the counts of equal pairs."""
+    which, different = pd.factorize(combine(counts[0], counts[1]))
+    examples = np.empty(len(different), np.int64)
+    examples[which] = np.arange(len(which))
+    return np.vstack([counts[:2].take(examples, 1), np.bincount(which, counts[2]).astype(np.int64)])

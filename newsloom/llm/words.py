@@ -16,6 +16,8 @@ from newsloom.llm.frames import text_or_empty
 
 SEED = 42
 
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_PUNCTUATION = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
@@ -66,14 +68,23 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the different words, and for each word which of them it has."""
-        encoded = self.values.dictionary_encode()
-        return xxh64(encoded.dictionary), encoded.indices.to_numpy()
-
     def hashes(self) -> np.ndarray:
-        hashes, which = self.distinct_hashes()
-        return hashes[which]
+        """A 64-bit hash of each word. All short words are hashed together, eight bytes a step."""
+        if not len(self.values):
+            return np.empty(0, np.uint64)
+        _, offsets, content = self.values.buffers()
+        edges = np.frombuffer(offsets, np.int32, len(self.values) + 1, 4 * self.values.offset)
+        starts, sizes = edges[:-1].astype(np.int64), np.diff(edges).astype(np.int64)
+        eight_from = np.ndarray(edges[-1], "<u8", bytes(content) + bytes(8), strides=1)
+        hashes = combine(eight_from[starts] & _FIRST_BYTES[sizes.clip(max=8)], sizes)
+        longer = np.flatnonzero(sizes > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            rest = sizes[longer] - done
+            part = eight_from[starts[longer] + done] & _FIRST_BYTES[rest.clip(max=8)]
+            hashes[longer] = combine(hashes[longer], part)
+            longer = longer[rest > 8]
+        hashes[longer] = xxh64(self.values.take(longer))
+        return hashes
 
 
 def xxh64(strings: pa.Array) -> np.ndarray:
