@@ -89,10 +89,8 @@ class BatchFolder:
                     yield pa.RecordBatch.from_pylist(rows, _FILES)
 
         if not isinstance(names, DataFrame):
-            # Spark has no size estimate for a frame made from a list. That keeps it from taking
-            # the records to be as small as their names, and broadcasting them.
-            listed = [(None,)] if names is None else [(name,) for name in names]
-            names = self.spark.createDataFrame(listed, "file_name string")
+            listed = pa.array([None] if names is None else list(names), pa.string())
+            names = _unsized(self.spark.createDataFrame(pa.table({"file_name": listed})))
         return names.select("file_name").mapInArrow(expand, from_arrow_schema(_FILES))
 
     def published(self) -> DataFrame:
@@ -200,6 +198,15 @@ def gather(records: DataFrame) -> DataFrame:
     return records.hint("rebalance", "file_name").sortWithinPartitions("file_name")
 
 
+def _unsized(names: DataFrame) -> DataFrame:
+    """The same rows without a size estimate.
+
+    Spark would otherwise take the records to be as small as their files' names, and broadcast them.
+    """
+    spark = names.sparkSession
+    return names.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), names.schema))
+
+
 def _may_be_batch(child: FileInfo) -> bool:
     """An exported batch is named after its id, which need not have the usual prefix."""
     name = child.base_name
