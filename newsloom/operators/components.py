@@ -16,18 +16,26 @@ from newsloom.sources.scratch import Measured, checkpoint, measure, write_and_re
 EDGES_PER_TASK = 2_000_000
 
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``–``b``, its ``component``, named by one of its nodes.
 
     While the graph has more than ``EDGES_PER_TASK`` edges, every node merges into whichever of
     itself and its neighbours hashes lowest. That removes a fixed share of the nodes whatever the
     graph's shape, so even a long chain takes a logarithmic number of steps.
     """
+    return _contract(edges, depth=0).frame
+
+
+def component_lookup(edges: DataFrame, n_edges: int) -> Measured:
+    """The measured ``connected_components`` of a graph that has ``n_edges`` edges at most."""
+    return _finish(edges) if n_edges <= EDGES_PER_TASK else _contract(edges, depth=0)
+
+
+def _contract(edges: DataFrame, depth: int) -> Measured:
     undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     graph = measure(undirected, store=write_and_read if depth else checkpoint)
     if graph.rows <= EDGES_PER_TASK:
-        labelled = graph.frame.coalesce(1).mapInArrow(_label, "node bigint, component bigint")
-        return checkpoint(labelled)
+        return _finish(graph.frame)
 
     choices = graph.frame.selectExpr("explode(array(a, b)) AS node", "a", "b").selectExpr(
         "node", "explode(array(a, b)) AS choice"
@@ -35,10 +43,14 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     leader = F.expr(f"min_by(choice, xxhash64({depth}, choice)) AS leader")
     leaders = measure(choices.groupBy("node").agg(leader))
     contracted = join_both_ends(graph.frame, leaders, "leader").where("leader_a != leader_b")
-    above = connected_components(contracted.selectExpr("leader_a AS a", "leader_b AS b"), depth + 1)
-    above = above.toDF("leader", "component")
+    above = _contract(contracted.selectExpr("leader_a AS a", "leader_b AS b"), depth + 1)
+    above = replace(above, frame=above.frame.toDF("leader", "component"))
     labelled = join_lookup(leaders.frame, above, ["leader"], spread_by=["node"], how="left")
-    return checkpoint(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    return measure(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+
+
+def _finish(edges: DataFrame) -> Measured:
+    return measure(edges.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
 
 
 def join_both_ends(edges: DataFrame, nodes: Measured, value: str) -> DataFrame:

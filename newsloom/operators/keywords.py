@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import terms
-from newsloom.operators.skew import join_lookup, top_per_group
-from newsloom.sources.scratch import checkpoint, measure
+from newsloom.operators.skew import bounded_by, join_lookup, top_per_group
+from newsloom.sources.scratch import measure
 
 NOISE = -1
 IS_TOPIC = f"topic != {NOISE}"
@@ -35,12 +35,14 @@ def weigh_terms(counts: DataFrame, group: str = "topic") -> DataFrame:
     The score is the term's share of the group's terms times ``idf = ln(1 + A / f)``, where A is
     the mean number of terms in a group, as a whole number, and f the term's count in all groups.
     """
-    counts = checkpoint(counts)
+    stored = measure(counts)
+    counts = stored.frame
     lengths = measure(counts.groupBy(group).agg(F.expr("sum(n) AS length")), "sum(length) AS total")
     mean_length = lengths.totals["total"] // lengths.rows if lengths.rows else 0
     frequencies = counts.groupBy("term").agg(
         F.expr("sum(n) AS frequency"), F.expr(f"ln(1 + {mean_length}D / sum(n)) AS idf")
     )
+    frequencies = bounded_by(stored, frequencies)
     sized = join_lookup(counts, lengths, [group], spread_by=["term"], key_size="length")
     weighted = join_lookup(sized, frequencies, ["term"], spread_by=[group], key_size="frequency")
     return weighted.selectExpr(group, "term", "n", "n / length * idf AS score", "idf")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ def join_lookup(
     return left.join(right, ["_key", "_salt", *on], how).drop("_key", "_salt")
 
 
+def bounded_by(source: Measured, lookup: DataFrame) -> Measured:
+    """Size a ``lookup`` that is derived from ``source`` and has neither more nor wider rows.
+
+    If even the source could be broadcast, its size serves as a bound and no job has to run.
+    """
+    return replace(source, frame=lookup) if source.bytes <= BROADCAST_BYTES else measure(lookup)
+
+
 def screen(table: DataFrame, wanted: Measured, key: str) -> DataFrame:
     """The rows of a large ``table`` whose ``key`` occurs in ``wanted``, and perhaps others.
 

@@ -87,5 +87,7 @@ def _size_sql(value: str, kind: T.DataType) -> str:
         return _size_sql(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.ArrayType):
         item = _size_sql("item", kind.elementType)
+        if "item" not in item:
+            return f"8 + ({item}) * coalesce(bigint(array_size({value})), 0)"
         return f"8 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return "8"

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import components, skew
-from newsloom.operators.components import connected_components
+from newsloom.operators.components import component_lookup, connected_components
+from newsloom.sources.scratch import measure
 from tests import brute_force
 from tests.support import mapping, rows_of, stop_at_call
 
@@ -39,6 +40,36 @@ def test_a_hot_key_is_spread_over_tasks(spark, frame, monkeypatch):
         assert loads.total() == 1000 and max(loads.values()) < 450
 
 
+def test_a_derived_lookup_is_measured_only_if_its_source_is_large(frame, monkeypatch):
+    source = measure(frame("id int, key string", ROWS))
+    counts = source.frame.groupBy("key").count()
+    bounded = skew.bounded_by(source, counts)
+    assert bounded.frame is counts and bounded.bytes == source.bytes
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", source.bytes - 1)
+    measured = skew.bounded_by(source, counts)
+    assert measured.rows == len({key for _, key in ROWS}) and measured.bytes < source.bytes
+    assert rows_of(measured.frame) == rows_of(counts)
+
+
+def test_the_size_of_an_array_follows_its_items(frame):
+    def size(kind, value):
+        return measure(frame(f"value array<{kind}>", [(value,)])).bytes
+
+    assert size("float", [0.5] * 100) - size("float", None) == 800
+    assert size("array<int>", [[1, 2], None]) - size("array<int>", []) == 32
+    assert size("string", ["abc", None]) - size("string", []) == 19
+
+
+def test_components_of_a_counted_graph_with_repeated_edges(frame, either_size):
+    chains = [(node, node + 2) for node in range(250)]
+    edges = [*chains, *chains[:20], (2, 0), (900, 900)]
+    lookup = component_lookup(frame("a bigint, b bigint", edges), len(edges))
+    found = mapping(lookup.frame, "node", "component")
+    assert lookup.rows == 253 and len(set(found.values())) == 3
+    assert all(found[node] == found[node % 2] for node in range(252))
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_rank_all(frame, either_size, keys):
     ranked = skew.rank_all(frame("id int, key string", ROWS), keys, [F.desc("id")])
