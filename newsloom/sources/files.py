@@ -83,6 +83,10 @@ class Location:
         with self._filesystem.open_input_stream(self._key, compression=None) as stream:
             return stream.read()
 
+    def read_range(self, offset: int, length: int) -> bytes:
+        with self._filesystem.open_input_file(self._key) as file:
+            return file.read_at(length, offset)
+
     def write(self, content: bytes) -> None:
         with self._filesystem.open_output_stream(self._key, compression=None) as stream:
             stream.write(content)
