@@ -1,8 +1,10 @@
 """Finding benchmark passages in a corpus by Wu-Manber multi-pattern search over words.
 
 A shift table says, for the block of words under the end of the search window, how far the window
-can move without passing a pattern. Only where it cannot move, the patterns in that block's bucket
-are compared with the text, word for word. The corpus is searched where it is read.
+can move without passing a pattern. Only where it cannot move, that block's bucket is opened, and
+its patterns whose other words hash like the text's are compared with it, word for word. So items
+cut from one template, which share a bucket, cost no more than others. The corpus is searched where
+it is read.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from newsloom.llm.frames import attach, spare_name, store_measured, struct_funct
 from newsloom.llm.words import Words, combine
 
 WINDOW = 10
-PART_BYTES = 4 << 20
+PART_BYTES = 24 << 20
 
 _BLOCK_WORDS = 2
 _WORDS_PER_CURSOR = 256
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HITS = "n_words bigint, hit_words array<int>, items array<string>"
 _LISTS = ("hit_words", "items")
 
@@ -84,19 +87,18 @@ def _search(items: DataFrame, window: int) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     words = Words.alphanumeric(texts)
     encoded = words.values.dictionary_encode()
-    codes, rows = encoded.indices.to_numpy(), words.rows
-    lengths = np.minimum(words.counts, window)[rows]
+    codes, rows = encoded.indices.to_numpy(), words.rows.astype(np.int32)
+    lengths = np.minimum(words.counts, window).astype(np.int32)[rows]
     fits = np.arange(len(rows)) + lengths <= words.offsets[rows + 1]
     tables = []
-    for length in np.unique(lengths):
-        starts = np.flatnonzero(fits & (lengths == length))
-        patterns = codes[starts[:, None] + np.arange(length)]
-        tables.append(vars(WuManber.build(patterns, ids.take(rows[starts]))))
-    shipped = items.sparkSession.sparkContext.broadcast((encoded.dictionary, tables))
+    for length in np.unique(lengths).tolist():
+        starts = np.flatnonzero(fits & (lengths == length)).astype(np.int32)
+        tables.append(vars(WuManber.build(codes, starts, length, rows[starts])))
+    shipped = items.sparkSession.sparkContext.broadcast((encoded.dictionary, ids, tables))
     return struct_function(lambda texts: _hits(texts, *shipped.value), _HITS)("text")
 
 
-def _hits(texts: pa.Array, vocabulary: pa.Array, tables: list[dict]) -> list:
+def _hits(texts: pa.Array, vocabulary: pa.Array, ids: pa.Array, tables: list[dict]) -> list:
     words = Words.alphanumeric(texts)
     codes = pc.index_in(words.values, vocabulary).fill_null(len(vocabulary)).to_numpy()
     rows = words.rows
@@ -111,7 +113,7 @@ def _hits(texts: pa.Array, vocabulary: pa.Array, tables: list[dict]) -> list:
         hit_rows, firsts = np.unique(rows[starts], return_index=True)
         for row, found in zip(hit_rows, np.split(patterns, firsts[1:])):
             owners = table.owners.take(np.unique(found)).flatten()
-            items[row].update(owners.unique().drop_null().to_pylist())
+            items[row].update(ids.take(owners.unique()).drop_null().to_pylist())
     hit = np.flatnonzero(is_hit)
     numbers = (hit - words.offsets[rows[hit]]).astype(np.int32)
     hit_words = pa.ListArray.from_arrays(hit.searchsorted(words.offsets).astype(np.int32), numbers)
@@ -120,52 +122,57 @@ def _hits(texts: pa.Array, vocabulary: pa.Array, tables: list[dict]) -> list:
 
 @dataclass(frozen=True)
 class WuManber:
-    """The search tables of the distinct patterns of one length, which are rows of word codes.
+    """The search tables of the distinct patterns of one ``length``.
 
     Each length has its own tables, so that a one-word item does not stop the long patterns from
-    skipping. ``buckets`` orders the patterns by the hash of their last block, then first word.
+    skipping. Patterns overlap, so they are kept as their ``starts`` among the benchmark's
+    ``words``. ``buckets`` orders them by the hash of their last block, then of their other words.
     """
 
-    patterns: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    length: int
     owners: pa.ListArray
     shifts: np.ndarray
     buckets: np.ndarray
 
-    @property
-    def length(self) -> int:
-        return self.patterns.shape[1]
-
     @classmethod
-    def build(cls, patterns: np.ndarray, owners: pa.Array) -> WuManber:
-        length = patterns.shape[1]
+    def build(
+        cls, words: np.ndarray, starts: np.ndarray, length: int, owners: np.ndarray
+    ) -> WuManber:
         reach = min(_BLOCK_WORDS, length) - 1
-        size = 1 << max(16, (8 * len(patterns)).bit_length())
+        size = 1 << max(16, (4 * len(starts)).bit_length())
         shifts = np.full(size, length - reach, np.min_scalar_type(length))
         for end in range(reach, length):
-            slots = _slots(patterns[:, end - reach], patterns[:, end], size)
+            slots = _slots(words[starts + end - reach], words[starts + end], size)
             shifts[slots] = length - 1 - end
-        buckets = slots << 32 | patterns[:, 0]
-        order = np.lexsort([*patterns.T, buckets])
-        firsts = np.flatnonzero(np.diff(patterns[order], axis=0, prepend=-1).any(axis=1))
-        offsets = np.append(firsts, len(order)).astype(np.int32)
-        listed = pa.ListArray.from_arrays(offsets, owners.take(order))
-        return cls(patterns[order[firsts]], listed, shifts, buckets[order[firsts]])
+        buckets = slots << 32 | _prefix_hashes(words, starts, length)
+        order = np.argsort(buckets)
+        starts, buckets = starts[order], buckets[order]
+        is_new = np.diff(buckets, prepend=-1) != 0
+        alike = np.flatnonzero(~is_new)
+        is_new[alike] = ~_are_equal(words, starts[alike], words, starts[alike - 1], length)
+        offsets = np.append(np.flatnonzero(is_new), len(order)).astype(np.int32)
+        listed = pa.ListArray.from_arrays(offsets, owners[order])
+        return cls(words, starts[is_new], length, listed, shifts, buckets[is_new])
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of every occurrence, in ascending order, and the number of its pattern."""
+        starts, patterns = self.candidates(codes)
+        equal = _are_equal(codes, starts, self.words, self.starts[patterns], self.length)
+        confirmed = np.flatnonzero(equal)
+        confirmed = confirmed[np.argsort(starts[confirmed])]
+        return starts[confirmed], patterns[confirmed]
+
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a start and a pattern that the hashes cannot tell apart."""
         ends, slots = self.stops(codes)
         starts = ends - self.length + 1
-        wanted = slots << 32 | codes[starts]
-        tried, limit = (self.buckets.searchsorted(wanted, side) for side in ("left", "right"))
-        pending = np.flatnonzero(tried < limit)
-        while len(pending):
-            seen = codes[starts[pending, None] + np.arange(self.length)]
-            pending = pending[(seen != self.patterns[tried[pending]]).any(axis=1)]
-            tried[pending] += 1
-            pending = pending[tried[pending] < limit[pending]]
-        confirmed = np.flatnonzero(tried < limit)
-        confirmed = confirmed[np.argsort(starts[confirmed])]
-        return starts[confirmed], tried[confirmed]
+        wanted = slots << 32 | _prefix_hashes(codes, starts, self.length)
+        first, stop = (self.buckets.searchsorted(wanted, side) for side in ("left", "right"))
+        sizes = stop - first
+        patterns = np.repeat(stop - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        return np.repeat(starts, sizes), patterns
 
     def stops(self, codes: np.ndarray) -> np.ndarray:
         """The window ends that cannot be skipped, and their slots in the shift table.
@@ -187,3 +194,21 @@ class WuManber:
 
 def _slots(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return (combine(first.astype(np.int64), last.astype(np.int64)) & (size - 1)).view(np.int64)
+
+
+def _prefix_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A 32-bit hash of the words before the last block of each run."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for place in range(length - _BLOCK_WORDS):
+        hashes += words[starts + place].astype(np.uint64)
+        hashes *= _ODD_MULTIPLIER
+    return (hashes >> 32).view(np.int64)
+
+
+def _are_equal(
+    ours: np.ndarray, starts: np.ndarray, theirs: np.ndarray, their_starts: np.ndarray, length: int
+) -> np.ndarray:
+    equal = np.ones(len(starts), bool)
+    for place in range(length):
+        equal &= ours[starts + place] == theirs[their_starts + place]
+    return equal

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from newsloom.llm import decontamination
@@ -9,6 +8,12 @@ from newsloom.llm.decontamination import WuManber, drop_contaminated, with_bench
 from tests.llm.corpus import DOCS, SCHEMAS, benchmark_hits, prose
 
 
+def tables_of(patterns):
+    """The search tables of a matrix, each of whose rows is an item of one pattern."""
+    numbers, length = np.arange(len(patterns)), patterns.shape[1]
+    return WuManber.build(patterns.ravel(), numbers * length, length, numbers)
+
+
 def assert_like_brute_force(frame, docs, items, window):
     result = with_benchmark_hits(frame(DOCS, docs), frame(SCHEMAS["benchmark"], items), window)
     rows = result.collect()
@@ -42,7 +47,7 @@ def test_odd_rows(frame):
 
 def test_most_positions_are_skipped():
     patterns = np.arange(500).reshape(50, 10)
-    tables = WuManber.build(patterns, pa.array(map(str, range(50))))
+    tables = tables_of(patterns)
     text = np.concatenate([np.arange(1000, 6000), patterns[7], np.arange(6000, 11_000)])
 
     class Counting(np.ndarray):
@@ -53,10 +58,31 @@ def test_most_positions_are_skipped():
             return np.asarray(self)[places]
 
     starts, found = tables.find(text.view(Counting))
-    assert (starts.tolist(), tables.patterns[found[0]].tolist()) == ([5000], patterns[7].tolist())
+    assert (starts.tolist(), tables.owners.take(found).to_pylist()) == ([5000], [[7]])
     assert Counting.looked_at < len(text) / 4
 
 
+def test_items_of_one_template_are_not_all_compared():
+    patterns = np.tile(np.arange(10), (20_000, 1))
+    patterns[:, 4] = 100 + np.arange(20_000)
+    tables = tables_of(patterns[::2])
+    text = patterns[-1000:].ravel()
+    assert tables.find(text)[0].tolist() == list(range(0, len(text), 20))
+    assert len(tables.candidates(text)[0]) == 500
+
+
+def test_colliding_hashes_neither_add_nor_hide_occurrences(monkeypatch):
+    monkeypatch.setattr(decontamination, "_ODD_MULTIPLIER", np.uint64(0))
+    chance = np.random.default_rng(0)
+    patterns, text = chance.integers(3, size=(120, 5)), chance.integers(3, size=600)
+    tables = tables_of(patterns)
+    starts, found = tables.find(text)
+    owners = tables.owners.take(found).to_pylist()
+    windows = np.lib.stride_tricks.sliding_window_view(text, 5)
+    expected = np.argwhere((windows[:, None] == patterns).all(axis=2)).tolist()
+    assert sorted([start, item] for start, own in zip(starts, owners) for item in own) == expected
+
+
 def test_clean_documents_stay(frame):
     docs = frame(DOCS, [(1, "what is two plus two"), (2, "what is it"), (3, None)])
     kept = drop_contaminated(docs, frame(SCHEMAS["benchmark"], [(1, "Two plus two?")]))
