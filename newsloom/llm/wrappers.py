@@ -90,7 +90,8 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. Null html
     and a page without an article give an empty text. A page whose host has no wrapper, or whose
-    URL is null, has no template and is judged by its markup alone.
+    URL is null, has no template and is judged by its markup alone. An ``article`` element that
+    is mostly template is a story that the host has reprinted, and is kept whole.
     """
     wrapper = spare_name(pages)
     packed = wrappers.select("host", F.to_json(F.struct("tree", "template")).alias(wrapper))
@@ -149,11 +150,27 @@ def _content_filter(wrapper: str | None) -> Callable[[Page], list[Block]]:
 
     def varying(page: Page) -> list[Block]:
         slots, blocks = align(page.shape), _candidates(page)
-        return [b for b in blocks if (slots[b.node.place], _hash(b.text)) not in template]
+        is_constant = [(slots[b.node.place], _hash(b.text)) in template for b in blocks]
+        spared = _reprint(page, blocks, is_constant)
+        return [b for b, constant in zip(blocks, is_constant) if not constant or b.node in spared]
 
     return varying if template else _candidates
 
 
+def _reprint(page: Page, blocks: list[Block], is_constant: list[bool]) -> set[Node]:
+    """The nodes of the declared article if most of its body is constant, by blocks and by size."""
+    inside = set()
+    for node in page.nodes:
+        if node.tag == "article" or node.parent in inside:
+            inside.add(node)
+    sizes = {True: [], False: []}
+    for block, constant in zip(blocks, is_constant):
+        if block.node in inside and block.node.tag not in HEADINGS:
+            sizes[constant].append(len(block.text))
+    is_reprint = all(total(sizes[True]) > total(sizes[False]) for total in (len, sum))
+    return inside if is_reprint else set()
+
+
 def _candidates(page: Page) -> list[Block]:
     """The blocks outside furniture and lists of links.
 
