@@ -1,8 +1,11 @@
-"""What the compression classifiers share: their training sample and their compressors."""
+"""What the compression classifiers share: their training sample, compressors and model file."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +15,32 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.frames import store, store_measured, struct_function, text_or_empty, with_fields
 from newsloom.llm.words import Words, run_hashes
+from newsloom.sources.files import Location, PathLike
 
 MAX_ROWS_PER_LABEL = 4000
 
 _CALIBRATING_ONE_IN = 3
 
 
+@dataclass(frozen=True)
+class CompressionClassifier:
+    """The dictionaries of label 0 and label 1. A subclass adds the numbers that calibrate them."""
+
+    dictionaries: tuple[bytes, bytes]
+
+    def save(self, file: PathLike) -> None:
+        """Write the model as one small JSON file, so that later corpora are scored alike."""
+        fields = vars(self) | {"dictionaries": [known.hex() for known in self.dictionaries]}
+        Location(file).parent.make_folder()
+        Location(file).write_atomically(json.dumps(fields).encode())
+
+    @classmethod
+    def load(cls, file: PathLike) -> Self:
+        fields = json.loads(Location(file).read())
+        dictionaries = tuple(map(bytes.fromhex, fields.pop("dictionaries")))
+        return cls(dictionaries, **{name: _as_tuples(value) for name, value in fields.items()})
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_label: int) -> DataFrame:
     """At most ``max_rows_per_label`` texts of each ``label``, 0 or 1, chosen by their id's hash.
 
@@ -68,3 +91,7 @@ def _families(texts: pa.Array) -> list[list[int]]:
     words = Words.lower_case(texts)
     runs = (run_hashes(h, min(3, len(h))) for h in np.split(words.hashes(), words.offsets[1:-1]))
     return [[int(hashes.min()) >> 1 if len(hashes) else 0 for hashes in runs]]
+
+
+def _as_tuples(value: list | float) -> tuple | float:
+    return tuple(map(_as_tuples, value)) if isinstance(value, list) else value

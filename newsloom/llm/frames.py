@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from newsloom.operators.skew import join_lookup
+from newsloom.sources.files import PathLike
 from newsloom.sources.scratch import Measured, measure, scratch_folder
 
 PIECE_BYTES = 4 << 20
@@ -21,13 +22,13 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared scratch folder and read it back.
+def store(frame: DataFrame, folder: PathLike | None = None) -> DataFrame:
+    """Write ``frame`` to a new ``folder``, by default one in shared scratch, and read it back.
 
     Nothing needs the shuffles behind a written table, so Spark is told to free them at once.
     """
     spark = frame.sparkSession
-    folder = str(scratch_folder(spark, "corpus"))
+    folder = str(folder or scratch_folder(spark, "corpus"))
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

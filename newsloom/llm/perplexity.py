@@ -32,7 +32,7 @@ from newsloom.llm.blocks import (
     scatter,
     unpack,
 )
-from newsloom.llm.frames import attach, pieces, store
+from newsloom.llm.frames import attach, limit_batches, pieces, store
 from newsloom.llm.pitman_yor import LanguageModel, Sampling
 from newsloom.llm.words import combine
 
@@ -54,6 +54,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
 
     The shards are scored in ``passes``. Each holds only its own share of the shuffle on disk.
     """
+    limit_batches(docs.sparkSession)
     identity = {"id": F.expr("coalesce(CAST(doc_id AS bigint), 0)"), "variant": F.hash("text")}
     texts = docs.select("text", *(value.alias(name) for name, value in identity.items()))
     vocabulary = model.vocabulary

@@ -11,20 +11,25 @@ independent, so all are reseated in parallel. A dish with one customer has only
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.bigrams import TAIL, Vocabulary, count_pairs, count_words
 from newsloom.llm.frames import store, store_measured
 from newsloom.llm.seating import TableSampler, draw_gamma
 from newsloom.llm.words import combine
+from newsloom.sources.files import Location, PathLike
 from newsloom.sources.scratch import Measured
 
+_TABLES = ("words", "pairs", "single_pairs")
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -60,6 +65,27 @@ class LanguageModel:
     single_pairs: DataFrame
     parent: list[tuple[int, int]]
 
+    def save(self, folder: PathLike) -> None:
+        """Write the model into a new folder. ``model.json`` comes last and makes it complete."""
+        folder, head = Location(folder), io.BytesIO()
+        for name in _TABLES:
+            store(getattr(self, name), folder / name)
+        np.savez(head, *self.vocabulary.head.value)
+        (folder / "head.npz").write(head.getvalue())
+        sizes = {name: size for name, size in vars(self.vocabulary).items() if name != "head"}
+        fields = {"sampling": vars(self.sampling), "sizes": sizes, "parent": self.parent}
+        (folder / "model.json").write_atomically(json.dumps(fields).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: PathLike) -> LanguageModel:
+        folder = Location(folder)
+        fields = json.loads((folder / "model.json").read())
+        head = tuple(np.load(io.BytesIO((folder / "head.npz").read())).values())
+        vocabulary = Vocabulary(spark.sparkContext.broadcast(head), **fields["sizes"])
+        tables = (spark.read.parquet(str(folder / name)) for name in _TABLES)
+        parent = list(map(tuple, fields["parent"]))
+        return cls(Sampling(**fields["sampling"]), vocabulary, *tables, parent)
+
 
 def train_language_model(docs: DataFrame, sampling: Sampling = Sampling()) -> LanguageModel:
     """Learn from the ``text`` of all rows, each as often as it occurs.

@@ -17,7 +17,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.compression import MAX_ROWS_PER_LABEL, compressed_sizes, training_sample
+from newsloom.llm.compression import (
+    MAX_ROWS_PER_LABEL,
+    CompressionClassifier,
+    compressed_sizes,
+    training_sample,
+)
 from newsloom.llm.frames import struct_function, with_fields
 
 THRESHOLD = 0.3
@@ -35,10 +40,9 @@ _NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
-class QualityClassifier:
+class QualityClassifier(CompressionClassifier):
     """The dictionaries of bad and good text; the weights of 1, the difference and the ratio."""
 
-    dictionaries: tuple[bytes, bytes]
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     @classmethod

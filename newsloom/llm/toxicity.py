@@ -19,7 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.compression import MAX_ROWS_PER_LABEL, compressed_sizes, training_sample
+from newsloom.llm.compression import (
+    MAX_ROWS_PER_LABEL,
+    CompressionClassifier,
+    compressed_sizes,
+    training_sample,
+)
 from newsloom.llm.frames import store, struct_function, with_fields
 from newsloom.llm.words import Words
 
@@ -38,10 +43,9 @@ _PRIMER = bytes(range(1, 33))
 
 
 @dataclass(frozen=True)
-class ToxicityClassifier:
+class ToxicityClassifier(CompressionClassifier):
     """The ordinary and the toxic dictionary, the windows' threshold and the calibration curve."""
 
-    dictionaries: tuple[bytes, bytes]
     ordinary_saving: int = 0
     curve: tuple[tuple[float, float], ...] = ((0.0, 0.0),)
 

@@ -68,6 +68,12 @@ def test_toxicity_of_unseen_texts(frame, toxicity):
     assert max(scores(frame, toxicity, [prose(seed, seed) for seed in range(1000, 1100)])) < 0.5
 
 
+def test_saved_classifiers_come_back_equal(quality, toxicity, tmp_path):
+    for model in (quality, toxicity):
+        model.save(tmp_path / "models" / "latest.json")
+        assert type(model).load(tmp_path / "models" / "latest.json") == model
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, frame):
     harmless = " ".join(f"rare{number}" for number in range(100))
 
