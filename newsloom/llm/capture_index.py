@@ -70,6 +70,14 @@ def capture_index(captures: DataFrame) -> DataFrame:
     return store(parts.mapInArrow(merge, schema).select("capture.*", "part", "line"))
 
 
+def capture_history(index: DataFrame, url: str) -> DataFrame:
+    """The captures in ``index`` of any spelling of ``url``, from the oldest; perhaps none.
+
+    The key reaches the scan, and the index is stored in its order, so the rest is skipped.
+    """
+    return index.where(F.col("url_key") == url_key(F.lit(url))).orderBy("part", "line")
+
+
 def merge_runs(keys: Sequence[bytes], edges: Sequence[int]) -> Iterator[int]:
     """The places of ``keys`` in ascending order, given that they ascend between the ``edges``.
 

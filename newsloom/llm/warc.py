@@ -11,6 +11,7 @@ import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.llm.frames import attach, limit_batches, store_measured, text_or_empty
+from newsloom.llm.frames import attach, limit_batches, spare_name, store_measured, text_or_empty
 from newsloom.sources.files import Location, PathLike
 
 ARCHIVE_BYTES = 32 << 20
@@ -106,6 +107,35 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
     return archives.select("archive").dropna().mapInArrow(read, schema)
 
 
+def with_payloads(captures: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the ``payload`` of some ``captures``, reading single records and no whole archive.
+
+    A revisit gets the payload of a response in ``index`` that has its digest, or null if there is
+    none. Both frames have the columns of ``CAPTURES``.
+    """
+    key, home = {"payload_digest": F.col("payload_digest")}, spare_name(captures)
+    wanted = captures.select("payload_digest").distinct()
+    responses = attach(index.where("record_type = 'response'"), wanted, key, "offset", "left_semi")
+    first_place = F.min(F.struct("archive", "offset", "length")).alias(home)
+    homes = responses.groupBy("payload_digest").agg(first_place)
+    rows = attach(captures.drop("payload"), homes, key, spread_by="offset")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        payload_at = lru_cache(maxsize=1)(_payload_at)
+        for batch in batches:
+            start, payloads, size = 0, [], 0
+            for stop, place in enumerate(batch[home].to_pylist(), 1):
+                payloads.append(place and payload_at(**place))
+                size += len(payloads[-1] or b"")
+                if size >= _BATCH_BYTES or stop == len(batch):
+                    fetched = batch[start:stop].drop_columns(home)
+                    yield fetched.append_column("payload", pa.array(payloads, pa.binary()))
+                    start, payloads, size = stop, [], 0
+
+    schema = rows.drop(home).withColumn("payload", F.lit(None).cast("binary")).schema
+    return rows.sortWithinPartitions(home).mapInArrow(fetch, schema)
+
+
 def parse_record(record: bytes) -> dict | None:
     """The fields of one uncompressed response or revisit record; nothing for other types."""
     head, _, rest = record.partition(b"\r\n\r\n")
@@ -183,6 +213,11 @@ def _members(file: Location) -> Iterator[tuple[int, int, bytes]]:
             offset += length - len(ahead)
 
 
+def _payload_at(archive: str, offset: int, length: int) -> bytes:
+    member = Location(archive).read_range(offset, length)
+    return parse_record(zlib.decompress(member, _GZIP))["payload"]
+
+
 def _header(first_line: str, fields: dict) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join([first_line, *lines, "", ""]).encode()

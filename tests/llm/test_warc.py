@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import capture_index as indexing
 from newsloom.llm import warc
-from newsloom.llm.capture_index import capture_index, merge_runs, url_key
-from newsloom.llm.warc import parse_record, read_archives, write_archives
+from newsloom.llm.capture_index import capture_history, capture_index, merge_runs, url_key
+from newsloom.llm.warc import parse_record, read_archives, with_payloads, write_archives
 from tests.llm.corpus import SCHEMAS, prose
 
 PAGES = SCHEMAS["pages"]
@@ -121,3 +121,20 @@ def test_histories_are_in_global_order_and_a_hot_url_spans_parts(frame, tmp_path
     stamps = {n: f"{moment:%Y%m%d%H%M%S}" for n, moment in enumerate(moments)}
     assert len(order) == 900 and {n: stamp for _, stamp, n in order} == stamps
     assert len({row.part for row in index if row.url_key == "example,hot)/"}) > 3
+
+
+def test_a_history_is_fetched_through_its_revisits(frame, tmp_path, either_size):
+    long = "x" * (5 << 20)
+    pages = [
+        (1, "http://a.example/", "old"),
+        (2, "https://WWW.a.example", None),
+        (3, "http://a.example/#top", long),
+        (4, "http://a.example/", "old"),
+        (5, "http://b.example/", "old"),
+    ]
+    index = capture_index(read_archives(write_archives(frame(PAGES, pages), tmp_path)))
+    history = capture_history(index, "a.example")
+    assert "EqualTo(url_key,example,a)/)" in history._jdf.queryExecution().toString()
+    assert [row.refers_to for row in history.collect()] == [5, None, None, 5]
+    fetched = with_payloads(history, index.where("page_id != 2")).select("page_id", "payload")
+    assert dict(fetched.collect()) == {1: b"old", 2: None, 3: long.encode(), 4: b"old"}
