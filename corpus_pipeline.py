@@ -7,6 +7,8 @@ those are. An empty table stays empty; other odd rows are treated as the operato
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ from newsloom.llm.frames import store
 from newsloom.llm.mixing import cycle_weights, mix_sources
 from newsloom.llm.quality import QualityClassifier
 from newsloom.llm.simhash import drop_near_duplicates
+from newsloom.llm.stages import files_version, run_stages
 from newsloom.llm.substrings import remove_repeated_passages
+from newsloom.session import build_session
+from newsloom.sources.files import PathLike
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out: PathLike) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result in ``out`` and return them all by name.
+
+    A rerun goes on after the last finished stage, or starts over if an input file has changed.
+    """
+    version = files_version(spark, [f"{sf_dir}/{name}.parquet" for name in INPUTS])
+    return run_stages(STAGES, queries.read_table(spark, sf_dir, "documents"), sf_dir, out, version)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help=f"folder of {', '.join(INPUTS)}")
+    parser.add_argument("--out", required=True, help="folder for the results of the stages")
+    options = parser.parse_args()
+    for name, docs in run_into(build_session(), options.tables, options.out).items():
+        print(f"{name}: {docs.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
