@@ -1,6 +1,7 @@
 """Feed dates and batch times. No expression here depends on the session's time zone.
 
-The functions take column names. Spark evaluates a repeated part of an expression only once.
+The functions take column names. Outside a lambda, Spark evaluates a repeated part of an expression
+only once.
 """
 
 from __future__ import annotations
@@ -35,21 +36,18 @@ def rfc_2822_ms(column: str, loose_zones: bool = False) -> Column:
     A zone of a sign and digits is read as hhmm, so ``+07`` is seven minutes, and an unknown zone
     is UTC. With ``loose_zones``, ``+07``, ``+07:00`` and ``GMT+7`` all mean seven hours.
     """
-    return F.expr(rfc_2822_sql(column, loose_zones))
+    return F.expr(_rfc_2822_moment(_groups(column, _RFC_2822, 7), loose_zones))
 
 
 def rfc_2822_sql(column: str, loose_zones: bool = False) -> str:
-    """``rfc_2822_ms`` as SQL, for use inside a lambda."""
-    day, month, year, hour, minute, second, zone = _groups(column, _RFC_2822, 7)
-    year = f"if(length({year}) = 2, if({year} > '68', '19', '20'), '') || {year}"
-    month = f"find_in_set({month}, '{','.join(MONTHS)}')"
-    clock = _clock_ms(year, month, day, hour, minute, second)
-    return f"{clock} - {_offset_ms(zone, loose_zones)}"
+    """``rfc_2822_ms`` as SQL for use inside a lambda. The groups get a name, to be matched once."""
+    moment = _rfc_2822_moment("date_groups", loose_zones)
+    return f"transform(array({_groups(column, _RFC_2822, 7)}), date_groups -> {moment})[0]"
 
 
 def iso_8601_ms(column: str) -> Column:
     """An ISO 8601 date and time as epoch milliseconds, or null. No zone means UTC."""
-    *clock, fraction, zone = _groups(column, _ISO_8601, 8)
+    *clock, fraction, zone = _elements(_groups(column, _ISO_8601, 8), 8)
     return F.expr(f"{_clock_ms(*clock)} + int(rpad({fraction}, 3, '0')) - {_offset_ms(zone, True)}")
 
 
@@ -65,12 +63,22 @@ def batch_id(run_at: str = "run_at") -> Column:
     return F.expr(f"concat('news_', translate(CAST({utc} AS string), ' -:', '_'))")
 
 
-def _groups(column: str, layout: str, count: int) -> list[str]:
-    """SQL for each group of ``layout`` in the lower-cased text; all empty if it does not fit."""
+def _groups(column: str, layout: str, count: int) -> str:
+    """SQL for the groups of ``layout`` in the lower-cased text; all empty if it does not fit."""
     pattern = rf"(?s)^(?:{_GAP}*+{layout}{_GAP}*+\z|.*)"
     template = " ".join(f"${group + 1}" for group in range(count))
-    groups = f"split(regexp_replace(lower({column}), r'{pattern}', '{template}'), ' ')"
-    return [f"get({groups}, {group})" for group in range(count)]
+    return f"split(regexp_replace(lower({column}), r'{pattern}', '{template}'), ' ')"
+
+
+def _elements(array: str, count: int) -> list[str]:
+    return [f"get({array}, {place})" for place in range(count)]
+
+
+def _rfc_2822_moment(groups: str, loose_zones: bool) -> str:
+    day, month, year, hour, minute, second, zone = _elements(groups, 7)
+    year = f"if(length({year}) = 2, if({year} > '68', '19', '20'), '') || {year}"
+    month = f"find_in_set({month}, '{','.join(MONTHS)}')"
+    return f"{_clock_ms(year, month, day, hour, minute, second)} - {_offset_ms(zone, loose_zones)}"
 
 
 def _clock_ms(*fields: str) -> str:
