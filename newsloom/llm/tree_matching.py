@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from newsloom.llm.dom import Shape
 
 # For each matched pair of children: their positions, and the alignment of their own children.
@@ -9,27 +11,39 @@ Alignment = list[tuple[int, int, "Alignment"]]
 
 
 def match(ours: Shape, theirs: Shape) -> tuple[int, Alignment]:
-    """The number of matched nodes and their alignment. Roots with different labels match none."""
+    """The number of matched nodes and their alignment. Roots with different labels match none.
+
+    Only children of one label are compared and no table of pairs is kept, so trees may be wide.
+    """
     if ours[0] != theirs[0]:
         return 0, []
-    pairs = [[match(child, other) for other in theirs[1]] for child in ours[1]]
-    best = [[0] * (len(theirs[1]) + 1)]
-    for row in pairs:
-        above, scores = best[-1], [0]
-        for j, (matched, _) in enumerate(row):
-            scores.append(max(scores[j], above[j + 1], above[j] + matched))
-        best.append(scores)
-
-    alignment, i, j = [], len(ours[1]), len(theirs[1])
-    while best[i][j]:
-        if best[i][j] == best[i][j - 1]:
-            j -= 1
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            i, j = i - 1, j - 1
-            alignment.append((i, j, pairs[i][j][1]))
-    return best[-1][-1] + 1, alignment[::-1]
+    # Equal leading children have no better partners than each other.
+    start, score, chain = 0, 1, None
+    for child, other in zip(ours[1], theirs[1]):
+        if child != other:
+            break
+        matched, below = match(child, other)
+        start, score, chain = start + 1, score + matched, (chain, (start, start, below))
+
+    partners = {}
+    for j in reversed(range(start, len(theirs[1]))):
+        partners.setdefault(theirs[1][j][0], []).append(j)
+    # The best chains of pairs so far: each ends at a later child of theirs and scores more.
+    ends, scores, chains = [start - 1], [score], [chain]
+    for i, child in enumerate(ours[1][start:], start):
+        for j in partners.get(child[0], ()):
+            matched, below = match(child, theirs[1][j])
+            k = bisect_left(ends, j)
+            score, chain = scores[k - 1] + matched, (chains[k - 1], (i, j, below))
+            if k == len(ends) or ends[k] > j or scores[k] < score:
+                beaten = slice(k, bisect_right(scores, score))
+                ends[beaten], scores[beaten], chains[beaten] = [j], [score], [chain]
+
+    alignment, chain = [], chains[-1]
+    while chain:
+        chain, pair = chain
+        alignment.append(pair)
+    return scores[-1], alignment[::-1]
 
 
 def merge(tree: Shape, other: Shape, alignment: Alignment | None = None) -> Shape:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import tree_matching
-from newsloom.llm.dom import HEADINGS, Block, Node, Page
+from newsloom.llm.dom import HEADINGS, Block, Node, Page, Shape
 from newsloom.llm.frames import (
     attach,
     spare_name,
@@ -31,9 +31,8 @@ from newsloom.llm.frames import (
 )
 from newsloom.operators.skew import join_lookup, top_per_group
 
-# These bound the size of a host's tree. Pages of other layouts are still aligned and counted.
+# So many layouts, of any size, make a tree. Pages of other layouts are still aligned and counted.
 MERGED_LAYOUTS = 5
-MAX_LAYOUT_BYTES = 20_000
 
 _SLOT_SHARE = 0.7
 _HOST_SHARE = 0.3
@@ -59,8 +58,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     articles = store(articles.select("host", "headline", "body", "page.*"))
 
     layouts = articles.groupBy("host", "layout").count()
-    small = layouts.where(F.length("layout") <= MAX_LAYOUT_BYTES)
-    commonest = top_per_group(small, ["host"], [F.desc("count"), "layout"], MERGED_LAYOUTS)
+    commonest = top_per_group(layouts, ["host"], [F.desc("count"), "layout"], MERGED_LAYOUTS)
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "layout")))["layout"], ",")
     trees = commonest.groupBy("host").agg(in_order.alias("layouts"))
     trees = with_fields(trees, struct_function(_merged, "tree string")("layouts")).drop("layouts")
@@ -113,18 +111,26 @@ def _outlines(htmls: pa.Array) -> Iterator[tuple]:
         placed = [(block.node.place, _hash(block.text)) for block in blocks]
         return layout(page.shape), _hash("\n".join(headline)), body, placed
 
-    layout = cache(lambda shape: json.dumps(shape, separators=(",", ":")))
+    layout = cache(_layout)
     return zip(*(outline(Page(html or "")) for html in htmls.to_pylist()))
 
 
 def _merged(layouts: pa.Array) -> list[list[str]]:
     trees = (reduce(tree_matching.merge, json.loads(f"[{text}]")) for text in layouts.to_pylist())
-    return [[json.dumps(tree, separators=(",", ":")) for tree in trees]]
+    return [list(map(_layout, trees))]
+
+
+def _layout(shape: Shape) -> str:
+    return json.dumps(shape, separators=(",", ":"))
+
+
+def _slots(layout: str, tree: str) -> list[int]:
+    return tree_matching.slots(json.loads(layout), json.loads(tree))
 
 
 def _ballots(trees: pa.Array, layouts: pa.Array, blocks: pa.Array) -> list[list[list[tuple]]]:
     """A page votes once for every text in a slot, and once, with a null text, for the slot."""
-    align = cache(lambda layout, tree: tree_matching.slots(json.loads(layout), json.loads(tree)))
+    align = cache(_slots)
     placed = zip(*(field.to_numpy().tolist() for field in blocks.flatten().flatten()))
     aligned, ballots = map(align, layouts.to_pylist(), trees.to_pylist()), []
     for slots, n_blocks in zip(aligned, blocks.value_lengths().to_pylist()):
@@ -146,7 +152,7 @@ def _content_filter(wrapper: str | None) -> Callable[[Page], list[Block]]:
     """A function from a page to its candidate blocks that are not template."""
     fields = json.loads(wrapper or "{}")
     template = {(entry["slot"], entry["text"]) for entry in fields.get("template", ())}
-    align = cache(lambda shape: tree_matching.slots(shape, json.loads(fields["tree"])))
+    align = cache(lambda shape: _slots(_layout(shape), fields["tree"]))
 
     def varying(page: Page) -> list[Block]:
         slots, blocks = align(page.shape), _candidates(page)
