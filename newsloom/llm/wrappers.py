@@ -4,6 +4,9 @@ The commonest layouts of a host are merged into one tree, and every page of the
 with it by simple tree matching. A text that fills the same slot on most pages is template. What
 varies is content, less what the markup itself calls furniture: adverts, menus and comments vary
 from page to page too, so alignment alone cannot tell them from the article.
+
+A section or language edition has a template of its own, however small its share of the host. So
+the pages of each layout, and those under each top folder, induce a wrapper in the same way.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import cache, reduce
 from itertools import islice
 
@@ -35,8 +39,13 @@ from newsloom.operators.skew import join_lookup, top_per_group
 MERGED_LAYOUTS = 5
 
 _SLOT_SHARE = 0.7
-_HOST_SHARE = 0.3
+_GROUP_SHARE = 0.3
 _PAGES_WITH_ONE_HEADLINE = 5
+_HEADLINES_IN_A_PART = 5
+# Most of a few articles may share a passage by chance, so a part is judged as if it had so many
+# more pages without the text. A small part must then be unanimous, and a large one need not.
+_DOUBTING_PAGES = 2
+_WHOLE_HOST, _FOLDER, _LAYOUT = "host", "folder:", "layout:"
 _PROSE = HEADINGS | {"p"}
 _BLOCKS = "array<struct<place: int, text: bigint>>"
 _OUTLINE = f"layout string, headline bigint, body bigint, blocks {_BLOCKS}"
@@ -44,43 +53,54 @@ _BALLOTS = "ballots array<struct<slot: int, text: bigint>>"
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` of ``url`` and ``html``: its ``tree`` and its ``template`` texts.
-
-    A text is template if it fills its slot on 70% of the pages that have the slot and on 30% of
-    the host's pages. Copies of an article count once, and near copies do not make their article
-    template: it takes two different headlines, or five different bodies. Rows whose URL has no
-    host teach nothing.
+    """One row per ``host`` and ``group`` of ``url`` and ``html``: its ``tree`` and ``template``.
+
+    A group is a whole host or a part of it: its pages of one layout, or under one top folder. A
+    text is template if it fills its slot on 70% of the pages that have the slot and on 30% of the
+    group's pages. Copies of an article count once, and near copies do not make their article
+    template: it takes two different headlines or five different bodies in a host, and five
+    different headlines in a part, whose pages must agree the more the fewer they are. Rows whose
+    URL has no host teach nothing.
     """
-    rows = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
+    rows = pages.select(_host().alias("host"), _folder_group().alias("folder"), "html")
+    rows = rows.where("host IS NOT NULL")
     outlines = with_fields(rows, struct_function(_outlines, _OUTLINE)("html"))
+    groups = F.array(F.lit(_WHOLE_HOST), "folder", _layout_group(F.col("layout")))
+    members = outlines.withColumn("group", F.explode(F.array_compact(groups)))
+    keys, is_host = ["host", "group"], F.col("group") == _WHOLE_HOST
+    # One story's versions can fill a small part, so there each headline has a single vote.
+    version = F.when(is_host, F.col("body")).alias("body")
     least = F.min(F.struct("layout", "blocks")).alias("page")
-    articles = outlines.groupBy("host", "headline", "body").agg(least)
-    articles = store(articles.select("host", "headline", "body", "page.*"))
+    articles = members.groupBy(*keys, "headline", version).agg(least)
+    articles = store(articles.select(*keys, "headline", "body", "page.*"))
 
-    layouts = articles.groupBy("host", "layout").count()
-    commonest = top_per_group(layouts, ["host"], [F.desc("count"), "layout"], MERGED_LAYOUTS)
+    layouts = articles.groupBy(*keys, "layout").count()
+    commonest = top_per_group(layouts, keys, [F.desc("count"), "layout"], MERGED_LAYOUTS)
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "layout")))["layout"], ",")
-    trees = commonest.groupBy("host").agg(in_order.alias("layouts"))
+    sizes = articles.groupBy(*keys).count()
+    sizes = sizes.where(is_host | (F.col("count") >= _HEADLINES_IN_A_PART))
+    trees = commonest.groupBy(*keys).agg(in_order.alias("layouts")).join(sizes, keys)
     trees = with_fields(trees, struct_function(_merged, "tree string")("layouts")).drop("layouts")
-    hosts = store_measured(trees.join(articles.groupBy("host").count(), "host"))
+    trees = store_measured(trees)
 
-    aligned = join_lookup(articles, hosts, ["host"], spread_by=["body"], key_size="count")
+    aligned = join_lookup(articles, trees, keys, spread_by=["headline", "body"], key_size="count")
     ballots = F.inline(struct_function(_ballots, _BALLOTS)("tree", "layout", "blocks")["ballots"])
-    votes = aligned.select("host", F.col("count").alias("n_pages"), "headline", ballots)
-    votes = votes.groupBy("host", "n_pages", "slot", "text").agg(
+    votes = aligned.select(*keys, F.col("count").alias("n_pages"), "headline", ballots)
+    votes = votes.groupBy(*keys, "n_pages", "slot", "text").agg(
         F.count("*").alias("votes"), F.expr("min(headline) != max(headline) AS headlines_vary")
     )
-    # Few texts can be on so many of a host's pages, so the groups below are small.
-    common = votes.where(f"votes >= {_HOST_SHARE} * n_pages").where(
-        f"headlines_vary OR votes >= {_PAGES_WITH_ONE_HEADLINE}"
-    )
-    by_slot = common.groupBy("host", "slot").agg(
+    in_a_host = F.expr(f"headlines_vary OR votes >= {_PAGES_WITH_ONE_HEADLINE}")
+    enough = F.when(is_host, in_a_host).otherwise(F.col("votes") >= _HEADLINES_IN_A_PART)
+    # Few texts can be on so many of a group's pages, so the lists below are short.
+    common = votes.where(f"votes >= {_GROUP_SHARE} * n_pages").where(enough)
+    by_slot = common.groupBy(*keys, "slot").agg(
         F.max("votes").alias("filled"), F.collect_list(F.struct("text", "votes")).alias("texts")
     )
     constant = by_slot.select("*", F.inline("texts")).dropna(subset="text")
-    constant = constant.where(f"votes >= {_SLOT_SHARE} * filled").groupBy("host")
+    voters = F.col("filled") + F.when(is_host, 0).otherwise(_DOUBTING_PAGES)
+    constant = constant.where(F.col("votes") >= F.expr(str(_SLOT_SHARE)) * voters).groupBy(*keys)
     templates = constant.agg(F.collect_list(F.struct("slot", "text")).alias("template"))
-    return hosts.frame.drop("count").join(templates, "host", "left")
+    return trees.frame.drop("count").join(templates, keys, "left")
 
 
 def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -89,13 +109,25 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Character references are decoded, and white space inside a block becomes one space. Null html
     and a page without an article give an empty text. A page whose host has no wrapper, or whose
     URL is null, has no template and is judged by its markup alone. An ``article`` element that
-    is mostly template is a story that the host has reprinted, and is kept whole.
+    is mostly template is a story that the host has reprinted, and is kept whole. So is a story
+    of which the templates of its folder and layout would leave only headings.
     """
-    wrapper = spare_name(pages)
-    packed = wrappers.select("host", F.to_json(F.struct("tree", "template")).alias(wrapper))
-    rows = attach(pages, packed, {"host": _host()}, spread_by="url")
-    extracted = struct_function(_main_texts, "text string")("html", wrapper)
-    return with_fields(rows, extracted).drop(wrapper)
+    wrapper = F.to_json(F.struct("tree", "template")).alias("wrapper")
+    packed = wrappers.dropna(subset="template").select("host", "group", wrapper)
+    layout = struct_function(_outlines, _OUTLINE)("html")["layout"]
+    groups = {_FOLDER: _folder_group(), _LAYOUT: _layout_group(layout)}
+    counts = (f"count_if(startswith(`group`, '{kind}')) AS `{kind}`" for kind in groups)
+    packed = store_measured(packed, *counts)
+    # Finding a page's layout takes another parse, which only a layout's template calls for.
+    parts = [group for kind, group in groups.items() if packed.totals[kind]]
+
+    rows, names = pages, []
+    for group in (F.lit(_WHOLE_HOST), *parts):
+        names.append(spare_name(rows))
+        lookup = replace(packed, frame=packed.frame.withColumnRenamed("wrapper", names[-1]))
+        rows = attach(rows, lookup, {"host": _host(), "group": group}, spread_by="url")
+    extracted = struct_function(_main_texts, "text string")("html", *names)
+    return with_fields(rows, extracted).drop(*names)
 
 
 def _host() -> Column:
@@ -103,6 +135,15 @@ def _host() -> Column:
     return F.nullif(host, F.lit(""))
 
 
+def _folder_group() -> Column:
+    folder = F.regexp_extract("url", r"^[^/?#]*//[^/?#]*/([^/?#]+)/", 1)
+    return F.concat(F.lit(_FOLDER), F.nullif(folder, F.lit("")))
+
+
+def _layout_group(layout: Column) -> Column:
+    return F.concat(F.lit(_LAYOUT), F.hex(F.xxhash64(layout)))
+
+
 def _outlines(htmls: pa.Array) -> Iterator[tuple]:
     def outline(page: Page) -> tuple:
         blocks = _candidates(page)
@@ -139,28 +180,37 @@ def _ballots(trees: pa.Array, layouts: pa.Array, blocks: pa.Array) -> list[list[
     return [ballots]
 
 
-def _main_texts(htmls: pa.Array, wrappers: pa.Array) -> list[list[str]]:
-    content_filter, texts = cache(_content_filter), []
-    for html, wrapper in zip(htmls.to_pylist(), wrappers.to_pylist()):
+def _main_texts(htmls: pa.Array, *wrappers: pa.Array) -> list[list[str]]:
+    template_test, texts = cache(_template_test), []
+    for html, *own in zip(htmls.to_pylist(), *(column.to_pylist() for column in wrappers)):
         page = Page(html or "")
-        blocks = _article(page, content_filter(wrapper)(page))
-        texts.append("\n\n".join(block.text for block in blocks))
+        blocks = _candidates(page)
+        by_host, *by_parts = (template_test(wrapper)(page, blocks) for wrapper in own)
+        content = _varying(page, blocks, list(map(any, zip(by_host, *by_parts))))
+        if all(block.node.tag in HEADINGS for block in content):
+            content = _varying(page, blocks, by_host)
+        texts.append("\n\n".join(block.text for block in _article(page, content)))
     return [texts]
 
 
-def _content_filter(wrapper: str | None) -> Callable[[Page], list[Block]]:
-    """A function from a page to its candidate blocks that are not template."""
+def _template_test(wrapper: str | None) -> Callable[[Page, list[Block]], list[bool]]:
+    """A function that tells for each of a page's blocks whether it is the wrapper's template."""
     fields = json.loads(wrapper or "{}")
     template = {(entry["slot"], entry["text"]) for entry in fields.get("template", ())}
     align = cache(lambda shape: _slots(_layout(shape), fields["tree"]))
 
-    def varying(page: Page) -> list[Block]:
-        slots, blocks = align(page.shape), _candidates(page)
-        is_constant = [(slots[b.node.place], _hash(b.text)) in template for b in blocks]
-        spared = _reprint(page, blocks, is_constant)
-        return [b for b, constant in zip(blocks, is_constant) if not constant or b.node in spared]
+    def test(page: Page, blocks: list[Block]) -> list[bool]:
+        if not template:
+            return [False] * len(blocks)
+        slots = align(page.shape)
+        return [(slots[b.node.place], _hash(b.text)) in template for b in blocks]
+
+    return test
+
 
-    return varying if template else _candidates
+def _varying(page: Page, blocks: list[Block], is_constant: list[bool]) -> list[Block]:
+    spared = _reprint(page, blocks, is_constant) if any(is_constant) else ()
+    return [b for b, constant in zip(blocks, is_constant) if not constant or b.node in spared]
 
 
 def _reprint(page: Page, blocks: list[Block], is_constant: list[bool]) -> set[Node]:
