@@ -31,7 +31,6 @@ _PIECE_BYTES = 512
 _DICTIONARY_BYTES = 4 << 10
 # Short segments make a dictionary hold its class's style, and not passages that many texts share.
 _SEGMENT_BYTES = 16
-_TRAINING_PIECES = 4096
 _LEVEL = 3
 # Added to both sizes, so that a byte or two says little about a very short text.
 _SMOOTHING_BYTES = 32
@@ -47,15 +46,22 @@ class QualityClassifier(CompressionClassifier):
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows_per_label: int = MAX_ROWS_PER_LABEL
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_rows_per_label: int = MAX_ROWS_PER_LABEL,
+        max_pieces_per_label: int | None = None,
     ) -> QualityClassifier:
         """Learn from the bounded ``training_sample`` of ``labels``, in which 1 means good.
 
         Without labels every text scores 0.5, and with one kind only, all lean towards it.
+        A dictionary learns from every different 512-byte piece of its texts, all in one process's
+        memory. For very long texts, ``max_pieces_per_label`` draws only so many pieces.
         """
         sample = training_sample(docs, labels, max_rows_per_label)
         teaching = sample.where("NOT calibrates")
-        dictionaries = tuple(_train(teaching.where(F.col("label") == label)) for label in (0, 1))
+        by_label = (teaching.where(F.col("label") == label) for label in (0, 1))
+        dictionaries = tuple(_train(texts, max_pieces_per_label) for texts in by_label)
         measured = cls(dictionaries).score(sample.where("calibrates"))
         rows = measured.select("label", "weight", F.lit(1), "size_difference", "size_ratio")
         table = np.array(sorted(rows.collect()), float).reshape(-1, 5)
@@ -94,15 +100,17 @@ class QualityClassifier(CompressionClassifier):
         return struct_function(measure, schema)("text")
 
 
-def _train(texts: DataFrame) -> bytes:
-    """A dictionary from at most ``_TRAINING_PIECES`` pieces, drawn from all over the texts."""
+def _train(texts: DataFrame, max_pieces: int | None) -> bytes:
+    """A dictionary from all pieces of the texts, or ``max_pieces`` drawn from all over them."""
     content = texts.where("text != ''").selectExpr("CAST(text AS binary) AS content")
     cut = content.selectExpr(
         f"explode(transform(sequence(1, length(content), {_PIECE_BYTES}), "
         f"start -> substring(content, start, {_PIECE_BYTES}))) AS piece"
     )
-    drawn = cut.distinct().orderBy(F.xxhash64("piece")).limit(_TRAINING_PIECES).collect()
-    examples = [bytes(row.piece) for row in drawn]
+    drawn = cut.distinct().orderBy(F.xxhash64("piece"))
+    if max_pieces is not None:
+        drawn = drawn.limit(max_pieces)
+    examples = [bytes(row.piece) for row in drawn.collect()]
     if sum(map(len, examples)) <= _DICTIONARY_BYTES:
         return b"\n".join([b" " * 8, *examples])
     settings = {"k": _SEGMENT_BYTES, "d": 6, "level": _LEVEL}

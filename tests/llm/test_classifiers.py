@@ -1,6 +1,7 @@
 import random
 
 import pytest
+import zstandard
 
 from newsloom.llm.compression import training_sample
 from newsloom.llm.quality import QualityClassifier
@@ -63,6 +64,23 @@ def test_quality_reads_the_whole_text_and_rejects_empty_ones(frame, quality):
     assert list(map(tuple, quality.keep_good(frame(DOCS, docs)).collect())) == docs[:2]
 
 
+def test_quality_dictionaries_learn_from_every_piece_unless_bounded(frame, monkeypatch):
+    def counting(size, examples, **settings):
+        n_pieces.append(len(examples))
+        return train(size, examples, **settings)
+
+    n_pieces, train = [], zstandard.train_dictionary
+    monkeypatch.setattr(zstandard, "train_dictionary", counting)
+    # Made-up texts of 500 different pieces each.
+    docs = frame(DOCS, [(n, random.Random(n).randbytes(500 * 256).hex()) for n in range(30)])
+    labels = frame(LABELS, [(n, 1) for n in range(30)])
+    n_teaching = training_sample(docs, labels, 30).where("NOT calibrates").count()
+    QualityClassifier.fit(docs, labels)
+    assert n_pieces.pop() == 500 * n_teaching > 5000
+    QualityClassifier.fit(docs, labels, max_pieces_per_label=100)
+    assert n_pieces == [100]
+
+
 def test_toxicity_of_unseen_texts(frame, toxicity):
     assert min(scores(frame, toxicity, [insulting(seed) for seed in range(1000, 1100)])) > 0.5
     assert max(scores(frame, toxicity, [prose(seed, seed) for seed in range(1000, 1100)])) < 0.5
