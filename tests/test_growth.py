@@ -72,3 +72,12 @@ def test_vectors_are_not_shuffled_to_many_centres(frame, monkeypatch):
     assert "vector" not in shuffled_columns(found)
     expected = np.rint(1e9 * unit_rows(points) @ unit_rows(means).T).argmax(axis=1)
     assert mapping(found, "article_id", "topic") == dict(enumerate(expected))
+
+
+def test_groups_find_their_partners_without_being_shuffled(frame, monkeypatch):
+    stored, store = [], themes.write_and_read
+    monkeypatch.setattr(themes, "write_and_read", lambda rows: stored.append(rows) or store(rows))
+    twins = unit_rows(directions(40).repeat(2, axis=0) + 0.1 * directions(80, seed=1))
+    paired = themes._pair_up(frame("point bigint, vector array<double>", numbered(twins)), 5e8)
+    assert mapping(paired, "point", "merged") == {n: n - n % 2 for n in range(80)}
+    assert "vector" not in shuffled_columns(stored[0])
