@@ -81,3 +81,13 @@ def test_groups_find_their_partners_without_being_shuffled(frame, monkeypatch):
     paired = themes._pair_up(frame("point bigint, vector array<double>", numbered(twins)), 5e8)
     assert mapping(paired, "point", "merged") == {n: n - n % 2 for n in range(80)}
     assert "vector" not in shuffled_columns(stored[0])
+
+
+def test_misfiled_articles_are_not_copied_to_cells(spark, folder_of, monkeypatch):
+    monkeypatch.setattr(centres, "MAX_SHIPPED_BYTES", 0)
+    filed = [(0, 7), *((n, n // 4) for n in range(1, 120))]
+    points = numbered(directions(30).repeat(4, axis=0))
+    folder = folder_of(article_vectors=points, article_topics=filed)
+    found = vectors.misfiled_articles(spark, folder)
+    assert "cell" not in shuffled_columns(found)
+    assert rows_of(found, "article_id", "topic", "nearest_topic") == [(0, 7, 0)]
