@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pandas import Index
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.blocks import Batches, Blocks, Read, rebatch
+from newsloom.operators.cells import run_bounds
 from newsloom.operators.keywords import N_KEYWORDS, lower_case_terms
 from newsloom.operators.skew import join_lookup
-from newsloom.sources.scratch import measure
+from newsloom.sources.scratch import checkpoint, measure
+
+PAIR_BYTES_PER_TASK = 32 << 20
+
+_COUNTS = pa.schema({"first": pa.string(), "second": pa.string(), "n": pa.int64()})
+_LOOKUPS_PER_STEP = 1 << 16
+_TERM_BYTES_PER_STEP = 512 << 10
 
 
 def keyword_coherence(docs: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per ``topic`` of ``keywords``: ``n_keywords``, ``coherence`` and ``n_exclusive``.
 
     The coherence is the mean over the pairs of its keywords, from -1 if no article of ``docs``
-    holds both to 1 if they always come together; null with one keyword. An article's keywords of a
-    topic are a bit mask, and equal masks are counted together before any pair is formed.
+    holds both to 1 if they always come together; null with one keyword. A pair of terms is counted
+    once, however many topics have it.
     """
     keywords = measure(keywords.select("topic", "rank", "term"))
-    terms = docs.select("article_id", F.explode(F.array_distinct(lower_case_terms())).alias("term"))
-    held = join_lookup(terms, keywords, ["term"], spread_by=["article_id"])
-    masks = held.groupBy("article_id", "topic").agg(F.expr("bit_or(1 << rank) AS mask"))
-    ranks = f"explode(filter(sequence(1, {N_KEYWORDS}), rank -> getbit(mask, rank) = 1))"
-    counted = masks.groupBy("topic", "mask").count().selectExpr("*", f"{ranks} AS x")
-    pairs = counted.selectExpr("*", f"{ranks} AS y").where("x <= y").groupBy("topic", "x", "y")
-    together = pairs.agg(F.expr(f"sum(count) / {max(1, docs.count())} AS share"))
+    owners = keywords.frame.groupBy("term").agg(F.expr("count(1) AS n_topics"))
+    owned = join_lookup(keywords.frame, owners, ["term"], ["topic"], key_size="n_topics")
+    owned = checkpoint(owned)
+    # The term of fewer topics comes first, so that a widespread keyword leads few pairs.
+    ranked = owned.where(f"rank BETWEEN 1 AND {N_KEYWORDS}")
+    a, b = (ranked.selectExpr("topic", f"struct(n_topics, term, rank) AS {end}") for end in "ab")
+    pairs = a.join(b, "topic").where("a <= b")
+    pairs = pairs.selectExpr(
+        "topic", "a.term AS first", "b.term AS second", "a.rank AS x", "b.rank AS y"
+    )
+    counts = _count_holders(docs, pairs.select("first", "second").distinct())
+    together = join_lookup(pairs, counts, ["first", "second"], spread_by=["topic"])
+    together = together.withColumn("share", F.col("n") / max(1, docs.count()))
 
     score = "if(p.share = 1, 1, ln(p.share / (own[p.x] * own[p.y])) / -ln(p.share))"
     scores = together.groupBy("topic").agg(
         F.expr("map_from_entries(collect_list(struct(x, share)) FILTER (WHERE x = y)) AS own"),
-        F.expr("collect_list(struct(x, y, share)) FILTER (WHERE x < y) AS pairs"),
+        F.expr("collect_list(struct(x, y, share)) FILTER (WHERE x != y) AS pairs"),
     )
-    owners = keywords.frame.groupBy("term").agg(F.expr("count(1) AS n_topics"))
-    owned = join_lookup(keywords.frame, owners, ["term"], ["topic"], key_size="n_topics")
     topics = owned.groupBy("topic").agg(
         F.expr("int(count(1)) AS n_keywords"), F.expr("int(count_if(n_topics = 1)) AS n_exclusive")
     )
@@ -40,3 +58,55 @@ def keyword_coherence(docs: DataFrame, keywords: DataFrame) -> DataFrame:
     gained = f"aggregate(pairs, 0D, (total, p) -> total + 1 + {score})"
     coherence = f"try_divide(2 * {gained}, n_keywords * (n_keywords - 1)) - 1 AS coherence"
     return topics.join(scores, "topic").selectExpr("topic", "n_keywords", coherence, "n_exclusive")
+
+
+def _count_holders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` of a ``first`` and a ``second`` term that ``n`` articles hold, at least one."""
+    stored = Blocks(pairs.hint("rebalance", "first"), PAIR_BYTES_PER_TASK)
+    texts = docs.select("article_id", F.array_distinct(lower_case_terms()).alias("terms"))
+    terms = F.expr("array_distinct(flatten(collect_list(terms))) AS terms")
+    articles = texts.groupBy("article_id").agg(terms).select("terms")
+    # Every task reports a count for each pair, so the tasks are few.
+    articles = articles.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    counts = stored.meet(articles, _count_in_task, _COUNTS)
+    return counts.groupBy("first", "second").agg(F.expr("sum(n) AS n"))
+
+
+def _count_in_task(articles: Batches, read: Read) -> Batches:
+    """For each term of an article, try its partners or the article's terms, whichever are fewer.
+
+    The work for an article is thus bounded by its own length, whatever the number of topics.
+    """
+    pairs = pa.concat_batches(list(read()))
+    coded = pa.concat_arrays(pairs.columns).dictionary_encode()
+    vocabulary = Index(coded.dictionary.to_numpy(zero_copy_only=False))
+    ends = coded.indices.to_numpy().astype(np.int64).reshape(2, -1)
+    order = np.argsort(ends[0])
+    first, second = ends[:, order]
+    led = np.searchsorted(first, np.arange(len(vocabulary) + 1))
+    wanted, counts = Index(first << 32 | second), np.zeros(len(pairs), np.int64)
+
+    for batch in rebatch(articles, _TERM_BYTES_PER_STEP):
+        spelled = batch["terms"].flatten().dictionary_encode()
+        known = vocabulary.get_indexer(spelled.dictionary.to_numpy(zero_copy_only=False))
+        terms = known[spelled.indices.to_numpy()]
+        rows = batch["terms"].value_parent_indices().to_numpy()
+        rows, terms = rows[terms >= 0], terms[terms >= 0]
+        held, starts = Index(rows << 32 | terms), np.searchsorted(rows, np.arange(len(batch) + 1))
+        n_partners, n_terms = led[terms + 1] - led[terms], np.diff(starts)[rows]
+        for own, pair in _ranges(led[terms], np.where(n_partners <= n_terms, n_partners, 0)):
+            np.add.at(counts, pair[held.get_indexer(rows[own] << 32 | second[pair]) >= 0], 1)
+        for own, other in _ranges(starts[rows], np.where(n_partners <= n_terms, 0, n_terms)):
+            pair = wanted.get_indexer(terms[own] << 32 | terms[other])
+            np.add.at(counts, pair[pair >= 0], 1)
+    yield pairs.take(order[counts > 0]).append_column("n", pa.array(counts[counts > 0]))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In steps of bounded size, the number of each range beside each of its values."""
+    before = lengths.cumsum() - lengths
+    for low, high in pairwise(run_bounds(before // _LOOKUPS_PER_STEP)):
+        numbers = np.repeat(np.arange(low, high), lengths[low:high])
+        if len(numbers):
+            shifts = np.repeat(starts[low:high] - before[low:high], lengths[low:high])
+            yield numbers, shifts + np.arange(before[low], before[low] + len(numbers))

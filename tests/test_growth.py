@@ -91,3 +91,22 @@ def test_misfiled_articles_are_not_copied_to_cells(spark, folder_of, monkeypatch
     found = vectors.misfiled_articles(spark, folder)
     assert "cell" not in shuffled_columns(found)
     assert rows_of(found, "article_id", "topic", "nearest_topic") == [(0, 7, 0)]
+
+
+def test_a_shared_keyword_does_not_pair_articles_with_topics(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(coherence, "PAIR_BYTES_PER_TASK", 1000)
+    chance, words = np.random.default_rng(0), [f"w{n}" for n in range(20)]
+    texts = [{"all", *chance.choice(words, n % 9).tolist()} for n in range(40)]
+    topics = [["all", *chance.choice(words, 4, replace=False).tolist()] for _ in range(30)]
+
+    def score(x, y):
+        both, a, b = (np.mean([some <= text for text in texts]) for some in ({x, y}, {x}, {y}))
+        return np.log(both / (a * b)) / -np.log(both) if both else -1
+
+    rows = [(n, rank, term) for n, own in enumerate(topics) for rank, term in enumerate(own, 1)]
+    docs = frame("article_id bigint, text string", list(enumerate(map(" ".join, texts))))
+    found = coherence.keyword_coherence(docs, frame("topic bigint, rank int, term string", rows))
+    assert "article_id" not in shuffled_columns(found)
+    expected = [np.mean([score(*pair) for pair in combinations(own, 2)]) for own in topics]
+    assert mapping(found, "topic", "coherence") == pytest.approx(dict(enumerate(expected)))
