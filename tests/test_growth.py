@@ -110,3 +110,9 @@ def test_a_shared_keyword_does_not_pair_articles_with_topics(frame, monkeypatch)
     assert "article_id" not in shuffled_columns(found)
     expected = [np.mean([score(*pair) for pair in combinations(own, 2)]) for own in topics]
     assert mapping(found, "topic", "coherence") == pytest.approx(dict(enumerate(expected)))
+
+
+def test_the_encoder_takes_long_texts_a_few_at_a_time():
+    batch = pa.record_batch({"text": [f"{n} " + "word " * 20_000 for n in range(200)]})
+    steps = list(encoders._in_steps(iter([batch])))
+    assert pa.concat_batches(steps) == batch and max(step.nbytes for step in steps) < 5 << 20
