@@ -116,3 +116,17 @@ def test_the_encoder_takes_long_texts_a_few_at_a_time():
     batch = pa.record_batch({"text": [f"{n} " + "word " * 20_000 for n in range(200)]})
     steps = list(encoders._in_steps(iter([batch])))
     assert pa.concat_batches(steps) == batch and max(step.nbytes for step in steps) < 5 << 20
+
+
+def test_points_without_a_topic_seek_no_neighbour(spark, frame, monkeypatch):
+    seekers, nearest = spark.sparkContext.accumulator(0), density._nearest
+
+    def counting(members, visitors, radius):
+        seekers.add(len(visitors.ids))
+        return nearest(members, visitors, radius)
+
+    monkeypatch.setattr(density, "_nearest", counting)
+    points = numbered(np.vstack([directions(200), 1.125 * directions(1)]))
+    found = density.cluster_by_radius(frame("article_vectors", points), 64, with_strength=True)
+    assert rows_of(found.where("topic = 0")) == [(0, 0, 1.0), (200, 0, 1.0)]
+    assert seekers.value == 2
