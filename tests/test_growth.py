@@ -130,3 +130,19 @@ def test_points_without_a_topic_seek_no_neighbour(spark, frame, monkeypatch):
     found = density.cluster_by_radius(frame("article_vectors", points), 64, with_strength=True)
     assert rows_of(found.where("topic = 0")) == [(0, 0, 1.0), (200, 0, 1.0)]
     assert seekers.value == 2
+
+
+@pytest.fixture
+def radius_links(monkeypatch):
+    """The frames of links that the searches at a fixed radius find."""
+    links, connect = [], density.connected_components
+    monkeypatch.setattr(density, "connected_components", lambda e: links.append(e) or connect(e))
+    return links
+
+
+def test_daily_runs_are_linked_without_copying_vectors(spark, folder_of, radius_links):
+    texts = [article(n, "", batch="news_20250301_000000") for n in range(4)]
+    points = numbered(np.vstack([directions(3), 1.125 * directions(1)]))
+    found = jobs.topic_drift(spark, folder_of(articles=texts, article_vectors=points))
+    assert rows_of(found) == [("20250301", 0, 0, 2, None, 0)]
+    assert "vector" not in shuffled_columns(radius_links[0])
