@@ -146,3 +146,22 @@ def test_daily_runs_are_linked_without_copying_vectors(spark, folder_of, radius_
     found = jobs.topic_drift(spark, folder_of(articles=texts, article_vectors=points))
     assert rows_of(found) == [("20250301", 0, 0, 2, None, 0)]
     assert "vector" not in shuffled_columns(radius_links[0])
+
+
+def test_a_point_is_sent_once_to_the_tile_that_it_is_member_and_visitor_of(frame, monkeypatch):
+    monkeypatch.setattr(cells, "TILE_ROWS", 5)
+    as_points = cells.as_points
+
+    def without_copies(tile):
+        if len(tile["point"].unique()) < len(tile):
+            raise OverflowError("a tile got a point twice")
+        return as_points(tile)
+
+    def pairs(members, visitors):
+        return dict(zip("ab", (ids.ravel() for ids in np.meshgrid(members.ids, visitors.ids))))
+
+    monkeypatch.setattr(cells, "as_points", without_copies)
+    rows = [(n, [1.0], n % 2, [0, 1][: n % 3]) for n in range(24)]
+    routed = frame("point bigint, vector array<float>, home int, visits array<int>", rows)
+    found = cells.compare_in_tiles(routed, pairs, pa.schema({"a": "int64", "b": "int64"}))
+    assert rows_of(found) == [(a[0], b[0]) for a in rows for b in rows if a[2] in b[3]]
