@@ -165,3 +165,20 @@ def test_a_point_is_sent_once_to_the_tile_that_it_is_member_and_visitor_of(frame
     routed = frame("point bigint, vector array<float>, home int, visits array<int>", rows)
     found = cells.compare_in_tiles(routed, pairs, pa.schema({"a": "int64", "b": "int64"}))
     assert rows_of(found) == [(a[0], b[0]) for a in rows for b in rows if a[2] in b[3]]
+
+
+@pytest.fixture
+def profiles(frame):
+    """One long topic, a few short ones, one with a single article, and noise."""
+    chance, words = np.random.default_rng(0), [f"w{n}" for n in range(30)]
+    topics = [0] * 20 + [1, 2, 3, -1] * 5 + [4]
+    rows = [(n, topic, " ".join(chance.choice(words, 10))) for n, topic in enumerate(topics)]
+    rows += [(100, *rows[0][1:]), (101, *rows[20][1:]), (102, 5, None)]
+    docs = frame("article_id bigint, topic bigint, text string", rows)
+    return representatives.TopicProfiles(docs)
+
+
+def test_lead_articles_are_found_without_a_shuffle_of_single_terms(profiles):
+    leads = profiles.representatives(1)
+    assert "counts" in shuffled_columns(leads) and "own" not in shuffled_columns(leads)
+    assert rows_of(leads, "topic", "rank") == [(topic, 1) for topic in range(5)]
