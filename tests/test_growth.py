@@ -182,3 +182,11 @@ def test_lead_articles_are_found_without_a_shuffle_of_single_terms(profiles):
     leads = profiles.representatives(1)
     assert "counts" in shuffled_columns(leads) and "own" not in shuffled_columns(leads)
     assert rows_of(leads, "topic", "rank") == [(topic, 1) for topic in range(5)]
+
+
+def test_centres_are_summed_as_whole_vectors(frame):
+    points = directions(30)
+    found = centres.topic_centres(frame(CENTRES, [(n % 3, v) for n, v in numbered(points)]), 64)
+    assert "axis" not in shuffled_columns(found)
+    means = np.array([vector for _, vector in rows_of(found)])
+    assert means == pytest.approx(points.reshape(10, 3, 64).mean(axis=0))
