@@ -190,3 +190,13 @@ def test_centres_are_summed_as_whole_vectors(frame):
     assert "axis" not in shuffled_columns(found)
     means = np.array([vector for _, vector in rows_of(found)])
     assert means == pytest.approx(points.reshape(10, 3, 64).mean(axis=0))
+
+
+def test_later_micro_batches_store_nothing_to_find_their_centres(spark, frame, monkeypatch):
+    monkeypatch.setattr(centres, "MAX_SHIPPED_BYTES", 0)
+    nearest = centres.NearestCentre(frame(CENTRES, numbered(directions(20))), 64)
+    before = set(scratch_root(spark).names())
+    for count in (0, 20):
+        found = nearest.assign(frame("article_vectors", numbered(directions(count))))
+        assert mapping(found, "article_id", "topic") == {n: n for n in range(count)}
+    assert set(scratch_root(spark).names()) <= before
