@@ -3,25 +3,43 @@
 A caller's trained tagger gives real ones. Without one they are induced from the corpus: words
 fall into the same class if the same frequent words stand to their left and right, which is how
 nouns, verbs and particles differ. The classes have numbers instead of a grammar's names.
+
+The sentences of many articles form a *pack*: one row that lists each different form once and
+spells the sentences as numbers. Spark judges and joins only the different forms, and single words
+become rows only in the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import string_array
-from newsloom.operators.entities import IS_CAPITALISED, IS_NAME, TaggerLoader, name_type, tagged_by
+from newsloom.operators.blocks import Batches
+from newsloom.operators.entities import (
+    IS_CAPITALISED,
+    NAME_SHARE,
+    TaggerLoader,
+    name_type,
+    tagged_by,
+)
 from newsloom.operators.skew import join_lookup
-from newsloom.sources.scratch import checkpoint, measure
+from newsloom.sources.scratch import Measured, checkpoint, measure
 
 N_CLASSES = 12
 N_CONTEXT_WORDS = 48
 MIN_OCCURRENCES = 10
 FUNCTION_SHARE = 0.2
+PACK_BYTES = 8 << 20
 
+_N_SYLLABLES = "size(split(form, '_'))"
 _SENTENCE = ["article_id", "sent"]
 _TAG = "struct<pos_tag: string, entity: string, head: int, relation: string>"
 
@@ -39,21 +57,111 @@ def annotate(sentences: DataFrame, load_tagger: TaggerLoader | None = None) -> D
         return words.selectExpr(*_SENTENCE, "pos + 1 AS index", "word.forms AS form", "word.tags.*")
 
     sentences = measure(sentences, "count_if(sent = 0) AS n_texts")
-    in_context = """inline(transform(forms, (form, pos) -> named_struct(
-        'pos', pos, 'form', form, 'word', lower(form),
-        'sides', array(lower(get(forms, pos - 1)), lower(get(forms, pos + 1))))))"""
-    words = sentences.frame.selectExpr(*_SENTENCE, in_context)
-    tags = _word_tags(words, sentences.totals["n_texts"])
-    tagged = join_lookup(words, tags, ["word"], spread_by=["article_id"], key_size="n")
-    pos_tag = f"if(is_name AND {IS_CAPITALISED}, 'NAME', pos_tag) AS pos_tag"
-    return _with_heads(tagged.selectExpr(*_SENTENCE, "pos + 1 AS index", "form", pos_tag))
+    keys = [f"{name} {kind}" for name, kind in sentences.frame.select(_SENTENCE).dtypes]
+    packs = _packed(sentences)
+    tags = _word_tags(packs, sentences.totals["n_texts"])
+    forms = packs.selectExpr("pack AS owner", "posexplode(forms) AS (code, form)")
+    words = forms.withColumn("word", F.lower("form"))
+    tagged = join_lookup(words, tags, ["word"], ["owner"], key_size="n_packs").selectExpr(
+        "owner",
+        "code",
+        "form",
+        f"if(is_name AND {IS_CAPITALISED}, 'NAME', pos_tag) AS pos_tag",
+        f"if(is_name, {name_type('form', _N_SYLLABLES)}, NULL) AS kind",
+    )
+    spelled = packs.drop("forms", "words", "capitalised").groupBy("pack")
+    added = "index int, form string, pos_tag string, entity string, head int, relation string"
+    both = spelled.cogroup(tagged.groupBy("owner"))
+    return both.applyInArrow(lambda pack, own: _with_heads(pack, own), ", ".join([*keys, added]))
 
 
-def _word_tags(words: DataFrame, n_texts: int) -> DataFrame:
+def _packed(sentences: Measured) -> DataFrame:
+    """One row per ``pack``, which holds all the sentences of its articles.
+
+    ``article_id``, ``sent`` and ``lengths`` have a value for each sentence, ``codes`` for each
+    word, and ``forms``, ``words`` and ``capitalised`` for each code.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        forms = rows["forms"].combine_chunks()
+        coded = forms.flatten().dictionary_encode()
+        columns = {name: rows[name].combine_chunks() for name in _SENTENCE}
+        columns |= dict(lengths=forms.value_lengths(), codes=coded.indices, forms=coded.dictionary)
+        lists = {name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()}
+        return pa.table({"pack": rows["pack"][:1], **lists})
+
+    n_packs = sentences.frame.sparkSession.sparkContext.defaultParallelism
+    number = f"pmod(xxhash64(article_id), {n_packs + sentences.bytes // PACK_BYTES}) AS pack"
+    dealt = sentences.frame.where("size(forms) > 0").selectExpr(number, *_SENTENCE, "forms")
+    keys = ", ".join(f"{name} array<{kind}>" for name, kind in dealt.select(_SENTENCE).dtypes)
+    schema = f"pack bigint, {keys}, lengths array<int>, codes array<int>, forms array<string>"
+    packs = dealt.groupBy("pack").applyInArrow(pack, schema)
+    capitalised = f"transform(forms, form -> {IS_CAPITALISED}) AS capitalised"
+    words = "transform(forms, form -> lower(form)) AS words"
+    return checkpoint(packs.selectExpr("*", words, capitalised))
+
+
+def _for_each(packs: DataFrame, count: Callable[[dict], dict], schema: str) -> DataFrame:
+    """The columns that ``count`` gives for the lists of each pack."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch(count(_lists(batch, row)))
+
+    return packs.drop("forms").mapInArrow(run, schema)
+
+
+def _lists(packs: pa.RecordBatch | pa.Table, row: int) -> dict[str, pa.Array]:
+    return {name: packs[name][row].values for name in packs.column_names if name != "pack"}
+
+
+def _sentence_spans(pack: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: its place in the pack, and the places where its sentence starts and stops."""
+    lengths = pack["lengths"].to_numpy()
+    stops = lengths.cumsum(dtype=np.int32)
+    places = np.arange(stops[-1], dtype=np.int32)
+    return places, (stops - lengths).repeat(lengths), stops.repeat(lengths)
+
+
+def _count_usage(pack: dict) -> dict:
+    coded, codes = pack["words"].dictionary_encode(), pack["codes"].to_numpy()
+    words, (places, starts, _) = coded.indices.to_numpy()[codes], _sentence_spans(pack)
+    articles = np.unique(np.asarray(pack["article_id"]), return_inverse=True)[1]
+    held = pc.unique(articles.repeat(pack["lengths"].to_numpy()) << 32 | words).to_numpy()
+    capitalised = np.asarray(pack["capitalised"])[codes]
+    count = partial(np.bincount, minlength=len(coded.dictionary))
+    return {
+        "word": coded.dictionary,
+        "n": count(words),
+        "n_texts": count(held & 0xFFFFFFFF),
+        "n_capitalised": count(words[capitalised]),
+        "n_inside": count(words[capitalised & (places > starts)]),
+    }
+
+
+def _count_neighbours(pack: dict, frequent: list[str]) -> dict:
+    # On each side: any other word, the sentence's edge, and then the frequent words.
+    n_places, edge = len(frequent) + 2, 1
+    coded, codes = pack["words"].dictionary_encode(), pack["codes"].to_numpy()
+    own = pc.index_in(pack["words"], pa.array(["", *frequent])).fill_null(-1).to_numpy()[codes] + 1
+    places, starts, stops = _sentence_spans(pack)
+    left = np.where(places > starts, np.roll(own, 1), edge)
+    right = np.where(places + 1 < stops, np.roll(own, -1), edge) + n_places
+    rows = coded.indices.to_numpy().astype(np.int64)[codes] * 2 * n_places
+    seen, counts = np.unique(np.append(rows + left, rows + right), return_counts=True)
+    words, place = np.divmod(seen, 2 * n_places)
+    return {"word": coded.dictionary.take(words), "place": place, "count": counts}
+
+
+def _word_tags(packs: DataFrame, n_texts: int) -> DataFrame:
+    counts = "word string, n bigint, n_texts bigint, n_capitalised bigint, n_inside bigint"
+    words = _for_each(packs, _count_usage, counts)
     usage = words.groupBy("word").agg(
-        F.expr("count(1) AS n"),
-        F.expr("count(DISTINCT article_id) AS n_texts"),
-        F.expr(f"{IS_NAME} AS is_name"),
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n_texts) AS n_texts"),
+        F.expr("count(1) AS n_packs"),
+        F.expr(f"sum(n_capitalised) / sum(n) >= {NAME_SHARE} AND any(n_inside > 0) AS is_name"),
     )
     usage = checkpoint(usage)
     pos_tag = rf"""CASE
@@ -62,17 +170,16 @@ def _word_tags(words: DataFrame, n_texts: int) -> DataFrame:
         ELSE if(n_texts >= {max(FUNCTION_SHARE * n_texts, 3)}, 'F', 'C') || prediction
     END AS pos_tag"""
     frequent = [row.word for row in usage.orderBy(F.desc("n"), "word").take(N_CONTEXT_WORDS)]
-    classes = _induce_classes(words.where(r"word RLIKE r'\p{L}'"), frequent)
-    return usage.join(classes, "word", "left").selectExpr("word", "n", "is_name", pos_tag)
+    classes = _induce_classes(packs, frequent)
+    return usage.join(classes, "word", "left").selectExpr("word", "n_packs", "is_name", pos_tag)
 
 
-def _induce_classes(words: DataFrame, frequent: list[str]) -> DataFrame:
+def _induce_classes(packs: DataFrame, frequent: list[str]) -> DataFrame:
     """Each word's class as ``prediction``: k-means over the roots of its neighbours' shares."""
-    # On each side: any other word, the sentence's edge, and then the frequent words.
-    n_places = len(frequent) + 2
-    sides = words.select("word", F.posexplode("sides").alias("side", "neighbour"))
-    place = F.array_position(string_array(["", *frequent]), F.expr("coalesce(neighbour, '')"))
-    counts = sides.groupBy("word", (F.col("side") * n_places + place).alias("place")).count()
+    n_places, count = len(frequent) + 2, partial(_count_neighbours, frequent=frequent)
+    sides = _for_each(packs, count, "word string, place bigint, count bigint")
+    lettered = sides.where(r"word RLIKE r'\p{L}'")
+    counts = lettered.groupBy("word", "place").agg(F.expr("sum(count) AS count"))
     profiles = counts.groupBy("word").agg(
         F.expr("map_from_entries(collect_list(struct(place, count))) AS seen"),
         F.expr("sum(count) / 2 AS n"),
@@ -87,36 +194,45 @@ def _induce_classes(words: DataFrame, frequent: list[str]) -> DataFrame:
     return model.transform(profiles.frame).select("word", "prediction")
 
 
-def _with_heads(tagged: DataFrame) -> DataFrame:
+def _with_heads(packs: pa.Table, forms: pa.Table) -> pa.Table:
     """Attach words as a head-first language such as Vietnamese mostly does.
 
     A phrase is a run of content words, and they hang on its first. Phrases hang on the sentence's
     first phrase, a function word on the phrase that it introduces, and a mark on the one before.
     """
-    sentence = Window.partitionBy(*_SENTENCE).orderBy("index")
-    is_content = "{0} IN ('NAME', 'NUM') OR {0} LIKE 'C%'".format
-    opens = f"({is_content('pos_tag')}) AND ({is_content('tag_before')}) IS NOT TRUE"
-    continues_name = "pos_tag = 'NAME' AND tag_before <=> 'NAME'"
-    own_type = name_type("form", "size(split(form, '_'))")
-    name = f"if({continues_name}, NULL, struct(index, {own_type} AS kind))"
-    placed = tagged.withColumn("tag_before", F.lag("pos_tag").over(sentence)).withColumns(
+    pack, forms = _lists(packs, 0), forms.sort_by("code")
+    codes, (places, starts, stops) = pack["codes"].to_numpy(), _sentence_spans(pack)
+
+    def has_tag(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(forms["pos_tag"], pattern).to_numpy()[codes]
+
+    def follows(marked: np.ndarray) -> np.ndarray:
+        return np.roll(marked, 1) & (places > starts)
+
+    is_content, is_name, is_function = map(has_tag, ("^(NAME|NUM|C)", "^NAME", "^F"))
+    opens, continues_name = is_content & ~follows(is_content), is_name & follows(is_name)
+    name = np.maximum.accumulate(np.where(continues_name, 0, places))
+    phrase = np.maximum.accumulate(np.where(opens, places, -1))
+    coming = np.minimum.accumulate(np.where(opens, places, len(places))[::-1])[::-1]
+    # A root hangs on itself here.
+    head = np.select(
+        [continues_name, opens, is_function & (coming < stops), phrase >= starts, coming < stops],
+        [name, coming[starts], coming, phrase, coming],
+        starts,
+    )
+    cases = [head == places, continues_name, opens, has_tag("^PUNCT"), is_function]
+    relations = pa.array(["root", "flat", "dep", "punct", "mark", "mod"])
+    kinds = forms["kind"].take(pa.array(codes[name], mask=~is_name))
+    entities = pc.binary_join_element_wise(pc.if_else(continues_name, "I", "B"), kinds, "-")
+    sentence = np.cumsum(places == starts) - 1
+    return pa.table(
         {
-            "root": F.expr(f"min(if({opens}, index, NULL))").over(sentence),
-            "phrase": F.expr(f"max(if({opens}, index, NULL))").over(sentence),
-            "next_phrase": F.expr(f"lead(if({opens}, index, NULL)) IGNORE NULLS").over(sentence),
-            "name": F.expr(f"last({name}, true)").over(sentence),
+            **{key: pack[key].take(sentence) for key in _SENTENCE},
+            "index": places - starts + 1,
+            "form": forms["form"].take(codes),
+            "pos_tag": forms["pos_tag"].take(codes),
+            "entity": entities.fill_null("O"),
+            "head": pa.array(np.where(head == places, 0, head - starts + 1), pa.int32()),
+            "relation": relations.take(np.select(cases, range(len(cases)), len(cases))),
         }
     )
-    head = f"""CASE
-        WHEN {continues_name} THEN name.index
-        WHEN index = phrase THEN if(index = root, 0, root)
-        WHEN pos_tag LIKE 'F%' AND next_phrase IS NOT NULL THEN next_phrase
-        ELSE coalesce(phrase, next_phrase, least(index - 1, 1))
-    END"""
-    relation = f"""CASE
-        WHEN head = 0 THEN 'root' WHEN {continues_name} THEN 'flat' WHEN index = phrase THEN 'dep'
-        WHEN pos_tag = 'PUNCT' THEN 'punct' WHEN pos_tag LIKE 'F%' THEN 'mark' ELSE 'mod'
-    END AS relation"""
-    entity = f"if(pos_tag = 'NAME', if({continues_name}, 'I-', 'B-') || name.kind, 'O') AS entity"
-    headed = placed.withColumn("head", F.expr(head))
-    return headed.selectExpr(*tagged.columns, entity, "head", relation)

@@ -200,3 +200,18 @@ def test_later_micro_batches_store_nothing_to_find_their_centres(spark, frame, m
         found = nearest.assign(frame("article_vectors", numbered(directions(count))))
         assert mapping(found, "article_id", "topic") == {n: n for n in range(count)}
     assert set(scratch_root(spark).names()) <= before
+
+
+def test_heads_are_found_without_a_shuffle_of_single_words(frame):
+    rows = [(1, 0, ["(", "Lam", "Son_Ha", ",", "7"]), (1, 1, ["!", "?"]), (2, 0, [])]
+    found = annotation.annotate(frame("article_id bigint, sent int, forms array<string>", rows))
+    assert "index" not in shuffled_columns(found)
+    assert rows_of(found, "sent", "index", "pos_tag", "entity", "head", "relation") == [
+        (0, 1, "PUNCT", "O", 2, "punct"),
+        (0, 2, "NAME", "B-MISC", 0, "root"),
+        (0, 3, "NAME", "I-MISC", 2, "flat"),
+        (0, 4, "PUNCT", "O", 2, "punct"),
+        (0, 5, "NUM", "O", 2, "dep"),
+        (1, 1, "PUNCT", "O", 0, "root"),
+        (1, 2, "PUNCT", "O", 1, "punct"),
+    ]
