@@ -215,3 +215,12 @@ def test_heads_are_found_without_a_shuffle_of_single_words(frame):
         (1, 1, "PUNCT", "O", 0, "root"),
         (1, 2, "PUNCT", "O", 1, "punct"),
     ]
+
+
+def test_a_large_batch_is_published_in_parts_that_are_cheap_to_decode(spark, tmp_path):
+    record = "to_json(struct(repeat('x', 10000) AS text)) AS json"
+    folder = batch_folder.BatchFolder(spark, tmp_path)
+    records = spark.range(1200, numPartitions=1).selectExpr("'news_1.json' AS file_name", record)
+    folder.publish(records)
+    assert batch_folder.sized(folder.files()).totals["largest"] < 5 << 20
+    assert rows_of(folder.records(), "record_pos") == [(n,) for n in range(1200)]
