@@ -224,3 +224,11 @@ def test_a_large_batch_is_published_in_parts_that_are_cheap_to_decode(spark, tmp
     folder.publish(records)
     assert batch_folder.sized(folder.files()).totals["largest"] < 5 << 20
     assert rows_of(folder.records(), "record_pos") == [(n,) for n in range(1200)]
+
+
+@pytest.mark.parametrize("terms_per_task", [0, 100])
+def test_diverse_picks_do_not_depend_on_the_size_of_a_topic(profiles, monkeypatch, terms_per_task):
+    in_bundles = profiles.representatives(diversity=0.3)
+    assert not {"vector", "picks"} & shuffled_columns(in_bundles)
+    monkeypatch.setattr(representatives, "TERMS_PER_TASK", terms_per_task)
+    assert_same_rows(profiles.representatives(diversity=0.3).toArrow(), in_bundles.toArrow())
