@@ -232,3 +232,17 @@ def test_diverse_picks_do_not_depend_on_the_size_of_a_topic(profiles, monkeypatc
     assert not {"vector", "picks"} & shuffled_columns(in_bundles)
     monkeypatch.setattr(representatives, "TERMS_PER_TASK", terms_per_task)
     assert_same_rows(profiles.representatives(diversity=0.3).toArrow(), in_bundles.toArrow())
+
+
+def test_the_hierarchy_keeps_no_square_table_and_no_object_per_group():
+    points = np.random.default_rng(0).normal(size=(2000, 3))
+    assert peak_bytes(lambda: hierarchy._spanning_tree(points)) < 1 << 20
+    # Every point's edge to its nearest neighbour is part of the minimum spanning tree.
+    parents = hierarchy._spanning_tree(points)
+    nearest = np.argpartition(brute_force.distances(points, points), 1, axis=1)[:, 1]
+    assert ((parents == nearest) | (parents[nearest] == np.arange(2000))).all()
+
+    ends = pa.array([(n, 1, 0.0, 0.0) for n in range(10_001)], stability._STATE)
+    weights = np.random.default_rng(0).uniform(1, 2, 10_000)
+    edges = pa.table({"a": ends[:-1], "b": ends[1:], "weight": weights})
+    assert peak_bytes(lambda: stability._merge(edges, 2)) < 300 * len(edges)
