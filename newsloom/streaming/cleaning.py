@@ -38,7 +38,9 @@ def follow_drop_folder(
         quarantine.append(rejected)
 
     def commit(arrivals: DataFrame, tag: str) -> None:
-        elements = cleaned_elements(drop, sized(drop.files(arrivals)), cleaner)
+        # Spark plans a task for every few files, although only their names are read here.
+        names = arrivals.coalesce(drop.spark.sparkContext.defaultParallelism)
+        elements = cleaned_elements(drop, sized(drop.files(names)), cleaner)
         cleaned = measure(elements, f"count_if({IS_PROBLEM}) AS n_rejected")
         if cleaned.totals["n_rejected"]:
             set_aside(rejections(cleaned.frame))

@@ -246,3 +246,13 @@ def test_the_hierarchy_keeps_no_square_table_and_no_object_per_group():
     weights = np.random.default_rng(0).uniform(1, 2, 10_000)
     edges = pa.table({"a": ends[:-1], "b": ends[1:], "weight": weights})
     assert peak_bytes(lambda: stability._merge(edges, 2)) < 300 * len(edges)
+
+
+def test_a_stream_does_not_start_a_task_for_each_file(spark, tmp_path):
+    session, key = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.unset(key)
+    batch_folder.BatchFolder(session, tmp_path).arrivals(10_000)
+    assert session.conf.get(key) == "64"
+    session.conf.set(key, 500)
+    batch_folder.BatchFolder(session, tmp_path).arrivals(10_000)
+    assert session.conf.get(key) == "500"
