@@ -256,3 +256,12 @@ def test_a_stream_does_not_start_a_task_for_each_file(spark, tmp_path):
     session.conf.set(key, 500)
     batch_folder.BatchFolder(session, tmp_path).arrivals(10_000)
     assert session.conf.get(key) == "500"
+
+
+def test_records_become_python_objects_a_few_at_a_time():
+    batch = pa.record_batch({"file_name": ["a"] * 10_000, "json": ["x" * 1000] * 10_000})
+
+    def count():
+        return [sum(1 for _ in rows) for _, rows in batch_folder._by_batch(iter([batch]))]
+
+    assert count() == [10_000] and peak_bytes(count) < batch.nbytes / 10
