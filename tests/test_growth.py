@@ -265,3 +265,10 @@ def test_records_become_python_objects_a_few_at_a_time():
         return [sum(1 for _ in rows) for _, rows in batch_folder._by_batch(iter([batch]))]
 
     assert count() == [10_000] and peak_bytes(count) < batch.nbytes / 10
+
+
+def test_few_lookups_of_batches_wait_at_a_time(tmp_path):
+    names = (f"news_{n}.json" for n in range(5000))
+    files = batch_folder._files_of_all(Location(tmp_path), names)
+    assert next(files) == {"file_name": "news_0.json", "size": None}
+    assert len(list(names)) > 4000
