@@ -272,3 +272,8 @@ def test_few_lookups_of_batches_wait_at_a_time(tmp_path):
     files = batch_folder._files_of_all(Location(tmp_path), names)
     assert next(files) == {"file_name": "news_0.json", "size": None}
     assert len(list(names)) > 4000
+
+
+def test_a_larger_backlog_gets_more_tasks_instead_of_larger_ones(spark, frame, tmp_path):
+    files = batch_folder.sized(frame("size bigint", [(100_000,)] * 2000))
+    assert files.totals["total"] / batch_folder.BatchFolder(spark, tmp_path).tasks_for(files) < 5e6
