@@ -277,3 +277,14 @@ def test_few_lookups_of_batches_wait_at_a_time(tmp_path):
 def test_a_larger_backlog_gets_more_tasks_instead_of_larger_ones(spark, frame, tmp_path):
     files = batch_folder.sized(frame("size bigint", [(100_000,)] * 2000))
     assert files.totals["total"] / batch_folder.BatchFolder(spark, tmp_path).tasks_for(files) < 5e6
+
+
+def test_radius_links_are_exact_across_blocks(frame, monkeypatch, radius_links):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(blocks, "SHARE_BYTES", 40_000)
+    # Rounding puts about half of these pairs just beyond the radius.
+    points = np.vstack([directions(150), directions(150) + 0.25 * directions(150, seed=1)])
+    points = points.astype(np.float32).astype(float)
+    found = density.cluster_by_radius(frame("article_vectors", numbered(points)), 64)
+    assert [topic for _, topic in rows_of(found)] == brute_force.radius_topics(points, 0.25)
+    assert "vector" not in shuffled_columns(radius_links[0])
