@@ -295,3 +295,10 @@ def test_trends_are_matched_without_copying_vectors(spark, folder_of, radius_lin
     found = vectors.match_trends(spark, folder_of(article_vectors=points, article_topics=[(3, 9)]))
     assert rows_of(found) == [(0, 2, 9, 1)]
     assert "vector" not in shuffled_columns(radius_links[0])
+
+
+def test_one_large_batch_of_a_crawl_is_read_by_several_tasks(spark, tmp_path):
+    record = "to_json(struct(repeat('x', 100000) AS text)) AS json"
+    drop = batch_folder.BatchFolder(spark, tmp_path)
+    drop.publish(spark.range(100, numPartitions=1).selectExpr("'news_1.json' AS file_name", record))
+    assert drop.records(["news_1.json"]).rdd.getNumPartitions() >= 3
