@@ -10,13 +10,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from newsloom.functions.values import map_values
+
 BATCH_PREFIX, BATCH_SUFFIX = "news_", ".json"
 BATCH_ID = f"left(file_name, length(file_name) - {len(BATCH_SUFFIX)}) AS batch_id"
 
@@ -50,7 +52,10 @@ def names_a_batch(name: Column) -> Column:
 
 
 def decode_elements(
-    files: DataFrame, fields: Fields = ARTICLE_FIELDS, keep_members: bool = False
+    files: DataFrame,
+    fields: Fields = ARTICLE_FIELDS,
+    keep_members: bool = False,
+    load: Callable[[str | None], bytes | None] | None = None,
 ) -> DataFrame:
     """One row per array element of each file, and one row for each file without elements.
 
@@ -58,22 +63,29 @@ def decode_elements(
     their batch. ``kind`` is ``record`` or ``skipped`` for an element and ``empty``, ``not_array``
     or ``unreadable`` for a file. A missing or wrongly typed field is null. ``keep_members`` adds
     ``members``: all of the record's own fields, exactly as they were written.
+
+    With ``load``, ``files`` has a ``path`` instead, for which that function gives the content.
     """
     values = {column: kind for column, _, kind in fields}
     values |= {"members": pa.string()} if keep_members else {}
     listed = pa.list_(pa.struct({"kind": pa.string(), **values}))
 
-    @F.arrow_udf(from_arrow_type(listed))
-    def in_python(contents: pa.Array) -> pa.Array:
-        return pa.array([_decode(c, fields, keep_members) for c in contents.to_pylist()], listed)
-
-    positions = "positions" if "positions" in files.columns else "array(0) AS positions"
-    files = files.selectExpr("file_name", positions, "binary(content) AS content")
-    if keep_members:
-        decoded = in_python("content")
+    def decode(content: bytes | None) -> list[dict]:
+        return _decode(content, fields, keep_members)
+
+    if "positions" not in files.columns:
+        files = files.withColumn("positions", F.expr("array(0)"))
+    content = _in_python(load, "path", pa.binary()) if load else F.expr("binary(content)")
+    if keep_members and load:
+        # Every Python step of a task has a worker of its own, so one step does both.
+        decoded = _in_python(lambda path: decode(load(path)), "path", listed)
+    elif keep_members:
+        decoded = _in_python(decode, content, listed)
     else:
+        files = files.select("file_name", "positions", content.alias("content"))
         files = _with_spark_elements(files, fields)
-        decoded = F.coalesce("elements", in_python(F.expr("if(elements IS NULL, content, NULL)")))
+        refused = F.expr("if(elements IS NULL, content, NULL)")
+        decoded = F.coalesce("elements", _in_python(decode, refused, listed))
     rows = files.select("file_name", "positions", F.posexplode(decoded).alias("index", "element"))
     place = "if(element.kind IN ('record', 'skipped'), nvl(get(positions, index), index), NULL)"
     return rows.selectExpr(
@@ -120,6 +132,14 @@ def encode_record(fields: Fields = ARTICLE_FIELDS, members: str | None = None) -
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), rest))
 
 
+def _in_python(convert: Callable, column: Column | str, kind: pa.DataType) -> Column:
+    @F.arrow_udf(from_arrow_type(kind))
+    def in_python(values: pa.Array) -> pa.Array:
+        return map_values(convert, values, kind)
+
+    return in_python(column)
+
+
 def _with_spark_elements(files: DataFrame, fields: Fields) -> DataFrame:
     """Add the decoded ``elements``, which are null if Spark refuses the ``content``."""
     # Spark stops reading after one value, so the content must be followed by a known last element.

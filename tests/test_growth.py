@@ -302,3 +302,17 @@ def test_one_large_batch_of_a_crawl_is_read_by_several_tasks(spark, tmp_path):
     drop = batch_folder.BatchFolder(spark, tmp_path)
     drop.publish(spark.range(100, numPartitions=1).selectExpr("'news_1.json' AS file_name", record))
     assert drop.records(["news_1.json"]).rdd.getNumPartitions() >= 3
+
+
+def test_one_python_worker_reads_and_decodes_a_batch_for_cleaning(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / f"news_{number:03d}.json").write_text(f'[{{"n": {number}.0}}]')
+    (tmp_path / "news_empty.json").touch()
+    drop = batch_folder.BatchFolder(spark, tmp_path)
+    found = drop.elements(batch_folder.sized(drop.files()), keep_members=True)
+    records = [(f"news_{n:03d}.json", "record", f'"n": {n}.0') for n in range(300)]
+    unreadable = ("news_empty.json", "unreadable", None)
+    with redirect_stdout(StringIO()) as plan:
+        found.explain()
+    assert rows_of(found, "file_name", "kind", "members") == [*records, unreadable]
+    assert plan.getvalue().count("ArrowEvalPython") == 1
