@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from newsloom.functions.text import Text, or_empty, trim
+from newsloom.functions.values import map_values
 
 # The HTML elements whose start or end closes an open paragraph.
 BLOCK_ELEMENTS = """
@@ -42,6 +43,7 @@ _LONE_END_TAG = (
     rf"(?:{_PLAIN_ELEMENT}|{_MARKUP}|<))*+(?!{_BLOCK_TAG})</[a-z]"
 )
 _PIECES = ArrayType(ArrayType(StringType()))
+_ARROW_PIECES = pa.list_(pa.list_(pa.string()))
 
 
 def paragraph_pieces(page: Text) -> Column:
@@ -79,8 +81,10 @@ def join_pieces(pieces: Column, separator: str = "") -> Column:
 
 
 def _nested_pages(pages: pa.Array) -> pa.Array:
-    found = [None if page is None else _nested_pieces(page) for page in pages.to_pylist()]
-    return pa.array(found, pa.list_(pa.list_(pa.string())))
+    def split(page: str | None) -> list[list[str]] | None:
+        return None if page is None else _nested_pieces(page)
+
+    return map_values(split, pages, _ARROW_PIECES)
 
 
 def _nested_pieces(page: str) -> list[list[str]]:
@@ -109,11 +113,10 @@ def _nested_pieces(page: str) -> list[list[str]]:
 
 
 def _unescape_pages(pages: pa.Array) -> pa.Array:
-    decoded = [
-        page and [[_unescape(piece) for piece in paragraph] for paragraph in page]
-        for page in pages.to_pylist()
-    ]
-    return pa.array(decoded, pa.list_(pa.list_(pa.string())))
+    def decode(page: list[list[str]] | None) -> list[list[str]] | None:
+        return page and [[_unescape(piece) for piece in paragraph] for paragraph in page]
+
+    return map_values(decode, pages, _ARROW_PIECES)
 
 
 def _unescape(piece: str) -> str:

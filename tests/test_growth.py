@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.functions import markup
 from newsloom.functions.vectors import unit_rows
 from newsloom.operators import (
     annotation,
@@ -316,3 +317,18 @@ def test_one_python_worker_reads_and_decodes_a_batch_for_cleaning(spark, tmp_pat
         found.explain()
     assert rows_of(found, "file_name", "kind", "members") == [*records, unreadable]
     assert plan.getvalue().count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    ("parse", "page"),
+    [
+        (markup._unescape_pages, [["x" * 2000 + "&amp;"]]),
+        (markup._nested_pages, "<b><p>" + "x" * 2000 + "&amp;</b>"),
+    ],
+    ids=["entities", "unclosed paragraphs"],
+)
+def test_pages_become_python_objects_a_few_at_a_time(parse, page):
+    pages = pa.array([page, None] * 1001)
+    assert parse(pages).to_pylist() == [[["x" * 2000 + "&"]], None] * 1001
+    assert parse(pages[:0]).to_pylist() == []
+    assert peak_bytes(lambda: parse(pages)) < pages.nbytes / 10
