rising_words: count words without holding every URL

Symptom: Each task kept one hash-table entry, URL included, for every word of every article, so its memory grew with its input until it spilled.
Evidence: On 0.06 GB the first aggregate passed on 8,028,360 rows for 120,000 articles and held 151 MB in a task, the next one 138 MB; 251 MB were shuffled.
Fix: A narrow pass numbers the URLs that occur more than once on a day. Only those numbers enter the distinct count, and all other articles are simply added up per day and word.
Effect: at 1 GB of input CPU 1297 -> 787 s, shuffle 3.59 -> 0.39 GB, spill 2.40 -> 0.00 GB, read 0.58 -> 0.60 GB, longest task 91 -> 54 s, peak JVM execution memory of a task 671 -> 172 MB; at 6 GB of input CPU 6914 -> 3201 s, shuffle 19.88 -> 1.76 GB, spill 14.40 -> 0.00 GB, read 3.44 -> 3.59 GB, longest task 161 -> 88 s, peak JVM execution memory of a task 1309 -> 319 MB; with hot keys, at 1 GB of input CPU 1296 -> 642 s, shuffle 3.59 -> 0.39 GB, spill 2.40 -> 0.00 GB, read 0.58 -> 0.60 GB, longest task 92 -> 44 s, peak JVM execution memory of a task 671 -> 172 MB.

@@ -21,11 +21,7 @@ def find_rising_words(
     The lift is the word's share of the day's different URLs over its share in the week before,
     where one is added to both of the earlier counts.
     """
-    # Every article also holds the null word, which thus counts the day's URLs in the same pass.
-    held = docs.selectExpr(
-        "unix_date(day) AS day", "url", "explode(array_append(array_distinct(words), NULL)) AS word"
-    )
-    counts = held.groupBy("day", "word").agg(F.expr("count(DISTINCT url) AS n_urls"))
+    counts = _count_urls(docs)
     week = Window.partitionBy("word").orderBy(F.expr("bigint(day)")).rangeBetween(-DAYS_BEFORE, -1)
     counts = counts.withColumn("n_before", F.coalesce(F.sum("n_urls").over(week), F.lit(0)))
     counts = checkpoint(counts.where(F.col("n_urls") >= min_urls))
@@ -35,3 +31,23 @@ def find_rising_words(
     lift = "n_urls * (total.n_before + 1D) / (total.n_urls * (n_before + 1D)) AS lift"
     rated = words.selectExpr("date_from_unix_date(day) AS day", "word", "n_urls", "n_before", lift)
     return rated.where(F.col("lift") >= min_lift)
+
+
+def _count_urls(docs: DataFrame) -> DataFrame:
+    """``n_urls`` per ``day``, as a number, and ``word``. The null word counts all the day's URLs.
+
+    A distinct count keeps an entry for every word of every URL. Only a URL with several articles
+    on one day needs that, and a number stands in for it. All other articles are simply added up.
+    """
+    listed = docs.selectExpr("unix_date(day) AS day", "url", "words")
+    copies = listed.groupBy("day", "url").agg(F.expr("count(1) AS n_copies"))
+    repeated = copies.where("n_copies > 1").withColumn("url_no", F.monotonically_increasing_id())
+    marked = join_lookup(listed, repeated, ["day", "url"], ["words"], "left", key_size="n_copies")
+    held = marked.selectExpr(
+        "day",
+        "url_no",
+        "url IS NOT NULL AND url_no IS NULL AS is_single",
+        "explode(array_distinct(array_append(words, NULL))) AS word",
+    )
+    n_urls = F.expr("count_if(is_single) + count(DISTINCT url_no) AS n_urls")
+    return held.groupBy("day", "word").agg(n_urls)
