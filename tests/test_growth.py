@@ -185,6 +185,57 @@ def test_lead_articles_are_found_without_a_shuffle_of_single_terms(profiles):
     assert rows_of(leads, "topic", "rank") == [(topic, 1) for topic in range(5)]
 
 
+def test_picks_need_no_shuffle_of_every_topics_weights(profiles):
+    shuffled = shuffled_columns(profiles.representatives())
+    assert "idf" in shuffled and "n" not in shuffled
+
+
+def test_small_topics_are_counted_whole_in_more_tasks_for_more_terms(frame, monkeypatch):
+    given, weigh = [], representatives.weigh_terms
+    monkeypatch.setattr(representatives, "weigh_terms", lambda n: given.append(n) or weigh(n))
+    monkeypatch.setattr(representatives, "TERMS_PER_TASK", 100)
+    monkeypatch.setattr(representatives, "_TERMS_COUNTED_TOGETHER", 30)
+    rows = [(n, max(0, n // 2 - 19), "aa bb aa cc dd") for n in range(60)]
+    representatives.TopicProfiles(frame("article_id bigint, topic bigint, text string", rows))
+    assert "counts" in shuffled_columns(given[0])
+    assert given[0].rdd.getNumPartitions() > 10
+    placed = given[0].selectExpr("topic", "spark_partition_id() AS task").where("topic > 0")
+    assert placed.distinct().count() == 10
+    assert mapping(given[0].where("term = 'aa'"), "topic", "n") == {
+        topic: 4 if topic else 80 for topic in range(11)
+    }
+
+
+@pytest.mark.parametrize("terms_per_task", [3, 100])
+def test_profiles_of_odd_articles(frame, monkeypatch, either_size, terms_per_task):
+    monkeypatch.setattr(representatives, "TERMS_PER_TASK", terms_per_task)
+    rows = [(1, 0, "aa AA bb"), (2, 0, "cc"), (3, 0, None), (4, 1, "- !"), (5, -1, "cc dd")]
+    rows += [(6, None, "bb ee ee"), (7, 2, "dd"), (8, 2, ""), (9, 2, "dd")]
+    docs = frame("article_id bigint, topic bigint, text string", rows)
+    profiles = representatives.TopicProfiles(docs)
+    # Noise and the null topic count too: four groups hold eleven terms, so the mean is two.
+    assert rows_of(profiles.topics()) == [(0,), (1,), (2,)]
+    assert rows_of(profiles.keywords()) == [
+        (0, 1, "aa", pytest.approx(np.log(2) / 2)),
+        (0, 2, "bb", pytest.approx(np.log(2) / 4)),
+        (0, 3, "cc", pytest.approx(np.log(2) / 4)),
+        (2, 1, "dd", pytest.approx(np.log(5 / 3))),
+    ]
+    assert rows_of(profiles.representatives()) == [
+        (0, 1, 1, pytest.approx((5 / 6) ** 0.5)),
+        (0, 2, 2, pytest.approx((1 / 6) ** 0.5)),
+        (2, 1, 7, pytest.approx(1)),
+        (2, 2, 9, pytest.approx(1)),
+    ]
+
+
+def test_a_repeated_article_is_picked_once_and_no_articles_give_no_picks(frame):
+    schema = "article_id bigint, topic bigint, text string"
+    twice = representatives.TopicProfiles(frame(schema, [(1, 0, "aa bb")] * 2))
+    assert rows_of(twice.representatives()) == [(0, 1, 1, pytest.approx(2**0.5))]
+    assert rows_of(representatives.TopicProfiles(frame(schema, [])).representatives()) == []
+
+
 def test_centres_are_summed_as_whole_vectors(frame):
     points = directions(30)
     found = centres.topic_centres(frame(CENTRES, [(n % 3, v) for n, v in numbered(points)]), 64)
