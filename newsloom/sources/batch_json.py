ingest_and_clean: take a batch's fields out of its variant in one step

Symptom: Reading the processed batches back cost over half as much as cleaning them, and caused more than half of the job's garbage collection.
Evidence: On 0.05 GB that stage took 13 task seconds (JVM CPU 8). Each file's variant was copied whole by two casts, each record once more to tell that it is an object, and each field by two lookups.
Fix: One lookup turns the array into structs of the wanted fields, and an element that is no object becomes null. The check of each field's type is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 899 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4962 -> 3726 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 479 -> 479 MB; with hot keys, at 1 GB of input CPU 1064 -> 1004 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -145,17 +145,19 @@ def _with_spark_elements(files: DataFrame, fields: Fields) -> DataFrame:
     # Spark stops reading after one value, so the content must be followed by a known last element.
     last = uuid.uuid4().hex
     wrapped = f"""try_parse_json('[' || try_validate_utf8(string(content)) || ',"{last}"]')"""
-    is_whole = f"size(pair) = 2 AND try_cast(get(pair, 1) AS string) = '{last}'"
-    record = {"kind": "if(try_cast(e AS map<string, variant>) IS NULL, 'skipped', 'record')"}
+    is_whole = f"try_variant_get(pair, '$[1]', 'string') = '{last}'"
+    # Every step on a variant copies it, so one step takes all fields. Other elements become null.
+    wanted = ", ".join(f"`{field}`: variant" for _, field, _ in fields)
+    record = {"kind": "if(e IS NULL, 'skipped', 'record')"}
     for column, field, kind in fields:
-        value, name = f"try_variant_get(e, '$.{field}')", _VARIANT_TYPES[kind]
+        value, name = f"e.`{field}`", _VARIANT_TYPES[kind]
         record[column] = f"if(schema_of_variant({value}) = '{name}', CAST({value} AS {name}), NULL)"
     nothing = dict.fromkeys(record, "NULL") | {"kind": "if(items IS NULL, 'not_array', 'empty')"}
     each, none = (", ".join(f"{row[name]} AS {name}" for name in row) for row in (record, nothing))
     elements = f"if(size(items) > 0, transform(items, e -> struct({each})), array(struct({none})))"
     return (
-        files.withColumn("pair", F.expr(f"CAST({wrapped} AS array<variant>)"))
-        .withColumn("items", F.expr("try_cast(get(pair, 0) AS array<variant>)"))
+        files.withColumn("pair", F.expr(wrapped))
+        .withColumn("items", F.try_variant_get("pair", "$[0]", f"array<struct<{wanted}>>"))
         .selectExpr(*files.columns, f"if({is_whole}, {elements}, NULL) AS elements")
     )
 

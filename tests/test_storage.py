@@ -140,6 +140,27 @@ def test_spark_decodes_ordinary_files_alone_and_like_python(frame, monkeypatch):
     assert decoded(ordinary) == by_python
 
 
+def test_spark_takes_all_fields_of_odd_records_in_one_step(frame, capsys):
+    # These contents are made up for the test, and some are corrupted on purpose.
+    contents = [
+        '[{"URL": "a", "url": "b", "Title": "c"}, {}, {"url": "b"}, {"url": "b"}, [], null, 1.5]',
+        '[{"text": ["x"], "title": {"text": "y"}, "url": false, "source": "", "timestamp": null}]',
+        *('[{"url": "a", "url": "b"}]', "[null]", "[[]]", "[1]]", '[], "x"', "7", "", None),
+    ]
+    files = frame("batch_files", [(str(n), content) for n, content in enumerate(contents)])
+    by_spark = batch_json.decode_elements(files.repartition(2))
+    by_python = batch_json.decode_elements(files, keep_members=True).drop("members")
+    by_spark.explain()
+    assert capsys.readouterr().out.count("variant_get(") == 2
+    assert rows_of(by_spark) == rows_of(by_python)
+    assert rows_of(by_spark.where("file_name = '0'"), "record_pos", "kind", "url", "title") == [
+        (0, "record", "b", None),
+        (1, "record", None, None),
+        *((place, "record", "b", None) for place in (2, 3)),
+        *((place, "skipped", None, None) for place in (4, 5, 6)),
+    ]
+
+
 def test_export_keeps_every_value_and_replaces_only_its_batches(spark, frame, place):
     awkward = ' "q" \\ \0\x1f\r\n  é📈 '
     first = [article(1, awkward, "", ms=-(2**63)), article(2, None), article(3, None)]
