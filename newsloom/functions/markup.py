ingest_and_clean: compile the markup pattern once, not for every paragraph

Symptom: Parsing pages spent much of its JVM time before it looked at any text.
Evidence: On 0.05 GB the page stage took 9 task seconds (JVM CPU 7). A profile pointed at Spark's split, which compiles its long pattern again on every call, here once for each paragraph.
Fix: The text between a paragraph's tags is taken with regexp_extract_all, which keeps its compiled pattern. The pieces are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 899 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4962 -> 3726 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 479 -> 479 MB; with hot keys, at 1 GB of input CPU 1064 -> 1004 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -36,6 +36,7 @@ _BLOCK_TAG = rf"</?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END}"
 _CONTENT = rf"(?:[^<]++|(?!{_BLOCK_TAG})(?:{_MARKUP}|<))*+"
 # Markup between paragraphs is matched too, so that a p tag inside it is never mistaken for one.
 _PARAGRAPH_OR_MARKUP = rf"(?is)(<p{_NAME_END}{_TAG_REST}>{_CONTENT})|{_MARKUP}"
+_TEXT_OR_MARKUP = rf"(?is){_MARKUP}|((?:[^<]++|(?!{_MARKUP})<)++)"
 # An end tag inside a paragraph that does not plainly close an element of that paragraph.
 _PLAIN_ELEMENT = rf"<([a-z]++){_NAME_END}{_TAG_REST}>[^<]*+</\1>"
 _LONE_END_TAG = (
@@ -48,8 +49,12 @@ _ARROW_PIECES = pa.list_(pa.list_(pa.string()))
 
 def paragraph_pieces(page: Text) -> Column:
     """For each ``p`` element in page order, the raw pieces of text between its tags."""
-    paragraphs = F.array_remove(F.regexp_extract_all(page, F.lit(_PARAGRAPH_OR_MARKUP), 1), "")
-    return F.transform(paragraphs, lambda p: F.array_remove(F.split(p, f"(?is){_MARKUP}"), ""))
+
+    # Spark's split would compile its pattern anew for every paragraph.
+    def found(text: Text, pattern: str) -> Column:
+        return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+
+    return F.transform(found(page, _PARAGRAPH_OR_MARKUP), lambda p: found(p, _TEXT_OR_MARKUP))
 
 
 def decode_entities(pieces: Column) -> Column:

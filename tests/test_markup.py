@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from newsloom.functions import feeds, markup
 from newsloom.functions.feeds import with_entries
@@ -114,6 +115,24 @@ def test_feed_documents(frame):
     assert parsed(frame, cases) == cases
 
 
+def test_paragraphs_are_cut_at_their_markup_without_a_split(frame, capsys):
+    # These pages are made up for the test, and most are corrupted on purpose.
+    chance = random.Random(0)
+    parts = """<p> <P> </p> <b> </b> <div> < > << <3 </ <! <? <!-- --> <script> </script> <style
+        <a\ttitle=">"> <a\tb=' x é 📷 &amp; \n""".split(" ")
+    pages = ["<p>" + "".join(chance.choices(parts, k=n % 16)) for n in range(2000)]
+    pages += [None, "", "<p>one<b>two</b>", "<p>" + "< x" * 20_000, *["<p>twice</p>"] * 2]
+    rows = frame("html string", [(page,) for page in pages]).repartition(2)
+    found = rows.select("html", markup.paragraph_pieces("html").alias("pieces"))
+    found.explain()
+    assert "split(" not in capsys.readouterr().out
+
+    whole = F.array_remove(F.regexp_extract_all("html", F.lit(markup._PARAGRAPH_OR_MARKUP), 1), "")
+    split = F.transform(whole, lambda p: F.array_remove(F.split(p, f"(?is){markup._MARKUP}"), ""))
+    assert rows_of(found) == rows_of(rows.select("html", split.alias("pieces")))
+    assert ("<p>one<b>two</b>", [["one", "two"]]) in rows_of(found)
+
+
 def test_ordinary_feeds_need_no_python(frame, data_dir, monkeypatch):
     landed = pq.read_table(data_dir / "sf0.01" / "feed_payloads.parquet")["xml"].drop_null()
     expected = {xml: read_entries(xml) for xml in [*landed.to_pylist(), *ORDINARY_FEEDS]}
